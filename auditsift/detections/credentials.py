@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
-from auditsift.functions.columns import first_match, nulls_last_key, present, zero_filled
+from auditsift.functions.columns import first_match, nulls_last_key, zero_filled
 from auditsift.functions.times import HOUR, whole_seconds
+from auditsift.operators.frames import complete_in
 from auditsift.operators.joins import broadcast_if_small, lookup
 from auditsift.operators.sequences import lowest, with_running
 from auditsift.sources.tables import load_events
@@ -30,7 +31,7 @@ def short_lives(events: DataFrame, max_seconds: int = HOUR) -> DataFrame:
         "account", F.when(of_user, "user").otherwise("access_key").alias("identity_kind"),
         name.alias("identity_name"), fields.event_time(),
         filters.named("DeleteUser", "DeleteAccessKey").alias("deletes"), fields.principal(),
-    ).where(present("identity_name", "event_time"))
+    ).transform(complete_in, "identity_name", "event_time")
 
     identity = ["account", "identity_kind", "identity_name"]
     moments = calls.groupBy(*identity, "event_time", "deletes").agg(F.min("principal").alias("principal"))
@@ -52,7 +53,7 @@ def follow_minted_keys(events: DataFrame) -> DataFrame:
     mintings = events.where(filters.calls_to("iam", "CreateAccessKey") & filters.successful()).select(
         "account", _minted_key().alias("access_key_id"), fields.event_time().alias("created_time"),
         fields.principal().alias("created_by"), F.col("sourceIPAddress").alias("created_from"),
-    ).where(present("access_key_id", "created_time"))
+    ).transform(complete_in, "access_key_id", "created_time")
     origin = ["created_time", "created_by", "created_from"]
     keys = broadcast_if_small(
         mintings.groupBy(*_KEY).agg(F.min(nulls_last_key(*origin)).alias("first"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from auditsift.functions import fields, filters
 from auditsift.functions.columns import present
 from auditsift.functions.times import HOUR, MINUTE, bucket_start, shifted
+from auditsift.operators.frames import complete_in
 from auditsift.operators.sequences import lowest, total, with_next, with_running
 from auditsift.sources.tables import load_events
 
@@ -20,7 +21,7 @@ def login_attempts(events: DataFrame) -> DataFrame:
     return events.where(filters.console_login()).select(
         "account", fields.principal(), "sourceIPAddress", fields.event_time(),
         filters.login_failed().alias("failed"),
-    ).where(present("principal", "event_time"))
+    ).transform(complete_in, "principal", "event_time")
 
 
 def guessed_passwords(events: DataFrame, min_failures: int = 5, window_seconds: int = 15 * MINUTE) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
-from auditsift.functions.columns import first_match, nulls_last_key, present
+from auditsift.functions.columns import first_match, nulls_last_key
 from auditsift.functions.times import DAY, shifted, whole_seconds
 from auditsift.hunts.privilege_escalation import is_sweeping
-from auditsift.operators.frames import collapse_copies, restore_copies
+from auditsift.operators.frames import collapse_copies, complete_in, restore_copies
 from auditsift.operators.intervals import open_periods
 from auditsift.operators.sequences import lowest, with_running
 from auditsift.sources.tables import load_events
@@ -29,7 +29,7 @@ def grants_to_new_users(events: DataFrame, within_seconds: int = 7 * DAY) -> Dat
     calls = events.where(filters.of_service("iam") & filters.successful() & (is_creation | is_grant)).select(
         "account", fields.request("userName").alias("target"), fields.event_time(), "eventName",
         fields.principal(), fields.request("policyArn").alias("policy_arn"),
-    ).where(present("target", "event_time"))
+    ).transform(complete_in, "target", "event_time")
 
     distinct = collapse_copies(calls).withColumn("age", -F.unix_micros("event_time"))
     latest_creation = lowest(F.when(is_creation, nulls_last_key("age", "principal", "event_time")))
@@ -53,7 +53,7 @@ def policy_periods(events: DataFrame) -> DataFrame:
         first_match((test, fields.request(f"{kind}Name")) for test, kind in kinds).alias("target"),
         fields.request("policyArn").alias("policy_arn"), fields.event_time(),
         filters.named(*attaches).alias("attaches"), filters.named(*detaches).alias("detaches"),
-    ).where(present("target", "policy_arn", "event_time"))
+    ).transform(complete_in, "target", "policy_arn", "event_time")
     holding = ["account", "target_kind", "target", "policy_arn"]
     return open_periods(changes, holding, "event_time", "attaches", "detaches").select(
         *holding, F.col("opened").alias("valid_from"), F.col("closed").alias("valid_to"),

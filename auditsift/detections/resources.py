@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from auditsift.functions import fields, filters
 from auditsift.functions.columns import all_of, nulls_last_key, present
 from auditsift.functions.times import whole_seconds
+from auditsift.operators.frames import complete_in
 from auditsift.operators.intervals import open_periods
 from auditsift.sources.tables import load_events
 
@@ -29,7 +30,7 @@ def exposure_periods(events: DataFrame) -> DataFrame:
             (filters.named("DeleteBucket") | (filters.named(_PUT_BLOCK) & complete)).alias("closes"),
         )
         .withColumn("opens", filters.named(_PUT_BLOCK, _DELETE_BLOCK) & ~F.col("closes"))
-        .where(present("bucket_name", "event_time"))
+        .transform(complete_in, "bucket_name", "event_time")
     )
     return open_periods(calls, ["account", "bucket_name"], "event_time", "opens", "closes").select(
         "account", "bucket_name", F.col("opened").alias("opened_time"), F.col("closed").alias("closed_time"),
@@ -40,13 +41,11 @@ def exposure_periods(events: DataFrame) -> DataFrame:
 def resource_changes(events: DataFrame) -> DataFrame:
     """For each resource that a successful changing call names: how often, by how many, and who did it last."""
     changes = events.where(filters.changing() & filters.successful() & present("resources")).select(
-        "account", F.array_distinct("resources.arn").alias("arns"), fields.event_time(), fields.api(),
-        fields.principal(),
-    )
-    touches = (
-        changes.withColumns({"resource_arn": F.explode("arns"), "age": -F.unix_micros("event_time")})
-        .where(present("resource_arn", "event_time"))
-    )
+        "account", F.col("resources.arn").alias("arns"), fields.event_time(), fields.api(), fields.principal()
+    ).transform(complete_in, "event_time")
+    touches = changes.withColumns({
+        "resource_arn": F.explode(F.array_distinct("arns")), "age": -F.unix_micros("event_time"),
+    }).where(present("resource_arn"))
     latest = F.min(nulls_last_key("age", "api", "principal"))
     return touches.groupBy("account", "resource_arn").agg(
         F.count("*").alias("change_count"), F.count_distinct("principal").alias("principals"),

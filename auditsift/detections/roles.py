@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from auditsift.functions import fields, filters
 from auditsift.functions.columns import joined, present
 from auditsift.hunts.base import SCOPE
+from auditsift.operators.frames import complete_in
 from auditsift.operators.joins import lookup
 from auditsift.sources.tables import load_events, load_table
 from auditsift.workspace import checkpoint
@@ -17,7 +18,7 @@ def role_probing(events: DataFrame, min_roles: int = 3) -> DataFrame:
     decided = filters.denied() | filters.successful()
     attempts = events.where(filters.role_assumption() & filters.direct() & decided).select(
         *SCOPE, fields.principal(), fields.request("roleArn").alias("role"), fields.event_time(), "errorCode"
-    ).where(present("principal", "role"))
+    ).transform(complete_in, "principal", "role")
     denied_at = F.when(filters.denied(), F.col("event_time"))
     per_role = checkpoint(attempts.groupBy(*caller, "role").agg(
         F.min(denied_at).alias("first_denied"), F.max(denied_at).alias("last_denied"),
@@ -43,7 +44,7 @@ def cross_account_roles(events: DataFrame, accounts: DataFrame) -> DataFrame:
     attempts = events.where(filters.role_assumption()).select(
         F.col("userIdentity.accountId").alias("caller_account"), fields.request("roleArn").alias("role_arn"),
         "sharedEventID", "errorCode", fields.event_time(),
-    )
+    ).transform(complete_in, "role_arn")
     caller, owner = F.col("caller_account"), F.split_part("role_arn", F.lit(":"), F.lit(5))
     route = ["caller_account", "role_arn"]
     per_id = attempts.where((caller != "") & (owner != "") & (caller != owner)).groupBy(*route, "sharedEventID").agg(

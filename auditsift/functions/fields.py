@@ -1,4 +1,9 @@
-"""Values derived from a row of the event table. Each comes named, ready for ``select``."""
+"""Values derived from a row of the event table. Each comes named, ready for ``select``.
+
+Columns are immutable and slow to build from Python, so each is built once and shared.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,66 +15,79 @@ from auditsift.functions.times import parse_instant, whole_seconds
 TARGET_MEMBERS = ("userName", "roleName", "groupName")
 
 
+@cache
 def event_time() -> Column:
     """When the call was made; null if ``eventTime`` is unreadable."""
     return parse_instant("eventTime").alias("event_time")
 
 
+@cache
 def delivery_lag() -> Column:
     """Whole seconds from the call to the arrival of its file; negative if a clock ran ahead."""
     return whole_seconds(event_time(), "delivered_at").alias("lag")
 
 
+@cache
 def service() -> Column:
     """``eventSource`` up to its first dot, so that the provider's domain doesn't matter."""
     return F.substring_index("eventSource", ".", 1).alias("service")
 
 
+@cache
 def api() -> Column:
     """``service:eventName``; null if either is."""
     return F.concat(service(), F.lit(":"), "eventName").alias("api")
 
 
+@cache
 def actor() -> Column:
     """The caller's user name. Role sessions and services have none."""
     return F.col("userIdentity.userName").alias("actor")
 
 
+@cache
 def principal() -> Column:
     """The caller's user name, else its ARN. It identifies a caller only together with the account."""
     return F.coalesce("userIdentity.userName", "userIdentity.arn").alias("principal")
 
 
+@cache
 def access_key() -> Column:
     """The key that signed the call."""
     return F.col("userIdentity.accessKeyId").alias("access_key_id")
 
 
+@cache
 def session_mfa() -> Column:
     """Whether the caller's session was opened with a second factor, as text."""
     return F.col("userIdentity.sessionContext.attributes.mfaAuthenticated").alias("mfa")
 
 
+@cache
 def session_role() -> Column:
     """The ARN of the role that the caller's session belongs to."""
     return F.col("userIdentity.sessionContext.sessionIssuer.arn").alias("session_role")
 
 
+@cache
 def console_mfa() -> Column:
     """Whether a console login used a second factor, as the login reports it."""
     return json_scalar("additionalEventData", "MFAUsed").alias("console_mfa")
 
 
+@cache
 def request(*path: str) -> Column:
     """A scalar member of the request."""
     return json_scalar("requestParameters", *path)
 
 
+@cache
 def response(*path: str) -> Column:
     """A scalar member of the response."""
     return json_scalar("responseElements", *path)
 
 
+@cache
 def target(members: tuple[str, ...] = TARGET_MEMBERS) -> Column:
     """The user, role or group that a call acts on."""
     return F.coalesce(*[request(member) for member in members]).alias("target")

@@ -1,6 +1,7 @@
 """Predicates on rows of the event table, written so that Parquet scans can apply them."""
 
 from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,17 +12,20 @@ from auditsift.functions.columns import all_of
 SERVICE_IDENTITY = "AWSService"
 
 
+@cache
 def of_service(service: str) -> Column:
     """Calls to one service, under any provider domain."""
     source = F.col("eventSource")
     return source.startswith(f"{service}.") | (source == service)
 
 
+@cache
 def named(*names: str) -> Column:
     """Calls with one of these exact API names."""
     return F.col("eventName").isin(*names)
 
 
+@cache
 def calls_to(service: str, *names: str) -> Column:
     """Calls to the named APIs of one service."""
     return of_service(service) & named(*names)
@@ -32,16 +36,19 @@ def named_or_failing(names: Collection[str], errors: Collection[str]) -> Column:
     return named(*names) | F.col("errorCode").isin(*errors)
 
 
+@cache
 def direct() -> Column:
     """Calls that no service made on the caller's behalf."""
     return F.col("userIdentity.invokedBy").isNull()
 
 
+@cache
 def strictly_direct() -> Column:
     """Direct calls whose caller is known not to be a service."""
     return direct() & (F.col("userIdentity.type") != SERVICE_IDENTITY)
 
 
+@cache
 def by_service() -> Column:
     """Calls known to come from a service. A direct call without an identity type is not one."""
     return ~direct() | (F.col("userIdentity.type") == SERVICE_IDENTITY)
@@ -53,36 +60,43 @@ def not_noise(services: Collection[str] = (), names: Collection[str] = ()) -> Co
     return all_of(~value.isin(*entries) for value, entries in lists if entries)
 
 
+@cache
 def read_only() -> Column:
     """Calls marked as changing nothing."""
     return F.col("readOnly") == "true"
 
 
+@cache
 def changing() -> Column:
     """Calls marked as changing something."""
     return F.col("readOnly") == "false"
 
 
+@cache
 def successful() -> Column:
     """Calls without an error code."""
     return F.col("errorCode").isNull()
 
 
+@cache
 def denied() -> Column:
     """Calls refused for lack of permission."""
     return F.col("errorCode") == "AccessDenied"
 
 
+@cache
 def console_login() -> Column:
     """Attempts to sign in to the console."""
     return named("ConsoleLogin")
 
 
+@cache
 def login_failed() -> Column:
     """Whether a login failed. Some failed logins set only the error message."""
     return ~successful() | F.col("errorMessage").isNotNull()
 
 
+@cache
 def role_assumption() -> Column:
     """Attempts to assume a role."""
     return calls_to("sts", "AssumeRole")

@@ -5,56 +5,65 @@ from pyspark.sql import functions as F
 
 from auditsift.functions.columns import ColumnOrName, bind, column
 
-_END_MARK = "end-of-document-5f0c1e7a"
+_END_MARK = 7_349_162_058_411_927
 
+# JSON types by the first letters of the variant type that they are parsed into.
+_JSON_TYPES = {
+    "STR": "string", "BIG": "number", "DEC": "number", "DOU": "number",
+    "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array",
+}
 
-def json_value(text: ColumnOrName) -> Column:
-    """``text`` as a variant if it is exactly one complete JSON value, else null.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing the text as the
-    first element of an array, with a mark as the second, makes it read to the end.
-    """
-    framed = F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(f',"{_END_MARK}"]')))
-    return bind(framed, lambda pair: F.when(
-        F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.try_variant_get(pair, "$[0]", "variant")
-    ))
+def is_json(text: ColumnOrName) -> Column:
+    """Whether ``text`` is exactly one complete JSON value."""
+    return _read_to_end(_parse_framed(text)).eqNullSafe(True)
 
 
-def members(value: Column) -> Column:
-    """The members of a variant object as a map; null for any other value."""
-    return value.try_cast("map<string,variant>")
+def json_part(text: ColumnOrName, *path: str, kind: str = "variant") -> Column:
+    """The part of a JSON value at ``path``, cast to ``kind``; null if it isn't one or the JSON is broken."""
+    where = ".".join(["$[0]", *path])
+    return bind(_parse_framed(text), lambda pair: F.when(_read_to_end(pair), F.try_variant_get(pair, where, kind)))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, object or array."""
-    kind = F.substring(F.schema_of_variant(value), 1, 3)
-    names = {
-        "STR": "string", "BIG": "number", "DEC": "number", "DOU": "number",
-        "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array",
-    }
-    return F.try_element_at(F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))), kind)
+def json_members(text: ColumnOrName) -> Column:
+    """The members of a JSON object as a map of variants; null for any other text."""
+    return json_part(text, kind="map<string,variant>")
 
 
-def is_scalar(value: Column) -> Column:
-    """Whether a variant is a string, number or boolean."""
-    return ~F.substring(F.schema_of_variant(value), 1, 4).isin("OBJE", "ARRA", "VOID")
+def json_scalar(text: ColumnOrName, *path: str) -> Column:
+    """The member at ``path`` as text if it is a string, number or boolean.
+
+    Null if it is missing, JSON null, an object or an array, or if the JSON is broken.
+    """
+    def as_text(member: Column) -> Column:
+        kind = _variant_type(member)
+        # A variant forgets how a decimal was written, and would turn 1.0 into 1.
+        return F.when(kind.isin("STR", "BIG", "BOO"), member.cast("string")).when(
+            kind.isin("DEC", "DOU"), F.get_json_object(text, ".".join(["$", *path]))
+        )
+
+    return bind(json_part(text, *path), as_text)
 
 
 def scalar_text(value: Column) -> Column:
     """A variant string, number or boolean as text; null for anything else."""
-    return bind(value, lambda member: F.when(is_scalar(member), member.try_cast("string")))
+    return bind(value, lambda member: F.when(~_variant_type(member).isin("OBJ", "ARR"), member.cast("string")))
 
 
-def json_scalar(text: ColumnOrName, *path: str) -> Column:
-    """The member at ``path`` as text if it is a string, number or boolean.
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant: string, number, boolean, null, object or array."""
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.try_element_at(names, _variant_type(value))
 
-    Null if it is missing, JSON null, an object or an array, or if the JSON is broken.
-    """
-    where = ".".join(["$", *path])
 
-    def as_text(member: Column) -> Column:
-        # A variant forgets how a decimal was written, and would turn 1.0 into 1.
-        decimal = F.schema_of_variant(member).startswith("D")
-        return F.when(decimal, F.get_json_object(text, where)).when(is_scalar(member), member.cast("string"))
+def _variant_type(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 3)
+
+
+def _parse_framed(text: ColumnOrName) -> Column:
+    """Spark's parser ignores what follows the first value. Inside an array, before a mark, it can't."""
+    return F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(f",{_END_MARK}]")))
+
 
-    return bind(F.try_variant_get(json_value(text), where, "variant"), as_text)
+def _read_to_end(pair: Column) -> Column:
+    return F.try_variant_get(pair, "$[1]", "bigint") == _END_MARK

@@ -10,7 +10,7 @@ HOUR = 3_600
 DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
+_ISO_INSTANT = r"\A\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 _FOLDER_DAY = r"\A\d{4}/\d\d/\d\d\z"
 
 

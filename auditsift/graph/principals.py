@@ -7,6 +7,7 @@ from auditsift.functions import fields, filters
 from auditsift.functions.columns import present
 from auditsift.functions.severity import serious
 from auditsift.hunts.pack import load_findings
+from auditsift.operators.frames import complete_in
 from auditsift.operators.graphs import component_leaders, count_descendants, follow_parents
 from auditsift.operators.joins import lookup
 from auditsift.sources.tables import load_events
@@ -18,7 +19,7 @@ def trace_creators(events: DataFrame) -> DataFrame:
     creations = events.where(filters.calls_to("iam", "CreateUser") & filters.successful()).select(
         "account", fields.request("userName").alias("user_name"),
         fields.event_time().alias("created_time"), fields.principal().alias("created_by"),
-    ).where(present("user_name", "created_time", "created_by"))
+    ).transform(complete_in, "user_name", "created_time", "created_by")
 
     def in_account(name: str) -> Column:
         return F.struct("account", F.col(name).alias("user_name"))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
-from auditsift.functions.columns import nulls_last_key, present
+from auditsift.functions.columns import nulls_last_key
+from auditsift.operators.frames import complete_in
 from auditsift.operators.graphs import follow_parents, page_rank, shortest_paths
 from auditsift.sources.tables import load_events
 
@@ -19,7 +20,7 @@ def assumption_edges(events: DataFrame) -> DataFrame:
         F.coalesce(fields.session_role(), "userIdentity.arn").alias("source"),
         fields.request("roleArn").alias("target"),
     )
-    return ends.where(F.col("source") != F.col("target")).distinct()
+    return complete_in(ends, "target").where(F.col("source") != F.col("target")).distinct()
 
 
 def trace_sessions(events: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def trace_sessions(events: DataFrame) -> DataFrame:
         fields.request("roleArn").alias("role_arn"),
     )
     links = (
-        issues.where(present("node"))
+        complete_in(issues, "node")
         .groupBy("node").agg(F.min(nulls_last_key("parent", "caller", "role_arn")).alias("issue"))
         .select("node", "issue.parent", "issue.caller", "issue.role_arn")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
 from auditsift.functions.columns import all_of, first_match, nulls_last_key
-from auditsift.functions.payloads import json_value, members, scalar_text
+from auditsift.functions.payloads import json_members, scalar_text
 from auditsift.hunts.base import SCOPE
 from auditsift.operators.frames import collapse_copies, restore_copies
 from auditsift.operators.joins import join_patterns, rows_if_few
@@ -41,7 +41,7 @@ def apply_rules(events: DataFrame, rules: DataFrame, max_inline: int = MAX_INLIN
 
 def _request_contains(member_name: Column, needle: Column) -> Column:
     text = F.col("requestParameters")
-    value = scalar_text(F.try_element_at(members(json_value(text)), member_name))
+    value = scalar_text(F.try_element_at(json_members(text), member_name))
     # Parsing is the costly part. JSON without escapes can only have a member that its text spells out.
     possible = text.contains(member_name) | text.contains("\\")
     return F.when(possible, value.contains(F.coalesce(needle, F.lit(""))))

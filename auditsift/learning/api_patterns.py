@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from auditsift.functions import fields, filters
 from auditsift.functions.columns import joined, present
 from auditsift.functions.times import MINUTE, bucket_number
+from auditsift.operators.frames import complete_in
 from auditsift.operators.itemsets import frequent_sets
 from auditsift.operators.joins import lookup
 from auditsift.operators.sequences import with_next
@@ -18,7 +19,7 @@ from auditsift.workspace import checkpoint
 def _own_calls(events: DataFrame) -> DataFrame:
     return events.where(filters.strictly_direct()).select(
         "account", fields.principal(), "dt", fields.event_time(), fields.api()
-    ).where(present("principal", "api", "event_time"))
+    ).transform(complete_in, "principal", "api", "event_time")
 
 
 def sequence_surprise(events: DataFrame, first_recent_dt: str) -> DataFrame:

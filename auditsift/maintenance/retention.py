@@ -5,12 +5,13 @@ never destroys their files; that is left to the lifecycle rule of the storage bu
 """
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditsift.sinks.tables import DailyTable, event_table
-from auditsift.sources.days import DaySpan, folder_days, from_dt
+from auditsift.sources.days import DaySpan, from_dt
 from auditsift.sources.tables import load_events
 from auditsift.workspace import checkpoint, make_folder, scratch_folder
 
@@ -38,15 +39,28 @@ def expire_days(spark: SparkSession, name: str, keep_days: int = RETENTION_DAYS)
         raise ValueError("Retention must keep at least one day.")
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table; dropping its days would destroy their files.")
-    days = folder_days(spark.table(name))
+    folders = [_partition_values(row.partition) for row in spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [name]).collect()]
+    days = sorted({folder["dt"] for folder in folders})
     first_kept = DaySpan.covering(days).start_of_last(keep_days)
     expired = [dt for dt in days if from_dt(dt) and dt < first_kept]
-    if expired:
-        partitions = ", ".join(f"PARTITION (dt = '{dt}')" for dt in expired)
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {partitions}", args={"name": name})
+    if dropped := [folder for folder in folders if folder["dt"] in expired]:
+        _drop_partitions(spark, name, dropped)
     return expired
 
 
+def _drop_partitions(spark: SparkSession, name: str, folders: list[dict[str, str]]) -> None:
+    clauses, values = [], {"name": name}
+    for number, folder in enumerate(folders):
+        clauses.append("PARTITION (" + ", ".join(f"{column} = :{column}_{number}" for column in folder) + ")")
+        values |= {f"{column}_{number}": value for column, value in folder.items()}
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {', '.join(clauses)}", values)
+
+
+def _partition_values(partition: str) -> dict[str, str]:
+    levels = [level.split("=", 1) for level in partition.split("/")]
+    return {column: unquote(value) for column, value in levels}
+
+
 def expire_old_days(spark: SparkSession, data_dir: str, keep_days: int = RETENTION_DAYS) -> DataFrame:
     """Apply the retention to a stored copy of the events, and count each day's rows before and after."""
     events = load_events(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Stacking, sorting and counting copies of rows."""
+"""Stacking, filtering and sorting rows, and counting their copies."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditsift.functions.columns import present
+
 COPIES = "copies"
 _COPIES_PER_CHUNK = 100_000
 
@@ -21,6 +23,17 @@ def constant_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{schema}>>")))
 
 
+def complete_in(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows that have a value in all the named columns, for columns that are costly to compute.
+
+    Spark would copy their expressions into a plain filter, and so parse every time or payload twice.
+    It copies nothing through a generator.
+    """
+    others = [name for name in rows.columns if name not in names]
+    passed = rows.select(*others, F.inline_outer(F.array(F.struct(*names))))
+    return passed.where(present(*names)).select(*rows.columns)
+
+
 def sorted_once(rows: DataFrame, *order: Column) -> DataFrame:
     """Sort globally, ascending with nulls last.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditsift.functions.columns import ColumnOrName, column
 from auditsift.functions.times import DAY, bucket_number
-from auditsift.operators.frames import union_all
+from auditsift.operators.frames import complete_in, union_all
 from auditsift.operators.joins import broadcast_if_small, lookup
 from auditsift.operators.sequences import highest, lowest, total, with_running
 
@@ -21,7 +21,7 @@ def near_periods(
     """A cheap first cut: the points in a clock-aligned cell that some period of their key touches."""
     touched = F.sequence(bucket_number(start, cell_seconds), bucket_number(end, cell_seconds))
     cells = periods.where(column(start) <= column(end)).select(*keys, F.explode(touched).alias("_cell"))
-    placed = points.withColumn("_cell", bucket_number(time, cell_seconds))
+    placed = complete_in(points, time).withColumn("_cell", bucket_number(time, cell_seconds))
     return lookup(placed, broadcast_if_small(cells.distinct()), [*keys, "_cell"], "left_semi").drop("_cell")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from auditsift.functions.columns import all_of, present
-from auditsift.operators.frames import COPIES, collapse_copies, restore_copies
+from auditsift.operators.frames import COPIES, collapse_copies, complete_in, restore_copies
 from auditsift.workspace import checkpoint_measured
 
 BROADCAST_LIMIT_BYTES = 64 << 20
@@ -63,7 +63,7 @@ def join_prior(
     reduced; instead copies of an earlier row are joined once, and each key's later rows are salted.
     """
     partners = (
-        collapse_copies(earlier.where(present(*keys, earlier_time)))
+        collapse_copies(complete_in(earlier, *keys, earlier_time))
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .alias("earlier")
     )

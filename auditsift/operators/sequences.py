@@ -54,12 +54,12 @@ def with_next(
     untimed_slice = [F.when(F.col(time).isNull(), F.substring(name, 1, 2)) for name in ties[:1]]
     sliced = rows.withColumn("_slice", F.struct(bucket_number(time, slice_seconds), *untimed_slice))
 
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    within = _window(*keys, "_slice").orderBy(*order)
     local = sliced.withColumns({"_next": following.over(within), "_position": F.row_number().over(within)})
 
     # The first and last rows of all slices share the null lane, where each last row finds its successor.
     interior = (F.col("_position") > 1) & F.col("_next").isNotNull()
-    across = Window.partitionBy(*keys, F.when(interior, F.col("_slice"))).orderBy(*order)
+    across = _window(*keys, F.when(interior, F.col("_slice"))).orderBy(*order)
     linked = local.withColumn("_next", F.coalesce("_next", following.over(across)))
     return linked.select(*rows.columns, "_next.*")
 
@@ -76,7 +76,7 @@ def with_running(
     """
     folds = [(name, fold, F.asc_nulls_last) for name, fold in (past or {}).items()]
     folds += [(name, fold, F.desc_nulls_first) for name, fold in (future or {}).items()]
-    in_slice = Window.partitionBy(*keys, "_slice")
+    in_slice = _window(*keys, "_slice")
 
     def so_far(direction: Callable[[str], Column]) -> WindowSpec:
         return in_slice.orderBy(*[direction(name) for name in (time, *ties)])
@@ -89,7 +89,7 @@ def with_running(
 
     # The first row of each slice takes the slice's result to the null lane and fetches that of the others.
     leads_slice = F.col("_position") == 1
-    lane = Window.partitionBy(*keys, F.when(~leads_slice, F.col("_slice")))
+    lane = _window(*keys, F.when(~leads_slice, F.col("_slice")))
     carried = local.withColumns({
         f"_carried_{name}": F.when(leads_slice, fold.aggregate(F.col(f"_whole_{name}")).over(
             lane.orderBy(way("_slice")).rowsBetween(Window.unboundedPreceding, -1)
@@ -103,5 +103,10 @@ def with_running(
     return carried.withColumns(results).select(*dict.fromkeys([*rows.columns, *results]))
 
 
+def _window(*keys: ColumnOrName) -> WindowSpec:
+    """Spark sorts by the first eight bytes of the first key, and a hash tells rows apart where ids don't."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def _total_order(rows: DataFrame, keys: Sequence[str], leading: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in dict.fromkeys([*leading, *rows.columns]) if name not in keys]

@@ -71,6 +71,6 @@ def _best_matches(sets: DataFrame, marked: DataFrame, threshold: float) -> DataF
         paired.join(sets.select("set_id", "items"), "set_id")
         .withColumn("similarity", jaccard("items", "match_items"))
         .groupBy("set_id").agg(F.max(F.struct("similarity", "match_id")).alias("best"))
-        .select("set_id", "best.*")
+        .select("set_id", "best.match_id", "best.similarity")
         .where(F.col("similarity") >= threshold)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
 from auditsift.functions.columns import present
-from auditsift.functions.payloads import json_type, json_value, members
+from auditsift.functions.payloads import is_json, json_members, json_type
 from auditsift.functions.times import folder_day, utc_date
 from auditsift.sources.tables import load_events
 
@@ -31,7 +31,7 @@ def count_defects(events: DataFrame) -> DataFrame:
         "ahead_of_delivery": time > F.col("delivered_at"),
         "no_identity_type": F.col("userIdentity.type").isNull(),
         "odd_read_only": F.col("readOnly").isNull() | ~(filters.read_only() | filters.changing()),
-        "broken_request": request.isNotNull() & json_value(request).isNull(),
+        "broken_request": request.isNotNull() & ~is_json(request),
     }
     flagged = events.withColumn("event_time", fields.event_time()).withColumns(defects)
     return flagged.groupBy("dt", "region").agg(
@@ -59,7 +59,7 @@ def identity_shapes(events: DataFrame) -> DataFrame:
 def request_members(events: DataFrame) -> DataFrame:
     """The top-level request members of each API by JSON type. A member that drifts has several rows."""
     requests = events.where(present("eventSource", "eventName", "requestParameters"))
-    entries = F.explode(members(json_value("requestParameters"))).alias("member_name", "value")
+    entries = F.explode(json_members("requestParameters")).alias("member_name", "value")
     return (
         requests.select(fields.api(), "dt", entries)
         .groupBy("api", "member_name", json_type(F.col("value")).alias("json_type"))

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,14 +32,17 @@ class DailyTable:
         folders = {name: F.coalesce(name, F.lit("")) for name in self.divided_by}
         return stored.withColumns(folders).select(*self.schema.names)
 
-    def replace_folders(self, rows: DataFrame) -> None:
-        """Replace the folders that ``rows`` fall into, and touch no other.
+    def replace_folders(self, rows: DataFrame) -> set[Row]:
+        """Replace the folders that ``rows`` fall into, and touch no other. Returns those folders.
 
         Rebalancing gives a small folder one file and spreads a large one over many tasks.
         """
-        writer = self.writer(rows.hint("rebalance", *self.divided_by))
-        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        balanced, observation = observe(
+            rows.hint("rebalance", *self.divided_by), folders=F.collect_set(F.struct(*self.divided_by))
+        )
+        writer = self.writer(balanced).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
         writer.parquet(self.path, mode="overwrite")
+        return set(observation.get["folders"])
 
     def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """Make ``rows`` the whole content of ``days``, and leave other days as they are.
@@ -52,9 +55,7 @@ class DailyTable:
             self.replace_folders(rows)
             return
         before = self.read(spark).where(F.col("dt").isin(*days)).select(*self.divided_by).distinct().collect()
-        observed, observation = observe(rows, folders=F.collect_set(F.struct(*self.divided_by)))
-        self.replace_folders(observed)
-        if emptied := set(before) - set(observation.get["folders"]):
+        if emptied := set(before) - self.replace_folders(rows):
             self.replace_folders(union_all([rows.limit(0), spark.createDataFrame(list(emptied))]))
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from auditsift.functions.columns import any_of, bind, first_match
-from auditsift.functions.payloads import json_value, members
+from auditsift.functions.payloads import json_part
 from auditsift.functions.times import parse_instant
 from auditsift.schema import IDENTITY, ORIGIN, RECORD
 from auditsift.sources.layout import in_layout, key_folders
@@ -30,7 +30,7 @@ def decode(files: DataFrame) -> DataFrame:
     """
     # Without this, one object that names a member twice would make its whole file unreadable.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    elements = F.try_variant_get(json_value("body"), "$.Records", "array<variant>")
+    elements = json_part("body", "Records", kind="array<variant>")
     unreadable = _verdict(F.lit(WHOLE_FILE), F.lit(None).cast(RECORD), F.lit("unreadable_file"), F.col("body"))
     verdicts = F.coalesce(F.transform(elements, _inspect), F.array(unreadable))
     located = files.where(in_layout()).select(
@@ -74,6 +74,10 @@ def _inspect(element: Column, index: Column) -> Column:
     return F.coalesce(_if_object(element, judge), not_object)
 
 
+def _members(value: Column) -> Column:
+    return value.try_cast("map<string,variant>")
+
+
 def _if_object(value: Column, build: Callable[[_MemberReader], Column]) -> Column:
     """``build`` applied to a reader of the object's members that ignores case; null for other values."""
     def with_members(by_name: Column) -> Column:
@@ -84,7 +88,7 @@ def _if_object(value: Column, build: Callable[[_MemberReader], Column]) -> Colum
         lowered = F.transform(F.map_keys(by_name), lambda name: F.lower(name))
         return F.when(by_name.isNotNull(), bind(lowered, with_names))
 
-    return bind(members(value), with_members)
+    return bind(_members(value), with_members)
 
 
 def _typed_struct(member: _MemberReader, shape: StructType) -> Column:
@@ -106,5 +110,5 @@ def _misshapen(value: Column, shape: StructType) -> Column:
     def inside(member: _MemberReader) -> Column:
         return any_of(_misshapen(member(field.name), field.dataType) for field in inner)
 
-    as_object = _if_object(value, inside) if inner else F.when(members(value).isNotNull(), False)
+    as_object = _if_object(value, inside) if inner else F.when(_members(value).isNotNull(), False)
     return F.coalesce(as_object, value.isNotNull() & ~F.is_variant_null(value))

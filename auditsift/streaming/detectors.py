@@ -13,6 +13,7 @@ from auditsift.hunts.bucket_weakening import BucketWeakening
 from auditsift.hunts.discovery_burst import DiscoveryBurst
 from auditsift.hunts.logging_tamper import START, STOP
 from auditsift.hunts.privilege_escalation import PrivilegeEscalation
+from auditsift.operators.frames import complete_in
 from auditsift.sources.tables import load_events
 from auditsift.streaming.feed import ANY_LATENESS, DEFAULT_LATENESS, replay_to_table, timed_events
 from auditsift.visibility.outages import TRAIL, switches_logging
@@ -55,13 +56,13 @@ def quick_grants(
     creations = timed_events(stream, hunt.is_creation(), lateness_seconds).select(
         "account", fields.actor(), fields.request("userName").alias("target"),
         F.col("event_time").alias("created_time"), F.col("clock").alias("creation_clock"),
-        F.explode(F.array(bucket, bucket + 1)).alias("bucket"),
-    )
+        bucket.alias("bucket"),
+    ).transform(complete_in, "target").withColumn("bucket", F.explode(F.array("bucket", F.col("bucket") + 1)))
     grants = timed_events(stream, hunt.is_grant(), lateness_seconds).select(
         "account", fields.actor(), fields.target(), F.col("event_time").alias("grant_time"),
         F.col("clock").alias("grant_clock"), bucket.alias("bucket"),
         "eventName", fields.request("policyArn").alias("policy_arn"), "sourceIPAddress",
-    )
+    ).transform(complete_in, "target")
     gap = whole_seconds("created_time", "grant_time")
     # The bound on the clocks is what tells Spark when a waiting row can be released.
     clocks_near = F.expr(f"grant_clock >= creation_clock AND grant_clock < creation_clock + INTERVAL {reach} SECONDS")
@@ -85,8 +86,9 @@ def unrestored_trails(
     """
     window = F.window("clock", f"{grace_minutes + 1} minutes", "1 minute")
     switches = (
-        timed_events(stream, switches_logging() & fields.request("name").isNotNull(), lateness_seconds)
+        timed_events(stream, switches_logging(), lateness_seconds)
         .select("account", fields.request("name").alias("trail_name"), "eventName", "event_time", "clock")
+        .transform(complete_in, "trail_name")
         .select(*TRAIL, "eventName", "event_time", F.unix_seconds("clock").alias("second"), window)
     )
     time = F.col("event_time")

@@ -26,25 +26,22 @@ def stream_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(EVENT).parquet(folder)
 
 
-def with_clock(stream: DataFrame, time: Column, lateness_seconds: int) -> DataFrame:
-    """Add the watermarked column ``clock``: ``time``, or the delivery time where that is null.
-
-    Rows more than ``lateness_seconds`` behind the greatest clock so far are dropped by stateful
-    steps, which release their older state. Spark takes any time up to 1970 for late from the
-    start, so the clock never reads earlier than a day after that.
-    """
-    clock = F.greatest(F.coalesce(time, "delivered_at"), F.timestamp_seconds(F.lit(DAY)))
-    return stream.withColumn("clock", clock).withWatermark("clock", f"{lateness_seconds} seconds")
-
-
 def timed_events(stream: DataFrame, keeps: Column, lateness_seconds: int) -> DataFrame:
-    """The timed events that satisfy ``keeps``, with ``event_time`` and a clock that all events advance.
+    """The timed events that satisfy ``keeps``, with their ``event_time`` and a watermarked ``clock``.
 
-    A job that waits for rare events would otherwise see no time pass between them. The filter
-    mentions the clock only to stop Spark from moving it in front of the watermark.
+    Stateful steps drop rows more than ``lateness_seconds`` behind the latest event, and release
+    their older state. All events advance the clock, kept or not, or a job that waits for rare
+    events would see no time pass between them. So does a tick: a row with only a delivery time.
     """
-    clocked = with_clock(stream.withColumn("event_time", fields.event_time()), F.col("event_time"), lateness_seconds)
-    return clocked.where(F.when(F.unix_micros("clock") > 0, keeps & F.col("event_time").isNotNull()))
+    tick = F.when(F.col("account").isNull(), F.col("delivered_at"))
+    # Spark takes any time up to 1970 for late from the start, so the clock never reads that early.
+    clock = F.greatest("event_time", tick, F.timestamp_seconds(F.lit(DAY)))
+    return (
+        stream.withColumn("event_time", fields.event_time()).withColumn("clock", clock)
+        .withWatermark("clock", f"{lateness_seconds} seconds")
+        # Mentioning the clock stops Spark from moving the filter in front of the watermark.
+        .where(F.when(F.unix_micros("clock") > 0, keeps & F.col("event_time").isNotNull()))
+    )
 
 
 def append_to_table(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
@@ -70,8 +67,7 @@ def catch_up(writer: DataStreamWriter) -> None:
 def replay(events: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3) -> None:
     """Feed stored events to a streaming job in order of delivery, restarting the job for every batch.
 
-    The last batch ends with a tick: a row with nothing but a far-off delivery time. No job keeps
-    it, but it moves their clocks past every window that is still open.
+    A far-off tick marks the end of the input, and moves the job's clock past every window still open.
     """
     spark = events.sparkSession
     delivered = F.col("delivered_at")

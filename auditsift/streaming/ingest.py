@@ -16,13 +16,17 @@ from auditsift.sinks.tables import DailyTable
 from auditsift.sources.decode import accepted_events, decode, rejects
 from auditsift.sources.log_files import stream_files
 from auditsift.sources.tables import load_table
-from auditsift.streaming.feed import ANY_LATENESS, DEFAULT_LATENESS, batch_table, catch_up, store_batch, with_clock
+from auditsift.streaming.feed import ANY_LATENESS, DEFAULT_LATENESS, batch_table, catch_up, store_batch
 from auditsift.workspace import scratch_folder, temporary_folder
 
 
 @dataclass(frozen=True)
 class Ingest:
-    """A streaming load, with its event table, quarantine and checkpoint under ``root``."""
+    """A streaming load, with its event table, quarantine and checkpoint under ``root``.
+
+    An event is remembered for ``lateness_seconds`` after its first delivery. Going by delivery time
+    means that no record is lost for being old, and no wrong clock in a record can affect others.
+    """
 
     root: str
     lateness_seconds: int = DEFAULT_LATENESS
@@ -58,8 +62,8 @@ class Ingest:
                 ),
             })
         )
-        clocked = with_clock(records, F.when(~set_aside, F.col("event_time")), self.lateness_seconds)
-        unique = clocked.dropDuplicates(["identity", "clock"])
+        watermarked = records.withWatermark("delivered_at", f"{self.lateness_seconds} seconds")
+        unique = watermarked.dropDuplicatesWithinWatermark(["identity"])
         return unique.writeStream.foreachBatch(self._store).option("checkpointLocation", f"{self.root}/checkpoint")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
-from auditsift.functions.columns import present
 from auditsift.functions.times import whole_seconds
+from auditsift.operators.frames import complete_in
 from auditsift.operators.ranks import POPULATION, lower_median, median, with_ranks
 from auditsift.operators.sequences import with_next
 from auditsift.sources.tables import load_events
@@ -48,7 +48,7 @@ def find_periodic(
     """
     instants = (
         events.select("account", fields.principal(), "sourceIPAddress", fields.api(), fields.event_time())
-        .where(present("principal", "api", "event_time"))
+        .transform(complete_in, "principal", "api", "event_time")
         .distinct()
     )
     period = F.col("period_seconds")

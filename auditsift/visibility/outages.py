@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
-from auditsift.functions.columns import first_match, present
+from auditsift.functions.columns import first_match
 from auditsift.functions.times import HOUR, bucket_start, shifted, whole_seconds
 from auditsift.hunts.logging_tamper import START, STOP, TRAIL_SERVICE
-from auditsift.operators.frames import union_all
+from auditsift.operators.frames import complete_in, union_all
 from auditsift.operators.intervals import near_periods, period_totals
 from auditsift.operators.sequences import lowest, with_running
 from auditsift.sources.tables import load_events
@@ -26,7 +26,7 @@ def trail_outages(events: DataFrame) -> DataFrame:
     switches = (
         events.where(switches_logging())
         .select("account", fields.request("name").alias("trail_name"), fields.event_time(), "eventName")
-        .where(present("trail_name", "event_time"))
+        .transform(complete_in, "trail_name", "event_time")
         .distinct()
     )
     restart = lowest(F.when(filters.named(START), F.col("event_time")))

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -48,3 +50,10 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The formatted plan of a frame; once it has been collected, the plan that really ran."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

@@ -1,11 +1,11 @@
 """The lives of users and access keys: how briefly they existed and how they were used."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
-from auditsift.functions.columns import first_match, nulls_last_key, zero_filled
-from auditsift.functions.times import HOUR, whole_seconds
+from auditsift.functions.columns import first_match, nulls_last_key, present, zero_filled
+from auditsift.functions.times import HOUR, folder_date, whole_seconds
 from auditsift.operators.frames import complete_in
 from auditsift.operators.joins import broadcast_if_small, lookup
 from auditsift.operators.sequences import lowest, with_running
@@ -50,8 +50,36 @@ def short_lives(events: DataFrame, max_seconds: int = HOUR) -> DataFrame:
 
 def follow_minted_keys(events: DataFrame) -> DataFrame:
     """Each new access key with how soon, how much and from how many addresses it was then used."""
-    mintings = events.where(filters.calls_to("iam", "CreateAccessKey") & filters.successful()).select(
-        "account", _minted_key().alias("access_key_id"), fields.event_time().alias("created_time"),
+    return _follow_keys(events, filters.calls_to("iam", "CreateAccessKey"), _minted_key())
+
+
+def travelling_sessions(events: DataFrame) -> DataFrame:
+    """Role sessions used from an address other than the one that opened them, as stolen ones are."""
+    opens_session = filters.role_assumption() & filters.strictly_direct() & present("sourceIPAddress")
+    sessions = _follow_keys(events, opens_session, fields.response("credentials", "accessKeyId"))
+    return sessions.where(F.col("other_ips") > 0)
+
+
+def reawakened_keys(events: DataFrame, min_idle_days: int = 14) -> DataFrame:
+    """The days on which an access key was used after lying unused for at least ``min_idle_days``."""
+    daily = (
+        events.where(present(fields.access_key(), folder_date()))
+        .groupBy("account", fields.access_key(), "dt")
+        .agg(
+            F.min(fields.principal()).alias("principal"), F.count("*").alias("calls"),
+            F.count_if(filters.changing()).alias("changing_calls"),
+        )
+    )
+    return (
+        daily.withColumn("previous_dt", F.lag("dt").over(Window.partitionBy(*_KEY).orderBy("dt")))
+        .withColumn("idle_days", F.datediff(folder_date(), folder_date("previous_dt")).cast("long") - 1)
+        .where(F.col("idle_days") >= min_idle_days)
+    )
+
+
+def _follow_keys(events: DataFrame, issues_key: Column, issued_key: Column) -> DataFrame:
+    mintings = events.where(issues_key & filters.successful()).select(
+        "account", issued_key.alias("access_key_id"), fields.event_time().alias("created_time"),
         fields.principal().alias("created_by"), F.col("sourceIPAddress").alias("created_from"),
     ).transform(complete_in, "access_key_id", "created_time")
     origin = ["created_time", "created_by", "created_from"]
@@ -87,3 +115,13 @@ def short_lived_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def minted_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every newly created access key into its later use."""
     return follow_minted_keys(load_events(spark, data_dir))
+
+
+def session_key_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find temporary credentials that left the address they were issued to."""
+    return travelling_sessions(load_events(spark, data_dir))
+
+
+def dormant_key_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find access keys that come back to life after two idle weeks."""
+    return reawakened_keys(load_events(spark, data_dir))

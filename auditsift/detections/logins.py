@@ -43,9 +43,8 @@ def guessed_passwords(events: DataFrame, min_failures: int = 5, window_seconds:
     of_failure = F.array(
         mark(_FAILURE, at), mark(_FAILURE_EXPIRES, expiry), mark(_ADDRESS_EXPIRES, F.least(expiry, "repeated_at"))
     )
-    marks = attempts.select(
-        *_TARGET, "sourceIPAddress", F.inline(F.when(F.col("failed"), of_failure).otherwise(F.array(mark(_SUCCESS, at))))
-    )
+    of_attempt = F.when(F.col("failed"), of_failure).otherwise(F.array(mark(_SUCCESS, at)))
+    marks = attempts.select(*_TARGET, "sourceIPAddress", F.inline(of_attempt))
 
     kind = F.col("kind")
     address_step = F.when(kind == _FAILURE, 1).when(kind == _ADDRESS_EXPIRES, -1)

@@ -9,6 +9,7 @@ from auditsift.functions.times import DAY, shifted, whole_seconds
 from auditsift.hunts.privilege_escalation import is_sweeping
 from auditsift.operators.frames import collapse_copies, complete_in, restore_copies
 from auditsift.operators.intervals import open_periods
+from auditsift.operators.joins import broadcast_if_small, lookup
 from auditsift.operators.sequences import lowest, with_running
 from auditsift.sources.tables import load_events
 
@@ -61,6 +62,24 @@ def policy_periods(events: DataFrame) -> DataFrame:
     )
 
 
+def idle_administrators(events: DataFrame) -> DataFrame:
+    """Users that still hold a sweeping policy but have made no call since getting it.
+
+    Such a user is either a backdoor kept for later or a privilege that nobody would miss.
+    """
+    user = ["account", "user_name"]
+    held = policy_periods(events).where("target_kind = 'user' AND is_current AND high_privilege").select(
+        "account", F.col("target").alias("user_name"), "policy_arn", F.col("valid_from").alias("granted_time")
+    )
+    holders = broadcast_if_small(held)
+    # Deleting a user ends the risk without a detach call, so it counts like a call of that user.
+    is_deletion = filters.calls_to("iam", "DeleteUser") & filters.successful()
+    concerned = F.array(fields.actor(), F.when(is_deletion, fields.request("userName")))
+    signs = events.select("account", "eventTime", F.explode(concerned).alias("user_name"))
+    accounted_for = lookup(signs, holders, user, "inner").where(fields.event_time() >= F.col("granted_time"))
+    return holders.join(accounted_for.select(*held.columns).distinct(), held.columns, "left_anti")
+
+
 def escalation_across_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link grants to user creations of the week before, also across midnight or by another actor."""
     return grants_to_new_users(load_events(spark, data_dir))
@@ -69,3 +88,8 @@ def escalation_across_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_attachment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild who held which managed policy, from when to when."""
     return policy_periods(load_events(spark, data_dir))
+
+
+def unused_admin_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find users that were made administrators and never acted since."""
+    return idle_administrators(load_events(spark, data_dir))

@@ -13,6 +13,7 @@ from auditsift.functions.columns import any_of
 from auditsift.functions.severity import severity_of
 from auditsift.operators.frames import sorted_once
 from auditsift.sinks.reports import Report
+from auditsift.sources.view import name_events
 
 # A hunt looks at each account and folder day on its own, so many days can run as one job.
 SCOPE = ("account", "dt")
@@ -86,8 +87,12 @@ class CustomHunt(Hunt):
 
     @classmethod
     def from_sql(cls, name: str, technique: str, statement: str) -> "CustomHunt":
-        """A hunt written as a Spark SQL statement that selects from ``{events}``."""
-        return cls(name, technique, lambda events: events.sparkSession.sql(statement, events=events))
+        """A hunt written as a Spark SQL statement over ``audit_log``, which holds only the days being run."""
+        def select(events: DataFrame) -> DataFrame:
+            name_events(events)
+            return events.sparkSession.sql(statement)
+
+        return cls(name, technique, select)
 
     @property
     def report_name(self) -> str:

@@ -35,7 +35,8 @@ def find_lookalikes(
     ))
     near = match_marked(sets.select("set_id", "items", present("first_known").alias("marked")), min_similarity)
     known = sets.where(present("first_known")).drop("items")
-    near_known = lookup(near, known.select("set_id", "first_known").toDF("match_id", "near_known"), ["match_id"], "inner")
+    examples = known.select(F.col("set_id").alias("match_id"), F.col("first_known").alias("near_known"))
+    near_known = lookup(near, examples, ["match_id"], "inner")
 
     twin = F.coalesce(*[F.nullif(F.col(name), F.col("case")) for name in ("first_known", "last_known")])
     match = F.coalesce(twin, "near_known")

@@ -1,55 +1,72 @@
 """Peer groups: principals that use the same services, so that baselines can be shared."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
 from auditsift.functions.columns import present
-from auditsift.operators.joins import lookup, rows_if_few
+from auditsift.operators.joins import lookup
 from auditsift.sources.tables import load_events
 from auditsift.workspace import checkpoint
 
-MAX_SERVICES = 10_000
+# More services than any provider has. Only junk in ``eventSource`` can fall beyond it.
+MAX_AXES = 1_024
+
+_PRINCIPAL = ["account", "principal"]
 
 
 def service_profiles(events: DataFrame, min_calls: int = 20) -> DataFrame:
-    """Each active principal with its ``profile``: the vector of every service's share of its calls."""
+    """One row per active principal and service, with the service's ``share`` of the principal's ``calls``."""
     usage = checkpoint(
         events.where(filters.strictly_direct() & present(fields.principal(), "eventSource"))
         .groupBy("account", fields.principal(), fields.service()).count()
-        .groupBy("account", "principal")
-        .agg(F.sum("count").alias("calls"), F.map_from_entries(F.collect_list(F.struct("service", "count"))).alias("uses"))
-        .where(F.col("calls") >= min_calls)
     )
-    services = rows_if_few(usage.select(F.explode(F.map_keys("uses")).alias("name")).distinct(), MAX_SERVICES)
-    if services is None:
-        raise ValueError(f"eventSource names more than {MAX_SERVICES} services, which no provider has.")
-    axes = F.lit(sorted(row.name for row in services)).cast("array<string>")
-    shares = F.transform(axes, lambda service: F.zeroifnull(F.try_element_at("uses", service)) / F.col("calls"))
-    return usage.select("account", "principal", "calls", array_to_vector(shares).alias("profile"))
+    active = usage.groupBy(*_PRINCIPAL).agg(F.sum("count").alias("calls")).where(F.col("calls") >= min_calls)
+    return lookup(usage, active, _PRINCIPAL, "inner").select(
+        *_PRINCIPAL, "calls", "service", (F.col("count") / F.col("calls")).alias("share")
+    )
 
 
 def group_peers(profiles: DataFrame, groups: int = 6, restarts: int = 3) -> DataFrame:
-    """Assign each profile to a ``peer_group`` by k-means, with its ``distance`` to the group's mean.
+    """Assign each principal to a ``peer_group`` by k-means, with its ``distance`` to the group's mean profile.
 
     The tightest of several differently seeded runs is kept. A large distance marks a misfit.
     """
     profiles = checkpoint(profiles)
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("peer_group", F.lit(0))
-    else:
-        learner = KMeans(k=groups, featuresCol="profile", predictionCol="peer_group", maxIter=50)
-        models = [learner.setSeed(seed).fit(profiles) for seed in range(restarts)]
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
-    means = assigned.groupBy("peer_group").agg(Summarizer.mean(F.col("profile")).alias("mean"))
-    offsets = F.zip_with(vector_to_array("profile"), vector_to_array("mean"), lambda own, mean: own - mean)
-    distance = F.sqrt(F.aggregate(offsets, F.lit(0.0), lambda squares, offset: squares + offset * offset))
-    return lookup(assigned, means, ["peer_group"], "inner").select(
-        "account", "principal", "calls", "peer_group", distance.alias("distance")
+    assigned = checkpoint(_assign(profiles, groups, restarts))
+    grouped = lookup(profiles, assigned, _PRINCIPAL, "inner")
+    means = checkpoint(
+        grouped.groupBy("peer_group", "service").agg(F.sum("share").alias("shares"))
+        .join(assigned.groupBy("peer_group").count(), "peer_group")
+        .select("peer_group", "service", (F.col("shares") / F.col("count")).alias("mean"))
+    )
+    mean, share = F.col("mean"), F.col("share")
+    lengths = means.groupBy("peer_group").agg(F.sum(mean * mean).alias("squared_length"))
+    # Each service that a principal doesn't use adds the square of the group's mean for it.
+    unused = F.greatest(F.max("squared_length") - F.sum(mean * mean), F.lit(0.0))
+    return (
+        lookup(grouped, means.join(lengths, "peer_group"), ["peer_group", "service"], "inner")
+        .groupBy(*_PRINCIPAL, "calls", "peer_group")
+        .agg(F.sqrt(F.sum((share - mean) * (share - mean)) + unused).alias("distance"))
+    )
+
+
+def _assign(profiles: DataFrame, groups: int, restarts: int) -> DataFrame:
+    by_weight = profiles.groupBy("service").agg(F.sum("share").alias("weight")).orderBy(F.desc("weight"), "service")
+    axes = sorted(row.service for row in by_weight.take(MAX_AXES))
+    if not axes:
+        return profiles.select(*_PRINCIPAL, F.lit(0).alias("peer_group"))
+    on_axis = F.when(F.col("service").isin(axes), F.struct("service", "share"))
+    coordinates = F.transform(F.lit(axes), lambda service: F.zeroifnull(F.try_element_at("shares", service)))
+    points = checkpoint(
+        profiles.groupBy(*_PRINCIPAL).agg(F.map_from_entries(F.collect_list(on_axis)).alias("shares"))
+        .select(*_PRINCIPAL, array_to_vector(coordinates).alias("features"))
     )
+    learner = KMeans(k=groups, predictionCol="peer_group", maxIter=50)
+    models = [learner.setSeed(seed).fit(points) for seed in range(restarts)]
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
 def peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,27 +22,32 @@ def learn_templates(shapes: DataFrame, min_variants: int = 4, passes: int = 2) -
     else. Each pass works on the outcome of the one before, and so can open further slots. Shapes
     meet by a hash of their other words, so they are never compared in pairs.
     """
-    shapes = shapes.withColumn("words", F.col("shape"))
+    templates = shapes.withColumn("words", F.col("shape"))
     for _ in range(passes):
-        marks = F.transform("words", lambda word, position: F.xxhash64(position, word))
-        whole = F.aggregate("marks", F.size("marks").cast("long"), lambda so_far, mark: so_far.bitwiseXOR(mark))
-        shapes = checkpoint(shapes.withColumn("marks", marks).withColumn("whole", whole))
-        gaps = (
-            shapes.select("whole", "marks").distinct()
-            .select("whole", F.posexplode("marks").alias("position", "mark"))
-            .select("whole", "position", F.col("whole").bitwiseXOR(F.col("mark")).alias("context"))
-        )
-        varied = gaps.groupBy("position", "context").count().where(F.col("count") >= min_variants)
-        slots = lookup(gaps, varied, ["position", "context"], "left_semi").groupBy("whole").agg(
-            F.collect_list("position").alias("slots")
-        )
-        opened = F.transform("words", lambda word, position: F.when(F.array_contains("slots", position), SLOT).otherwise(word))
-        # A template keeps at least one word, or all short messages would merge into one.
-        keeps_a_word = F.exists(opened, lambda word: word != SLOT)
-        shapes = lookup(shapes, slots, ["whole"]).select(
-            "shape", F.when(keeps_a_word, opened).otherwise(F.col("words")).alias("words")
-        )
-    return shapes
+        templates = _open_slots(templates, min_variants)
+    return templates
+
+
+def _open_slots(templates: DataFrame, min_variants: int) -> DataFrame:
+    # A template's hash is the XOR of its words' hashes, so one more XOR leaves any one word out.
+    word_hashes = F.transform("words", lambda word, position: F.xxhash64(position, word))
+    whole = F.aggregate("hashes", F.size("hashes").cast("long"), lambda so_far, one: so_far.bitwiseXOR(one))
+    hashed = checkpoint(templates.withColumn("hashes", word_hashes).withColumn("whole", whole))
+    gaps = (
+        hashed.select("whole", "hashes").distinct()
+        .select("whole", F.posexplode("hashes").alias("position", "word_hash"))
+        .select("whole", "position", F.col("whole").bitwiseXOR(F.col("word_hash")).alias("context"))
+    )
+    varied = gaps.groupBy("position", "context").count().where(F.col("count") >= min_variants)
+    slots = lookup(gaps, varied, ["position", "context"], "left_semi").groupBy("whole").agg(
+        F.collect_list("position").alias("slots")
+    )
+    opened = F.transform("words", lambda word, at: F.when(F.array_contains("slots", at), SLOT).otherwise(word))
+    # A template keeps at least one word, or all short messages would merge into one.
+    keeps_a_word = F.exists(opened, lambda word: word != SLOT)
+    return lookup(hashed, slots, ["whole"]).select(
+        "shape", F.when(keeps_a_word, opened).otherwise(F.col("words")).alias("words")
+    )
 
 
 def message_templates(events: DataFrame, first_recent_dt: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Each account's usual number of calls by weekday, and the recent days that depart from it."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditsift.sources.days import DaySpan, to_dt
@@ -20,33 +20,34 @@ def weekday_deviations(events: DataFrame) -> DataFrame:
     """
     daily, seen = checkpoint_measured(events.groupBy("account", "dt").count(), days=F.collect_set("dt"))
     span = DaySpan.covering(seen["days"])
-    recent = [span.last - timedelta(days=back) for back in range(WEEK)]
-    weekdays = F.array(*[
-        F.struct(
-            F.lit(to_dt(day)).alias("dt"),
-            F.lit([
-                to_dt(day - timedelta(days=back)) for back in range(WEEK, (day - span.first).days + 1, WEEK)
-            ]).cast("array<string>").alias("earlier"),
-        )
-        for day in recent
-    ])
-    calendars = daily.groupBy("account").agg(F.map_from_entries(F.collect_list(F.struct("dt", "count"))).alias("by_day"))
-    weeks = F.size("history")
-    mean = F.try_divide(F.aggregate("history", F.lit(0.0), lambda total, calls: total + calls), weeks)
+    recent = F.array(*[_with_earlier_weeks(span.last - timedelta(days=back), span) for back in range(WEEK)])
+    calendars = daily.where(F.lit(span.length > 0)).groupBy("account").agg(
+        F.map_from_entries(F.collect_list(F.struct("dt", "count"))).alias("by_day")
+    )
+
+    def calls_on(dt: Column) -> Column:
+        return F.zeroifnull(F.try_element_at("by_day", dt))
+
     expected = F.col("expected_calls")
-    variance = F.try_divide(F.aggregate("history", F.lit(0.0), lambda total, calls: total + (calls - expected) ** 2), weeks)
+    variance = _mean(F.transform("history", lambda calls: (calls - expected) ** 2))
     return (
-        calendars.where(F.lit(span.length > 0)).select("*", F.inline(weekdays))
-        .select(
-            "account", "dt", F.zeroifnull(F.try_element_at("by_day", F.col("dt"))).alias("calls"),
-            F.transform("earlier", lambda dt: F.zeroifnull(F.try_element_at("by_day", dt))).alias("history"),
-        )
-        .withColumn("expected_calls", mean)
+        calendars.select("*", F.inline(recent))
+        .withColumns({"calls": calls_on(F.col("dt")), "history": F.transform("earlier", calls_on)})
+        .withColumn("expected_calls", _mean(F.col("history")))
         .withColumn("deviation", (F.col("calls") - expected) / F.sqrt(variance + expected + 1))
-        .drop("history")
+        .select("account", "dt", "calls", "expected_calls", "deviation")
     )
 
 
+def _with_earlier_weeks(day: date, span: DaySpan) -> Column:
+    earlier = [to_dt(day - timedelta(days=back)) for back in range(WEEK, (day - span.first).days + 1, WEEK)]
+    return F.struct(F.lit(to_dt(day)).alias("dt"), F.lit(earlier).cast("array<string>").alias("earlier"))
+
+
+def _mean(numbers: Column) -> Column:
+    return F.try_divide(F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number), F.size(numbers))
+
+
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each account's last seven days by call volume."""
     return weekday_deviations(load_events(spark, data_dir))

@@ -38,9 +38,11 @@ def sorted_once(rows: DataFrame, *order: Column) -> DataFrame:
     """Sort globally, ascending with nulls last.
 
     A global sort runs its input twice, the first time to sample range bounds. The shuffle in front
-    makes that second run read the few surviving rows instead of scanning the logs again.
+    makes that second run read the few surviving rows instead of scanning the logs again. Sorting
+    by partition last lets several tasks share a long run of equal keys.
     """
-    return rows.hint("rebalance").orderBy(*[key.asc_nulls_last() for key in order])
+    spread = rows.hint("rebalance").withColumn("_partition", F.spark_partition_id())
+    return spread.orderBy(*[key.asc_nulls_last() for key in order], "_partition").drop("_partition")
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def period_totals(
         points.select(*keys, time, F.lit(_POINT).alias("_role"), *sums),
         periods.select(
             *keys, F.inline(F.array(edge(start, _START), edge(end, _END))),
-            F.struct(*periods.columns).alias("_period"),
+            F.struct(*periods.drop(*keys).columns).alias("_period"),
         ),
     ])
     role = F.col("_role")
@@ -52,14 +52,14 @@ def period_totals(
         past={**{name: total(name) for name in sums}, "last_point": highest(point_time)},
         future={"first_point": lowest(point_time)},
     )
-    totals = running.where(role != _POINT).groupBy("_period").agg(
+    totals = running.where(role != _POINT).groupBy(*keys, "_period").agg(
         *[F.sum(F.when(role == _END, F.col(name)).otherwise(-F.col(name))).alias(name) for name in sums],
         F.min(F.when(role == _START, F.col("first_point"))).alias("first_point"),
         F.max(F.when(role == _END, F.col("last_point"))).alias("last_point"),
     )
     occupied = F.col("first_point") <= F.col("last_point")
     return totals.select(
-        "_period.*",
+        *[name if name in keys else f"_period.{name}" for name in periods.columns],
         *[F.when(occupied, F.col(name)).otherwise(0).alias(name) for name in sums],
         *[F.when(occupied, F.col(name)).alias(name) for name in ("first_point", "last_point")],
     )

@@ -8,37 +8,52 @@ from pyspark.sql import functions as F
 
 from auditsift.operators.frames import COPIES, collapse_copies, union_all
 from auditsift.operators.joins import broadcast_if_small
-from auditsift.workspace import checkpoint_measured
+from auditsift.workspace import checkpoint, checkpoint_measured
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int, one_in: int, max_size: int) -> DataFrame:
     """``itemset``, ``basket_count`` and ``lift`` of the sets of up to ``max_size`` items that are frequent.
 
     ``baskets`` has ``items``, an array of distinct strings. A set is frequent if it is in at least
-    ``min_baskets`` baskets and in one of every ``one_in``. Equal baskets are handled once, and only
-    frequent sets are extended. Each task counts its own extensions, so only counts are shuffled.
+    ``min_baskets`` baskets and in one of every ``one_in``. Baskets are cut down to their frequent
+    items, equal ones are handled once, and only frequent sets are extended. Each task counts its
+    own extensions, so only counts are shuffled.
     """
     weighted, totals = checkpoint_measured(
-        collapse_copies(baskets.select(F.sort_array("items").alias("rest"))), baskets=F.sum(COPIES)
+        collapse_copies(baskets.select(F.sort_array("items").alias("items"))), baskets=F.sum(COPIES)
     )
     all_baskets = totals["baskets"] or 1
     support = F.col("basket_count")
 
-    levels = []
-    occurrences = weighted.withColumn("itemset", F.array().cast("array<string>"))
-    for _ in range(max_size):
-        extended = occurrences.select("*", F.posexplode("rest").alias("position", "item")).select(
-            F.array_append("itemset", F.col("item")).alias("itemset"),
-            F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"), COPIES,
-        )
-        counted = extended.groupBy("itemset").agg(F.sum(COPIES).alias("basket_count"))
-        levels.append(broadcast_if_small(counted.where((support >= min_baskets) & (support * one_in >= all_baskets))))
-        occurrences = extended.join(levels[-1], "itemset", "left_semi")
+    def frequent(occurrences: DataFrame) -> DataFrame:
+        counted = occurrences.groupBy("itemset").agg(F.sum(COPIES).alias("basket_count"))
+        return broadcast_if_small(counted.where((support >= min_baskets) & (support * one_in >= all_baskets)))
 
+    levels = [frequent(weighted.withColumn("item", F.explode("items")).withColumn("itemset", F.array("item")))]
     shares = levels[0].select(F.col("itemset")[0].alias("item"), (support / all_baskets).alias("share"))
+    # There are at most ``one_in`` times as many frequent items as the average basket holds.
+    frequent_items = shares.agg(F.collect_list("item")).scalar()
+    occurrences = checkpoint(
+        weighted.withColumn("rest", F.array_intersect("items", frequent_items))
+        .groupBy("rest").agg(F.sum(COPIES).alias(COPIES))
+        .withColumn("itemset", F.array().cast("array<string>"))
+    )
+    while len(levels) < max_size:
+        occurrences = _extended(occurrences).join(levels[-1], "itemset", "left_semi")
+        levels.append(frequent(_extended(occurrences)))
+
     return (
         union_all(levels).withColumn("item", F.explode("itemset"))
         .join(shares, "item")
         .groupBy("itemset", support)
         .agg((support / all_baskets / F.product("share")).alias("lift"))
     )
+
+
+def _extended(occurrences: DataFrame) -> DataFrame:
+    """Each ``itemset`` with one more item from the ``rest`` of its basket, which sorts after it."""
+    return occurrences.select("*", F.posexplode("rest").alias("position", "item")).select(
+        F.array_append("itemset", F.col("item")).alias("itemset"),
+        F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
+        COPIES,
+    )

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditsift.sources.days import DaySpan, today
 from auditsift.sources.tables import load_events
-
-EVENT_VIEW = "audit_log"
+from auditsift.sources.view import EVENT_VIEW, name_events
 
 DAILY_API_USAGE = f"""
 SELECT dt, eventSource, eventName,
@@ -24,7 +23,7 @@ def run_sql(events: DataFrame, statement: str, dt: str | None = None, view: str
 
     The day is bound as a value, so no text in it can change the statement.
     """
-    events.createOrReplaceTempView(view)
+    name_events(events, view)
     return events.sparkSession.sql(statement, args={"dt": today() if dt is None else dt})
 
 

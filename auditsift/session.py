@@ -12,16 +12,20 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
     """A builder for a cluster session, or for a single machine when ``local_cores`` is given."""
     builder = SparkSession.builder.appName("auditsift").config(map=SETTINGS)
     if local_cores is None:
-        return builder
+        # Days of streaming state don't fit in the heap of a cluster's executors.
+        return builder.config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE_STORE)
     return builder.master(f"local[{local_cores}]").config(map={
         "spark.sql.shuffle.partitions": local_cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": local_cores,

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,17 +32,9 @@ class DailyTable:
         folders = {name: F.coalesce(name, F.lit("")) for name in self.divided_by}
         return stored.withColumns(folders).select(*self.schema.names)
 
-    def replace_folders(self, rows: DataFrame) -> set[Row]:
-        """Replace the folders that ``rows`` fall into, and touch no other. Returns those folders.
-
-        Rebalancing gives a small folder one file and spreads a large one over many tasks.
-        """
-        balanced, observation = observe(
-            rows.hint("rebalance", *self.divided_by), folders=F.collect_set(F.struct(*self.divided_by))
-        )
-        writer = self.writer(balanced).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        writer.parquet(self.path, mode="overwrite")
-        return set(observation.get["folders"])
+    def replace_folders(self, rows: DataFrame) -> None:
+        """Replace the folders that ``rows`` fall into, and touch no other."""
+        self._overwrite(self._balanced(rows))
 
     def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """Make ``rows`` the whole content of ``days``, and leave other days as they are.
@@ -55,7 +47,9 @@ class DailyTable:
             self.replace_folders(rows)
             return
         before = self.read(spark).where(F.col("dt").isin(*days)).select(*self.divided_by).distinct().collect()
-        if emptied := set(before) - self.replace_folders(rows):
+        observed, observation = observe(self._balanced(rows), folders=F.collect_set(F.struct(*self.divided_by)))
+        self._overwrite(observed)
+        if emptied := set(before) - set(observation.get["folders"]):
             self.replace_folders(union_all([rows.limit(0), spark.createDataFrame(list(emptied))]))
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -63,6 +57,14 @@ class DailyTable:
         ordered = rows.select(*self.schema.names).sortWithinPartitions(*self.divided_by, *self.sorted_by)
         return ordered.write.partitionBy(*self.divided_by)
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Gives a small folder one file, and spreads a large one over many tasks."""
+        return rows.hint("rebalance", *self.divided_by)
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        writer = self.writer(rows).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        writer.parquet(self.path, mode="overwrite")
+
 
 def event_table(path: str, divided_by: tuple[str, ...] = ("dt", "region")) -> DailyTable:
     """The event table. Sorting by API lets a hunt skip the pages of all the calls it doesn't look for."""

@@ -31,8 +31,8 @@ def key_folders(key: ColumnOrName = "object_key") -> list[Column]:
     return [F.regexp_extract(key, _KEY, group).alias(name) for group, name in enumerate(names, start=1)]
 
 
-def day_folders_glob(regions: Sequence[str], first: date, last: date) -> str:
-    """A glob for the day folders of all accounts in some regions, from ``first`` through ``last``.
+def day_folders_glob(regions: Sequence[str] | None, first: date, last: date) -> str:
+    """A glob for the day folders of all accounts in some or all regions, from ``first`` through ``last``.
 
     Days are grouped by month, so resolving it lists each month's folder once.
     """
@@ -41,8 +41,12 @@ def day_folders_glob(regions: Sequence[str], first: date, last: date) -> str:
         f"{year:04}/{month:02}/" + _either([f"{day.day:02}" for day in group])
         for (year, month), group in groupby(days, key=lambda day: (day.year, day.month))
     ]
-    literal_regions = [re.sub(r"([\\*?\[\]{},])", r"\\\1", region) for region in dict.fromkeys(regions)]
-    return f"{TOP_FOLDER}/*/{TRAIL_FOLDER}/{_either(literal_regions)}/{_either(months)}"
+    region_glob = "*" if regions is None else _either([_literal(region) for region in dict.fromkeys(regions)])
+    return f"{TOP_FOLDER}/*/{TRAIL_FOLDER}/{region_glob}/{_either(months)}"
+
+
+def _literal(name: str) -> str:
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", name)
 
 
 def _either(choices: Sequence[str]) -> str:

@@ -2,19 +2,23 @@
 
 import gzip
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditsift.sources.days import from_dt, today
 from auditsift.sources.decode import all_events, decode
-from auditsift.sources.layout import FILE_GLOB, day_folders_glob
+from auditsift.sources.layout import FILE_GLOB, day_folders_glob, in_layout
+from auditsift.task_files import open_folder, read_file
 from auditsift.workspace import qualified
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FILES_PER_FETCH = 32
+_BYTES_PER_TASK = 16 << 20
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
@@ -24,16 +28,17 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_files_in_range(
-    spark: SparkSession, root: str, regions: Sequence[str], first_dt: str, last_dt: str | None = None
+    spark: SparkSession, root: str, regions: Sequence[str] | None, first_dt: str, last_dt: str | None = None
 ) -> DataFrame:
     """Like ``read_files`` for some regions and days only; other day folders aren't even listed.
 
-    Both days are included, and the last defaults to today. Missing folders are no error.
+    None means all regions. Both days are included, and the last defaults to today. Missing folders
+    are no error.
     """
     first, last = from_dt(first_dt), from_dt(last_dt or today())
     if first is None or last is None:
         raise ValueError(f"Days must be real dates written yyyy/MM/dd, not {first_dt!r} and {last_dt!r}.")
-    if regions and first <= last:
+    if (regions is None or regions) and first <= last:
         try:
             folders = f"{root}/{day_folders_glob(regions, first, last)}"
             return _unpacked(spark.read.load(folders, "binaryFile", pathGlobFilter=FILE_GLOB), root)
@@ -43,6 +48,31 @@ def read_files_in_range(
     return _unpacked(spark.createDataFrame([], _BINARY_FILE), root)
 
 
+def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
+    """Like ``read_files`` for the log files in a storage listing, for buckets too large to list on the fly.
+
+    Spark keeps the names of all files it lists in one process. Here each task opens the files of its
+    own rows instead. A file that is gone gets a null body.
+    """
+    spark = listing.sparkSession
+    location = qualified(spark, root)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, folder = open_folder(location)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _FILES_PER_FETCH):
+                entries = batch.slice(start, _FILES_PER_FETCH)
+                contents = [read_file(filesystem, f"{folder}/{key}") for key in entries["object_key"].to_pylist()]
+                yield entries.append_column("content", pa.array(contents, pa.binary()))
+
+    logs = listing.where(in_layout())
+    listed_bytes = logs.agg(F.sum("size_bytes")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, listed_bytes // _BYTES_PER_TASK)
+    entries = logs.select("object_key", F.col("modified_at").alias("delivered_at")).repartition(tasks, "object_key")
+    fetched = entries.mapInArrow(fetch, "object_key string, delivered_at timestamp, content binary")
+    return fetched.select(*entries.columns, _gunzip(F.col("content")).alias("body"))
+
+
 def stream_files(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
     """Like ``read_files``, as a stream that picks up new files, oldest first."""
     archives = spark.readStream.load(
@@ -81,6 +111,6 @@ def _gunzip(content: Column) -> Column:
             return None
 
     def unpack_batch(archives: pd.Series) -> pd.Series:
-        return archives.map(unpack)
+        return archives.map(unpack, na_action="ignore")
 
     return F.pandas_udf(unpack_batch, "string")(content)

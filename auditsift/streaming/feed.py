@@ -22,7 +22,10 @@ ANY_LATENESS = 10_000 * 366 * DAY
 
 
 def stream_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream of events."""
+    """The Parquet files that appear in a folder, as a stream of events.
+
+    If the folder is divided, as the table that ingest keeps is, it must hold a file before the job starts.
+    """
     return spark.readStream.schema(EVENT).parquet(folder)
 
 

@@ -1,4 +1,4 @@
-"""File access from inside tasks, for the few files whose names Spark's writers can't choose."""
+"""File access from inside tasks, where Spark's readers and writers can't be told which files to use."""
 
 import posixpath
 import re
@@ -36,6 +36,14 @@ def write_file(filesystem: fs.FileSystem, path: str, blocks: Iterable[bytes]) ->
     filesystem.move(draft, path)
 
 
+def read_file(filesystem: fs.FileSystem, path: str) -> bytes | None:
+    """The bytes of a file; None if there is no such file."""
+    try:
+        return b"".join(read_blocks(filesystem, [path]))
+    except FileNotFoundError:
+        return None
+
+
 def read_blocks(filesystem: fs.FileSystem, paths: Iterable[str]) -> Iterator[bytes]:
     """The bytes of the files, one after another, a block at a time."""
     for path in paths:

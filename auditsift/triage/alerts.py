@@ -41,7 +41,9 @@ def correlate(versions: DataFrame, events: DataFrame, margin_seconds: int = 5 *
             F.count_if(filters.changing()).alias("changing_calls"),
         )
     )
-    per_api = lookup(periods, instants.select(*_KEY, "api").distinct(), _KEY, "inner")
+    apis = instants.groupBy(*_KEY, "api").agg(F.min("event_time").alias("since"), F.max("event_time").alias("until"))
+    in_use = (F.col("since") <= F.col("end")) & (F.col("until") >= F.col("start"))
+    per_api = lookup(periods, apis, _KEY, "inner").where(in_use).drop("since", "until")
     evidence = (
         period_totals(per_api, instants, [*_KEY, "api"], "event_time", "start", "end", _COUNTS)
         .where(F.col("calls") > 0)

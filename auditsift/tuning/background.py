@@ -72,7 +72,11 @@ def _gap_histogram(instants: DataFrame, series: Sequence[str]) -> DataFrame:
         with_next(instants, series, "event_time", {"next_time": "event_time"})
         .where(F.col("next_time").isNotNull())
         .groupBy(*series, whole_seconds("event_time", "next_time").alias("gap"))
-        .agg(F.count("*").alias("count"), F.min("event_time").alias("first_time"), F.max("next_time").alias("last_time"))
+        .agg(
+            F.count("*").alias("count"),
+            F.min("event_time").alias("first_time"),
+            F.max("next_time").alias("last_time"),
+        )
     )
 
 

@@ -39,12 +39,13 @@ def compare_early_run(events: DataFrame, wait_seconds: int = 15 * MINUTE, hunts:
     final = find(dated, hunts).select(*early.columns)
 
     early_count, final_count = F.col("early_count"), F.col("final_count")
+    change_kind = first_match([(early_count == 0, "added"), (final_count == 0, "withdrawn")], "recounted")
     return (
         early.withColumn("early", F.lit(True)).union(final.withColumn("early", F.lit(False)))
         .groupBy(*early.columns)
         .agg(F.count_if("early").alias("early_count"), F.count_if(~F.col("early")).alias("final_count"))
         .where(early_count != final_count)
-        .withColumn("change_kind", first_match([(early_count == 0, "added"), (final_count == 0, "withdrawn")], "recounted"))
+        .withColumn("change_kind", change_kind)
     )
 
 

@@ -76,7 +76,10 @@ def stage(rows: DataFrame, folder: str, **metrics: Column) -> Measured:
 
 
 def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Attach named global aggregates that the next action on the returned rows fills in."""
+    """Attach named global aggregates that the next action on the returned rows fills in.
+
+    No shuffle may follow: Spark prunes one that turns out empty, and the observation with it.
+    """
     observation = Observation()
     return rows.observe(observation, *[value.alias(name) for name, value in metrics.items()]), observation
 

@@ -20,7 +20,8 @@ USERS = ["ana"] * 6 + ["bo"] * 3 + ["Ana", "", "\uff5e", "\U0001f600", ' a,"b"\r
 TARGETS = ["ana", "bo", "cy", "cy", "di", 7, 1.0, None, ["cy"], {"a": 1}, "{x}"]
 ADDRESSES = ["10.1.2.3"] * 6 + ["10.1.9.9", "255.255.255.255", "010.1.2.3", "2001:db8::1", "10.1.2.3\n", "", None]
 KEYS = [f"KEY{number}" for number in range(4)] + ["", None]
-ROLES = [f"arn:aws:iam::{account}:role/r{number}" for account in ACCOUNTS[3:] for number in range(3)] + ["r", "a:b:c:d::f"]
+ROLES = [f"arn:aws:iam::{account}:role/r{number}" for account in ACCOUNTS[3:] for number in range(3)]
+ROLES += ["r", "a:b:c:d::f"]
 POLICIES = ["p/AdministratorAccess", "p/PowerUserAccess", "p/IAMFullAccess", "p/administratoraccess", "p/Read", None]
 ERRORS = [None] * 12 + ["AccessDenied"] * 2 + ["UnauthorizedOperation", "InvalidClientTokenId", "Throttling", ""]
 BAD_TIMES = [
@@ -97,7 +98,8 @@ def write_odd_tables(source: str, folder: Path, seed: int, events: int = 3000) -
 
 
 def _moment(rng: random.Random) -> datetime:
-    offset = timedelta(seconds=rng.choice(OFFSETS) + rng.choice(OFFSETS), microseconds=rng.choice([0] * 8 + [1, 999999]))
+    seconds = rng.choice(OFFSETS) + rng.choice(OFFSETS)
+    offset = timedelta(seconds=seconds, microseconds=rng.choice([0] * 8 + [1, 999999]))
     return (rng.choice(MOMENTS) + offset).replace(tzinfo=UTC)
 
 
@@ -126,7 +128,8 @@ def _events(rng: random.Random, count: int) -> list[dict]:
             "readOnly": rng.choice([json.dumps(reads)] * 15 + ["True", None]),
             "requestParameters": _payload(rng, _request(rng)),
             "responseElements": _payload(rng, {
-                "accessKey": {"accessKeyId": rng.choice(KEYS)}, "credentials": {"accessKeyId": f"KEY{rng.randrange(60)}"},
+                "accessKey": {"accessKeyId": rng.choice(KEYS)},
+                "credentials": {"accessKeyId": f"KEY{rng.randrange(60)}"},
             }),
             "additionalEventData": _payload(rng, {"MFAUsed": rng.choice(["Yes", "No", "no", None, ["No"], False])}),
             "resources": rng.choice([None, [], [None], [{"arn": rng.choice(KEYS)} for _ in range(3)]]),
@@ -143,6 +146,9 @@ def _events(rng: random.Random, count: int) -> list[dict]:
 def _episodes(rng: random.Random) -> list[dict]:
     """Runs of calls by one caller: bursts of reads, polling, and guessed passwords."""
     rows = [call(f"ec2:List{letter}", eventTime="unknown") for letter in "ABC"]
+    for user in ("idle", "deleted"):
+        rows.append(call("iam:AttachUserPolicy", request={"userName": user, "policyArn": POLICIES[0]}))
+    rows.append(call("iam:DeleteUser", request={"userName": "deleted"}))
     for _ in range(30):
         start = (_moment(rng).replace(tzinfo=None) - NOON).total_seconds()
         caller = {"user": rng.choice(USERS), "sourceIPAddress": rng.choice(ADDRESSES)}
@@ -209,7 +215,8 @@ def _digests(rng: random.Random, files: list[dict]) -> list[dict]:
         file = rng.choice(files)
         true = hashlib.sha256(file["body"].encode()).hexdigest()
         key = rng.choice([file["object_key"]] * 8 + ["gone", None])
-        return rng.choice([None] + [{"object_key": key, "sha256": rng.choice([true, true.upper()] * 3 + ["0", None])}] * 9)
+        claimed = rng.choice([true, true.upper()] * 3 + ["0", None])
+        return rng.choice([None] + [{"object_key": key, "sha256": claimed}] * 9)
 
     return [
         {

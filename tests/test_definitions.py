@@ -1,28 +1,15 @@
 """Every query that has an SQL definition returns exactly its rows, and does so with a plan that scales."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-import auditsift
+from auditsift.catalog import ready_made_queries
 from auditsift.definitions import definition_sql, definitions
 from tests.compare import assert_same_rows, connect, physical_plan
 
-
-def defined_queries():
-    modules = [
-        importlib.import_module(found.name)
-        for found in pkgutil.walk_packages(auditsift.__path__, "auditsift.")
-    ]
-    return [
-        function for module in modules for name, function in vars(module).items()
-        if name in definitions() and getattr(function, "__module__", None) == module.__name__
-        and "data_dir" in function.__annotations__
-    ]
+DEFINED = [query for name, query in ready_made_queries().items() if name in definitions()]
 
 
-@pytest.mark.parametrize("query", defined_queries(), ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", DEFINED, ids=lambda query: query.__name__)
 def test_query_matches_its_definition(spark, data_dir, query):
     expected = connect(data_dir).sql(definition_sql(query.__name__))
     rows = expected.fetchall()

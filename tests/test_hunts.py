@@ -89,8 +89,8 @@ def test_recording_goes_on_after_the_stop(intrusion):
 
 
 def test_failing_hunts_cost_no_other_its_report(intrusion, tmp_path):
-    crashing = CustomHunt.from_sql("crashing", "T0", "SELECT account, dt, raise_error(eventName) AS x FROM {events}")
-    own = CustomHunt.from_sql("own", "T1", "SELECT account, dt, eventName FROM {events} WHERE eventName = 'ListRoles'")
+    crashing = CustomHunt.from_sql("crashing", "T0", "SELECT account, dt, raise_error(eventName) AS x FROM audit_log")
+    own = CustomHunt.from_sql("own", "T1", "SELECT account, dt, eventName FROM audit_log WHERE eventName = 'ListRoles'")
 
     outcomes = run_day(intrusion, str(tmp_path), DT, [CANARY, crashing, own])
 
@@ -176,6 +176,15 @@ def test_the_day_in_sql_is_only_ever_a_value(intrusion):
     assert run_sql(intrusion, statement, "x' OR '1' = '1").count() == 0
 
 
+def test_sql_can_read_payloads_and_times(intrusion):
+    statement = """
+        SELECT from_iso8601_timestamp(eventTime), json_extract_scalar(requestParameters, '$.name'),
+          json_extract_scalar(requestParameters, '$')
+        FROM audit_log WHERE dt = :dt AND eventName = 'StopLogging'
+    """
+    assert rows_of(run_sql(intrusion, statement, DT)) == [(at(324), "main", None)]
+
+
 def test_a_large_rule_table_is_joined_with_the_same_result(spark, data_dir):
     found = apply_rules(load_events(spark, data_dir), load_table(spark, data_dir, "hunt_rules"), max_inline=3)
     assert_same_rows(found, defined_rows(data_dir, "hunt_from_rule_table"))
@@ -190,7 +199,7 @@ def test_a_large_suppression_table_is_joined_with_the_same_result(spark, data_di
 def test_late_changes_are_the_difference_of_two_runs(spark, data_dir):
     def run(condition):
         connection = connect(data_dir)
-        seen = connection.sql(f"SELECT {', '.join(EVENT.names)} FROM ({definition_sql('call_facts')}) WHERE {condition}")
+        seen = connection.sql(definition_sql("call_facts")).filter(condition).select(", ".join(EVENT.names))
         connection.register("audit_events", seen.to_arrow_table())
         found = connection.sql(f"SELECT * EXCLUDE (technique, severity) FROM ({definition_sql('findings')})")
         return Counter(found.fetchall())

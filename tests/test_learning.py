@@ -86,11 +86,10 @@ def test_peer_groups_are_tight_and_stable(spark, tables):
 
 
 def test_equal_profiles_share_a_group_and_quiet_principals_have_none(spark):
-    calls = [call("s3:ListBuckets", user=user) for user, count in {"a": 20, "b": 40, "c": 19}.items() for _ in range(count)]
+    calls = [call("s3:ListBuckets", user=user) for user in "a" * 20 + "b" * 40 + "c" * 19]
+    grouped = group_peers(service_profiles(event_frame(spark, calls)))
 
-    assert_same_rows(
-        group_peers(service_profiles(event_frame(spark, calls))), [(ACCOUNT, "a", 20, 0, 0.0), (ACCOUNT, "b", 40, 0, 0.0)]
-    )
+    assert_same_rows(grouped, [(ACCOUNT, "a", 20, 0, 0.0), (ACCOUNT, "b", 40, 0, 0.0)])
     assert group_peers(service_profiles(event_frame(spark, calls[:5]))).count() == 0
 
 

@@ -15,10 +15,10 @@ from auditsift.plans.end_to_end import process_logs, raw_logs_to_reports
 from auditsift.sinks.archive import write_archive
 from auditsift.sinks.tables import event_table
 from auditsift.sources.decode import decode
-from auditsift.sources.log_files import read_files, read_files_in_range
+from auditsift.sources.log_files import read_files, read_files_in_range, read_listed_files
 from auditsift.sources.scans import HOME_REGIONS, scan_audit_logs, scan_partition_range
 from auditsift.streaming.ingest import stream_ingest
-from tests.builders import call, event_frame, event_rows, log_frame, log_key
+from tests.builders import at, call, event_frame, event_rows, frame, log_frame, log_key
 from tests.compare import assert_same_rows, connect, rows_of
 from tests.plain_logs import instant, json_object, member, read_elements
 
@@ -83,6 +83,14 @@ def test_range_scan_lists_only_the_chosen_folders(spark, tmp_path):
         read_files_in_range(spark, root, ["us-east-1"], "2025/02/30")
 
 
+def test_a_listing_can_stand_in_for_listing_the_folders(spark, tmp_path):
+    write_archive(log_frame(spark, {log_key("listed"): "text", log_key("unlisted"): "other"}), str(tmp_path))
+    keys = [log_key("listed"), log_key("gone"), "AWSLogs/"]
+    listing = frame(spark, "object_key size_bytes modified_at", [(key, 9, at(0)) for key in keys])
+
+    assert_same_rows(read_listed_files(listing, str(tmp_path)), [(keys[0], at(0), "text"), (keys[1], at(0), None)])
+
+
 def test_quarantine_lists_every_fault(spark, data_dir, elements):
     expected = [element[:3] for element in elements if element.reason]
     assert {reason for *_, reason in expected} == {"unreadable_file", "not_object", "bad_identity", "bad_time"}

@@ -29,13 +29,15 @@ def random_rows(rng, count=400):
 
 @pytest.mark.parametrize("slice_seconds", [1, 7, 3600])
 def test_next_row_is_found_across_slices(spark, rng, slice_seconds):
-    rows = [(key, rng.choice([time, time, None]), rng.choice(["a", "ab1", "ab2", "b", "", None])) for key, time, _ in random_rows(rng)]
+    ties = ["a", "ab1", "ab2", "b", "", None]
+    rows = [(key, rng.choice([time, time, None]), rng.choice(ties)) for key, time, _ in random_rows(rng)]
     expected = []
     for key in ("hot", "cold", None):
         series = sorted((row for row in rows if row[0] == key), key=lambda row: [(v is None, v) for v in row])
         expected += [(*row, *following[1:]) for row, following in zip(series, [*series[1:], (None,) * 3])]
 
-    linked = with_next(frame(spark, "key time tie", rows), ["key"], "time", {"t": "time", "u": "tie"}, ["tie"], slice_seconds)
+    wanted = {"next_time": "time", "next_tie": "tie"}
+    linked = with_next(frame(spark, "key time tie", rows), ["key"], "time", wanted, ["tie"], slice_seconds)
 
     assert_same_rows(linked, expected)
 
@@ -63,8 +65,8 @@ def test_period_totals_hold_for_overlapping_empty_and_reversed_periods(spark, rn
     expected = []
     for key, start, end in periods:
         inside = [(t, v or 0) for k, t, v in points if k == key and start <= t <= end]
-        times = [time for time, _ in inside]
-        expected.append((key, start, end, sum(v for _, v in inside), min(times, default=None), max(times, default=None)))
+        times, values = [time for time, _ in inside], [value for _, value in inside]
+        expected.append((key, start, end, sum(values), min(times, default=None), max(times, default=None)))
 
     totals = period_totals(
         frame(spark, "key start end", list(periods)), frame(spark, "key time value", points),

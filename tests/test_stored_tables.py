@@ -88,7 +88,8 @@ def test_baseline_takes_late_events_and_ignores_an_unfinished_version(spark, tmp
     baseline.merge(event_frame(spark, [call("s3:ListBuckets"), *second_day]))
     (tmp_path / "version-000002").mkdir()
 
-    baseline.merge(event_frame(spark, [*second_day, call("s3:ListBuckets", DAY + 5), call("s3:ListBuckets", DAY, "bo")]))
+    late = [call("s3:ListBuckets", DAY + 5), call("s3:ListBuckets", DAY, "bo")]
+    baseline.merge(event_frame(spark, second_day + late))
 
     assert_same_rows(baseline.read(spark).drop("account", "sourceIPAddress"), [
         ("ana", at(0), at(DAY + 5), 3, 2), ("bo", at(DAY), at(DAY), 1, 1),

@@ -47,22 +47,24 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or session_builder(args.cores).getOrCreate()
 
 
+def _existing(args: argparse.Namespace, folder: str) -> str:
+    """A mistyped folder must not pass for a day on which nothing happened."""
+    if not exists(_session(args), folder):
+        sys.exit(f"There is no folder {folder}")
+    return folder
+
+
 def _stored_events(args: argparse.Namespace) -> DataFrame:
-    spark = _session(args)
-    if not exists(spark, args.events):
-        sys.exit(f"There is no event table at {args.events}")
-    return event_table(args.events).read(spark)
+    return event_table(_existing(args, args.events)).read(_session(args))
 
 
 def _log_files(args: argparse.Namespace) -> DataFrame:
-    spark = _session(args)
-    if args.listing:
-        return read_listed_files(spark.read.parquet(args.listing), args.logs)
+    spark, root = _session(args), _existing(args, args.logs)
     if args.first_day:
-        return read_files_in_range(spark, args.logs, args.regions, args.first_day, args.last_day)
+        return read_files_in_range(spark, root, args.regions, args.first_day, args.last_day)
     if args.regions or args.last_day:
         sys.exit("--regions and --last-day need --first-day")
-    return read_files(spark, args.logs)
+    return read_listed_files(spark.read.parquet(args.listing), root) if args.listing else read_files(spark, root)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -76,7 +78,8 @@ def _hunt(args: argparse.Namespace) -> int:
     """Run every hunt for one day and save a CSV report for each."""
     spark, dt = _session(args), args.day or today()
     if args.logs:
-        events = checkpoint(all_events(decode(read_files_in_range(spark, args.logs, args.regions, dt, dt))))
+        files = read_files_in_range(spark, _existing(args, args.logs), args.regions, dt, dt)
+        events = checkpoint(all_events(decode(files)))
     else:
         events = _stored_events(args)
         events = events.where(events.region.isin(args.regions)) if args.regions else events
@@ -119,9 +122,10 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job, resuming from its checkpoint."""
-    writer = _stream_writer(_session(args), args)
+    spark = _session(args)
+    writer = _stream_writer(spark, args)
     if args.once:
-        catch_up(writer)
+        catch_up(spark, writer)
     else:
         writer.trigger(processingTime="1 minute").start().awaitTermination()
 
@@ -165,8 +169,9 @@ def _parser() -> argparse.ArgumentParser:
     events, logs, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     events.add_argument("--events", required=True, help="folder of the event table")
     logs.add_argument("--logs", required=True, help="folder that the log files are delivered under")
-    logs.add_argument("--listing", help="Parquet storage listing that names the files to read")
-    logs.add_argument("--first-day", type=_day, help="read only the folders from this day on")
+    selection = logs.add_mutually_exclusive_group()
+    selection.add_argument("--listing", help="Parquet storage listing that names the files to read")
+    selection.add_argument("--first-day", type=_day, help="read only the folders from this day on")
     logs.add_argument("--last-day", type=_day, help="default: today in UTC")
     logs.add_argument("--regions", nargs="+", help="default: all")
     result.add_argument("--out", help="save the result as a new Parquet folder instead of showing it")

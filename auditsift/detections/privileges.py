@@ -29,7 +29,7 @@ def grants_to_new_users(events: DataFrame, within_seconds: int = 7 * DAY) -> Dat
     is_grant = filters.named(*USER_GRANT_CALLS) & filters.strictly_direct()
     calls = events.where(filters.of_service("iam") & filters.successful() & (is_creation | is_grant)).select(
         "account", fields.request("userName").alias("target"), fields.event_time(), "eventName",
-        fields.principal(), fields.request("policyArn").alias("policy_arn"),
+        fields.principal(), fields.policy_arn(),
     ).transform(complete_in, "target", "event_time")
 
     distinct = collapse_copies(calls).withColumn("age", -F.unix_micros("event_time"))
@@ -52,7 +52,7 @@ def policy_periods(events: DataFrame) -> DataFrame:
     changes = events.where(filters.calls_to("iam", *attaches, *detaches) & filters.successful()).select(
         "account", first_match(kinds).alias("target_kind"),
         first_match((test, fields.request(f"{kind}Name")) for test, kind in kinds).alias("target"),
-        fields.request("policyArn").alias("policy_arn"), fields.event_time(),
+        fields.policy_arn(), fields.event_time(),
         filters.named(*attaches).alias("attaches"), filters.named(*detaches).alias("detaches"),
     ).transform(complete_in, "target", "policy_arn", "event_time")
     holding = ["account", "target_kind", "target", "policy_arn"]

@@ -54,7 +54,7 @@ def call_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def granted_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grant with its managed policy, if any, and whether that gives control of the account."""
     grants = load_events(spark, data_dir).where(filters.calls_to("iam", *GRANT_CALLS))
-    policies = listed(grants, fields.request("policyArn").alias("policy_arn"))
+    policies = listed(grants, fields.policy_arn())
     return policies.withColumn("high_privilege", is_sweeping(F.col("policy_arn")))
 
 

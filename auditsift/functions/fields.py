@@ -91,3 +91,15 @@ def response(*path: str) -> Column:
 def target(members: tuple[str, ...] = TARGET_MEMBERS) -> Column:
     """The user, role or group that a call acts on."""
     return F.coalesce(*[request(member) for member in members]).alias("target")
+
+
+@cache
+def policy_arn() -> Column:
+    """The managed policy that a call attaches or detaches."""
+    return request("policyArn").alias("policy_arn")
+
+
+@cache
+def trail_name() -> Column:
+    """The audit trail that a call acts on."""
+    return request("name").alias("trail_name")

@@ -1,6 +1,6 @@
 """Strict reading of the JSON text that records carry."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from auditsift.functions.columns import ColumnOrName, bind, column
@@ -14,6 +14,11 @@ _JSON_TYPES = {
 }
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Make the session read an object that names a member twice, which Spark by default takes for broken."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_json(text: ColumnOrName) -> Column:
     """Whether ``text`` is exactly one complete JSON value."""
     return _read_to_end(_parse_framed(text)).eqNullSafe(True)

@@ -35,6 +35,9 @@ class AccountCreation(EventHunt):
             "sourceIPAddress", "errorCode",
         )
 
+    def rare_calls(self) -> tuple[str, ...]:
+        return self.calls
+
     def order(self) -> list[Column]:
         return [F.col("eventTime")]
 

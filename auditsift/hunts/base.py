@@ -18,6 +18,12 @@ from auditsift.sources.view import name_events
 # A hunt looks at each account and folder day on its own, so many days can run as one job.
 SCOPE = ("account", "dt")
 
+# What the hunts for rare changes read of an event.
+PICKED_COLUMNS = (
+    *SCOPE, "eventId", "eventTime", "eventSource", "eventName", "userIdentity", "sourceIPAddress", "userAgent",
+    "errorCode", "requestParameters",
+)
+
 FINDING = StructType([
     StructField(name, TimestampType() if name == "event_time" else StringType())
     for name in (
@@ -46,6 +52,10 @@ class Hunt(ABC):
         """What the report is sorted by, ascending with nulls last."""
         return []
 
+    def rare_calls(self) -> tuple[str, ...]:
+        """The names of the only calls that matter, for a hunt that needs just their ``PICKED_COLUMNS``."""
+        return ()
+
     def report(self, events: DataFrame) -> Report:
         """The report rows with their file name and order."""
         return Report(self.report_name, self.detect(events), self.order())

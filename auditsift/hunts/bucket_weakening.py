@@ -34,7 +34,7 @@ class BucketWeakening(EventHunt):
     ratings: tuple[tuple[str, str], ...] = BUCKET_RATINGS
 
     def keeps(self) -> Column:
-        return filters.calls_to("s3", *[call for call, _ in self.ratings])
+        return filters.calls_to("s3", *self.rare_calls())
 
     def assessment(self) -> Column:
         return first_match((filters.named(call), rating) for call, rating in self.ratings)
@@ -45,6 +45,9 @@ class BucketWeakening(EventHunt):
             fields.request("bucketName").alias("bucket_name"), self.assessment().alias("assessment"),
         )
 
+    def rare_calls(self) -> tuple[str, ...]:
+        return tuple(call for call, _ in self.ratings)
+
     def order(self) -> list[Column]:
         return [F.col("eventTime")]
 

@@ -52,7 +52,7 @@ class LoggingTamper(EventHunt):
     def linked(self, events: DataFrame) -> DataFrame:
         """The report rows, plus the ``principal`` behind each change."""
         changes = events.where(self.keeps()).select(
-            *SCOPE, fields.event_time(), "eventName", fields.actor(), fields.request("name").alias("trail_name"),
+            *SCOPE, fields.event_time(), "eventName", fields.actor(), fields.trail_name(),
             "sourceIPAddress", "errorCode", "eventId", fields.principal(),
         )
         chained = with_next(collapse_copies(changes), [*SCOPE, "trail_name"], "event_time", _NEXT, _TIES)
@@ -67,6 +67,9 @@ class LoggingTamper(EventHunt):
     def detect(self, events: DataFrame) -> DataFrame:
         return self.linked(events).drop("principal")
 
+    def rare_calls(self) -> tuple[str, ...]:
+        return self.calls
+
     def order(self) -> list[Column]:
         return [F.col("event_time")]
 

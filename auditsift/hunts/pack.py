@@ -5,15 +5,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditsift.functions import filters
 from auditsift.hunts.account_creation import AccountCreation
 from auditsift.hunts.auth_anomalies import AuthAnomalies
-from auditsift.hunts.base import FINDING, EventHunt, Hunt, event_findings
+from auditsift.hunts.base import FINDING, PICKED_COLUMNS, EventHunt, Hunt, event_findings
 from auditsift.hunts.bucket_weakening import BucketWeakening
 from auditsift.hunts.discovery_burst import DiscoveryBurst
 from auditsift.hunts.logging_tamper import LoggingTamper
 from auditsift.hunts.privilege_escalation import PrivilegeEscalation
 from auditsift.operators.frames import union_all
+from auditsift.sinks.reports import Report
 from auditsift.sources.tables import load_events
+from auditsift.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +36,18 @@ def find(events: DataFrame, hunts: Sequence[Hunt] = PACK) -> DataFrame:
     return union_all(parts) if parts else events.sparkSession.createDataFrame([], FINDING)
 
 
+def reports_of(events: DataFrame, hunts: Sequence[Hunt] = PACK) -> list[Report]:
+    """Each hunt's report. The hunts for rare changes share one scan of the large request column."""
+    changes = picked_calls(events, hunts)
+    return [hunt.report(changes if hunt.rare_calls() else events) for hunt in hunts]
+
+
+def picked_calls(events: DataFrame, hunts: Sequence[Hunt]) -> DataFrame:
+    """The few events that carry one of the hunts' ``rare_calls``, scanned now and saved."""
+    names = [name for hunt in hunts for name in hunt.rare_calls()]
+    return checkpoint(events.where(filters.named(*names)).select(*PICKED_COLUMNS))
+
+
 def load_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard pack's findings over the whole event table."""
     return find(load_events(spark, data_dir))

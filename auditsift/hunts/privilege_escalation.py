@@ -57,7 +57,7 @@ class PrivilegeEscalation(Hunt):
         """The grants, failed ones included."""
         return events.where(self.is_grant()).select(
             *SCOPE, fields.event_time().alias("grant_time"), "eventName", fields.actor(), fields.target(),
-            fields.request("policyArn").alias("policy_arn"), "sourceIPAddress", fields.principal(),
+            fields.policy_arn(), "sourceIPAddress", fields.principal(),
         )
 
     def creations(self, events: DataFrame) -> DataFrame:
@@ -84,6 +84,9 @@ class PrivilegeEscalation(Hunt):
     def findings(self, events: DataFrame, *extra: Column) -> DataFrame:
         return self.as_findings(self.linked(events).withColumnRenamed("grant_time", "event_time"), *extra)
 
+    def rare_calls(self) -> tuple[str, ...]:
+        return (*self.calls, *self.creation_calls)
+
     def order(self) -> list[Column]:
         return [F.col("grant_time")]
 

@@ -104,43 +104,48 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         reach += reach if narrow else 1
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    edges: DataFrame, iterations: int = 20, damping: float = 0.85, max_broadcast_nodes: int = 1_000_000
+) -> DataFrame:
     """``node``, ``in_degree``, ``out_degree`` and PageRank ``score`` for distinct directed edges.
 
     Nodes that no edge leads to all have the same base score. Their edges are merged into one
-    weight per target beforehand, so the iterations handle only the usually much smaller rest.
+    weight per target beforehand, so the iterations handle only the usually much smaller rest, and
+    know them by number. Their scores are broadcast if they are few, and shuffled otherwise.
     """
     edges = checkpoint(edges)
     ends = edges.select(F.posexplode(F.array("source", "target")).alias("incoming", "node"))
-    dead_end = F.col("out_degree") == 0
+    reached, dead_end = F.col("in_degree") > 0, F.col("out_degree") == 0
     nodes, counts = checkpoint_measured(
-        ends.groupBy("node").agg(
-            F.sum("incoming").alias("in_degree"), F.sum(1 - F.col("incoming")).alias("out_degree")
-        ),
-        nodes=F.count("*"), dead_ends=F.count_if(dead_end),
+        ends.groupBy("node")
+        .agg(F.sum("incoming").alias("in_degree"), F.sum(1 - F.col("incoming")).alias("out_degree"))
+        .withColumn("number", F.monotonically_increasing_id()),
+        nodes=F.count("*"), reached=F.count_if(reached), dead_ends=F.count_if(dead_end),
     )
-    size = max(counts["nodes"], 1)
     shares = (
         lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], "inner")
-        .groupBy(F.when(F.col("in_degree") > 0, F.col("node")).alias("node"), "target")
+        .groupBy(F.when(reached, F.col("number")).alias("source"), F.col("target").alias("node"))
         .agg(F.sum(1 / F.col("out_degree")).alias("share"))
     )
-    targets = nodes.select(F.col("node").alias("target"), dead_end.alias("dead_end"))
-    links = checkpoint(lookup(shares, targets, ["target"], "inner"))
+    links = checkpoint(
+        lookup(shares, nodes, ["node"], "inner").select("source", "number", "share", dead_end.alias("dead_end"))
+    )
 
+    size = max(counts["nodes"], 1)
     base, stranded = 1 / size, counts["dead_ends"] / size
-    scores = nodes.where(F.col("in_degree") > 0).select("node", F.lit(base).alias("score"))
+    scores = nodes.where(reached).select("number", F.lit(base).alias("score"))
     for _ in range(iterations if counts["nodes"] else 0):
+        sent = scores.withColumnRenamed("number", "source")
         inflow = F.sum(F.col("share") * F.coalesce("score", F.lit(base)))
         base = (1 - damping + damping * stranded) / size
         updated = (
-            links.join(scores, "node", "left")
-            .groupBy(F.col("target").alias("node"), "dead_end")
+            links.join(F.broadcast(sent) if counts["reached"] <= max_broadcast_nodes else sent, "source", "left")
+            .groupBy("number", "dead_end")
             .agg((base + damping * inflow).alias("score"))
         )
         saved, metrics = checkpoint_measured(updated, stranded=F.sum(F.when(F.col("dead_end"), F.col("score"))))
         scores, stranded = saved.drop("dead_end"), metrics["stranded"] or 0.0
-    return nodes.join(scores, "node", "left").withColumn("score", F.coalesce("score", F.lit(base)))
+    return nodes.join(scores, "number", "left").fillna({"score": base}).drop("number")
 
 
 def component_leaders(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from auditsift.operators.frames import union_all
 from auditsift.operators.joins import lookup
 from auditsift.workspace import checkpoint, checkpoint_measured
 
-_HASHES_PER_BAND = 4
+# How similar two unrelated sets tend to be when all draw on one small vocabulary.
+_CHANCE_SIMILARITY = 0.2
 _TIER_GROWTH = 16
 
 
@@ -19,9 +22,7 @@ def jaccard(left: str, right: str) -> Column:
     return shared / (F.size(left) + F.size(right) - shared)
 
 
-def match_marked(
-    sets: DataFrame, threshold: float, miss_rate: float = 0.001, first_tier: int = 128
-) -> DataFrame:
+def match_marked(sets: DataFrame, threshold: float, miss_rate: float = 0.001, first_tier: int = 512) -> DataFrame:
     """``set_id``, ``match_id`` and exact ``similarity`` of one other marked set at or above ``threshold``.
 
     ``sets`` has a unique ``set_id``, non-empty ``items`` and a boolean ``marked``. MinHash bands
@@ -31,44 +32,53 @@ def match_marked(
     its first match. A crowd of near-identical sets is thus settled by the first few marked ones
     among them instead of being compared with all.
     """
-    bands = math.ceil(math.log(miss_rate) / math.log(1 - min(threshold, 0.99) ** _HASHES_PER_BAND))
-    pending, counts = checkpoint_measured(sets.withColumn("bands", _bands(bands)), marked=F.count_if("marked"))
-    marked = pending.where("marked").select(
-        F.col("set_id").alias("match_id"), F.col("items").alias("match_items"), "bands",
-        F.pmod(F.xxhash64("set_id"), F.lit(max(counts["marked"], 1))).alias("turn"),
-    )
-    matches: list[DataFrame] = []
-    start, end = 0, first_tier
-    while not matches or start < counts["marked"]:
-        tier = marked.where(F.col("turn").between(start, end - 1))
-        matches.append(checkpoint(_best_matches(pending, tier, threshold)))
+    pending, counts = checkpoint_measured(sets, marked=F.count_if("marked"))
+    all_marked = max(counts["marked"], 1)
+    turn = F.pmod(F.xxhash64("set_id"), F.lit(all_marked))
+    marked = pending.where("marked")
+
+    matches, start, end = [], 0, first_tier
+    while start < all_marked:
+        bands = _bands(min(end, all_marked) - start, threshold, miss_rate)
+        matches.append(checkpoint(_best_matches(pending, marked.where(turn.between(start, end - 1)), bands, threshold)))
         pending = pending.join(matches[-1], "set_id", "left_anti")
         start, end = end, end * _TIER_GROWTH
     return union_all(matches)
 
 
-def _bands(count: int) -> Column:
-    def band(number: Column) -> Column:
-        def least_hash(row: int) -> Column:
-            return F.array_min(F.transform("items", lambda item: F.xxhash64(number * _HASHES_PER_BAND + row, item)))
+def _bands(partners: int, threshold: float, miss_rate: float) -> Column:
+    """The MinHash bands of ``items``, long enough that about one of the ``partners`` shares a band by chance.
+
+    Chance pairs then stay in proportion to the number of bands instead of growing with the square of the data.
+    """
+    length = max(3, math.ceil(math.log(partners, 1 / _CHANCE_SIMILARITY)))
+    count = math.ceil(math.log(miss_rate) / math.log(1 - min(threshold, 0.99) ** length))
+    multipliers = np.random.default_rng(0).integers(1 << 63, size=(count, length), dtype=np.uint64) * 2 + 1
+
+    def of_set(item_hashes: np.ndarray) -> np.ndarray:
+        least = np.multiply.outer(item_hashes.view(np.uint64), multipliers).min(axis=0)
+        return least.sum(axis=1).view(np.int64)
+
+    def of_sets(hashed: pd.Series) -> pd.Series:
+        return hashed.map(of_set)
 
-        return F.xxhash64(*[least_hash(row) for row in range(_HASHES_PER_BAND)])
+    return F.pandas_udf(of_sets, "array<bigint>")(F.transform("items", lambda item: F.xxhash64(item)))
 
-    return F.transform(F.sequence(F.lit(1), F.lit(count)), band)
 
+def _best_matches(sets: DataFrame, marked: DataFrame, bands: Column, threshold: float) -> DataFrame:
+    def banded(rows: DataFrame) -> DataFrame:
+        return rows.select("set_id", F.size("items").alias("size"), F.explode(bands).alias("band"))
 
-def _best_matches(sets: DataFrame, marked: DataFrame, threshold: float) -> DataFrame:
-    band = F.explode("bands").alias("band")
     sizes = F.col("size"), F.col("match_size")
     proposed = (
-        sets.select("set_id", F.size("items").alias("size"), band)
-        .join(marked.select("match_id", F.size("match_items").alias("match_size"), band), "band")
+        banded(sets).join(banded(marked).toDF("match_id", "match_size", "band"), "band")
         .where((F.col("set_id") != F.col("match_id")) & (F.least(*sizes) / F.greatest(*sizes) >= threshold))
         .select("set_id", "match_id").distinct()
     )
-    paired = lookup(proposed, marked.select("match_id", "match_items"), ["match_id"], "inner")
+    partners = marked.select(F.col("set_id").alias("match_id"), F.col("items").alias("match_items"))
     return (
-        paired.join(sets.select("set_id", "items"), "set_id")
+        lookup(proposed, partners, ["match_id"], "inner")
+        .join(sets.select("set_id", "items"), "set_id")
         .withColumn("similarity", jaccard("items", "match_items"))
         .groupBy("set_id").agg(F.max(F.struct("similarity", "match_id")).alias("best"))
         .select("set_id", "best.match_id", "best.similarity")

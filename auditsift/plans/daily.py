@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from auditsift.hunts.base import Hunt
-from auditsift.hunts.pack import FAILED, PACK, SUCCEEDED, find, run_isolated
+from auditsift.hunts.pack import FAILED, PACK, SUCCEEDED, find, reports_of, run_isolated
 from auditsift.sinks.reports import read_records, write_reports
 from auditsift.sources.days import DaySpan, folder_days, on_day, today
 from auditsift.sources.tables import load_events
@@ -43,7 +43,7 @@ def run_day(events: DataFrame, out: str, dt: str | None = None, hunts: Sequence[
     rows: dict[tuple[str, str], int] = {}
 
     def save(group: Sequence[Hunt]) -> None:
-        rows.update(write_reports([hunt.report(day) for hunt in group], [dt], out))
+        rows.update(write_reports(reports_of(day, group), [dt], out))
 
     failures = run_isolated(day, hunts, save)
     outcomes = [Outcome(hunt, rows.get((dt, hunt.report_name)), failures.get(hunt.name)) for hunt in hunts]
@@ -63,7 +63,7 @@ def run_hunt_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_findings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the reports of every day, and return their records as read back from the files."""
     events = load_events(spark, data_dir)
-    reports = [hunt.report(events) for hunt in PACK]
+    reports = reports_of(events)
     out = scratch_folder(spark, "reports")
     write_reports(reports, folder_days(events), out)
     return read_records(spark, out, reports)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from auditsift.functions.columns import zero_filled
 from auditsift.functions.severity import serious
 from auditsift.hunts.base import Hunt
-from auditsift.hunts.pack import PACK, find
+from auditsift.hunts.pack import PACK, find, reports_of
 from auditsift.maintenance.quarantine import screen
 from auditsift.sinks.archive import restored_deliveries
 from auditsift.sinks.reports import write_reports
@@ -27,7 +27,7 @@ def process_logs(files: DataFrame, out: str, hunts: Sequence[Hunt] = PACK) -> Da
     table = event_table(f"{out}/events")
     table.replace_days(screened.events, screened.days)
     events = table.read(files.sparkSession).where(F.col("dt").isin(screened.days))
-    write_reports([hunt.report(events) for hunt in hunts], screened.days_with_events, f"{out}/reports")
+    write_reports(reports_of(events, hunts), screened.days_with_events, f"{out}/reports")
     return daily_counts(events, hunts)
 
 

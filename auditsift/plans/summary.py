@@ -14,7 +14,7 @@ from auditsift.sources.tables import load_events, load_table
 from auditsift.workspace import checkpoint
 
 # A hunt that must fail. A board that doesn't show it as FAILED would hide real failures too.
-CANARY = CustomHunt("broken_hunt", "none", lambda events: events.select("no_such_column"))
+CANARY = CustomHunt("broken_hunt", "none", lambda events: events.select(events["no_such_column"]))
 
 
 def summarise_runs(events: DataFrame, listing: DataFrame, hunts: Sequence[Hunt] = PACK) -> DataFrame:

@@ -24,21 +24,22 @@ SHAPE_LEAVES = {
 
 def count_defects(events: DataFrame) -> DataFrame:
     """Per day and region, the defects that make hunts silently miss or double events."""
-    time, request = F.col("event_time"), F.col("requestParameters")
-    defects = {
-        "bad_time": time.isNull(),
-        "other_day": folder_day(utc_date(time)) != F.col("dt"),
-        "ahead_of_delivery": time > F.col("delivered_at"),
-        "no_identity_type": F.col("userIdentity.type").isNull(),
-        "odd_read_only": F.col("readOnly").isNull() | ~(filters.read_only() | filters.changing()),
-        "broken_request": request.isNotNull() & ~is_json(request),
-    }
-    flagged = events.withColumn("event_time", fields.event_time()).withColumns(defects)
-    return flagged.groupBy("dt", "region").agg(
-        F.count("*").alias("event_count"),
-        (F.count("*") - F.count("eventId")).alias("no_event_id"),
+    request = F.col("requestParameters")
+    rows = events.select(
+        "dt", "region", "eventId", fields.event_time(), "delivered_at", "userIdentity.type", "readOnly",
+        (request.isNotNull() & ~is_json(request)).alias("broken"),
+    )
+    time, everything = F.col("event_time"), F.count("*")
+    return rows.groupBy("dt", "region").agg(
+        everything.alias("event_count"),
+        (everything - F.count("eventId")).alias("no_event_id"),
         (F.count("eventId") - F.count_distinct("eventId")).alias("repeated_ids"),
-        *[F.count_if(name).alias(name) for name in defects],
+        (everything - F.count(time)).alias("bad_time"),
+        F.count_if(folder_day(utc_date(time)) != F.col("dt")).alias("other_day"),
+        F.count_if(time > F.col("delivered_at")).alias("ahead_of_delivery"),
+        (everything - F.count("type")).alias("no_identity_type"),
+        (everything - F.count_if(filters.read_only() | filters.changing())).alias("odd_read_only"),
+        F.count_if("broken").alias("broken_request"),
     )
 
 

@@ -10,7 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Log files are a few kilobytes each; the default cost would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,4 +32,9 @@ def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
         "spark.sql.shuffle.partitions": local_cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": local_cores,
         "spark.ui.showConsoleProgress": "false",
+        # Nobody sees the plans and job history that Spark would otherwise render and keep for its web page.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": 10,
+        "spark.ui.retainedJobs": 50,
+        "spark.ui.retainedStages": 50,
     })

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from urllib.parse import quote
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,8 @@ def read_records(spark: SparkSession, out: str, reports: Sequence[Report]) -> Da
         for test, report in zip(belongs, reports)
     )
     return parsed.select(
-        F.substring_index("_metadata.file_path", "/", -2).alias("report"),
+        # The day was escaped for its folder, and Spark escapes the path once more.
+        F.url_decode(F.url_decode(F.substring_index("_metadata.file_path", "/", -2))).alias("report"),
         record.isin([report.header for report in reports]).alias("is_header"),
         record.alias("csv_record"),
     ).where(F.col("csv_record").isNotNull())
@@ -106,21 +108,21 @@ def _records(report: Report, number: int, days: Sequence[str]) -> DataFrame:
 
 def _write_pieces(ordered: DataFrame, staging: str) -> DataFrame:
     """Write each task's stretch of each report as a piece. Pieces of failed attempts are never listed."""
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    place = ["dt", "name", "part"]
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, folder = open_folder(staging)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (dt, name, part), stretch in groupby(rows, key=lambda row: row[:3]):
-            piece, records = uuid.uuid4().hex, 0
-            with filesystem.open_output_stream(f"{folder}/{piece}", buffer_size=1 << 20) as sink:
-                for records, row in enumerate(stretch, start=1):
-                    sink.write(row[3])
-            yield pa.RecordBatch.from_pylist([dict(dt=dt, name=name, part=part, piece=piece, records=records)])
-
-    lines = ordered.select(
-        "dt", "name", F.spark_partition_id().alias("part"),
-        F.concat("record", F.lit("\n")).cast("binary").alias("line"),
-    )
-    return lines.mapInArrow(write, "dt string, name string, part bigint, piece string, records bigint")
+        runs = (run for batch in batches for run in batch.groupby(place, sort=False)["record"])
+        for where, stretch in groupby(runs, key=lambda run: run[0]):
+            piece, count = uuid.uuid4().hex, 0
+            with filesystem.open_output_stream(f"{folder}/{piece}") as sink:
+                for _, records in stretch:
+                    sink.write(("\n".join(records) + "\n").encode())
+                    count += len(records)
+            yield pd.DataFrame([(*where, piece, count)], columns=[*place, "piece", "records"])
+
+    placed = ordered.withColumn("part", F.spark_partition_id()).select(*place, "record")
+    return placed.mapInPandas(write, "dt string, name string, part int, piece string, records bigint")
 
 
 def _join_pieces(pieces: DataFrame, staging: str, out: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from auditsift.functions.columns import any_of, bind, first_match
-from auditsift.functions.payloads import json_part
+from auditsift.functions.payloads import allow_repeated_members, json_part
 from auditsift.functions.times import parse_instant
 from auditsift.schema import IDENTITY, ORIGIN, RECORD
 from auditsift.sources.layout import in_layout, key_folders
@@ -28,8 +28,7 @@ def decode(files: DataFrame) -> DataFrame:
     ignored. The result has the file's origin, ``record_index``, the typed ``record`` if the element
     is an object, and for a faulty file or element its ``reason`` and ``content``.
     """
-    # Without this, one object that names a member twice would make its whole file unreadable.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_members(files.sparkSession)
     elements = json_part("body", "Records", kind="array<variant>")
     unreadable = _verdict(F.lit(WHOLE_FILE), F.lit(None).cast(RECORD), F.lit("unreadable_file"), F.col("body"))
     verdicts = F.coalesce(F.transform(elements, _inspect), F.array(unreadable))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditsift.functions.payloads import allow_repeated_members
 from auditsift.schema import EVENT
 
 SCHEMAS = {
@@ -39,4 +40,5 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the event table: one row per delivered record of an API call."""
+    allow_repeated_members(spark)
     return load_table(spark, data_dir, "audit_events")

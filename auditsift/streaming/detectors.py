@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
+from auditsift.functions.columns import present
 from auditsift.functions.times import MINUTE, bucket_number, bucket_start, shifted, whole_seconds
 from auditsift.hunts.account_creation import AccountCreation
 from auditsift.hunts.base import event_findings
@@ -13,7 +14,6 @@ from auditsift.hunts.bucket_weakening import BucketWeakening
 from auditsift.hunts.discovery_burst import DiscoveryBurst
 from auditsift.hunts.logging_tamper import START, STOP
 from auditsift.hunts.privilege_escalation import PrivilegeEscalation
-from auditsift.operators.frames import complete_in
 from auditsift.sources.tables import load_events
 from auditsift.streaming.feed import ANY_LATENESS, DEFAULT_LATENESS, replay_to_table, timed_events
 from auditsift.visibility.outages import TRAIL, switches_logging
@@ -36,10 +36,11 @@ def discovery_bursts(
     stream: DataFrame, lateness_seconds: int = DEFAULT_LATENESS, hunt: DiscoveryBurst = DiscoveryBurst()
 ) -> DataFrame:
     """Rated discovery buckets, each emitted once no more events can arrive for it."""
-    buckets = timed_events(stream, hunt.keeps(), lateness_seconds).groupBy(
+    columns = ["account", fields.principal(), "sourceIPAddress", "eventName", "eventSource"]
+    buckets = timed_events(stream, hunt.keeps(), columns, lateness_seconds).groupBy(
         F.window("clock", f"{hunt.bucket_seconds} seconds"),
         "account", bucket_start("event_time", hunt.bucket_seconds).alias("bucket_start"),
-        fields.principal(), "sourceIPAddress",
+        "principal", "sourceIPAddress",
     ).agg(*hunt.measures())
     return hunt.rated(buckets.drop("window"))
 
@@ -53,16 +54,18 @@ def quick_grants(
     """
     reach = hunt.quick_seconds + 1
     bucket = bucket_number("event_time", reach)
-    creations = timed_events(stream, hunt.is_creation(), lateness_seconds).select(
-        "account", fields.actor(), fields.request("userName").alias("target"),
-        F.col("event_time").alias("created_time"), F.col("clock").alias("creation_clock"),
-        bucket.alias("bucket"),
-    ).transform(complete_in, "target").withColumn("bucket", F.explode(F.array("bucket", F.col("bucket") + 1)))
-    grants = timed_events(stream, hunt.is_grant(), lateness_seconds).select(
-        "account", fields.actor(), fields.target(), F.col("event_time").alias("grant_time"),
-        F.col("clock").alias("grant_clock"), bucket.alias("bucket"),
-        "eventName", fields.request("policyArn").alias("policy_arn"), "sourceIPAddress",
-    ).transform(complete_in, "target")
+    creation = ["account", fields.actor(), fields.request("userName").alias("target")]
+    creations = (
+        timed_events(stream, hunt.is_creation(), creation, lateness_seconds)
+        .withColumn("bucket", F.explode(F.array(bucket, bucket + 1)))
+        .withColumnsRenamed({"event_time": "created_time", "clock": "creation_clock"})
+    )
+    grant = ["account", fields.actor(), fields.target(), "eventName", fields.policy_arn(), "sourceIPAddress"]
+    grants = (
+        timed_events(stream, hunt.is_grant(), grant, lateness_seconds)
+        .withColumn("bucket", bucket)
+        .withColumnsRenamed({"event_time": "grant_time", "clock": "grant_clock"})
+    )
     gap = whole_seconds("created_time", "grant_time")
     # The bound on the clocks is what tells Spark when a waiting row can be released.
     clocks_near = F.expr(f"grant_clock >= creation_clock AND grant_clock < creation_clock + INTERVAL {reach} SECONDS")
@@ -85,10 +88,10 @@ def unrestored_trails(
     all: the last within that minute, and the first after it. No stop is paired with each start.
     """
     window = F.window("clock", f"{grace_minutes + 1} minutes", "1 minute")
+    columns = ["account", fields.trail_name(), "eventName"]
     switches = (
-        timed_events(stream, switches_logging(), lateness_seconds)
-        .select("account", fields.request("name").alias("trail_name"), "eventName", "event_time", "clock")
-        .transform(complete_in, "trail_name")
+        timed_events(stream, switches_logging(), columns, lateness_seconds)
+        .where(present("trail_name"))
         .select(*TRAIL, "eventName", "event_time", F.unix_seconds("clock").alias("second"), window)
     )
     time = F.col("event_time")
@@ -113,9 +116,9 @@ def activity_sessions(
     """Each caller's calls cut into sessions wherever more than ``gap_seconds`` pass. A late call can join two."""
     # A caller's sessions are merged in one task. Merging before the shuffle sends it sessions, not calls.
     stream.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    calls = timed_events(stream, filters.strictly_direct() & fields.principal().isNotNull(), lateness_seconds)
+    columns = ["account", fields.principal(), "sourceIPAddress", "errorCode", "readOnly"]
     return (
-        calls.withColumn("principal", fields.principal())
+        timed_events(stream, filters.strictly_direct() & present(fields.principal()), columns, lateness_seconds)
         .groupBy("account", "principal", "sourceIPAddress", F.session_window("clock", f"{gap_seconds} seconds"))
         .agg(
             F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"),

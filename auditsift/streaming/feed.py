@@ -1,6 +1,6 @@
 """What the streaming jobs share: the event stream, its clock, and running a job until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from auditsift.functions import fields
-from auditsift.functions.times import DAY
+from auditsift.functions.columns import ColumnOrName, present
+from auditsift.functions.times import DAY, shifted
 from auditsift.operators.frames import union_all
 from auditsift.schema import EVENT
 from auditsift.sinks.tables import DailyTable
@@ -18,7 +19,10 @@ from auditsift.workspace import scratch_folder, temporary_folder
 DEFAULT_LATENESS = 3 * DAY
 
 # A lateness that no four-digit year can exceed, for runs that must not drop anything.
-ANY_LATENESS = 10_000 * 366 * DAY
+ANY_LATENESS = 20_000 * 366 * DAY
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_ROWS_PER_STATE_PARTITION = 25_000
 
 
 def stream_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,21 +33,30 @@ def stream_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(EVENT).parquet(folder)
 
 
-def timed_events(stream: DataFrame, keeps: Column, lateness_seconds: int) -> DataFrame:
-    """The timed events that satisfy ``keeps``, with their ``event_time`` and a watermarked ``clock``.
+def timed_events(
+    stream: DataFrame, keeps: Column, columns: Sequence[ColumnOrName], lateness_seconds: int
+) -> DataFrame:
+    """``columns`` of the timed events that satisfy ``keeps``, with ``event_time`` and a watermarked ``clock``.
 
     Stateful steps drop rows more than ``lateness_seconds`` behind the latest event, and release
     their older state. All events advance the clock, kept or not, or a job that waits for rare
     events would see no time pass between them. So does a tick: a row with only a delivery time.
+
+    An event dated far beyond its own delivery would make all others look late. It is kept, but
+    counts for the clock as made when it was delivered.
     """
-    tick = F.when(F.col("account").isNull(), F.col("delivered_at"))
+    is_tick = F.col("account").isNull()
+    far_ahead = F.col("event_time") > shifted("delivered_at", lateness_seconds // 2)
+    time = F.when(is_tick | far_ahead, F.col("delivered_at")).otherwise(F.col("event_time"))
     # Spark takes any time up to 1970 for late from the start, so the clock never reads that early.
-    clock = F.greatest("event_time", tick, F.timestamp_seconds(F.lit(DAY)))
+    clock = F.greatest(time, F.timestamp_seconds(F.lit(DAY)))
+    kept = F.when(keeps & present("event_time"), F.struct("event_time", *columns))
     return (
-        stream.withColumn("event_time", fields.event_time()).withColumn("clock", clock)
+        stream.withColumn("event_time", fields.event_time())
+        .select(clock.alias("clock"), kept.alias("kept"))
         .withWatermark("clock", f"{lateness_seconds} seconds")
-        # Mentioning the clock stops Spark from moving the filter in front of the watermark.
-        .where(F.when(F.unix_micros("clock") > 0, keeps & F.col("event_time").isNotNull()))
+        # A generator drops the other rows, because Spark would move a filter in front of the watermark.
+        .select("clock", F.inline(F.when(present("kept"), F.array("kept"))))
     )
 
 
@@ -62,9 +75,20 @@ def store_batch(table: DailyTable, rows: DataFrame, batch_id: int) -> None:
     table.replace_folders(rows.withColumn("batch", F.lit(str(batch_id))))
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Resume a job from its checkpoint, process what has arrived since, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def catch_up(spark: SparkSession, writer: DataStreamWriter, expected_rows: int | None = None) -> None:
+    """Resume a job from its checkpoint, process what has arrived since, and stop.
+
+    A job keeps the number of state partitions that it first started with, and each costs files in
+    every batch. A job whose whole input is known can pass ``expected_rows`` to get no more than it needs.
+    """
+    configured = spark.conf.get(_PARTITIONS)
+    if expected_rows is not None:
+        spark.conf.set(_PARTITIONS, min(int(configured), 1 + expected_rows // _MIN_ROWS_PER_STATE_PARTITION))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
+    query.awaitTermination()
 
 
 def replay(events: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3) -> None:
@@ -75,19 +99,22 @@ def replay(events: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batc
     spark = events.sparkSession
     delivered = F.col("delivered_at")
     shares = [number / batches for number in range(batches)]
-    starts = events.agg(F.percentile_approx(F.unix_micros(delivered), shares)).first()[0] or [0]
-    cuts = [F.timestamp_micros(F.lit(micros)) for micros in starts[1:]]
+    rows, starts = events.agg(F.count("*"), F.percentile_approx(F.unix_micros(delivered), shares, 100)).first()
+    cuts = [F.timestamp_micros(F.lit(micros)) for micros in (starts or [])[1:]]
     tick = spark.range(1, numPartitions=1).select(F.timestamp_seconds(F.lit(2 * ANY_LATENESS)).alias("delivered_at"))
 
     with temporary_folder(spark, "inbox") as inbox:
         writer = job(stream_events(spark, inbox))
+
+        def deliver(batch: DataFrame) -> None:
+            batch.write.parquet(inbox, "append")
+            catch_up(spark, writer, rows)
+
         remaining = events
         for cut in cuts:
-            remaining.where(delivered < cut).write.parquet(inbox, "append")
-            catch_up(writer)
+            deliver(remaining.where(delivered < cut))
             remaining = events.where(delivered >= cut)
-        union_all([remaining, tick]).write.parquet(inbox, "append")
-        catch_up(writer)
+        deliver(union_all([remaining, tick]))
 
 
 def replay_to_table(events: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -19,6 +19,8 @@ from auditsift.sources.tables import load_table
 from auditsift.streaming.feed import ANY_LATENESS, DEFAULT_LATENESS, batch_table, catch_up, store_batch
 from auditsift.workspace import scratch_folder, temporary_folder
 
+_USUAL_RECORDS_PER_FILE = 25
+
 
 @dataclass(frozen=True)
 class Ingest:
@@ -80,5 +82,6 @@ def stream_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataF
     ingest = Ingest(scratch_folder(spark, "ingest"), ANY_LATENESS)
     with temporary_folder(spark, "deliveries") as root:
         files = write_archive(load_table(spark, data_dir, "log_files"), root)
-        catch_up(ingest.writer(stream_files(spark, root, max(1, math.ceil(files / batches)))))
+        writer = ingest.writer(stream_files(spark, root, files_per_batch=max(1, math.ceil(files / batches))))
+        catch_up(spark, writer, expected_rows=files * _USUAL_RECORDS_PER_FILE)
     return ingest.events.read(spark).select("account", "eventId", event_time(), "eventName", "source_file")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from auditsift.hunts.auth_anomalies import AuthAnomalies
 from auditsift.hunts.base import FINDING
 from auditsift.hunts.logging_tamper import LoggingTamper
+from auditsift.hunts.pack import picked_calls
 from auditsift.hunts.privilege_escalation import PrivilegeEscalation
 from auditsift.operators.frames import union_all
 from auditsift.schema import EVENT
@@ -30,9 +31,10 @@ RELATED_FINDING = StructType([*FINDING, StructField("related_time", TimestampTyp
 def correlated_findings(events: DataFrame) -> DataFrame:
     """The findings of the three correlating hunts, each with the time of the event it relates to."""
     escalation, tamper, auth = PrivilegeEscalation(), LoggingTamper(), AuthAnomalies()
+    changes = picked_calls(events, [escalation, tamper])
     return union_all([
-        escalation.findings(events, F.col("created_time").alias("related_time")),
-        tamper.as_findings(tamper.linked(events), F.col("next_trail_event_time").alias("related_time")),
+        escalation.findings(changes, F.col("created_time").alias("related_time")),
+        tamper.as_findings(tamper.linked(changes), F.col("next_trail_event_time").alias("related_time")),
         auth.as_findings(auth.detect(events), F.col("ip_first_seen_today").alias("related_time")),
     ])
 
@@ -61,10 +63,10 @@ class DayRefresh:
 
     def absorb(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         """Store a batch and replace the findings of its days. Doing so twice changes nothing."""
-        if days := folder_days(batch):
-            store_batch(self.events, batch, batch_id)
-            touched = self.events.read(spark).where(F.col("dt").isin(days))
-            self.findings.replace_days(correlated_findings(touched), days)
+        store_batch(self.events, batch, batch_id)
+        received = self.events.read(spark)
+        if days := folder_days(received.where(F.col("batch") == str(batch_id))):
+            self.findings.replace_days(correlated_findings(received.where(F.col("dt").isin(days))), days)
 
 
 def stream_refresh_days(spark: SparkSession, data_dir: str) -> DataFrame:

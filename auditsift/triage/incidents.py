@@ -148,5 +148,6 @@ def attack_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out what each principal did in the half hour around its critical findings."""
-    critical = load_findings(spark, data_dir).where(F.col("severity") == "CRITICAL")
+    # From the assessment, unlike from the severity, Spark can tell which hunts it need not run at all.
+    critical = load_findings(spark, data_dir).where(F.col("assessment").startswith("CRITICAL"))
     return timelines(load_events(spark, data_dir), critical)

@@ -13,6 +13,8 @@ from auditsift.hunts.pack import PACK, find
 from auditsift.operators.ranks import median, with_ranks
 from auditsift.sources.tables import load_events
 
+_EARLY = " early"
+
 
 def lag_by_region(events: DataFrame) -> DataFrame:
     """Exact delivery lag per region. Identity events take a slower, global route and stand apart."""
@@ -33,16 +35,18 @@ def lag_by_region(events: DataFrame) -> DataFrame:
 
 def compare_early_run(events: DataFrame, wait_seconds: int = 15 * MINUTE, hunts: Sequence[Hunt] = PACK) -> DataFrame:
     """The findings that a run ``wait_seconds`` after midnight misses, invents or miscounts."""
-    dated = events.where(folder_date().isNotNull())
+    dt = F.col("dt")
     run_at = F.timestamp_seconds((F.unix_date(folder_date()).cast("long") + 1) * DAY + wait_seconds)
-    early = find(dated.where(F.col("delivered_at") < run_at), hunts).drop("technique", "severity")
-    final = find(dated, hunts).select(*early.columns)
+    # Hunts take each day on its own, so the early run can share their scans by posing as a day of its own.
+    runs = F.when(F.col("delivered_at") < run_at, F.array(dt, F.concat(dt, F.lit(_EARLY)))).otherwise(F.array(dt))
+    both_runs = events.where(folder_date().isNotNull()).withColumn("dt", F.explode(runs))
+    findings = find(both_runs, hunts).drop("technique", "severity")
 
     early_count, final_count = F.col("early_count"), F.col("final_count")
     change_kind = first_match([(early_count == 0, "added"), (final_count == 0, "withdrawn")], "recounted")
     return (
-        early.withColumn("early", F.lit(True)).union(final.withColumn("early", F.lit(False)))
-        .groupBy(*early.columns)
+        findings.withColumns({"early": dt.endswith(_EARLY), "dt": F.replace(dt, F.lit(_EARLY))})
+        .groupBy(*findings.columns)
         .agg(F.count_if("early").alias("early_count"), F.count_if(~F.col("early")).alias("final_count"))
         .where(early_count != final_count)
         .withColumn("change_kind", change_kind)

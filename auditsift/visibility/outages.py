@@ -25,7 +25,7 @@ def trail_outages(events: DataFrame) -> DataFrame:
     """Each stop of a named trail with the first start at or after it, null if there is none."""
     switches = (
         events.where(switches_logging())
-        .select("account", fields.request("name").alias("trail_name"), fields.event_time(), "eventName")
+        .select("account", fields.trail_name(), fields.event_time(), "eventName")
         .transform(complete_in, "trail_name", "event_time")
         .distinct()
     )

@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     session = session_builder(local_cores=4).config(map={
         "spark.sql.shuffle.partitions": 3,
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # A zone with a half-hour offset whose clocks change within the data. No result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",

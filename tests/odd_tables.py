@@ -135,7 +135,7 @@ def _events(rng: random.Random, count: int) -> list[dict]:
             "resources": rng.choice([None, [], [None], [{"arn": rng.choice(KEYS)} for _ in range(3)]]),
             "sharedEventID": rng.choice([None, "s1", "s2", ""]),
             "account": rng.choice(ACCOUNTS), "region": rng.choice(["us-east-1"] * 9 + ["007", "a=b c"]),
-            "dt": rng.choice([f"{time:%Y/%m/%d}"] * 40 + ["2025/03/10", "2025/02/30", "2025/13/01", "2025/1/5"]),
+            "dt": rng.choice([f"{time:%Y/%m/%d}"] * 40 + ["2025/03/10", "2025/02/30", "2025/13/01", "2025/1/5 +"]),
             "source_file": log_key(f"odd{rng.randrange(12)}"),
             "delivered_at": time + timedelta(seconds=rng.choice([-0.5, -2, 300, 900, 901, 1200, 1800, 90000])),
         }
@@ -145,7 +145,8 @@ def _events(rng: random.Random, count: int) -> list[dict]:
 
 def _episodes(rng: random.Random) -> list[dict]:
     """Runs of calls by one caller: bursts of reads, polling, and guessed passwords."""
-    rows = [call(f"ec2:List{letter}", eventTime="unknown") for letter in "ABC"]
+    wild_times = {"ana": "unknown", "early": "1969-12-31T23:59:59.5Z", "late": "9999-01-01T00:00:00Z"}
+    rows = [call(f"ec2:List{name}", user=user, eventTime=time) for name in "ABC" for user, time in wild_times.items()]
     for user in ("idle", "deleted"):
         rows.append(call("iam:AttachUserPolicy", request={"userName": user, "policyArn": POLICIES[0]}))
     rows.append(call("iam:DeleteUser", request={"userName": "deleted"}))
@@ -160,7 +161,7 @@ def _episodes(rng: random.Random) -> list[dict]:
             rows.append(call("signin:ConsoleLogin", start + rng.choice(OFFSETS[:14]), errorMessage=refusal, **caller))
         period, poll = rng.choice([9, 10, 100, 3600]), f"sqs:Poll{rng.randrange(20)}"
         for _ in range(rng.randrange(7, 14)):
-            start += period * rng.choice([1, 1, 1, 1, 1.1, 0.9, 1.2, 3])
+            start -= period * rng.choice([1, 1, 1, 1, 1.1, 0.9, 1.2, 3])
             rows.append(call(poll, start, **caller))
     return [row | {"delivered_at": row["delivered_at"] + timedelta(days=rng.choice([0, 0, 0, 1]))} for row in rows]
 

@@ -49,9 +49,10 @@ def test_merged_events_can_be_queried_backfilled_and_expired(run, tmp_path):
     assert run("expire --events @/events --name recent_events --keep-days 1") == (0, "expired: 2025/03/01\n")
 
 
-def test_a_mistyped_table_is_an_error_and_not_a_quiet_day(run):
-    with pytest.raises(SystemExit, match="no event table"):
-        run("hunt 2025/03/02 --events @/evnets --out @/reports")
+@pytest.mark.parametrize("source", ["--events", "--logs"])
+def test_a_mistyped_folder_is_an_error_and_not_a_quiet_day(run, source):
+    with pytest.raises(SystemExit, match="no folder"):
+        run(f"hunt 2025/03/02 {source} @/typo --out @/reports")
 
 
 def test_a_detector_follows_what_ingest_stores(run, spark, tmp_path):

@@ -1,5 +1,7 @@
 """Every query that has an SQL definition returns exactly its rows, and does so with a plan that scales."""
 
+import re
+
 import pytest
 
 from auditsift.catalog import ready_made_queries
@@ -21,3 +23,4 @@ def test_query_matches_its_definition(spark, data_dir, query):
     plan = physical_plan(result)
     for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert costly not in plan
+    assert not re.search("ReadSchema: .*creationDate", plan), "no query needs the whole identity"

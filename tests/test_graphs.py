@@ -8,8 +8,8 @@ import pytest
 
 from auditsift.graph.principals import cluster_by_address, shared_source_clusters, user_creation_lineage
 from auditsift.graph.role_chains import role_centrality, role_reach, role_session_origin
-from auditsift.operators.graphs import component_leaders, count_descendants, follow_parents, shortest_paths
-from tests.builders import ACCOUNT, frame
+from auditsift.operators.graphs import component_leaders, count_descendants, follow_parents, page_rank, shortest_paths
+from tests.builders import ACCOUNT, frame, settings
 from tests.compare import assert_same_rows, defined_rows
 
 
@@ -126,6 +126,12 @@ def test_centrality_is_page_rank(spark, data_dir, role_edges):
     assert_same_rows(role_centrality(spark, data_dir), expected)
 
 
+def test_page_rank_is_the_same_without_a_broadcast(spark, role_edges):
+    edges = frame(spark, "source target", role_edges)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(page_rank(edges, iterations=3, max_broadcast_nodes=0), page_rank(edges, iterations=3))
+
+
 def test_clusters_are_connected_components(spark, data_dir):
     uses = defined_rows(data_dir, "findings", """
         SELECT DISTINCT account, principal, sourceIPAddress FROM defined

@@ -100,7 +100,7 @@ def test_quarantine_lists_every_fault(spark, data_dir, elements):
 def test_damaged_archives_are_quarantined_with_the_other_faults(spark, tmp_path):
     whole = gzip.compress(json.dumps({"Records": [RECORD_TIME, {"eventTime": "soon"}]}).encode())
     # Archives damaged on purpose for this test.
-    for name, content in {"whole": whole, "cut": whole[:-9], "plain": b"{}"}.items():
+    for name, content in {"whole": whole, "cut": whole[:-9], "plain": b"{}", "off/layout": whole}.items():
         path = tmp_path / "logs" / log_key(name)
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)

@@ -65,9 +65,15 @@ def test_a_grant_may_arrive_before_its_creation_and_both_are_released(spark, tmp
     assert job.state_rows == 0
 
 
-def test_the_delivery_time_of_an_untimed_event_makes_nothing_late(spark, tmp_path):
+def test_neither_an_untimed_event_nor_a_wrong_clock_makes_others_late(spark, tmp_path):
+    untimed = call("s3:ListBuckets", 400 * DAY, eventTime="unknown")
+    far_ahead = call("s3:ListBuckets", user="bo", eventTime="2099-01-01T00:00:00Z")
     job = LiveJob(spark, tmp_path, partial(activity_sessions, lateness_seconds=HOUR))
-    assert job.deliver(call("s3:ListBuckets"), call("s3:ListBuckets", 400 * DAY, eventTime="unknown")) == []
+
+    assert job.deliver(call("s3:ListBuckets"), untimed, far_ahead) == []
+    sessions = job.deliver(call("s3:ListBuckets", 5), call("s3:ListBuckets", DAY, user=None))
+
+    assert sorted((session[1], session[5]) for session in sessions) == [("ana", 2), ("bo", 1)]
 
 
 def test_a_late_call_joins_two_sessions(spark, tmp_path):
@@ -110,7 +116,7 @@ def test_ingest_resumes_without_losing_or_doubling(spark, tmp_path):
 
     def deliver(files):
         write_archive(log_frame(spark, files), logs)
-        catch_up(ingest.writer(stream_files(spark, logs, files_per_batch=10)))
+        catch_up(spark, ingest.writer(stream_files(spark, logs, files_per_batch=10)))
 
     deliver({log_key("a"): [record("1"), record("1"), record(None), record(None), {"eventID": "2"}], log_key("b"): "{"})
     forget_last_commit(tmp_path / "store" / "checkpoint")

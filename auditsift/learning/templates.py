@@ -19,8 +19,8 @@ def learn_templates(shapes: DataFrame, min_variants: int = 4, passes: int = 2) -
     """Map each distinct ``shape``, an array of words, to the ``words`` of its template.
 
     A position becomes a slot where at least ``min_variants`` shapes differ in it and in nothing
-    else. Each pass works on the outcome of the one before, and so can open further slots. Shapes
-    meet by a hash of their other words, so they are never compared in pairs.
+    else, or where such a shape has a slot already. Each pass works on the outcome of the one before,
+    and so can open further slots. Shapes meet by a hash of their other words, never in pairs.
     """
     templates = shapes.withColumn("words", F.col("shape"))
     for _ in range(passes):
@@ -36,9 +36,13 @@ def _open_slots(templates: DataFrame, min_variants: int) -> DataFrame:
     gaps = (
         hashed.select("whole", "hashes").distinct()
         .select("whole", F.posexplode("hashes").alias("position", "word_hash"))
-        .select("whole", "position", F.col("whole").bitwiseXOR(F.col("word_hash")).alias("context"))
+        .select(
+            "whole", "position", F.col("whole").bitwiseXOR(F.col("word_hash")).alias("context"),
+            (F.col("word_hash") == F.xxhash64("position", F.lit(SLOT))).alias("is_slot"),
+        )
     )
-    varied = gaps.groupBy("position", "context").count().where(F.col("count") >= min_variants)
+    enough = F.when(F.bool_or("is_slot"), 2).otherwise(min_variants)
+    varied = gaps.groupBy("position", "context").agg((F.count("*") >= enough).alias("varies")).where("varies")
     slots = lookup(gaps, varied, ["position", "context"], "left_semi").groupBy("whole").agg(
         F.collect_list("position").alias("slots")
     )

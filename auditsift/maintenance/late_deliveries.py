@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from auditsift.operators.joins import broadcast_if_small, lookup
 from auditsift.operators.ranks import top_per_group
-from auditsift.schema import ORIGIN
+from auditsift.schema import EVENT
 from auditsift.sinks.tables import DailyTable, event_table
 from auditsift.sources.decode import decode
 from auditsift.sources.tables import load_events, load_table
@@ -26,11 +26,7 @@ def merge_files(files: DataFrame, table: DailyTable) -> DataFrame:
     """
     stored = table.read(files.sparkSession)
     new_files = _absent_from(files, stored.select(F.col("source_file").alias("object_key")), ["object_key"])
-    records = checkpoint(
-        decode(new_files.hint("rebalance"))
-        .where(F.col("record").isNotNull())
-        .select("record.*", *ORIGIN.names, "record_index")
-    )
+    records = checkpoint(decode(new_files.hint("rebalance")).where("is_object").select(*EVENT.names, "record_index"))
     has_id = F.col("eventId").isNotNull()
     arrival = [F.col("delivered_at"), F.col("source_file"), F.col("record_index")]
     first_copies = top_per_group(_absent_from(records.where(has_id), stored, _IDENTITY), _IDENTITY, arrival, 1)

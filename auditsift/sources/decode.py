@@ -1,113 +1,138 @@
 """From the text of log files to typed events, with a verdict on every record.
 
-A file is parsed once into a variant. That keeps JSON types apart, so a string is never mistaken
-for an object, and lets member names be matched ignoring case, which ``from_json`` can't.
+Reading a file straight into the declared schema would lose every member whose name is in another
+case, and one odd element would cost the whole file. Each declared object is therefore opened as a
+column that maps its names to texts, and its members are looked up there. Spark opens only the
+objects that a query needs.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from auditsift.functions.columns import any_of, bind, first_match
-from auditsift.functions.payloads import allow_repeated_members, json_part
 from auditsift.functions.times import parse_instant
-from auditsift.schema import IDENTITY, ORIGIN, RECORD
+from auditsift.schema import EVENT, ORIGIN, RECORD, REJECT
 from auditsift.sources.layout import in_layout, key_folders
 
 WHOLE_FILE = -1
 
-_MemberReader = Callable[[str], Column]
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Read as text, the string "{}" and the object {} look alike. Strings that begin with a bracket,
+# plain or escaped, therefore carry a mark in front of it until they are stored.
+_MARK = "mark5f0c1e7a9b3d4c62"
+_QUOTE_BEFORE_BRACKET = r'"(?=[{\[]|\\u00[57][bB])'
 
 
 def decode(files: DataFrame) -> DataFrame:
     """One row per element of each file's ``Records``, and one per file that is unreadable.
 
     ``files`` has ``object_key``, ``delivered_at`` and ``body``; keys outside the log layout are
-    ignored. The result has the file's origin, ``record_index``, the typed ``record`` if the element
-    is an object, and for a faulty file or element its ``reason`` and ``content``.
+    ignored. The result has the columns of the event table, ``record_index``, ``is_object``, and for
+    a faulty file or element its ``reason`` and ``content``. Save it before filtering on the reason.
     """
-    allow_repeated_members(files.sparkSession)
-    elements = json_part("body", "Records", kind="array<variant>")
-    unreadable = _verdict(F.lit(WHOLE_FILE), F.lit(None).cast(RECORD), F.lit("unreadable_file"), F.col("body"))
-    verdicts = F.coalesce(F.transform(elements, _inspect), F.array(unreadable))
-    located = files.where(in_layout()).select(
-        *key_folders(), F.col("object_key").alias("source_file"), "delivered_at", "body"
+    rows = _elements(files)
+    objects = dict(_objects("record", F.when(F.col("is_object"), F.col("text")), RECORD))
+    for path, text in objects.items():
+        rows = rows.withColumn(path, _members(text)).withColumn(f"{path}_names", _lower_names(F.col(path)))
+
+    in_identity = [text for path, text in objects.items() if path.startswith("record_userIdentity")]
+    reason = first_match([
+        (F.col("record_index") == WHOLE_FILE, "unreadable_file"),
+        (~F.col("is_object"), "not_object"),
+        (any_of(~text.startswith("{") for text in in_identity), "bad_identity"),
+        (parse_instant(_member_of("record", "eventTime")).isNull(), "bad_time"),
+    ])
+    typed = rows.select(
+        *[_typed("record", field) for field in RECORD], *ORIGIN.names,
+        "record_index", "is_object", reason.alias("reason"), "text",
     )
-    return located.select(*ORIGIN.names, F.inline(verdicts))
+    return typed.withColumn("content", F.when(F.col("reason").isNotNull(), _unmarked(F.col("text")))).drop("text")
 
 
 def all_events(decoded: DataFrame) -> DataFrame:
     """Every record that is an object, as a row of the event table. Wrongly shaped parts are null."""
-    return decoded.where(F.col("record").isNotNull()).select("record.*", *ORIGIN.names)
+    return decoded.where("is_object").select(*EVENT.names)
 
 
 def accepted_events(decoded: DataFrame) -> DataFrame:
     """The records without a fault, as rows of the event table."""
-    return all_events(decoded.where(F.col("reason").isNull()))
+    return decoded.where(F.col("reason").isNull()).select(*EVENT.names)
 
 
 def rejects(decoded: DataFrame) -> DataFrame:
     """The faulty files and records, each with its origin, reason and content."""
-    return decoded.where(F.col("reason").isNotNull()).drop("record")
+    return decoded.where(F.col("reason").isNotNull()).select(*REJECT.names)
 
 
-def _verdict(index: Column, record: Column, reason: Column, content: Column) -> Column:
-    return F.struct(
-        index.alias("record_index"), record.alias("record"), reason.alias("reason"), content.alias("content")
-    )
+def _elements(files: DataFrame) -> DataFrame:
+    """The ``text`` of each element, or of the whole file unless that is one object with a ``Records`` array.
 
+    The parser ignores what follows a value, and salvages what it can of a broken one. It only gets
+    to a second value behind the body if the body was sound.
+    """
+    marked = F.regexp_replace("body", _QUOTE_BEFORE_BRACKET, f'"{_MARK}')
+    framed = F.concat(F.lit("["), marked, F.lit(f',{{"{_MARK}":true}}]'))
+    parsed = F.from_json(framed, f"array<struct<Records: array<string>, {_MARK}: boolean>>", _STRICT)
+    texts = bind(parsed, lambda pair: F.when(F.get(pair, 1)[_MARK], F.get(pair, 0)["Records"]))
+
+    def numbered(text: Column, index: Column) -> Column:
+        return F.struct(index.alias("record_index"), text.alias("text"))
+
+    each_element = F.transform(texts, lambda text, index: numbered(F.coalesce(text, F.lit("null")), index))
+    whole_file = F.array(numbered(F.col("body"), F.lit(WHOLE_FILE)))
+    return (
+        files.where(in_layout())
+        .select(*key_folders(), F.col("object_key").alias("source_file"), "delivered_at", "body")
+        .select(*ORIGIN.names, F.inline(F.coalesce(each_element, whole_file)))
+        .withColumn("is_object", (F.col("record_index") != WHOLE_FILE) & F.col("text").startswith("{"))
+    )
 
-def _inspect(element: Column, index: Column) -> Column:
-    def judge(member: _MemberReader) -> Column:
-        reason = first_match([
-            (_misshapen(member("userIdentity"), IDENTITY), "bad_identity"),
-            (parse_instant(member("eventTime").try_cast("string")).isNull(), "bad_time"),
-        ])
-        record = _typed_struct(member, RECORD)
-        return bind(reason, lambda why: _verdict(index, record, why, F.when(why.isNotNull(), content)))
 
-    content = F.to_json(element)
-    not_object = _verdict(index, F.lit(None).cast(RECORD), F.lit("not_object"), content)
-    return F.coalesce(_if_object(element, judge), not_object)
+def _objects(path: str, text: Column, shape: StructType) -> Iterator[tuple[str, Column]]:
+    """The column name and the text of an object, and then of each object declared inside it."""
+    yield path, text
+    for field in shape:
+        if isinstance(field.dataType, StructType):
+            yield from _objects(f"{path}_{field.name}", _member_of(path, field.name), field.dataType)
 
 
-def _members(value: Column) -> Column:
-    return value.try_cast("map<string,variant>")
+def _members(text: Column) -> Column:
+    return F.when(text.startswith("{"), F.from_json(text, "map<string,string>", _STRICT))
 
 
-def _if_object(value: Column, build: Callable[[_MemberReader], Column]) -> Column:
-    """``build`` applied to a reader of the object's members that ignores case; null for other values."""
-    def with_members(by_name: Column) -> Column:
-        def with_names(names: Column) -> Column:
-            values = F.map_values(by_name)
-            return build(lambda name: F.get(values, (F.array_position(names, name.lower()) - 1).cast("int")))
+def _lower_names(members: Column) -> Column:
+    return F.transform(F.map_keys(members), lambda name: F.lower(name))
 
-        lowered = F.transform(F.map_keys(by_name), lambda name: F.lower(name))
-        return F.when(by_name.isNotNull(), bind(lowered, with_names))
 
-    return bind(_members(value), with_members)
+def _member(members: Column, lower_names: Column, name: str) -> Column:
+    return F.get(F.map_values(members), (F.array_position(lower_names, name.lower()) - 1).cast("int"))
 
 
-def _typed_struct(member: _MemberReader, shape: StructType) -> Column:
-    return F.struct(*[_typed(member(field.name), field.dataType).alias(field.name) for field in shape])
+def _member_of(path: str, name: str) -> Column:
+    return _member(F.col(path), F.col(f"{path}_names"), name)
 
 
-def _typed(value: Column, kind: DataType) -> Column:
+def _typed(path: str, field: StructField) -> Column:
+    kind, text = field.dataType, _member_of(path, field.name)
     if isinstance(kind, StructType):
-        return _if_object(value, lambda member: _typed_struct(member, kind))
-    if isinstance(kind, ArrayType):
-        return F.transform(value.try_cast("array<variant>"), lambda item: _typed(item, kind.elementType))
-    return value.try_cast("string")
+        inner = f"{path}_{field.name}"
+        value = F.when(F.col(inner).isNotNull(), F.struct(*[_typed(inner, part) for part in kind]))
+    elif isinstance(kind, ArrayType):
+        items = F.when(text.startswith("["), F.from_json(text, "array<string>", _STRICT))
+        value = F.transform(F.transform(items, _members), lambda members: _flat_struct(members, kind.elementType))
+    else:
+        value = _unmarked(text)
+    return value.alias(field.name)
 
 
-def _misshapen(value: Column, shape: StructType) -> Column:
-    """Whether ``value``, or a struct declared inside it, is present but neither null nor an object."""
-    inner = [field for field in shape if isinstance(field.dataType, StructType)]
+def _flat_struct(members: Column, shape: StructType) -> Column:
+    texts = [_unmarked(_member(members, _lower_names(members), name)).alias(name) for name in shape.names]
+    return F.when(members.isNotNull(), F.struct(*texts))
 
-    def inside(member: _MemberReader) -> Column:
-        return any_of(_misshapen(member(field.name), field.dataType) for field in inner)
 
-    as_object = _if_object(value, inside) if inner else F.when(_members(value).isNotNull(), False)
-    return F.coalesce(as_object, value.isNotNull() & ~F.is_variant_null(value))
+def _unmarked(text: Column) -> Column:
+    return F.replace(text, F.lit(_MARK))

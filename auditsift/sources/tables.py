@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditsift.functions.payloads import allow_repeated_members
 from auditsift.schema import EVENT
 
 SCHEMAS = {
@@ -40,5 +39,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the event table: one row per delivered record of an API call."""
-    allow_repeated_members(spark)
+    # By default Spark takes a payload that names a member twice for broken JSON.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return load_table(spark, data_dir, "audit_events")

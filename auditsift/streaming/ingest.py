@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from auditsift.functions import fields
 from auditsift.functions.columns import first_match
-from auditsift.functions.fields import event_time
-from auditsift.functions.times import parse_instant
-from auditsift.schema import EVENT, REJECT
+from auditsift.schema import EVENT, RECORD, REJECT
 from auditsift.sinks.archive import write_archive
 from auditsift.sinks.tables import DailyTable
 from auditsift.sources.decode import accepted_events, decode, rejects
@@ -46,26 +45,19 @@ class Ingest:
     def writer(self, files: DataFrame) -> DataStreamWriter:
         """The job for a stream of log files. Each file is decoded once for both tables."""
         reason = first_match([
-            (F.col("record").isNull(), F.col("reason")),
+            (~F.col("is_object"), F.col("reason")),
             (F.col("event_time").isNull(), "bad_time"),
-            (F.col("record.eventId").isNull(), "no_event_id"),
+            (F.col("eventId").isNull(), "no_event_id"),
         ])
         set_aside = F.col("reason").isNotNull()
-        records = (
-            decode(files)
-            .withColumn("event_time", parse_instant("record.eventTime"))
-            .withColumn("reason", reason)
-            .withColumns({
-                "content": F.when(set_aside, F.coalesce("content", F.to_json("record"))),
-                # A set-aside record is identified by its place in its file, so none counts as a copy.
-                "identity": F.struct(
-                    "account", "record.eventId", "record.eventName", "event_time",
-                    F.when(set_aside, F.struct("source_file", "record_index")),
-                ),
-            })
-        )
+        as_json = F.to_json(F.struct(*RECORD.names))
+        records = decode(files).withColumn("event_time", fields.event_time()).withColumn("reason", reason).withColumns({
+            "content": F.when(set_aside, F.coalesce("content", F.when(F.col("is_object"), as_json))),
+            # A set-aside record is identified by its place in its file, so none counts as a copy.
+            "place": F.when(set_aside, F.struct("source_file", "record_index")),
+        })
         watermarked = records.withWatermark("delivered_at", f"{self.lateness_seconds} seconds")
-        unique = watermarked.dropDuplicatesWithinWatermark(["identity"])
+        unique = watermarked.dropDuplicatesWithinWatermark(["account", "eventId", "event_time", "eventName", "place"])
         return unique.writeStream.foreachBatch(self._store).option("checkpointLocation", f"{self.root}/checkpoint")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
@@ -84,4 +76,4 @@ def stream_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataF
         files = write_archive(load_table(spark, data_dir, "log_files"), root)
         writer = ingest.writer(stream_files(spark, root, files_per_batch=max(1, math.ceil(files / batches))))
         catch_up(spark, writer, expected_rows=files * _USUAL_RECORDS_PER_FILE)
-    return ingest.events.read(spark).select("account", "eventId", event_time(), "eventName", "source_file")
+    return ingest.events.read(spark).select("account", "eventId", fields.event_time(), "eventName", "source_file")

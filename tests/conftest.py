@@ -9,7 +9,7 @@ from tests.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = session_builder(local_cores=4).config(map={
+    session = session_builder(local_cores=6).config(map={
         "spark.sql.shuffle.partitions": 3,
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",

@@ -55,7 +55,11 @@ ODD_BODIES = [
     "", " ", "null", "[]", '{"Records": {}}', '{"records": []}', '{"Records": null}', '{"Records": "[{}]"}',
     '[{"Records": [{}]}]', '{"Records": [{}]} x', '{"Records": []}{"Records": []}', '{"Records": [{}]}]',
     "{'Records': [{}]}", '{"Records": [{"eventTime": "2025-03-17T10:00:00Z"},', ' {"Records" :\n[ ]}\n',
-    '{"Records": [{"eventTime": "2025-03-17T10:00:00Z", "responseElements": {"a": 1, "a": 1}}]}',
+    '{"Records": [{"eventTime": "2025-03-17T10:00:00Z", "unknown": {"a": 1, "a": 1}}]}',
+    '{"Records": ["\\u007b}", " {}", {"userIdentity": "\\u007B}", "eventName": "[\\"{x}"}]}',
+    '{"Records": [{}, oops]}', '{"Records": [{"a": 1 "b": 2}]}', '{"Records": [{}], "more": tru}', '{"Records": [{},]}',
+    '{"Records": [{}]}, {"Records": []}', '{"first": {"Records": [7]}, "Records": [{"eventID": 1.0}], "last": [1]}',
+    '{"Records": [{"a": "line\nbreak"}]}', '{"Records": [{"a": 01}]}', '{"Records": [{"a": "\\x"}]}',
 ]
 ODD_RECORDS = [
     GOOD_RECORD, GOOD_RECORD, None, 7, "text", [], json.dumps(GOOD_RECORD), {},
@@ -73,7 +77,7 @@ ODD_RECORDS = [
     ],
     *[
         {**GOOD_RECORD, "eventID": f"nested{number}", "resources": value, "tlsDetails": value}
-        for number, value in enumerate([[], [None], ["x", {"arn": "b"}], [{"ARN": "a"}], {"TLSVersion": "1.3"}, "x"])
+        for number, value in enumerate([[], [None], ["x", {"arn": "b"}], [{"ARN": "a"}], {"TLSVersion": "1.3"}, "[{}]"])
     ],
 ]
 

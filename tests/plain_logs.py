@@ -73,7 +73,11 @@ def _typed(value: object, kind: DataType) -> object:
         return {f.name: _typed(member(value, f.name), f.dataType) for f in kind} if isinstance(value, dict) else None
     if isinstance(kind, ArrayType):
         return [_typed(item, kind.elementType) for item in value] if isinstance(value, list) else None
-    return value if value is None or isinstance(value, str) else json.dumps(value)
+    return value if value is None or isinstance(value, str) else _compact(value)
+
+
+def _compact(value: object) -> str:
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def _fault(record: object) -> str | None:

@@ -1,26 +1,39 @@
 """Every query that has an SQL definition returns exactly its rows, and does so with a plan that scales."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from auditsift.catalog import ready_made_queries
 from auditsift.definitions import definition_sql, definitions
-from tests.compare import assert_same_rows, connect, physical_plan
+from tests.compare import assert_same_rows, connect, physical_plan, rows_of
 
-DEFINED = [query for name, query in ready_made_queries().items() if name in definitions()]
+DEFINED = {name: query for name, query in ready_made_queries().items() if name in definitions()}
 
 
-@pytest.mark.parametrize("query", DEFINED, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(spark, data_dir, query):
-    expected = connect(data_dir).sql(definition_sql(query.__name__))
-    rows = expected.fetchall()
-    result = query(spark, data_dir)
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected queries, started side by side because small ones leave most cores idle."""
+    def run(name):
+        result = DEFINED[name](spark, data_dir)
+        return result, rows_of(result)
 
-    assert rows, "the test tables should give this query something to find"
-    assert result.columns == expected.columns
-    assert_same_rows(result, rows)
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(runs, data_dir, name):
+    expected = connect(data_dir).sql(definition_sql(name))
+    result, rows = runs[name].result()
     plan = physical_plan(result)
+
+    assert result.columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
+    assert rows, "the test tables should give this query something to find"
     for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert costly not in plan
     assert not re.search("ReadSchema: .*creationDate", plan), "no query needs the whole identity"

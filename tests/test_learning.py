@@ -133,6 +133,7 @@ def test_templates_are_recovered_from_their_messages(spark):
     names = ["ana", "bo", "cy", "di", "ed"]
     messages = [f"User {user} may not read vault {vault}" for user in names for vault in names]
     messages += [f"Too many calls, wait {wait} ms" for wait in (100, 200)] + ["Denied for arn:x:user/ana"]
+    messages += ["Denied for nobody"]
     messages += ["The key is disabled", "The key is expired", "Gone", "Lost", "Late", "Odd", " "]
     calls = [call("kms:Decrypt", errorCode="E", errorMessage=message) for message in messages]
     calls += [call("kms:Decrypt", DAY, errorMessage="Never seen before"), call("kms:Decrypt")]
@@ -141,7 +142,7 @@ def test_templates_are_recovered_from_their_messages(spark):
 
     assert_same_rows(templates.select("template", "calls", "is_new"), [
         ("User <*> may not read vault <*>", 25, False), ("Too many calls, wait <*> ms", 2, False),
-        ("Denied for <*>", 1, False), ("Never seen before", 1, True),
+        ("Denied for <*>", 2, False), ("Never seen before", 1, True),
         *[(message.strip(), 1, False) for message in messages[-7:]],
     ])
 

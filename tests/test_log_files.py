@@ -2,21 +2,25 @@
 
 import gzip
 import json
+import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from auditsift.definitions import definition_sql
+from auditsift.functions.payloads import json_members
 from auditsift.hunts.account_creation import AccountCreation
 from auditsift.maintenance.late_deliveries import merge_files, merge_late_deliveries
 from auditsift.maintenance.quarantine import quarantine_malformed, screen
 from auditsift.plans.end_to_end import process_logs, raw_logs_to_reports
 from auditsift.sinks.archive import write_archive
 from auditsift.sinks.tables import event_table
-from auditsift.sources.decode import decode
+from auditsift.sources.decode import all_events, decode
 from auditsift.sources.log_files import read_files, read_files_in_range, read_listed_files
 from auditsift.sources.scans import HOME_REGIONS, scan_audit_logs, scan_partition_range
+from auditsift.sources.tables import load_table
 from auditsift.streaming.ingest import stream_ingest
 from tests.builders import at, call, event_frame, event_rows, frame, log_frame, log_key
 from tests.compare import assert_same_rows, connect, rows_of
@@ -35,6 +39,39 @@ def events(elements):
     return [element.event for element in elements if element.event]
 
 
+def test_every_column_is_decoded_and_payloads_keep_their_members_in_order(spark, data_dir, events):
+    decoded = all_events(decode(load_table(spark, data_dir, "log_files")))
+    assert_same_rows(decoded, event_frame(spark, events))
+
+
+def test_randomly_damaged_json_is_read_exactly_as_python_reads_it(spark, tmp_path):
+    rng = random.Random(2)
+    record = {**RECORD_TIME, "userIdentity": {"type": "[x"}, "resources": [{"ARN": "a"}], "readOnly": True}
+    sound = [{"Records": [record, None, 7], "z": [{}]}, {"a": {"b": [1]}, "Records": [{}, [], "{"]}, {"Records": []}]
+
+    def damaged():
+        # Text corrupted on purpose for this test.
+        text = json.dumps(rng.choice(sound))
+        for _ in range(rng.choice([1, 1, 2, 3])):
+            position = rng.randrange(len(text) + 1)
+            text = text[:position] + rng.choice(["", "", *'{}[]",:x']) + text[position + rng.randrange(2):]
+        return text
+
+    files = log_frame(spark, {log_key(str(number)): damaged() for number in range(6000)})
+    pq.write_table(files.toArrow(), tmp_path / "log_files.parquet")
+    expected = read_elements(str(tmp_path))
+
+    assert_same_rows(decode(files).select("source_file", "record_index", "reason"), [each[:3] for each in expected])
+    assert_same_rows(all_events(decode(files)), event_frame(spark, [each.event for each in expected if each.event]))
+    for body, size in rows_of(files.select("body", F.size(json_members("body")))):
+        assert (size or 0) == len(json_object(body)), body
+
+
+def test_a_payload_that_names_a_member_twice_is_stored_as_written(spark):
+    files = log_frame(spark, {log_key("a"): '{"Records": [{"responseElements": {"a":1,"a":2}}]}'})
+    assert rows_of(all_events(decode(files)).select("responseElements")) == [('{"a":1,"a":2}',)]
+
+
 def test_scan_decodes_every_object(spark, data_dir, events):
     def flat(event):
         user = json_object(event["requestParameters"]).get("userName")

@@ -10,7 +10,7 @@ from auditsift.hunts.base import SCOPE
 from auditsift.hunts.discovery_burst import BUCKET_KEYS, DiscoveryBurst
 from auditsift.hunts.logging_tamper import STOP, LoggingTamper
 from auditsift.hunts.privilege_escalation import PrivilegeEscalation
-from auditsift.operators.frames import sorted_once
+from auditsift.operators.frames import sort_rows
 from auditsift.operators.joins import with_first_seen
 from auditsift.sources.tables import load_events
 
@@ -23,7 +23,7 @@ def bucket_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 def buckets_by_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """All discovery buckets, also those below the threshold, the broadest first."""
     hunt = DiscoveryBurst()
-    return sorted_once(hunt.buckets(load_events(spark, data_dir)).select(*BUCKET_KEYS, "distinct_apis"), *hunt.order())
+    return sort_rows(hunt.buckets(load_events(spark, data_dir)).select(*BUCKET_KEYS, "distinct_apis"), *hunt.order())
 
 
 def buckets_over_threshold(spark: SparkSession, data_dir: str, min_apis: int = DiscoveryBurst.min_apis) -> DataFrame:

@@ -9,7 +9,7 @@ from auditsift.hunts.auth_anomalies import AUTH_ERRORS, SESSION_CALLS
 from auditsift.hunts.base import SCOPE
 from auditsift.hunts.discovery_burst import NOISE_NAMES, NOISE_SERVICES
 from auditsift.hunts.privilege_escalation import GRANT_CALLS
-from auditsift.operators.frames import sorted_once
+from auditsift.operators.frames import sort_scanned_rows
 from auditsift.sources.days import DaySpan, on_day
 from auditsift.sources.tables import load_events
 
@@ -54,4 +54,4 @@ def session_calls_and_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every changing call in order of time, those without a readable time last."""
     changes = listed(load_events(spark, data_dir).where(filters.changing()), fields.event_time(), fields.principal())
-    return sorted_once(changes, F.col("event_time"), F.col("eventId"))
+    return sort_scanned_rows(changes, F.col("event_time"), F.col("eventId"))

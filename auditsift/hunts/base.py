@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from auditsift.functions import fields
 from auditsift.functions.columns import any_of
 from auditsift.functions.severity import severity_of
-from auditsift.operators.frames import sorted_once
+from auditsift.operators.frames import sort_rows, sort_scanned_rows
 from auditsift.sinks.reports import Report
 from auditsift.sources.view import name_events
 
@@ -69,7 +69,7 @@ class Hunt(ABC):
 
     def __call__(self, events: DataFrame) -> DataFrame:
         rows = self.detect(events)
-        return sorted_once(rows, *self.order()) if self.order() else rows
+        return sort_rows(rows, *self.order()) if self.order() else rows
 
 
 class EventHunt(Hunt):
@@ -86,6 +86,9 @@ class EventHunt(Hunt):
     def findings(self, events: DataFrame) -> DataFrame:
         return event_findings(events, [self])
 
+    def __call__(self, events: DataFrame) -> DataFrame:
+        return sort_scanned_rows(self.detect(events), *self.order())
+
 
 @dataclass(frozen=True)
 class CustomHunt(Hunt):

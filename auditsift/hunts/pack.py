@@ -29,7 +29,7 @@ SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
 
 
 def find(events: DataFrame, hunts: Sequence[Hunt] = PACK) -> DataFrame:
-    """The findings of all ``hunts`` as one table. Hunts that judge single events share a scan."""
+    """The findings of all ``hunts`` as one table. Hunts that rate single events share a scan."""
     single = [hunt for hunt in hunts if isinstance(hunt, EventHunt)]
     parts = [event_findings(events, single)] if single else []
     parts += [hunt.findings(events) for hunt in hunts if not isinstance(hunt, EventHunt)]

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
-from auditsift.functions.columns import all_of, first_match, nulls_last_key
+from auditsift.functions.columns import all_of, any_of, first_match, nulls_last_key
 from auditsift.functions.payloads import json_members, scalar_text
 from auditsift.hunts.base import SCOPE
 from auditsift.operators.frames import collapse_copies, restore_copies
 from auditsift.operators.joins import join_patterns, rows_if_few
 from auditsift.sources.tables import load_events, load_table
 
-MAX_INLINE_RULES = 300
+# Not far beyond this size, the join is faster than one long expression.
+MAX_INLINE_RULES = 100
 
 _OUTCOME = ("hunt", "rule_id", "technique", "assessment")
 _COLUMNS = (
@@ -39,32 +40,39 @@ def apply_rules(events: DataFrame, rules: DataFrame, max_inline: int = MAX_INLIN
     return matches.withColumn("event_time", fields.event_time()).select(*_COLUMNS)
 
 
-def _request_contains(member_name: Column, needle: Column) -> Column:
+def _may_have(member_name: Column) -> Column:
+    """A cheap test before parsing: JSON without escapes can only have a member that its text spells out."""
     text = F.col("requestParameters")
-    value = scalar_text(F.try_element_at(json_members(text), member_name))
-    # Parsing is the costly part. JSON without escapes can only have a member that its text spells out.
-    possible = text.contains(member_name) | text.contains("\\")
-    return F.when(possible, value.contains(F.coalesce(needle, F.lit(""))))
+    return text.contains(member_name) | text.contains("\\")
+
+
+def _request_contains(member_name: Column, needle: Column) -> Column:
+    value = scalar_text(F.try_element_at(json_members("requestParameters"), member_name))
+    return F.when(_may_have(member_name), value.contains(F.coalesce(needle, F.lit(""))))
 
 
 def _match_inline(calls: DataFrame, rules: list[Row]) -> DataFrame:
+    def may_match(rule: Row) -> Column:
+        demands = {"eventName": rule.event_name, "errorCode": rule.error_code, "event_service": rule.service}
+        fits = all_of(F.col(name) == value for name, value in demands.items() if value is not None)
+        return fits if rule.request_field is None else fits & _may_have(F.lit(rule.request_field))
+
     def matches(rule: Row) -> Column:
-        demands = {"event_service": rule.service, "eventName": rule.event_name, "errorCode": rule.error_code}
-        tests = [F.col(name) == value for name, value in demands.items() if value is not None]
-        if rule.request_field is not None:
-            tests.append(_request_contains(F.lit(rule.request_field), F.lit(rule.needle)))
-        return all_of(tests)
+        if rule.request_field is None:
+            return cheap_tests[rule]
+        return F.when(cheap_tests[rule], _request_contains(F.lit(rule.request_field), F.lit(rule.needle)))
 
     def outcome(rule: Row) -> Column:
         kinds = {name: "long" if name == "rule_id" else "string" for name in _OUTCOME}
         return F.struct(*[F.lit(rule[name]).cast(kind).alias(name) for name, kind in kinds.items()])
 
+    cheap_tests = {rule: may_match(rule) for rule in rules}
     ordered = sorted(rules, key=lambda rule: (rule.hunt, rule.priority is None, rule.priority, rule.rule_id))
     winners = [
         first_match((matches(rule), outcome(rule)) for rule in hunt_rules)
         for _, hunt_rules in groupby(ordered, key=lambda rule: rule.hunt)
     ]
-    decided = calls.withColumn("_winners", F.array(*winners))
+    decided = calls.where(any_of(cheap_tests.values())).withColumn("_winners", F.array(*winners))
     return decided.select("*", F.inline_outer("_winners")).where(F.col("hunt").isNotNull())
 
 

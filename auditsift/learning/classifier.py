@@ -30,7 +30,7 @@ def _counters() -> dict[str, Column]:
         "new_keys": filters.calls_to("iam", "CreateAccessKey"),
         "deletions": filters.calls_to("iam", "DeleteUser", "DeleteAccessKey"),
         "grants": grant,
-        "sweeping_grants": grant & is_sweeping(fields.policy_arn()),
+        "sweeping_grants": F.when(grant, is_sweeping(fields.policy_arn())),
         "trail_changes": LoggingTamper().keeps(),
         "bucket_changes": BucketWeakening().keeps(),
     }

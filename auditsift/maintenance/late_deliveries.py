@@ -8,7 +8,7 @@ from auditsift.operators.ranks import top_per_group
 from auditsift.schema import EVENT
 from auditsift.sinks.tables import DailyTable, event_table
 from auditsift.sources.decode import decode
-from auditsift.sources.tables import load_events, load_table
+from auditsift.sources.tables import load_deliveries, load_events
 from auditsift.workspace import checkpoint, scratch_folder
 
 _FOLDER = ("account", "region", "dt")
@@ -26,7 +26,7 @@ def merge_files(files: DataFrame, table: DailyTable) -> DataFrame:
     """
     stored = table.read(files.sparkSession)
     new_files = _absent_from(files, stored.select(F.col("source_file").alias("object_key")), ["object_key"])
-    records = checkpoint(decode(new_files.hint("rebalance")).where("is_object").select(*EVENT.names, "record_index"))
+    records = checkpoint(decode(new_files).where("is_object").select(*EVENT.names, "record_index"))
     has_id = F.col("eventId").isNotNull()
     arrival = [F.col("delivered_at"), F.col("source_file"), F.col("record_index")]
     first_copies = top_per_group(_absent_from(records.where(has_id), stored, _IDENTITY), _IDENTITY, arrival, 1)
@@ -36,10 +36,10 @@ def merge_files(files: DataFrame, table: DailyTable) -> DataFrame:
 
 
 def _absent_from(incoming: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """An anti-join that streams the large stored side past the incoming keys instead of shuffling it."""
+    """An anti-join that, while the keys are few, shuffles neither the long stored side nor the wide incoming one."""
     wanted = broadcast_if_small(incoming.select(*keys).distinct())
     known = lookup(stored.select(*keys), wanted, keys, "left_semi").distinct()
-    return lookup(incoming, known, keys, "left_anti")
+    return lookup(incoming, broadcast_if_small(known), keys, "left_anti")
 
 
 def merge_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def merge_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load_events(spark, data_dir)
     table = event_table(scratch_folder(spark, "events"), divided_by=("dt",))
     table.replace_folders(events)
-    merge_files(load_table(spark, data_dir, "log_files"), table)
+    merge_files(load_deliveries(spark, data_dir), table)
 
     before = events.select(*_FOLDER, F.lit(True).alias("before"))
     after = table.read(spark).select(*_FOLDER, F.lit(False).alias("before"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditsift.sinks.tables import DailyTable
 from auditsift.sources.decode import accepted_events, decode, rejects
-from auditsift.sources.tables import load_table
+from auditsift.sources.tables import load_deliveries
 from auditsift.workspace import checkpoint_measured, scratch_folder
 
 
@@ -39,6 +39,5 @@ def screen(files: DataFrame, quarantine_path: str) -> Screened:
 
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the pending deliveries and list what went to the quarantine."""
-    files = load_table(spark, data_dir, "log_files").hint("rebalance")
-    stored = screen(files, scratch_folder(spark, "quarantine")).quarantine.read(spark)
+    stored = screen(load_deliveries(spark, data_dir), scratch_folder(spark, "quarantine")).quarantine.read(spark)
     return stored.select(F.col("source_file").alias("object_key"), "record_index", "reason")

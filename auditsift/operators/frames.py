@@ -34,15 +34,19 @@ def complete_in(rows: DataFrame, *names: str) -> DataFrame:
     return passed.where(present(*names)).select(*rows.columns)
 
 
-def sorted_once(rows: DataFrame, *order: Column) -> DataFrame:
-    """Sort globally, ascending with nulls last.
+def sort_rows(rows: DataFrame, *order: Column) -> DataFrame:
+    """Sort globally, ascending with nulls last. Several tasks can share a long run of equal keys."""
+    placed = rows.withColumn("_partition", F.spark_partition_id())
+    return placed.orderBy(*[key.asc_nulls_last() for key in order], "_partition").drop("_partition")
 
-    A global sort runs its input twice, the first time to sample range bounds. The shuffle in front
-    makes that second run read the few surviving rows instead of scanning the logs again. Sorting
-    by partition last lets several tasks share a long run of equal keys.
+
+def sort_scanned_rows(rows: DataFrame, *order: Column) -> DataFrame:
+    """Like ``sort_rows``, for rows that come straight from a scan.
+
+    A global sort runs its input twice, the first time to sample range bounds. A shuffle in front
+    makes both runs read the few surviving rows instead of scanning the logs again.
     """
-    spread = rows.hint("rebalance").withColumn("_partition", F.spark_partition_id())
-    return spread.orderBy(*[key.asc_nulls_last() for key in order], "_partition").drop("_partition")
+    return sort_rows(rows.hint("rebalance"), *order)
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditsift.sources.layout import in_layout
-from auditsift.sources.tables import load_table
+from auditsift.sources.tables import load_deliveries
 from auditsift.task_files import open_folder, write_file
 from auditsift.workspace import make_folder, qualified, scratch_folder
 
@@ -26,12 +26,12 @@ def write_archive(files: DataFrame, root: str) -> int:
                 write_file(filesystem, f"{folder}/{key.as_py()}", [archive])
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    logs = files.where(in_layout()).select("object_key", "body").hint("rebalance")
+    logs = files.where(in_layout()).select("object_key", "body")
     return logs.mapInArrow(write_batches, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
 def restored_deliveries(spark: SparkSession, data_dir: str) -> str:
     """Restore the ``log_files`` table into a new scratch folder, and return that folder."""
     root = scratch_folder(spark, "deliveries")
-    write_archive(load_table(spark, data_dir, "log_files"), root)
+    write_archive(load_deliveries(spark, data_dir), root)
     return root

@@ -42,3 +42,13 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     # By default Spark takes a payload that names a member twice for broken JSON.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return load_table(spark, data_dir, "audit_events")
+
+
+def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the log files that await loading.
+
+    Their text packs so tightly that a table too small to give every core a part is still much work.
+    Only such a table is spread out.
+    """
+    files, cores = load_table(spark, data_dir, "log_files"), spark.sparkContext.defaultParallelism
+    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "object_key")

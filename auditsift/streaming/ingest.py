@@ -14,7 +14,7 @@ from auditsift.sinks.archive import write_archive
 from auditsift.sinks.tables import DailyTable
 from auditsift.sources.decode import accepted_events, decode, rejects
 from auditsift.sources.log_files import stream_files
-from auditsift.sources.tables import load_table
+from auditsift.sources.tables import load_deliveries
 from auditsift.streaming.feed import ANY_LATENESS, DEFAULT_LATENESS, batch_table, catch_up, store_batch
 from auditsift.workspace import scratch_folder, temporary_folder
 
@@ -63,8 +63,9 @@ class Ingest:
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            store_batch(self.events, accepted_events(batch), batch_id)
-            store_batch(self.quarantine, rejects(batch), batch_id)
+            for table, rows in ((self.events, accepted_events(batch)), (self.quarantine, rejects(batch))):
+                # Spark doesn't rebalance in a stateful stream, and every task would write to every folder.
+                store_batch(table, rows.repartitionByRange("dt", "region", "source_file"), batch_id)
         finally:
             batch.unpersist()
 
@@ -73,7 +74,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataF
     """Load the pending deliveries as a stream of gzip files, and list the stored events."""
     ingest = Ingest(scratch_folder(spark, "ingest"), ANY_LATENESS)
     with temporary_folder(spark, "deliveries") as root:
-        files = write_archive(load_table(spark, data_dir, "log_files"), root)
+        files = write_archive(load_deliveries(spark, data_dir), root)
         writer = ingest.writer(stream_files(spark, root, files_per_batch=max(1, math.ceil(files / batches))))
         catch_up(spark, writer, expected_rows=files * _USUAL_RECORDS_PER_FILE)
     return ingest.events.read(spark).select("account", "eventId", fields.event_time(), "eventName", "source_file")

@@ -9,7 +9,8 @@ from auditsift.operators.joins import join_patterns, lookup, rows_if_few
 from auditsift.sources.tables import load_table
 from auditsift.workspace import checkpoint
 
-MAX_INLINE_ENTRIES = 300
+# Not far beyond this size, the join is faster than one long expression.
+MAX_INLINE_ENTRIES = 100
 
 # Each column of a finding that an entry can pin down, and the entry's column that does.
 _PATTERN = {"hunt": "only_hunt", "principal": "only_principal", "sourceIPAddress": "only_address"}

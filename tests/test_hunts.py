@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditsift.definitions import definition_sql
+from auditsift.explore.groups import buckets_by_breadth
+from auditsift.explore.selections import change_timeline
 from auditsift.explore.values import call_ratings
 from auditsift.hunts.account_creation import AccountCreation
 from auditsift.hunts.auth_anomalies import AuthAnomalies
@@ -224,3 +226,10 @@ def test_call_ratings_agree_with_the_hunts(spark, data_dir):
 
     assert rated.count() == load_events(spark, data_dir).count()
     assert_same_rows(rated.where(F.col("assessment").isin(labels)).drop("eventId", "eventSource"), expected)
+
+
+def test_sorted_views_come_in_order(spark, data_dir):
+    times = [(time is None, time) for *_, time, _ in rows_of(change_timeline(spark, data_dir))]
+    breadths = [(-apis, start is None, start) for _, _, start, *_, apis in rows_of(buckets_by_breadth(spark, data_dir))]
+
+    assert times == sorted(times) and breadths == sorted(breadths)

@@ -49,7 +49,7 @@ def guessed_passwords(events: DataFrame, min_failures: int = 5, window_seconds:
     kind = F.col("kind")
     address_step = F.when(kind == _FAILURE, 1).when(kind == _ADDRESS_EXPIRES, -1)
     counted = with_running(
-        marks, _TARGET, "time", ties=["kind"], slice_seconds=MINUTE,
+        marks, _TARGET, "time", ties=["kind"],
         past={
             "failures": total(F.when(kind == _FAILURE, 1).when(kind == _FAILURE_EXPIRES, -1)),
             "failure_ips": total(F.when(present("sourceIPAddress"), address_step)),

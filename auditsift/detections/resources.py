@@ -55,7 +55,7 @@ def resource_changes(events: DataFrame) -> DataFrame:
 
 
 def bucket_exposure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct when each bucket was exposed."""
+    """Reconstruct when each bucket lacked its public-access block, and count access changes meanwhile."""
     return exposure_periods(load_events(spark, data_dir))
 
 

@@ -31,7 +31,7 @@ def merge_files(files: DataFrame, table: DailyTable) -> DataFrame:
     arrival = [F.col("delivered_at"), F.col("source_file"), F.col("record_index")]
     first_copies = top_per_group(_absent_from(records.where(has_id), stored, _IDENTITY), _IDENTITY, arrival, 1)
     inserts = checkpoint(records.where(~has_id).unionByName(first_copies.drop("rank")).drop("record_index"))
-    table.writer(inserts.repartitionByRange(*table.divided_by, "source_file")).parquet(table.path, "append")
+    table.append(inserts.repartitionByRange(*table.divided_by, "source_file"))
     return inserts
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from auditsift.functions.columns import ColumnOrName, column
-from auditsift.functions.times import HOUR, bucket_number
+from auditsift.functions.times import MINUTE, bucket_number
 
 
 class Fold(NamedTuple):
@@ -42,7 +42,7 @@ def highest(value: ColumnOrName) -> Fold:
 
 def with_next(
     rows: DataFrame, keys: Sequence[str], time: str, columns: Mapping[str, str],
-    ties: Sequence[str] = (), slice_seconds: int = HOUR,
+    ties: Sequence[str] = (), slice_seconds: int = MINUTE,
 ) -> DataFrame:
     """Add values of the following row of the same key; ``columns`` maps new names to existing ones.
 
@@ -67,7 +67,7 @@ def with_next(
 def with_running(
     rows: DataFrame, keys: Sequence[str], time: str, *,
     past: Mapping[str, Fold] | None = None, future: Mapping[str, Fold] | None = None,
-    ties: Sequence[str] = (), slice_seconds: int = HOUR,
+    ties: Sequence[str] = (), slice_seconds: int = MINUTE,
 ) -> DataFrame:
     """Add aggregates over the rows of the same key up to each row (``past``) or from it on (``future``).
 

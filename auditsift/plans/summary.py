@@ -50,6 +50,6 @@ def summarise_runs(events: DataFrame, listing: DataFrame, hunts: Sequence[Hunt]
 
 
 def hunt_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status board of the canary and the six hunts."""
+    """Report status, findings and input size per hunt and day, beside a canary hunt that must fail."""
     listing = load_table(spark, data_dir, "log_listing")
     return summarise_runs(load_events(spark, data_dir), listing, (CANARY, *PACK))

@@ -47,10 +47,10 @@ def verify_digests(files: DataFrame, digests: DataFrame) -> DataFrame:
 
 
 def reconcile_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the storage listing with the event table."""
+    """Compare the storage listing with the event table, to find files never loaded, gone or rewritten."""
     return reconcile(load_events(spark, data_dir), load_table(spark, data_dir, "log_listing"))
 
 
 def verify_log_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the pending deliveries against the provider's digests."""
+    """Validate the pending deliveries against the provider's digests, to expose tampering and loss."""
     return verify_digests(load_table(spark, data_dir, "log_files"), load_table(spark, data_dir, "log_digests"))

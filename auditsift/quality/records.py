@@ -69,15 +69,15 @@ def request_members(events: DataFrame) -> DataFrame:
 
 
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the defects of the event table."""
+    """Count bad times, repeated ids and other defects, which make hunts miss or double events."""
     return count_defects(load_events(spark, data_dir))
 
 
 def identity_shape_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the identity shapes of the event table."""
+    """Show which identity fields events really carry, before a hunt relies on one."""
     return identity_shapes(load_events(spark, data_dir))
 
 
 def payload_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue the request members of the event table."""
+    """Catalogue each API's request members and types, to write hunts against and to notice drift."""
     return request_members(load_events(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from auditsift.operators.frames import union_all
 from auditsift.schema import EVENT
-from auditsift.workspace import exists, observe
+from auditsift.workspace import exists, matching_paths, move_file, observe, temporary_folder
 
 MAX_ROWS_PER_FILE = 2_000_000
 
@@ -52,7 +52,19 @@ class DailyTable:
         if emptied := set(before) - set(observation.get["folders"]):
             self.replace_folders(union_all([rows.limit(0), spark.createDataFrame(list(emptied))]))
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as one file per task and folder, each of which appears whole or not at all.
+
+        Spark's own append shares a working folder with earlier jobs, and would also commit what the
+        finished tasks of a killed one left there.
+        """
+        spark = rows.sparkSession
+        with temporary_folder(spark, "_append", parent=self.path) as staging:
+            self._writer(rows).parquet(f"{staging}/files")
+            for file in matching_paths(spark, f"{staging}/files/{'*/' * len(self.divided_by)}*.parquet"):
+                move_file(spark, file, self.path + file.removeprefix(f"{staging}/files"))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that divides and sorts ``rows`` as the table does, within the tasks they are in."""
         ordered = rows.select(*self.schema.names).sortWithinPartitions(*self.divided_by, *self.sorted_by)
         return ordered.write.partitionBy(*self.divided_by)
@@ -62,7 +74,7 @@ class DailyTable:
         return rows.hint("rebalance", *self.divided_by)
 
     def _overwrite(self, rows: DataFrame) -> None:
-        writer = self.writer(rows).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        writer = self._writer(rows).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
         writer.parquet(self.path, mode="overwrite")
 
 

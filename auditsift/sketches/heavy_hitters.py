@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from auditsift.functions import fields
 from auditsift.functions.columns import present
-from auditsift.operators.frames import constant_rows
 from auditsift.sources.tables import load_events
 
 _COMBINATION = "account string, principal string, api string"
@@ -23,13 +22,12 @@ def noisy_callers(events: DataFrame, one_in: int = 500) -> DataFrame:
     calls = events.where(present(fields.principal(), "eventSource", "eventName")).select(
         F.to_json(F.struct("account", fields.principal(), fields.api())).alias("combination")
     )
-    # Merging fails when there is no sketch at all. A null makes one without being counted.
-    calls = calls.union(constant_rows(events.sparkSession, [(None,)], "combination string"))
     partial = calls.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group").agg(
         F.call_function("approx_top_k_accumulate", "combination", tracked).alias("sketch"),
         F.count("combination").alias("total_calls"),
     )
-    merged = partial.agg(
+    # Without a grouping key, Spark fails to merge wherever a task has no sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("total_calls").alias("total_calls"),
     )

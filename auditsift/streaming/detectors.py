@@ -15,7 +15,8 @@ from auditsift.hunts.discovery_burst import DiscoveryBurst
 from auditsift.hunts.logging_tamper import START, STOP
 from auditsift.hunts.privilege_escalation import PrivilegeEscalation
 from auditsift.sources.tables import load_events
-from auditsift.streaming.feed import ANY_LATENESS, DEFAULT_LATENESS, replay_to_table, timed_events
+from auditsift.streaming.feed import ANY_LATENESS, DEFAULT_LATENESS, timed_events
+from auditsift.streaming.replay import replay_to_table
 from auditsift.visibility.outages import TRAIL, switches_logging
 
 # All that these detections read. A replay need not copy the other columns.

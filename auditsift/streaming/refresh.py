@@ -22,7 +22,8 @@ from auditsift.schema import EVENT
 from auditsift.sinks.tables import DailyTable
 from auditsift.sources.days import folder_days
 from auditsift.sources.tables import load_events
-from auditsift.streaming.feed import batch_table, replay, store_batch
+from auditsift.streaming.feed import batch_table, store_batch
+from auditsift.streaming.replay import replay
 from auditsift.workspace import scratch_folder
 
 RELATED_FINDING = StructType([*FINDING, StructField("related_time", TimestampType())])
@@ -70,7 +71,7 @@ class DayRefresh:
 
 
 def stream_refresh_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the event table through the refreshing job, and return the findings it ends with."""
+    """Replay the event table through the job that lets late events correct stored findings."""
     refresh = DayRefresh(scratch_folder(spark, "refresh"))
     replay(load_events(spark, data_dir), refresh.writer)
     return refresh.findings.read(spark)

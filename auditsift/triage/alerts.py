@@ -61,5 +61,5 @@ def correlate(versions: DataFrame, events: DataFrame, margin_seconds: int = 5 *
 
 
 def alert_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the ``detector_alerts`` feed against the event table."""
+    """Back each alert of the outside detector with the calls that its key made at the time."""
     return correlate(load_table(spark, data_dir, "detector_alerts"), load_events(spark, data_dir))

@@ -116,8 +116,7 @@ def timelines(events: DataFrame, findings: DataFrame, reach_seconds: int = 15 *
 
     marks = collapse_copies(nearby).unionByName(anchors.withColumn("anchor", time), allowMissingColumns=True)
     flanked = with_running(
-        marks, _PRINCIPAL, "event_time", past={"before": highest("anchor")}, future={"after": lowest("anchor")},
-        slice_seconds=MINUTE,
+        marks, _PRINCIPAL, "event_time", past={"before": highest("anchor")}, future={"after": lowest("anchor")}
     )
     nearest = F.least(*[
         F.when(present(side), F.struct(F.abs(F.unix_micros(side) - F.unix_micros(time)), F.col(side).alias("time")))

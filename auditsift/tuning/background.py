@@ -81,10 +81,10 @@ def _gap_histogram(instants: DataFrame, series: Sequence[str]) -> DataFrame:
 
 
 def noise_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every API of the event table."""
+    """Profile every API by volume, denials and rhythm, to pick entries for the noise lists."""
     return profile_apis(load_events(spark, data_dir))
 
 
 def periodic_callers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the heartbeats and polling in the event table."""
+    """Find heartbeats and polling, which are noise to exclude or beacons to look into."""
     return find_periodic(load_events(spark, data_dir))

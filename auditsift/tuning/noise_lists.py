@@ -82,10 +82,10 @@ def _auth_impact(events: DataFrame, hunt: AuthAnomalies) -> DataFrame:
 
 
 def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Findings of the standard pack before and after tuning."""
+    """Count the standard pack's findings with its noise lists off and on."""
     return compare_tuning(load_events(spark, data_dir))
 
 
 def noise_exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each entry of the standard noise lists hides."""
+    """Measure what each entry of the standard noise lists hides, so that none is kept on trust."""
     return exclusion_impact(load_events(spark, data_dir))

@@ -81,11 +81,11 @@ def judge_by_baseline(
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try thresholds 1 to 20 on buckets of 1, 5, 15 and 60 minutes."""
+    """Show the workload that discovery thresholds 1 to 20 would cause on buckets of four widths."""
     return sweep_thresholds(load_events(spark, data_dir))
 
 
 def baseline_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the last seven days against each principal's earlier ones."""
+    """Keep the last week's discovery bursts that are unusually broad for their own principal."""
     events = load_events(spark, data_dir)
     return judge_by_baseline(events, DaySpan.of(events).start_of_last(7))

@@ -54,10 +54,10 @@ def compare_early_run(events: DataFrame, wait_seconds: int = 15 * MINUTE, hunts:
 
 
 def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the delivery lag of the event table."""
+    """Measure how late events arrive in each region, since a missing event may only be under way."""
     return lag_by_region(load_events(spark, data_dir))
 
 
 def late_finding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare runs at 00:15 UTC with runs that saw every event."""
+    """Show what a run at 00:15 UTC gets wrong, to decide when to schedule the daily hunt."""
     return compare_early_run(load_events(spark, data_dir))

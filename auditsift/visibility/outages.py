@@ -88,7 +88,7 @@ def explain_quiet_hours(events: DataFrame, active_events: int = 5) -> DataFrame:
 
 
 def logging_blind_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every trail outage of the event table."""
+    """Pair each trail stop with its restart, and show how long recording went on in between."""
     return blind_windows(load_events(spark, data_dir))
 
 

@@ -40,9 +40,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a new folder in shared storage, and remove that same folder when the block ends."""
-    folder = scratch_folder(spark, label)
+def temporary_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
+    """Make a new, uniquely named folder, by default in shared storage, and remove it when the block ends."""
+    folder = qualified(spark, f"{parent}/{label}-{uuid.uuid4().hex}") if parent else scratch_folder(spark, label)
     filesystem, path = _locate(spark, folder)
     filesystem.mkdirs(path)
     try:
@@ -96,6 +96,14 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to a new name on the same file system."""
+    filesystem, path = _locate(spark, target)
+    filesystem.mkdirs(path.getParent())
+    if not filesystem.rename(_locate(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, path = _locate(spark, location)

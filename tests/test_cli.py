@@ -1,7 +1,11 @@
 """The commands, chained as a team would chain them."""
 
+import re
+from pathlib import Path
+
 import pytest
 
+from auditsift.catalog import ready_made_queries
 from auditsift.cli import main
 from auditsift.sinks.archive import write_archive
 from auditsift.sources.days import folder_days
@@ -39,6 +43,13 @@ def test_hunt_reads_raw_logs_and_exits_with_an_error_if_a_hunt_failed(run, tmp_p
     assert len(list(tmp_path.glob("reports/2025-03-02/*.csv"))) == 6
 
 
+def test_process_covers_only_the_chosen_days(run, tmp_path):
+    status, printed = run("process --logs @/logs --out @/out --first-day 2025/03/01 --last-day 2025/03/01")
+
+    assert status == 0 and "2025/03/01 hunt_account_creation: 1 findings, 0 serious" in printed
+    assert [folder.name for folder in (tmp_path / "out" / "reports").iterdir()] == ["2025-03-01"]
+
+
 def test_merged_events_can_be_queried_backfilled_and_expired(run, tmp_path):
     (tmp_path / "ids.sql").write_text("SELECT eventId FROM audit_log WHERE dt = :dt")
 
@@ -65,6 +76,11 @@ def test_a_detector_follows_what_ingest_stores(run, spark, tmp_path):
     assert folder_days(spark.read.parquet(str(tmp_path / "findings" / "table"))) == ["2025/03/01", "2025/03/02"]
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parent.parent / "QUERIES.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \| `", page, re.MULTILINE)) == set(ready_made_queries())
+
+
 def test_queries_are_listed_and_run(run, spark, data_dir, tmp_path):
     assert "delivery_lag " in run("list")[1]
     run(f"query delivery_lag --data {data_dir} --out @/lags")

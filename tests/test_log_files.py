@@ -213,6 +213,16 @@ def test_merge_resumes_after_a_stop_and_then_adds_nothing(spark, tmp_path):
     ])
 
 
+def test_merge_ignores_the_finished_tasks_of_a_killed_merge(spark, tmp_path):
+    files = log_frame(spark, {log_key("a"): [{"eventID": "new"}]})
+    merge_files(files, event_table(str(tmp_path / "_temporary" / "0" / "task_202503011200_0001_m_000000")))
+    table = event_table(str(tmp_path))
+
+    merge_files(files, table)
+
+    assert table.read(spark).count() == 1
+
+
 def test_stream_ingest_stores_one_row_per_event(spark, data_dir, events):
     holders = defaultdict(set)
     for event in events:

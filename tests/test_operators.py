@@ -59,6 +59,19 @@ def test_running_aggregates_are_carried_across_slices(spark, rng, slice_seconds)
     assert_same_rows(running, expected)
 
 
+def test_no_task_gets_the_whole_of_a_single_key(spark):
+    rows = spark.range(30_000).select(F.lit("hot").alias("key"), F.timestamp_seconds("id").alias("time"))
+    results = [
+        with_next(rows, ["key"], "time", {"result": "time"}),
+        with_running(rows, ["key"], "time", past={"result": highest("time")}),
+    ]
+    spread = {"spark.sql.shuffle.partitions": "10", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, spread):
+        for result in results:
+            per_task = result.groupBy(F.spark_partition_id()).agg(F.count("result")).collect()
+            assert max(size for _, size in per_task) < 6_000
+
+
 def test_period_totals_hold_for_overlapping_empty_and_reversed_periods(spark, rng):
     points = random_rows(rng, 120)
     periods = {(key, start, at(rng.randrange(-90, 90) / 2)) for key, start, _ in random_rows(rng, 150)}

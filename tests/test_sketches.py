@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 
 from auditsift.sketches.footprint import approx_weekly_footprint
-from auditsift.sketches.heavy_hitters import approx_noisy_callers
+from auditsift.sketches.heavy_hitters import approx_noisy_callers, noisy_callers
 from auditsift.sketches.quantiles import approx_burst_quantiles, approx_lag_quantiles
+from tests.builders import ACCOUNT, call, event_frame, settings
 from tests.compare import assert_same_rows, defined_rows, rows_of
 
 
@@ -74,3 +75,9 @@ def test_noisy_callers(spark, folder):
     for *key, estimate, total_calls in rows:
         assert total_calls == calls
         assert exact[tuple(key)] >= calls / 1000 >= abs(estimate - exact[tuple(key)])
+
+
+def test_noisy_callers_survive_tasks_without_rows(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(noisy_callers(event_frame(spark, []))) == []
+        assert rows_of(noisy_callers(event_frame(spark, [call("s3:Get")]))) == [(ACCOUNT, "ana", "s3:Get", 1, 1)]

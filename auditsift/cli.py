@@ -21,7 +21,13 @@ from auditsift.session import session_builder
 from auditsift.sinks.tables import event_table
 from auditsift.sources.days import from_dt, today
 from auditsift.sources.decode import all_events, decode
-from auditsift.sources.log_files import read_files, read_files_in_range, read_listed_files, stream_files
+from auditsift.sources.log_files import (
+    FILES_PER_BATCH,
+    read_files,
+    read_files_in_range,
+    read_listed_files,
+    stream_files,
+)
 from auditsift.streaming import detectors
 from auditsift.streaming.feed import DEFAULT_LATENESS, append_to_table, catch_up, stream_events
 from auditsift.streaming.ingest import Ingest
@@ -206,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--source", required=True, help="log folder for ingest, folder of Parquet events otherwise")
     stream.add_argument("--out", required=True, help="folder of the job's tables and checkpoint")
     stream.add_argument("--lateness", type=int, default=DEFAULT_LATENESS, help="seconds to wait for late events")
-    stream.add_argument("--files-per-batch", type=int, default=100_000, help="log files that ingest takes at a time")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="for ingest")
     stream.add_argument("--once", action="store_true", help="stop when caught up")
 
     query = command(_query, result)

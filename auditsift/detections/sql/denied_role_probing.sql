@@ -1,6 +1,7 @@
 -- uses: call_payloads
 WITH attempts AS (
-  SELECT account, dt, principal, request['roleArn'] AS role, event_time, successful, errorCode = 'AccessDenied' AS denied,
+  SELECT account, dt, principal, request['roleArn'] AS role, event_time, successful, errorCode = 'AccessDenied'
+    AS denied,
     min(event_time) FILTER (errorCode = 'AccessDenied') OVER (PARTITION BY account, dt, principal) AS first_denied
   FROM call_payloads
   WHERE api = 'sts:AssumeRole' AND direct AND timed AND principal IS NOT NULL AND role IS NOT NULL

@@ -3,7 +3,8 @@ WITH turns AS (
   SELECT account, lower(eventName[7:-7]) AS target_kind, request[target_kind || 'Name'] AS target,
     request['policyArn'] AS policy_arn, event_time, eventName LIKE 'Attach%' AS attaches
   FROM call_payloads
-  WHERE service = 'iam' AND successful AND timed AND regexp_full_match(eventName, '(Attach|Detach)(User|Role|Group)Policy')
+  WHERE service = 'iam' AND successful AND timed
+    AND regexp_full_match(eventName, '(Attach|Detach)(User|Role|Group)Policy')
     AND target IS NOT NULL AND policy_arn IS NOT NULL
   QUALIFY attaches <> lag(attaches, 1, false)
     OVER (PARTITION BY account, target_kind, target, policy_arn ORDER BY event_time, attaches DESC)

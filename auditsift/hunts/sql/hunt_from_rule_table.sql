@@ -2,7 +2,8 @@
 SELECT account, dt, hunt, rule_id, technique, eventId, event_time, eventName, principal, sourceIPAddress, assessment
 FROM (
   SELECT *, CASE WHEN json_valid(requestParameters) AND request_field IS NOT NULL
-                 THEN map_extract_value(try_cast(json(requestParameters) AS MAP(VARCHAR, JSON)), request_field) END AS member
+                 THEN map_extract_value(try_cast(json(requestParameters)
+                   AS MAP(VARCHAR, JSON)), request_field) END AS member
   FROM (SELECT *, row_number() OVER () AS call_number FROM call_facts WHERE direct) AS calls
   JOIN hunt_rules AS rules
     ON enabled

@@ -3,7 +3,8 @@ WITH daily AS (
   SELECT account, day, day > latest_day - 7 AS recent, count(dt) AS calls
   FROM (
     SELECT * FROM (SELECT DISTINCT account FROM audit_events), (
-      SELECT latest_day, unnest(generate_series(least(first_day, latest_day - 6), latest_day, INTERVAL 1 DAY))::DATE AS day
+      SELECT latest_day, unnest(generate_series(least(first_day, latest_day - 6), latest_day,
+        INTERVAL 1 DAY))::DATE AS day
       FROM day_span
     )
   )

@@ -14,6 +14,7 @@ from auditsift.operators.joins import lookup
 from auditsift.workspace import checkpoint, checkpoint_measured, scratch_folder, stage
 
 _NARROW_FRONTIER = 4
+_MAX_SINGLE_STEPS = 12
 
 
 class Ancestry(NamedTuple):
@@ -77,7 +78,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     ``edges`` must be distinct and free of loops. The search extends only the farthest pairs found so
     far. While those are few per source, as along chains, it extends them by all known paths and so
-    doubles its reach; otherwise it takes single edges, which derives fewer pairs twice.
+    doubles its reach. Otherwise it first takes single edges, which derives fewer pairs twice, and
+    goes over to doubling only if the graph proves deep.
     """
     folder = scratch_folder(edges.sparkSession, "paths")
     found: list[DataFrame] = []
@@ -93,7 +95,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         if not frontier["pairs"]:
             return known
         narrow = frontier["pairs"] <= _NARROW_FRONTIER * frontier["sources"]
-        steps = (known if narrow else found[0]).toDF("via", "target", "more_hops")
+        doubles = narrow or reach >= _MAX_SINGLE_STEPS
+        steps = (known if doubles else found[0]).toDF("via", "target", "more_hops")
         new_paths = (
             saved.where(farthest).withColumnRenamed("target", "via")
             .join(steps, "via")
@@ -101,7 +104,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.min(F.col("hops") + F.col("more_hops")).alias("hops"))
             .join(known, ["source", "target"], "left_anti")
         )
-        reach += reach if narrow else 1
+        reach += reach if doubles else 1
 
 
 def page_rank(

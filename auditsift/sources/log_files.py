@@ -16,6 +16,8 @@ from auditsift.sources.layout import FILE_GLOB, day_folders_glob, in_layout
 from auditsift.task_files import open_folder, read_file
 from auditsift.workspace import qualified
 
+FILES_PER_BATCH = 100_000
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FILES_PER_FETCH = 32
 _BYTES_PER_TASK = 16 << 20
@@ -73,7 +75,7 @@ def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
     return fetched.select(*entries.columns, _gunzip(F.col("content")).alias("body"))
 
 
-def stream_files(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+def stream_files(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Like ``read_files``, as a stream that picks up new files, oldest first."""
     archives = spark.readStream.load(
         root, "binaryFile", _BINARY_FILE,

@@ -1,6 +1,5 @@
 """Loading log files into the event table as they arrive."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from auditsift.schema import EVENT, RECORD, REJECT
 from auditsift.sinks.archive import write_archive
 from auditsift.sinks.tables import DailyTable
 from auditsift.sources.decode import accepted_events, decode, rejects
-from auditsift.sources.log_files import stream_files
+from auditsift.sources.log_files import FILES_PER_BATCH, stream_files
 from auditsift.sources.tables import load_deliveries
 from auditsift.streaming.feed import ANY_LATENESS, DEFAULT_LATENESS, batch_table, catch_up, store_batch
 from auditsift.workspace import scratch_folder, temporary_folder
@@ -75,6 +74,6 @@ def stream_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataF
     ingest = Ingest(scratch_folder(spark, "ingest"), ANY_LATENESS)
     with temporary_folder(spark, "deliveries") as root:
         files = write_archive(load_deliveries(spark, data_dir), root)
-        writer = ingest.writer(stream_files(spark, root, files_per_batch=max(1, math.ceil(files / batches))))
+        writer = ingest.writer(stream_files(spark, root, min(FILES_PER_BATCH, files // batches + 1)))
         catch_up(spark, writer, expected_rows=files * _USUAL_RECORDS_PER_FILE)
     return ingest.events.read(spark).select("account", "eventId", fields.event_time(), "eventName", "source_file")

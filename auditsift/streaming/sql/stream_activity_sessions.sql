@@ -5,7 +5,8 @@ WITH spaced AS (
   FROM call_facts
   WHERE strictly_direct AND timed AND principal IS NOT NULL
 ), numbered AS (
-  SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY account, principal, sourceIPAddress ORDER BY event_time) AS session
+  SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY account, principal,
+    sourceIPAddress ORDER BY event_time) AS session
   FROM spaced
 )
 SELECT account, principal, sourceIPAddress, min(event_time) AS first_time, max(event_time) AS last_time,

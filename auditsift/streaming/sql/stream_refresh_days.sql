@@ -2,7 +2,8 @@
 SELECT account, dt, hunt, technique, event_time, eventName, principal, sourceIPAddress, assessment,
   split_part(assessment, ' ', 1) AS severity, related_time
 FROM (
-  SELECT *, 'hunt_privilege_escalation' AS hunt, grant_time AS event_time, created_time AS related_time FROM rated_grants
+  SELECT *, 'hunt_privilege_escalation' AS hunt, grant_time AS event_time, created_time AS related_time
+  FROM rated_grants
   UNION ALL BY NAME
   SELECT *, 'hunt_logging_tamper' AS hunt, next_trail_event_time AS related_time FROM rated_trail_changes
   UNION ALL BY NAME

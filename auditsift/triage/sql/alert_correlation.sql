@@ -1,5 +1,6 @@
 -- uses: call_facts
-SELECT alert_id, alerts.account, alert_type, access_key_id, count(event_time) AS calls, count(errorCode) AS failed_calls,
+SELECT alert_id, alerts.account, alert_type, access_key_id, count(event_time) AS calls, count(errorCode)
+  AS failed_calls,
   count(*) FILTER (readOnly = 'false') AS changing_calls, count(DISTINCT api) AS distinct_apis,
   min(event_time) AS first_call
 FROM (

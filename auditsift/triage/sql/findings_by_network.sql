@@ -3,7 +3,8 @@ WITH addresses AS (
   SELECT sourceIPAddress, count(*) AS finding_count, count(*) FILTER (severity IN ('CRITICAL', 'HIGH')) AS serious_count
   FROM findings WHERE sourceIPAddress IS NOT NULL GROUP BY ALL
 ), bits AS (
-  SELECT address, array_to_string([lpad(bin(try_cast(octet AS INTEGER)), 8, '0') FOR octet IN string_split(address, '.')], '')
+  SELECT address, array_to_string([lpad(bin(try_cast(octet AS INTEGER)), 8, '0')
+    FOR octet IN string_split(address, '.')], '')
     AS bits
   FROM (SELECT sourceIPAddress AS address FROM addresses UNION SELECT split_part(cidr, '/', 1) FROM ip_ranges)
   WHERE regexp_full_match(address || '.', '((25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){4}')

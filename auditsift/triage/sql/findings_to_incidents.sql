@@ -5,7 +5,8 @@ WITH spaced AS (
   FROM findings JOIN severity_scale USING (severity)
   WHERE principal IS NOT NULL AND event_time IS NOT NULL
 ), numbered AS (
-  SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY account, principal ORDER BY event_time) AS incident FROM spaced
+  SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY account, principal ORDER BY event_time) AS incident
+  FROM spaced
 )
 SELECT account, principal, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS finding_count,
   count(DISTINCT sourceIPAddress) AS source_ips, string_agg(DISTINCT technique, ', ' ORDER BY technique) AS techniques,

@@ -1,6 +1,7 @@
 -- uses: call_facts
 SELECT account, principal, sourceIPAddress, api, len(gaps) AS gap_count, gaps[(gap_count + 1) // 2] AS period_seconds,
-  len([gap FOR gap IN gaps IF abs(gap - gaps[(len(gaps) + 1) // 2]) * 10 <= gaps[(len(gaps) + 1) // 2]]) AS regular_gaps,
+  len([gap FOR gap IN gaps IF abs(gap - gaps[(len(gaps) + 1) // 2]) * 10 <= gaps[(len(gaps) + 1) // 2]])
+    AS regular_gaps,
   first_time, last_time
 FROM (
   SELECT account, principal, sourceIPAddress, api, list(gap ORDER BY gap) FILTER (gap IS NOT NULL) AS gaps,

@@ -111,6 +111,11 @@ def test_paths_are_shortest_through_wide_and_narrow_parts(spark):
     assert_same_rows(shortest_paths(frame(spark, "source target", list(edges))), breadth_first(edges))
 
 
+def test_paths_are_complete_in_a_graph_both_wide_and_deep(spark):
+    edges = [(layer * 8 + a, layer * 8 + 8 + b) for layer in range(30) for a in range(8) for b in range(8)]
+    assert_same_rows(shortest_paths(frame(spark, "source target", edges)), breadth_first(edges))
+
+
 def test_centrality_is_page_rank(spark, data_dir, role_edges):
     outgoing, incoming = Counter(edge[0] for edge in role_edges), Counter(edge[1] for edge in role_edges)
     nodes = {*outgoing, *incoming}

@@ -4,4 +4,11 @@ Each job comes in two forms: a function from DataFrames to a DataFrame, and a re
 ``(spark, data_dir)`` that applies it to the Parquet tables in one folder.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs inside tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -1,4 +1,4 @@
-"""The ready-made queries: every public function of the package that starts with ``(spark, data_dir)``."""
+"""The ready-made audit queries: every public function of the job packages that takes ``(spark, data_dir)``."""
 
 import importlib
 import inspect
@@ -7,14 +7,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import auditsift
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+JOB_PACKAGES = (
+    "detections", "explore", "graph", "hunts", "learning", "maintenance", "plans", "quality", "sketches", "sources",
+    "streaming", "triage", "tuning", "visibility",
+)
+
 
 def ready_made_queries() -> dict[str, Query]:
     """The queries by name, in the order of their modules."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(auditsift.__path__, "auditsift.")]
+    packages = [importlib.import_module(f"auditsift.{name}") for name in JOB_PACKAGES]
+    modules = [
+        importlib.import_module(f"{package.__name__}.{found.name}")
+        for package in packages
+        for found in pkgutil.iter_modules(package.__path__)
+    ]
     return {
         name: function
         for module in modules

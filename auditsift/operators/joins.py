@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from auditsift.functions.columns import all_of, present
 from auditsift.operators.frames import COPIES, collapse_copies, complete_in, restore_copies
@@ -30,17 +30,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute a flat ``table`` now, and mark it for broadcast if its measured size is within the limit.
+    """Compute ``table`` now, and mark it for broadcast if its measured size is within the limit.
 
     Spark can't foresee that a filter of the logs leaves few rows, and would shuffle the large side
     before finding out. A table beyond the limit is joined through a shuffle.
     """
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)).cast("long") + _BYTES_PER_FIELD * len(table.columns)
+    row_bytes = sum(_bytes_of(table[field.name], field.dataType) for field in table.schema)
     saved, metrics = checkpoint_measured(table, size=F.sum(row_bytes))
     return F.broadcast(saved) if (metrics["size"] or 0) <= limit_bytes else saved
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """At least the bytes that a value takes in a row, with all that is nested in it."""
+    content = zero = F.lit(0).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case VariantType():
+            content = F.octet_length(F.to_json(value))
+        case StructType():
+            content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), zero)
+        case ArrayType():
+            content = F.aggregate(value, zero, lambda total, item: total + _bytes_of(item, kind.elementType))
+        case MapType():
+            keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+            content = keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    return F.coalesce(content, zero) + _BYTES_PER_FIELD
+
+
 def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
     """All rows of ``table`` if there are at most ``limit``, else None."""
     rows = table.take(limit + 1)

@@ -2,17 +2,13 @@
 
 import posixpath
 import re
-import sys
 import uuid
 from collections.abc import Iterable, Iterator
 
 from pyarrow import fs
-from pyspark import cloudpickle
-
-# These functions travel with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK_BYTES = 8 << 20
+_BUFFER_BYTES = 64 << 10
 
 
 def open_folder(location: str) -> tuple[fs.FileSystem, str]:
@@ -30,7 +26,7 @@ def write_file(filesystem: fs.FileSystem, path: str, blocks: Iterable[bytes]) ->
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     filesystem.create_dir(folder)
-    with filesystem.open_output_stream(draft, compression=None) as sink:
+    with filesystem.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as sink:
         for block in blocks:
             sink.write(block)
     filesystem.move(draft, path)

@@ -1,6 +1,7 @@
 """Working storage that outlives any executor: checkpoints and scratch folders.
 
-Everything lies under the shared folder that the cluster names in ``spark.checkpoint.dir``.
+Everything lies under the shared folder that the cluster names in ``spark.checkpoint.dir``. Scratch
+folders are made inside one new folder per run, which is removed when the application ends.
 """
 
 import tempfile
@@ -12,6 +13,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER = f"auditsift-{uuid.uuid4().hex}"
 
 
 class Measured(NamedTuple):
@@ -28,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="auditsift-")
+        root = _until_exit(spark, tempfile.mkdtemp(prefix="auditsift-"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -36,7 +38,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The name of a new folder in shared storage, for output that a returned DataFrame still reads."""
-    return qualified(spark, f"{shared_root(spark)}/auditsift/{label}-{uuid.uuid4().hex}")
+    run_folder = _until_exit(spark, f"{shared_root(spark)}/{_RUN_FOLDER}")
+    return f"{run_folder}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -63,16 +66,22 @@ def checkpoint_measured(rows: DataFrame, **metrics: Column) -> Measured:
     return Measured(checkpoint(observed), observation.get)
 
 
-def stage(rows: DataFrame, folder: str, **metrics: Column) -> Measured:
-    """Write ``rows`` as a new table under ``folder`` and read it back.
+def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new table under ``folder``, by default a scratch folder, and read it back.
 
-    Loops of self-joins use this instead of a checkpoint. A checkpoint inherits the size estimate of
-    its plan, which every iteration would square; a written table has its true size.
+    Unlike a checkpoint, a table is compressed and lets each consumer read only its own columns. It
+    also has its true size, where a checkpoint inherits an estimate that every self-join squares.
     """
-    path = f"{folder}/{uuid.uuid4().hex}"
+    spark = rows.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage(rows: DataFrame, folder: str | None = None, **metrics: Column) -> Measured:
+    """``save`` the rows and take global aggregates of them in the same pass."""
     observed, observation = observe(rows, **metrics)
-    observed.write.parquet(path)
-    return Measured(rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get)
+    return Measured(save(observed, folder), observation.get)
 
 
 def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -116,6 +125,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    filesystem, path = _locate(spark, new_folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return filesystem.makeQualified(path).toString()
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,17 +1,21 @@
 """Token ids for batches of texts, from the ``tokenizers`` library with a memory of the words it has seen."""
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from auditsift.llm.arrays import offsets_of, ranges
 from auditsift.llm.segments import cut_segments, splits_like_clip, splits_like_gpt2, whole_segments
 
 _SEGMENTS_PER_CALL = 2048
+# A single word whose normal form is itself, trimmed and with A-Z lowered.
+_PLAIN_WORD = r"^[ \n]*[A-Za-zß-öø-ÿ]+$"
 
 
 class Encoder:
@@ -21,11 +25,18 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_json: str, memory_bytes: int = 96 << 20) -> None:
+        # A task has one core, on which the library's own threads only add overhead.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         described = json.loads(tokenizer_json)
-        self._cut = cut_segments if splits_like_gpt2(described) or splits_like_clip(described) else whole_segments
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        lowers_words = splits_like_clip(described)
+        self._cut = cut_segments if lowers_words or splits_like_gpt2(described) else whole_segments
+        self._tokenizer, self._word_model = Tokenizer.from_str(tokenizer_json), None
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if lowers_words and not any(token["content"].isalpha() for token in described["added_tokens"]):
+            # Normalising and splitting take half of the library's time, and a plain word needs neither.
+            self._word_model = Tokenizer(self._tokenizer.model)
+            self._word_model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._memory_bytes = memory_bytes
         self._forget()
 
@@ -49,16 +60,24 @@ class Encoder:
         asked = pc.index_in(self._segments, value_set=segments).fill_null(-1).to_numpy()
         entries = np.full(len(segments), -1)
         entries[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unknown = segments.filter(entries < 0)
-        entries[entries < 0] = len(self._segments) + np.arange(len(unknown))
-
-        texts, encode = unknown.to_pylist(), self._tokenizer.encode_batch_fast
-        encoded = [
-            encoding.ids
-            for start in range(0, len(texts), _SEGMENTS_PER_CALL)
-            for encoding in encode(texts[start:start + _SEGMENTS_PER_CALL], add_special_tokens=False)
-        ]
-        self._segments = pa.chunked_array([*self._segments.chunks, unknown])
-        self._starts = np.append(self._starts, len(self._ids) + np.cumsum(list(map(len, encoded)), dtype=np.int64))
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32))
+        if self._word_model:
+            plain = (entries < 0) & np.asarray(pc.match_substring_regex(segments, _PLAIN_WORD))
+            words = segments.filter(plain)
+            entries[plain] = self._learn(words, self._word_model, pc.ascii_lower(pc.ascii_ltrim_whitespace(words)))
+        others = segments.filter(entries < 0)
+        entries[entries < 0] = self._learn(others, self._tokenizer, others)
         return entries
+
+    def _learn(self, segments: pa.Array, tokenizer: Tokenizer, inputs: pa.Array) -> np.ndarray:
+        """Remember for each segment what ``tokenizer`` makes of its input, and return their places."""
+        texts, first = inputs.to_numpy(zero_copy_only=False).tolist(), len(self._segments)
+        lengths, ids = [np.empty(0, np.int64)], [self._ids]
+        for start in range(0, len(texts), _SEGMENTS_PER_CALL):
+            encodings = tokenizer.encode_batch_fast(texts[start:start + _SEGMENTS_PER_CALL], add_special_tokens=False)
+            encoded = [encoding.ids for encoding in encodings]
+            lengths.append(np.fromiter(map(len, encoded), np.int64))
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+        self._segments = pa.chunked_array([*self._segments.chunks, segments])
+        self._starts = np.append(self._starts, len(self._ids) + np.cumsum(np.concatenate(lengths)))
+        self._ids = np.concatenate(ids)
+        return np.arange(first, len(self._segments))

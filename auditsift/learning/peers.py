@@ -1,18 +1,16 @@
 """Peer groups: principals that use the same services, so that baselines can be shared."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from auditsift.functions import fields, filters
 from auditsift.functions.columns import present
 from auditsift.operators.joins import lookup
 from auditsift.sources.tables import load_events
-from auditsift.workspace import checkpoint
-
-# More services than any provider has. Only junk in ``eventSource`` can fall beyond it.
-MAX_AXES = 1_024
+from auditsift.workspace import checkpoint, checkpoint_measured
 
 _PRINCIPAL = ["account", "principal"]
 
@@ -53,17 +51,26 @@ def group_peers(profiles: DataFrame, groups: int = 6, restarts: int = 3) -> Data
     )
 
 
+def profile_vectors(profiles: DataFrame) -> DataFrame:
+    """Each principal's shares as sparse ``features``, with an axis for every service in order of name."""
+    axes, found = checkpoint_measured(
+        profiles.select("service").distinct().withColumn("axis", F.row_number().over(Window.orderBy("service")) - 1),
+        axes=F.count("*"),
+    )
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    # Spark has no function that makes a sparse vector, but it reads one from the JSON of its parts.
+    parts = F.struct(
+        F.lit(0).alias("type"), F.lit(found["axes"]).alias("size"),
+        entries["axis"].alias("indices"), entries["share"].alias("values"),
+    )
+    vector = F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT()))
+    return lookup(profiles, axes, ["service"], "inner").groupBy(*_PRINCIPAL).agg(vector["vector"].alias("features"))
+
+
 def _assign(profiles: DataFrame, groups: int, restarts: int) -> DataFrame:
-    by_weight = profiles.groupBy("service").agg(F.sum("share").alias("weight")).orderBy(F.desc("weight"), "service")
-    axes = sorted(row.service for row in by_weight.take(MAX_AXES))
-    if not axes:
+    if profiles.isEmpty():
         return profiles.select(*_PRINCIPAL, F.lit(0).alias("peer_group"))
-    on_axis = F.when(F.col("service").isin(axes), F.struct("service", "share"))
-    coordinates = F.transform(F.lit(axes), lambda service: F.zeroifnull(F.try_element_at("shares", service)))
-    points = checkpoint(
-        profiles.groupBy(*_PRINCIPAL).agg(F.map_from_entries(F.collect_list(on_axis)).alias("shares"))
-        .select(*_PRINCIPAL, array_to_vector(coordinates).alias("features"))
-    )
+    points = checkpoint(profile_vectors(profiles))
     learner = KMeans(k=groups, predictionCol="peer_group", maxIter=50)
     models = [learner.setSeed(seed).fit(points) for seed in range(restarts)]
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

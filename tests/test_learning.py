@@ -9,7 +9,7 @@ from auditsift.functions.times import DAY
 from auditsift.learning.classifier import classify_recent, triage_classifier
 from auditsift.learning.habits import behaviour_anomaly_score
 from auditsift.learning.lookalikes import find_lookalikes, lookalike_activity
-from auditsift.learning.peers import group_peers, peer_groups, service_profiles
+from auditsift.learning.peers import group_peers, peer_groups, profile_vectors, service_profiles
 from auditsift.learning.templates import SLOT, error_message_templates, message_templates
 from auditsift.operators.similarity import match_marked
 from auditsift.sources.tables import load_events, load_table
@@ -153,3 +153,11 @@ def test_templates_account_for_every_message_and_fit_their_examples(spark, data_
     assert sum(row.calls for row in templates) == load_events(spark, data_dir).where("errorMessage IS NOT NULL").count()
     for row in templates:
         assert all(word in (given, SLOT) for word, given in zip(row.template.split(), row.example.split(), strict=True))
+
+
+def test_every_service_has_an_axis_however_many_there_are(spark):
+    rows = [(ACCOUNT, f"user{number % 3}", 500, f"service{number}", 1 / 500) for number in range(1500)]
+
+    vectors = [row.features for row in profile_vectors(frame(spark, "account principal calls service share", rows)).collect()]
+
+    assert np.allclose(sum(vector.toArray() for vector in vectors), np.full(1500, 1 / 500))

@@ -15,6 +15,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def exactly(name: str) -> Column:
+    """The column of that very name, even if the name has dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True when every condition is; true for none."""
     return reduce(operator.and_, conditions, F.lit(True))

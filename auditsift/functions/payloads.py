@@ -1,11 +1,14 @@
 """Strict reading of the JSON text that records carry."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from auditsift.functions.columns import ColumnOrName, bind, column
 
 _END_MARK = 7_349_162_058_411_927
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
 # JSON types by the first letters of the variant type that they are parsed into.
 _JSON_TYPES = {
@@ -33,21 +36,15 @@ def json_members(text: ColumnOrName) -> Column:
 def json_scalar(text: ColumnOrName, *path: str) -> Column:
     """The member at ``path`` as text if it is a string, number or boolean.
 
-    Null if it is missing, JSON null, an object or an array, or if the JSON is broken.
+    Null if it is missing, JSON null, an object or an array, or if the JSON is broken. A number keeps
+    its digits as they were written.
     """
-    def as_text(member: Column) -> Column:
-        kind = _variant_type(member)
-        # A variant forgets how a decimal was written, and would turn 1.0 into 1.
-        return F.when(kind.isin("STR", "BIG", "BOO"), member.cast("string")).when(
-            kind.isin("DEC", "DOU"), F.get_json_object(text, ".".join(["$", *path]))
-        )
+    return _scalar(column(text), lambda document: json_part(document, *path))
 
-    return bind(json_part(text, *path), as_text)
 
-
-def scalar_text(value: Column) -> Column:
-    """A variant string, number or boolean as text; null for anything else."""
-    return bind(value, lambda member: F.when(~_variant_type(member).isin("OBJ", "ARR"), member.cast("string")))
+def json_member_scalar(text: ColumnOrName, name: Column) -> Column:
+    """Like ``json_scalar``, for a top-level member whose ``name`` is a column and may hold any character."""
+    return _scalar(column(text), lambda document: F.try_element_at(json_members(document), name))
 
 
 def json_type(value: Column) -> Column:
@@ -56,6 +53,17 @@ def json_type(value: Column) -> Column:
     return F.try_element_at(names, _variant_type(value))
 
 
+def _scalar(text: Column, member_of: Callable[[Column], Column]) -> Column:
+    # A variant forgets how a number was written, and would turn 1.0 into 1. In quotes it stays as it is.
+    as_written = member_of(F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"'))
+
+    def as_text(member: Column) -> Column:
+        kind = _variant_type(member)
+        return F.when(kind.isin("STR", "BOO"), member).when(kind.isin("BIG", "DEC", "DOU"), as_written).cast("string")
+
+    return bind(member_of(text), as_text)
+
+
 def _variant_type(value: Column) -> Column:
     return F.substring(F.schema_of_variant(value), 1, 3)
 

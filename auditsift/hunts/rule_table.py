@@ -1,92 +1,47 @@
 """Hunts kept as data: rows of first-match rules that analysts can add without touching code."""
 
-from itertools import groupby
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
-from auditsift.functions.columns import all_of, any_of, first_match, nulls_last_key
-from auditsift.functions.payloads import json_members, scalar_text
+from auditsift.functions.payloads import json_member_scalar
 from auditsift.hunts.base import SCOPE
-from auditsift.operators.frames import collapse_copies, restore_copies
-from auditsift.operators.joins import join_patterns, rows_if_few
+from auditsift.operators.joins import join_patterns
 from auditsift.sources.tables import load_events, load_table
 
-# Not far beyond this size, the join is faster than one long expression.
-MAX_INLINE_RULES = 100
-
-_OUTCOME = ("hunt", "rule_id", "technique", "assessment")
+# Each column of a call that a rule can pin down, and the rule's column that does.
+_DEMANDS = {"event_service": "service", "eventName": "event_name", "errorCode": "error_code"}
 _COLUMNS = (
     *SCOPE, "hunt", "rule_id", "technique",
     "eventId", "event_time", "eventName", "principal", "sourceIPAddress", "assessment",
 )
 
 
-def apply_rules(events: DataFrame, rules: DataFrame, max_inline: int = MAX_INLINE_RULES) -> DataFrame:
+def apply_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per direct event and hunt with a matching enabled rule.
 
     A rule may demand a service, a name, an error code and a request member that contains some text;
-    null demands nothing. Within a hunt the least priority wins, then the least id. Up to
-    ``max_inline`` rules become one expression on the scan, and a larger table is joined.
+    null demands nothing. Within a hunt the least priority wins, then the least id.
     """
-    enabled = rules.where(F.col("enabled"))
     calls = events.where(filters.direct()).select(
         *SCOPE, "eventId", "eventTime", "eventName", fields.principal(), "sourceIPAddress",
-        fields.service().alias("event_service"), "errorCode", "requestParameters",
+        fields.service().alias("event_service"), "errorCode", F.col("requestParameters").alias("request"),
+        F.spark_partition_id().alias("_task"),
     )
-    few = rows_if_few(enabled, max_inline)
-    matches = _match_inline(calls, few) if few else _match_by_join(calls, enabled)
-    return matches.withColumn("event_time", fields.event_time()).select(*_COLUMNS)
-
-
-def _may_have(member_name: Column) -> Column:
-    """A cheap test before parsing: JSON without escapes can only have a member that its text spells out."""
-    text = F.col("requestParameters")
-    return text.contains(member_name) | text.contains("\\")
-
-
-def _request_contains(member_name: Column, needle: Column) -> Column:
-    value = scalar_text(F.try_element_at(json_members("requestParameters"), member_name))
-    return F.when(_may_have(member_name), value.contains(F.coalesce(needle, F.lit(""))))
-
-
-def _match_inline(calls: DataFrame, rules: list[Row]) -> DataFrame:
-    def may_match(rule: Row) -> Column:
-        demands = {"eventName": rule.event_name, "errorCode": rule.error_code, "event_service": rule.service}
-        fits = all_of(F.col(name) == value for name, value in demands.items() if value is not None)
-        return fits if rule.request_field is None else fits & _may_have(F.lit(rule.request_field))
-
-    def matches(rule: Row) -> Column:
-        if rule.request_field is None:
-            return cheap_tests[rule]
-        return F.when(cheap_tests[rule], _request_contains(F.lit(rule.request_field), F.lit(rule.needle)))
-
-    def outcome(rule: Row) -> Column:
-        kinds = {name: "long" if name == "rule_id" else "string" for name in _OUTCOME}
-        return F.struct(*[F.lit(rule[name]).cast(kind).alias(name) for name, kind in kinds.items()])
-
-    cheap_tests = {rule: may_match(rule) for rule in rules}
-    ordered = sorted(rules, key=lambda rule: (rule.hunt, rule.priority is None, rule.priority, rule.rule_id))
-    winners = [
-        first_match((matches(rule), outcome(rule)) for rule in hunt_rules)
-        for _, hunt_rules in groupby(ordered, key=lambda rule: rule.hunt)
-    ]
-    decided = calls.where(any_of(cheap_tests.values())).withColumn("_winners", F.array(*winners))
-    return decided.select("*", F.inline_outer("_winners")).where(F.col("hunt").isNotNull())
-
-
-def _match_by_join(calls: DataFrame, rules: DataFrame) -> DataFrame:
-    distinct = collapse_copies(calls)
-    demands = {"event_service": "service", "eventName": "event_name", "errorCode": "error_code"}
-    request_test = F.col("request_field").isNull() | _request_contains(F.col("request_field"), F.col("needle"))
-    winners = (
-        join_patterns(distinct, rules, demands, request_test)
-        .groupBy(*distinct.columns, "hunt")
-        .agg(F.min(nulls_last_key("priority", "rule_id", "technique", "assessment")).alias("_winner"))
-        .drop("requestParameters")
+    request, member = F.col("request"), F.col("request_field")
+    # A cheap test before parsing: JSON without escapes can only have a member that its text spells out.
+    may_have = request.contains(member) | request.contains("\\")
+    has_needle = F.when(may_have, json_member_scalar(request, member).contains(F.coalesce("needle", F.lit(""))))
+    matches = join_patterns(calls, rules.where(F.col("enabled")), _DEMANDS, member.isNull() | has_needle)
+
+    # Copies of a call match the same rules, so they tie for first place and all stay. Those that were
+    # read by different tasks are ranked apart.
+    contest = Window.partitionBy(*calls.columns, "hunt").orderBy(F.asc_nulls_last("priority"), "rule_id")
+    return (
+        matches.withColumn("request", F.sha2(request, 256))
+        .withColumn("_place", F.rank().over(contest)).where(F.col("_place") == 1)
+        .withColumn("event_time", fields.event_time()).select(*_COLUMNS)
     )
-    return restore_copies(winners).select("*", "_winner.*")
 
 
 def hunt_from_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
@@ -58,12 +58,6 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.coalesce(content, zero) + _BYTES_PER_FIELD
 
 
-def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
-    """All rows of ``table`` if there are at most ``limit``, else None."""
-    rows = table.take(limit + 1)
-    return rows if len(rows) <= limit else None
-
-
 def with_first_seen(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
     """Add the earliest ``time`` of each row's group as ``name``; null where a key is null."""
     earliest = rows.groupBy(*keys).agg(F.min(time).alias(name))
@@ -84,7 +78,7 @@ def join_prior(
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .alias("earlier")
     )
-    salted = later.withColumn("_salt", F.pmod(F.hash(later_time), F.lit(salts))).alias("later")
+    salted = later.withColumn("_salt", F.pmod(F.hash(*later.columns), F.lit(salts))).alias("later")
     same_key = all_of(F.col(f"later.{key}") == F.col(f"earlier.{key}") for key in [*keys, "_salt"])
     added = [name for name in earlier.columns if name not in keys]
     pairs = salted.join(partners, same_key & (F.col(earlier_time) <= F.col(later_time)), "left").select(
@@ -106,4 +100,4 @@ def join_patterns(rows: DataFrame, patterns: DataFrame, on: dict[str, str], also
 
     offers = rows.withColumn("_pattern", F.explode(F.array(*[offer(mask) for mask in range(1 << len(on))])))
     keyed = patterns.withColumn("_pattern", F.array(*on.values())).drop(*on.values())
-    return offers.join(keyed, "_pattern").where(also).drop("_pattern")
+    return offers.join(broadcast_if_small(keyed), "_pattern").where(also).drop("_pattern")

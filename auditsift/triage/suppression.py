@@ -1,61 +1,35 @@
 """Marking findings that stem from accepted activity, while keeping them visible for audit."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditsift.functions.columns import all_of, first_match
 from auditsift.hunts.pack import load_findings
-from auditsift.operators.joins import join_patterns, lookup, rows_if_few
+from auditsift.operators.joins import join_patterns, lookup
 from auditsift.sources.tables import load_table
 from auditsift.workspace import checkpoint
 
-# Not far beyond this size, the join is faster than one long expression.
-MAX_INLINE_ENTRIES = 100
-
 # Each column of a finding that an entry can pin down, and the entry's column that does.
 _PATTERN = {"hunt": "only_hunt", "principal": "only_principal", "sourceIPAddress": "only_address"}
 
 
-def suppress(findings: DataFrame, suppressions: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> DataFrame:
+def suppress(findings: DataFrame, suppressions: DataFrame) -> DataFrame:
     """Add ``suppressed``, and the id and reason of the covering entry with the least id.
 
     An entry may name a hunt, a principal, an address and a period that includes its start but not
-    its end; null means any. Up to ``max_inline`` entries become one expression, and more are joined.
+    its end; null means any.
     """
     entries = suppressions.select(
         "suppression_id", "reason", F.col("hunt").alias("only_hunt"), F.col("principal").alias("only_principal"),
-        F.col("source_ip").alias("only_address"),
-        F.unix_micros("valid_from").alias("from_micros"), F.unix_micros("valid_to").alias("to_micros"),
+        F.col("source_ip").alias("only_address"), "valid_from", "valid_to",
     )
-    few = rows_if_few(entries, max_inline)
-    covered = _cover_inline(findings, few) if few else _cover_by_join(findings, entries)
-    return covered.select(*findings.columns, F.col("entry").isNotNull().alias("suppressed"), "entry.*")
-
-
-def _in_period(start: Column, end: Column) -> Column:
-    time = F.unix_micros("event_time")
-    return (start.isNull() | (start <= time)) & (end.isNull() | (time < end))
-
+    start, time, end = map(F.col, ("valid_from", "event_time", "valid_to"))
+    in_period = (start.isNull() | (start <= time)) & (end.isNull() | (time < end))
 
-def _cover_inline(findings: DataFrame, entries: list[Row]) -> DataFrame:
-    def covers(entry: Row) -> Column:
-        tests = [F.col(name) == entry[only] for name, only in _PATTERN.items() if entry[only] is not None]
-        return all_of(tests) & _in_period(F.lit(entry.from_micros), F.lit(entry.to_micros))
-
-    def outcome(entry: Row) -> Column:
-        values = F.struct(F.lit(entry.suppression_id), F.lit(entry.reason))
-        return values.cast("struct<suppression_id: bigint, reason: string>")
-
-    ordered = sorted(entries, key=lambda entry: entry.suppression_id)
-    return findings.withColumn("entry", first_match((covers(entry), outcome(entry)) for entry in ordered))
-
-
-def _cover_by_join(findings: DataFrame, entries: DataFrame) -> DataFrame:
     keyed = checkpoint(findings).withColumn("subject", F.struct(*_PATTERN, "event_time"))
-    subjects = keyed.select("subject").distinct().select("subject", "subject.*")
-    covering = join_patterns(subjects, entries, _PATTERN, _in_period(F.col("from_micros"), F.col("to_micros")))
+    covering = join_patterns(keyed.select("subject", "subject.*"), entries, _PATTERN, in_period)
     first = covering.groupBy("subject").agg(F.min(F.struct("suppression_id", "reason")).alias("entry"))
-    return lookup(keyed, first, ["subject"])
+    covered = lookup(keyed, first, ["subject"])
+    return covered.select(*findings.columns, F.col("entry").isNotNull().alias("suppressed"), "entry.*")
 
 
 def suppress_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,3 +136,13 @@ def test_only_scalars_of_complete_json_are_read(spark):
     }
     texts = frame(spark, "text", [(text,) for text in expected])
     assert dict(rows_of(texts.select("text", json_scalar("text", "a")))) == expected
+
+
+def test_nested_values_count_toward_the_size_of_a_broadcast(spark):
+    def is_broadcast(items):
+        nested = F.struct(F.create_map(F.lit("k"), F.array_repeat(F.lit("x" * 100), items))).alias("nested")
+        table = broadcast_if_small(spark.range(1).select("id", nested), limit_bytes=1000)
+        return "Broadcast" in physical_plan(spark.range(9).join(table, "id"))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert is_broadcast(1) and not is_broadcast(10)

@@ -9,7 +9,7 @@ from auditsift.functions.times import HOUR, folder_date, whole_seconds
 from auditsift.operators.frames import complete_in
 from auditsift.operators.joins import broadcast_if_small, lookup
 from auditsift.operators.sequences import lowest, with_running
-from auditsift.sources.tables import load_events
+from auditsift.sources.tables import load_events, load_table
 
 _KEY = ["account", "access_key_id"]
 
@@ -50,34 +50,38 @@ def short_lives(events: DataFrame, max_seconds: int = HOUR) -> DataFrame:
 
 def follow_minted_keys(events: DataFrame) -> DataFrame:
     """Each new access key with how soon, how much and from how many addresses it was then used."""
-    return _follow_keys(events, filters.calls_to("iam", "CreateAccessKey"), _minted_key())
+    return _follow_keys(events, filters.calls_to("iam", "CreateAccessKey"), _minted_key(), F.lit(True))
 
 
 def travelling_sessions(events: DataFrame) -> DataFrame:
-    """Role sessions used from an address other than the one that opened them, as stolen ones are."""
+    """Role sessions used from an address other than the one that opened them, as stolen ones are.
+
+    A call that a service makes for the session comes from that service's host, and is no travel.
+    """
     opens_session = filters.role_assumption() & filters.strictly_direct() & present("sourceIPAddress")
-    sessions = _follow_keys(events, opens_session, fields.response("credentials", "accessKeyId"))
+    sessions = _follow_keys(events, opens_session, fields.response("credentials", "accessKeyId"), filters.direct())
     return sessions.where(F.col("other_ips") > 0)
 
 
 def reawakened_keys(events: DataFrame, min_idle_days: int = 14) -> DataFrame:
-    """The days on which an access key was used after lying unused for at least ``min_idle_days``."""
+    """The days on which an access key was used in an account after lying unused in all for ``min_idle_days``."""
     daily = (
-        events.where(present(fields.access_key(), folder_date()))
+        events.where((fields.access_key() != "") & present(folder_date()))
         .groupBy("account", fields.access_key(), "dt")
         .agg(
             F.min(fields.principal()).alias("principal"), F.count("*").alias("calls"),
             F.count_if(filters.changing()).alias("changing_calls"),
         )
     )
+    by_day = Window.partitionBy("access_key_id").orderBy(F.unix_date(folder_date()))
     return (
-        daily.withColumn("previous_dt", F.lag("dt").over(Window.partitionBy(*_KEY).orderBy("dt")))
+        daily.withColumn("previous_dt", F.max("dt").over(by_day.rangeBetween(Window.unboundedPreceding, -1)))
         .withColumn("idle_days", F.datediff(folder_date(), folder_date("previous_dt")).cast("long") - 1)
         .where(F.col("idle_days") >= min_idle_days)
     )
 
 
-def _follow_keys(events: DataFrame, issues_key: Column, issued_key: Column) -> DataFrame:
+def _follow_keys(events: DataFrame, issues_key: Column, issued_key: Column, is_use: Column) -> DataFrame:
     mintings = events.where(issues_key & filters.successful()).select(
         "account", issued_key.alias("access_key_id"), fields.event_time().alias("created_time"),
         fields.principal().alias("created_by"), F.col("sourceIPAddress").alias("created_from"),
@@ -88,7 +92,7 @@ def _follow_keys(events: DataFrame, issues_key: Column, issued_key: Column) -> D
         .select(*_KEY, *[f"first.{name}" for name in origin])
     )
 
-    signed = events.select(fields.access_key(), "eventTime", "sourceIPAddress")
+    signed = events.where(is_use).select(fields.access_key(), "eventTime", "sourceIPAddress")
     address = F.col("sourceIPAddress")
     usage = (
         lookup(signed, keys, ["access_key_id"], "inner")
@@ -118,8 +122,8 @@ def minted_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_key_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find temporary credentials that left the address they were issued to."""
-    return travelling_sessions(load_events(spark, data_dir))
+    """Find temporary credentials that left the address they were issued to, in both trails."""
+    return travelling_sessions(load_events(spark, data_dir).union(load_table(spark, data_dir, "session_events")))
 
 
 def dormant_key_use(spark: SparkSession, data_dir: str) -> DataFrame:

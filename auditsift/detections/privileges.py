@@ -47,14 +47,21 @@ def grants_to_new_users(events: DataFrame, within_seconds: int = 7 * DAY) -> Dat
 
 def policy_periods(events: DataFrame) -> DataFrame:
     """The periods in which each user, role and group held each managed policy."""
+    return _periods(_policy_changes(events))
+
+
+def _policy_changes(events: DataFrame) -> DataFrame:
     attaches, detaches = zip(*POLICY_CALLS.values())
     kinds = [(filters.named(*calls), kind) for kind, calls in POLICY_CALLS.items()]
-    changes = events.where(filters.calls_to("iam", *attaches, *detaches) & filters.successful()).select(
+    return events.where(filters.calls_to("iam", *attaches, *detaches) & filters.successful()).select(
         "account", first_match(kinds).alias("target_kind"),
         first_match((test, fields.request(f"{kind}Name")) for test, kind in kinds).alias("target"),
         fields.policy_arn(), fields.event_time(),
         filters.named(*attaches).alias("attaches"), filters.named(*detaches).alias("detaches"),
     ).transform(complete_in, "target", "policy_arn", "event_time")
+
+
+def _periods(changes: DataFrame) -> DataFrame:
     holding = ["account", "target_kind", "target", "policy_arn"]
     return open_periods(changes, holding, "event_time", "attaches", "detaches").select(
         *holding, F.col("opened").alias("valid_from"), F.col("closed").alias("valid_to"),
@@ -65,19 +72,23 @@ def policy_periods(events: DataFrame) -> DataFrame:
 def idle_administrators(events: DataFrame) -> DataFrame:
     """Users that still hold a sweeping policy but have made no call since getting it.
 
-    Such a user is either a backdoor kept for later or a privilege that nobody would miss.
+    Such a user is either a backdoor kept for later or a privilege that nobody would miss. Deleting a
+    user ends its policies without a detach call, so only what follows its last deletion counts.
     """
-    user = ["account", "user_name"]
-    held = policy_periods(events).where("target_kind = 'user' AND is_current AND high_privilege").select(
-        "account", F.col("target").alias("user_name"), "policy_arn", F.col("valid_from").alias("granted_time")
+    user, time = ["account", "target"], F.col("event_time")
+    deletions = (
+        events.where(filters.calls_to("iam", "DeleteUser") & filters.successful())
+        .groupBy("account", fields.request("userName").alias("target")).agg(F.max(fields.event_time()).alias("deleted"))
+    )
+    changes = _policy_changes(events).where((F.col("target_kind") == "user") & is_sweeping(F.col("policy_arn")))
+    since_deletion = lookup(changes, deletions, user).where(F.col("deleted").isNull() | (time > F.col("deleted")))
+    holders = broadcast_if_small(
+        _periods(since_deletion).where("is_current").select(*user, "policy_arn", F.col("valid_from").alias("granted_time"))
     )
-    holders = broadcast_if_small(held)
-    # Deleting a user ends the risk without a detach call, so it counts like a call of that user.
-    is_deletion = filters.calls_to("iam", "DeleteUser") & filters.successful()
-    concerned = F.array(fields.actor(), F.when(is_deletion, fields.request("userName")))
-    signs = events.select("account", "eventTime", F.explode(concerned).alias("user_name"))
-    accounted_for = lookup(signs, holders, user, "inner").where(fields.event_time() >= F.col("granted_time"))
-    return holders.join(accounted_for.select(*held.columns).distinct(), held.columns, "left_anti")
+    calls = events.select("account", fields.actor().alias("target"), "eventTime")
+    active = lookup(calls, holders, user, "inner").where(fields.event_time() >= F.col("granted_time"))
+    idle = holders.join(active.select(*holders.columns).distinct(), holders.columns, "left_anti")
+    return idle.withColumnRenamed("target", "user_name")
 
 
 def escalation_across_days(spark: SparkSession, data_dir: str) -> DataFrame:

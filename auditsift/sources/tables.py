@@ -6,6 +6,7 @@ from auditsift.schema import EVENT
 
 SCHEMAS = {
     "audit_events": EVENT,
+    "session_events": EVENT,
     "log_files": "object_key string, delivered_at timestamp, body string",
     "log_listing": "object_key string, size_bytes bigint, modified_at timestamp",
     "log_digests": (
@@ -39,8 +40,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the event table: one row per delivered record of an API call."""
-    # By default Spark takes a payload that names a member twice for broken JSON.
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return load_table(spark, data_dir, "audit_events")
 
 

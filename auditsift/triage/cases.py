@@ -9,11 +9,15 @@ from auditsift.operators.joins import lookup
 CASE = ("account", "principal", "dt")
 
 
+def final_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Each case with its latest ``verdict``. The greater id breaks a tie."""
+    return verdicts.groupBy(*CASE).agg(F.max(F.struct("decided_at", "verdict_id", "verdict"))["verdict"].alias("verdict"))
+
+
 def judged_cases(verdicts: DataFrame) -> DataFrame:
     """The cases whose latest verdict is a clear one, with whether it is ``malicious``."""
-    final = F.max(F.struct("decided_at", "verdict_id", "verdict"))["verdict"]
     return (
-        verdicts.groupBy(*CASE).agg(final.alias("verdict"))
+        final_verdicts(verdicts)
         .where(F.col("verdict").isin("malicious", "benign"))
         .select(*CASE, (F.col("verdict") == "malicious").alias("malicious"))
     )

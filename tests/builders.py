@@ -84,3 +84,9 @@ def frame(spark: SparkSession, names: str, rows: list[tuple]) -> DataFrame:
         return value.replace(tzinfo=UTC) if isinstance(value, datetime) else value
 
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(names.split(), map(zoned, row))) for row in rows]))
+
+
+def verdict_frame(spark: SparkSession, verdicts: list[tuple[str, str]]) -> DataFrame:
+    """Verdicts on principals for the day of ``NOON``, all made at one instant, so that the later row wins."""
+    rows = [(number, ACCOUNT, who, "2025/03/01", verdict, NOON) for number, (who, verdict) in enumerate(verdicts)]
+    return frame(spark, "verdict_id account principal dt verdict decided_at", rows)

@@ -94,6 +94,7 @@ def write_odd_tables(source: str, folder: Path, seed: int, events: int = 3000) -
             {"account": account, "account_name": "odd", "environment": environment}
             for account, environment in [(ACCOUNTS[0], "unknown"), (ACCOUNTS[4], None), ("000000000009", "")]
         ],
+        "session_events": _events(rng, events // 10),
     }
     for name, rows in added.items():
         sample = pq.read_table(f"{source}/{name}.parquet")

@@ -2,6 +2,7 @@
 
 import argparse
 import sys
+import time
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -9,38 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from auditsift.catalog import ready_made_queries
-from auditsift.hunts.base import CustomHunt
+from auditsift.hunts.base import SqlHunt
 from auditsift.hunts.pack import FAILED, PACK
-from auditsift.maintenance.late_deliveries import merge_files
+from auditsift.maintenance.declared_table import DeclaredTable
+from auditsift.maintenance.late_deliveries import merge_listed_files
 from auditsift.maintenance.retention import RETENTION_DAYS, expire_days, publish
-from auditsift.plans.adhoc_sql import run_sql
 from auditsift.plans.backfill import FindingsStore, backfill
-from auditsift.plans.daily import run_day
+from auditsift.plans.daily import Outcome, run_day
 from auditsift.plans.end_to_end import process_logs
+from auditsift.plans.sql_folder import run_folder
 from auditsift.session import session_builder
 from auditsift.sinks.tables import event_table
-from auditsift.sources.days import from_dt, today
+from auditsift.sources.days import from_dt, kilobytes_by_day, on_day, today
 from auditsift.sources.decode import all_events, decode
-from auditsift.sources.log_files import (
-    FILES_PER_BATCH,
-    read_files,
-    read_files_in_range,
-    read_listed_files,
-    stream_files,
-)
+from auditsift.sources.layout import LogScope, listed_kilobytes
+from auditsift.sources.log_files import list_files, read_listed_files
+from auditsift.sources.view import run_sql
 from auditsift.streaming import detectors
-from auditsift.streaming.feed import DEFAULT_LATENESS, append_to_table, catch_up, stream_events
-from auditsift.streaming.ingest import Ingest
+from auditsift.streaming.feed import append_to_table, catch_up, stream_events
+from auditsift.streaming.ingest import FILES_PER_BATCH, Ingest
 from auditsift.streaming.refresh import DayRefresh
 from auditsift.workspace import checkpoint, exists
 
 _DETECTORS = {
-    "findings": lambda stream, lateness_seconds: detectors.stateless_findings(stream),
+    "findings": lambda stream, **_: detectors.stateless_findings(stream),
     "bursts": detectors.discovery_bursts,
     "grants": detectors.quick_grants,
     "trails": detectors.unrestored_trails,
     "sessions": detectors.activity_sessions,
 }
+_SECONDS_BETWEEN_BATCHES = 60
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -64,13 +63,34 @@ def _stored_events(args: argparse.Namespace) -> DataFrame:
     return event_table(_existing(args, args.events)).read(_session(args))
 
 
-def _log_files(args: argparse.Namespace) -> DataFrame:
+def _scope(args: argparse.Namespace, table_path: str) -> LogScope:
+    """The folders that the options choose. What they leave open is as the table declares it."""
+    spark, declared = _session(args), DeclaredTable(table_path)
+    default = declared.scope(spark) if declared.table.policy(spark).first_dt or args.first_day else LogScope()
+    return LogScope(args.regions or default.regions, args.first_day or default.first_dt, args.last_day or default.last_dt)
+
+
+def _listing(args: argparse.Namespace, table_path: str) -> DataFrame:
     spark, root = _session(args), _existing(args, args.logs)
-    if args.first_day:
-        return read_files_in_range(spark, root, args.regions, args.first_day, args.last_day)
-    if args.regions or args.last_day:
-        sys.exit("--regions and --last-day need --first-day")
-    return read_listed_files(spark.read.parquet(args.listing), root) if args.listing else read_files(spark, root)
+    if args.listing and (args.regions or args.first_day or args.last_day):
+        sys.exit("--listing names the files, so it can't go with regions or days")
+    return spark.read.parquet(args.listing) if args.listing else list_files(spark, root, _scope(args, table_path))
+
+
+def _day_to_hunt(args: argparse.Namespace) -> tuple[DataFrame, str, int]:
+    """The events, the day, and the kilobytes of that day's files."""
+    dt = args.day or today()
+    if args.logs:
+        listing = list_files(_session(args), _existing(args, args.logs), LogScope(args.regions, dt, dt))
+        return checkpoint(all_events(decode(read_listed_files(listing, args.logs)))), dt, listed_kilobytes(listing, dt)
+    events = _stored_events(args)
+    events = events.where(events.region.isin(args.regions)) if args.regions else events
+    return events, dt, kilobytes_by_day(on_day(events, dt)).get(dt, 0)
+
+
+def _report(outcomes: list[Outcome]) -> int:
+    print(*outcomes, sep="\n")
+    return int(any(outcome.status == FAILED for outcome in outcomes))
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -82,29 +102,33 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _hunt(args: argparse.Namespace) -> int:
     """Run every hunt for one day and save a CSV report for each."""
-    spark, dt = _session(args), args.day or today()
-    if args.logs:
-        files = read_files_in_range(spark, _existing(args, args.logs), args.regions, dt, dt)
-        events = checkpoint(all_events(decode(files)))
-    else:
-        events = _stored_events(args)
-        events = events.where(events.region.isin(args.regions)) if args.regions else events
-    own = [CustomHunt.from_sql(path.stem, "custom", path.read_text(encoding="utf-8")) for path in args.sql]
-    outcomes = run_day(events, args.out, dt, [*PACK, *own])
-    print(*outcomes, sep="\n")
-    return int(any(outcome.status == FAILED for outcome in outcomes))
+    events, dt, input_kb = _day_to_hunt(args)
+    own = [SqlHunt(path.stem, "custom", path.read_text(encoding="utf-8")) for path in args.sql]
+    return _report(run_day(events, args.out, dt, [*PACK, *own], input_kb).outcomes)
+
+
+def _folder(args: argparse.Namespace) -> int:
+    """Run every SQL file of a folder for one day and save a CSV report for each."""
+    events, dt, input_kb = _day_to_hunt(args)
+    return _report(run_folder(events, args.sql, args.out, dt, input_kb))
+
+
+def _declare(args: argparse.Namespace) -> None:
+    """Store an event table's regions, first day and retention with it, for all later commands."""
+    DeclaredTable(args.events).declare(_session(args), args.regions, args.first_day, args.keep_days)
 
 
 def _process(args: argparse.Namespace) -> None:
     """Take log files to a quarantine, an event table and reports, replacing the days they cover."""
-    counts = process_logs(_log_files(args), args.out)
+    counts = process_logs(read_listed_files(_listing(args, f"{args.out}/events"), args.logs), args.out)
     for row in counts.orderBy("dt", "hunt").toLocalIterator():
         print(f"{row.dt} {row.hunt}: {row.finding_count} findings, {row.serious_count} serious")
 
 
 def _merge(args: argparse.Namespace) -> None:
     """Add new and late log files to an event table."""
-    print(f"{merge_files(_log_files(args), event_table(args.events)).count()} events inserted")
+    inserted = merge_listed_files(_listing(args, args.events), args.logs, event_table(args.events))
+    print(f"{inserted.count()} events inserted")
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -114,10 +138,12 @@ def _backfill(args: argparse.Namespace) -> None:
 
 
 def _expire(args: argparse.Namespace) -> None:
-    """Publish an event table in the catalog, and drop its old days there."""
-    spark = _session(args)
-    publish(spark, event_table(args.events), args.name)
-    print("expired:", *expire_days(spark, args.name, args.keep_days))
+    """Take the days beyond the retention out of an event table, for every reader and for good."""
+    spark, table = _session(args), event_table(_existing(args, args.events))
+    last_dt = args.last_day or (today() if table.policy(spark).keep_days else None)
+    print("expired:", *expire_days(spark, table, args.keep_days, last_dt))
+    if args.name:
+        publish(spark, table, args.name)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -128,21 +154,29 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job, resuming from its checkpoint."""
-    spark = _session(args)
-    writer = _stream_writer(spark, args)
-    if args.once:
-        catch_up(spark, writer)
+    spark, lateness = _session(args), {} if args.lateness is None else {"lateness_seconds": args.lateness}
+    if args.job == "ingest":
+        _keep_loading(args, Ingest(args.out, files_per_batch=args.files_per_batch, **lateness))
+    elif args.once:
+        catch_up(spark, _stream_writer(args, lateness))
     else:
-        writer.trigger(processingTime="1 minute").start().awaitTermination()
+        writer = _stream_writer(args, lateness).trigger(processingTime=f"{_SECONDS_BETWEEN_BATCHES} seconds")
+        writer.start().awaitTermination()
 
 
-def _stream_writer(spark: SparkSession, args: argparse.Namespace) -> DataStreamWriter:
-    if args.job == "ingest":
-        return Ingest(args.out, args.lateness).writer(stream_files(spark, args.source, args.files_per_batch))
-    events = stream_events(spark, args.source)
+def _keep_loading(args: argparse.Namespace, ingest: Ingest) -> None:
+    while True:
+        ingest.load(_session(args), _existing(args, args.source), _scope(args, ingest.events.path))
+        if args.once:
+            return
+        time.sleep(_SECONDS_BETWEEN_BATCHES)
+
+
+def _stream_writer(args: argparse.Namespace, lateness: dict[str, int]) -> DataStreamWriter:
+    events = stream_events(_session(args), args.source)
     if args.job == "refresh":
         return DayRefresh(args.out).writer(events)
-    return append_to_table(_DETECTORS[args.job](events, args.lateness), f"{args.out}/table", f"{args.out}/checkpoint")
+    return append_to_table(_DETECTORS[args.job](events, **lateness), f"{args.out}/table", f"{args.out}/checkpoint")
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -172,46 +206,51 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=run)
         return added
 
-    events, logs, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    events, logs, folders, one_day, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     events.add_argument("--events", required=True, help="folder of the event table")
     logs.add_argument("--logs", required=True, help="folder that the log files are delivered under")
-    selection = logs.add_mutually_exclusive_group()
-    selection.add_argument("--listing", help="Parquet storage listing that names the files to read")
-    selection.add_argument("--first-day", type=_day, help="read only the folders from this day on")
-    logs.add_argument("--last-day", type=_day, help="default: today in UTC")
-    logs.add_argument("--regions", nargs="+", help="default: all")
+    logs.add_argument("--listing", help="Parquet storage listing that names the files to read")
+    folders.add_argument("--regions", nargs="+", help="default: as the table declares, else all")
+    folders.add_argument("--first-day", type=_day, help="default: as the table declares, else none")
+    folders.add_argument("--last-day", type=_day, help="default: today in UTC if there is a first day")
     result.add_argument("--out", help="save the result as a new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    hunt = command(_hunt)
-    hunt.add_argument("day", nargs="?", type=_day, help="yyyy/MM/dd; default: today in UTC")
-    source = hunt.add_mutually_exclusive_group(required=True)
+    one_day.add_argument("day", nargs="?", type=_day, help="yyyy/MM/dd; default: today in UTC")
+    source = one_day.add_mutually_exclusive_group(required=True)
     source.add_argument("--logs", help="folder that the log files are delivered under")
     source.add_argument("--events", help="folder of the event table")
-    hunt.add_argument("--regions", nargs="+", help="default: all")
-    hunt.add_argument("--sql", nargs="+", type=Path, default=[], help="further hunts, as SQL files")
-    hunt.add_argument("--out", required=True, help="folder of the reports")
+    one_day.add_argument("--regions", nargs="+", help="default: all")
+    one_day.add_argument("--out", required=True, help="folder of the reports")
+
+    command(_hunt, one_day).add_argument("--sql", nargs="+", type=Path, default=[], help="further hunts, as SQL files")
+    command(_folder, one_day).add_argument("--sql", required=True, type=Path, help="folder of SQL files")
+    command(_process, logs, folders).add_argument("--out", required=True, help="folder for all three outputs")
+    command(_merge, logs, folders, events)
 
-    command(_process, logs).add_argument("--out", required=True, help="folder for all three outputs")
-    command(_merge, logs, events)
+    declare = command(_declare, events)
+    declare.add_argument("--regions", nargs="+", help="default: all")
+    declare.add_argument("--first-day", required=True, type=_day)
+    declare.add_argument("--keep-days", type=int, default=RETENTION_DAYS)
 
     history = command(_backfill, events)
     history.add_argument("--store", required=True, help="folder of the findings and of the progress log")
     history.add_argument("--redo", nargs="+", type=_day, default=[], help="complete days to hunt again")
 
     expire = command(_expire, events)
-    expire.add_argument("--name", required=True, help="the table's name in the catalog")
-    expire.add_argument("--keep-days", type=int, default=RETENTION_DAYS)
+    expire.add_argument("--name", help="also publish the remaining days in the catalog under this name")
+    expire.add_argument("--keep-days", type=int, help=f"default: as the table declares, else {RETENTION_DAYS}")
+    expire.add_argument("--last-day", type=_day, help="default: today for a declared table, else its latest day")
 
     sql = command(_sql, events, result)
     sql.add_argument("file", type=Path)
     sql.add_argument("--day", type=_day, help="default: today in UTC")
 
-    stream = command(_stream)
+    stream = command(_stream, folders)
     stream.add_argument("job", choices=["ingest", "refresh", *_DETECTORS])
     stream.add_argument("--source", required=True, help="log folder for ingest, folder of Parquet events otherwise")
     stream.add_argument("--out", required=True, help="folder of the job's tables and checkpoint")
-    stream.add_argument("--lateness", type=int, default=DEFAULT_LATENESS, help="seconds to wait for late events")
+    stream.add_argument("--lateness", type=int, help="seconds to wait for late events; default: the job's own")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="for ingest")
     stream.add_argument("--once", action="store_true", help="stop when caught up")
 

@@ -20,19 +20,20 @@ class AccountCreation(EventHunt):
     name = "hunt_account_creation"
     technique = "T1136.003"
     report_name = "01-T1136.003-account-creation"
+    beyond_report = ("event_time", "principal")
 
     calls: tuple[str, ...] = CREATION_CALLS
 
     def keeps(self) -> Column:
         return filters.calls_to("iam", *self.calls) & filters.strictly_direct()
 
-    def detect(self, events: DataFrame) -> DataFrame:
+    def linked(self, events: DataFrame) -> DataFrame:
         return events.where(self.keeps()).select(
             *SCOPE, "eventTime", "eventName", fields.actor(),
             F.col("userIdentity.arn").alias("actor_arn"),
             fields.request("userName").alias("target_user"),
             fields.request("roleName").alias("target_role"),
-            "sourceIPAddress", "errorCode",
+            "sourceIPAddress", "errorCode", fields.event_time(), fields.principal(),
         )
 
     def rare_calls(self) -> tuple[str, ...]:

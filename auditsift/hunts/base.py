@@ -2,18 +2,18 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from auditsift.functions import fields
-from auditsift.functions.columns import any_of
+from auditsift.functions.columns import any_of, exactly
 from auditsift.functions.severity import severity_of
 from auditsift.operators.frames import sort_rows, sort_scanned_rows
 from auditsift.sinks.reports import Report
-from auditsift.sources.view import name_events
+from auditsift.sources.view import run_sql
 
 # A hunt looks at each account and folder day on its own, so many days can run as one job.
 SCOPE = ("account", "dt")
@@ -39,14 +39,25 @@ class Hunt(ABC):
     name: str
     technique: str
     report_name: str
+    # The column of ``linked`` that is a finding's time, and those that the report leaves out.
+    time_column = "event_time"
+    beyond_report: tuple[str, ...] = ()
 
     @abstractmethod
+    def linked(self, events: DataFrame) -> DataFrame:
+        """The report rows in no particular order, with ``account``, ``dt`` and all else that a finding needs."""
+
     def detect(self, events: DataFrame) -> DataFrame:
         """The report rows, with ``account`` and ``dt``, in no particular order."""
+        return self.linked(events).drop(*self.beyond_report)
 
-    @abstractmethod
-    def findings(self, events: DataFrame) -> DataFrame:
+    def findings(self, events: DataFrame, *extra: Column) -> DataFrame:
         """One row in the shared ``FINDING`` form for each report row."""
+        return self.as_findings(self.linked(events), *extra)
+
+    def on_day(self, dt: str) -> "Hunt":
+        """This hunt for a run over the one day ``dt``."""
+        return self
 
     def order(self) -> list[Column]:
         """What the report is sorted by, ascending with nulls last."""
@@ -57,15 +68,25 @@ class Hunt(ABC):
         return ()
 
     def report(self, events: DataFrame) -> Report:
-        """The report rows with their file name and order."""
-        return Report(self.report_name, self.detect(events), self.order())
+        """The report rows with their file name and order. Each carries its finding."""
+        rows = self.linked(events)
+        return Report(self.report_name, rows, self.order(), self.beyond_report, F.struct(*self._finding(rows)))
 
     def as_findings(self, rows: DataFrame, *extra: Column) -> DataFrame:
         """Put rows of this hunt into the shared form, with null for the columns they lack."""
-        missing = {f.name: F.lit(None).cast(f.dataType) for f in FINDING if f.name not in rows.columns}
-        return rows.withColumns(missing).withColumns({
-            "hunt": F.lit(self.name), "technique": F.lit(self.technique), "severity": severity_of("assessment"),
-        }).select(*FINDING.names, *extra)
+        return rows.select(*self._finding(rows), *extra)
+
+    def _finding(self, rows: DataFrame) -> list[Column]:
+        def own(field: StructField) -> Column:
+            name = self.time_column if field.name == "event_time" else field.name
+            return (F.col(name) if name in names else F.lit(None)).try_cast(field.dataType)
+
+        names = rows.columns
+        derived = {
+            "hunt": F.lit(self.name), "technique": F.lit(self.technique),
+            "severity": severity_of(own(FINDING["assessment"])),
+        }
+        return [(derived[f.name] if f.name in derived else own(f)).alias(f.name) for f in FINDING]
 
     def __call__(self, events: DataFrame) -> DataFrame:
         rows = self.detect(events)
@@ -83,8 +104,8 @@ class EventHunt(Hunt):
         """The rating of a kept event."""
         return F.lit(None).cast("string")
 
-    def findings(self, events: DataFrame) -> DataFrame:
-        return event_findings(events, [self])
+    def findings(self, events: DataFrame, *extra: Column) -> DataFrame:
+        return event_findings(events, [self], *extra)
 
     def __call__(self, events: DataFrame) -> DataFrame:
         return sort_scanned_rows(self.detect(events), *self.order())
@@ -98,25 +119,44 @@ class CustomHunt(Hunt):
     technique: str
     function: Callable[[DataFrame], DataFrame]
 
-    @classmethod
-    def from_sql(cls, name: str, technique: str, statement: str) -> "CustomHunt":
-        """A hunt written as a Spark SQL statement over ``audit_log``, which holds only the days being run."""
-        def select(events: DataFrame) -> DataFrame:
-            name_events(events)
-            return events.sparkSession.sql(statement)
+    @staticmethod
+    def from_sql(name: str, technique: str, statement: str) -> "SqlHunt":
+        """A caller's own hunt in Spark SQL."""
+        return SqlHunt(name, technique, statement)
+
+    @property
+    def report_name(self) -> str:
+        return self.name
+
+    def linked(self, events: DataFrame) -> DataFrame:
+        return _scope_first(self.function(events))
 
-        return cls(name, technique, select)
+
+@dataclass(frozen=True)
+class SqlHunt(Hunt):
+    """A hunt written as a statement for ``run_sql`` that gives at least ``account`` and ``dt``.
+
+    Its ``audit_log`` holds only the days being run. The daily run sets ``dt`` to its day.
+    """
+
+    name: str
+    technique: str
+    statement: str
+    dt: str | None = None
 
     @property
     def report_name(self) -> str:
         return self.name
 
-    def detect(self, events: DataFrame) -> DataFrame:
-        rows = self.function(events)
-        return rows.select(*SCOPE, *[rows[name] for name in rows.columns if name not in SCOPE])
+    def on_day(self, dt: str) -> "SqlHunt":
+        return replace(self, dt=dt)
+
+    def linked(self, events: DataFrame) -> DataFrame:
+        return _scope_first(run_sql(events, self.statement, self.dt))
+
 
-    def findings(self, events: DataFrame) -> DataFrame:
-        return self.as_findings(self.detect(events))
+def _scope_first(rows: DataFrame) -> DataFrame:
+    return rows.select(*SCOPE, *[exactly(name) for name in rows.columns if name not in SCOPE])
 
 
 def event_findings(events: DataFrame, hunts: Sequence[EventHunt], *extra: Column) -> DataFrame:

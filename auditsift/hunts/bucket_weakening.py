@@ -30,6 +30,7 @@ class BucketWeakening(EventHunt):
     name = "hunt_bucket_weakening"
     technique = "T1562.001"
     report_name = "06-T1562.001-s3-defence-weakening"
+    beyond_report = ("event_time", "principal")
 
     ratings: tuple[tuple[str, str], ...] = BUCKET_RATINGS
 
@@ -39,10 +40,11 @@ class BucketWeakening(EventHunt):
     def assessment(self) -> Column:
         return first_match((filters.named(call), rating) for call, rating in self.ratings)
 
-    def detect(self, events: DataFrame) -> DataFrame:
+    def linked(self, events: DataFrame) -> DataFrame:
         return events.where(self.keeps()).select(
             *SCOPE, "eventTime", "eventName", "eventSource", "sourceIPAddress", "userAgent", "errorCode",
             fields.request("bucketName").alias("bucket_name"), self.assessment().alias("assessment"),
+            fields.event_time(), fields.principal(),
         )
 
     def rare_calls(self) -> tuple[str, ...]:

@@ -28,6 +28,7 @@ class DiscoveryBurst(Hunt):
     name = "hunt_discovery_burst"
     technique = "T1580"
     report_name = "04-T1580-discovery-burst"
+    time_column = "bucket_start"
 
     noise_services: tuple[str, ...] = NOISE_SERVICES
     noise_names: tuple[str, ...] = NOISE_NAMES
@@ -77,12 +78,9 @@ class DiscoveryBurst(Hunt):
         ], "LOW")
         return buckets.where(apis >= self.min_apis).withColumn("assessment", assessment)
 
-    def detect(self, events: DataFrame) -> DataFrame:
+    def linked(self, events: DataFrame) -> DataFrame:
         return self.rated(self.buckets(events))
 
-    def findings(self, events: DataFrame) -> DataFrame:
-        return self.as_findings(self.detect(events).withColumnRenamed("bucket_start", "event_time"))
-
     def order(self) -> list[Column]:
         return [-F.col("distinct_apis"), F.col("bucket_start")]
 

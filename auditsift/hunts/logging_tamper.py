@@ -39,6 +39,7 @@ class LoggingTamper(EventHunt):
     name = "hunt_logging_tamper"
     technique = "T1562.008"
     report_name = "03-T1562.008-impair-logging"
+    beyond_report = ("principal",)
 
     calls: tuple[str, ...] = TRAIL_CALLS
     ratings: tuple[tuple[str, str], ...] = TRAIL_RATINGS
@@ -64,9 +65,6 @@ class LoggingTamper(EventHunt):
             "assessment": self.assessment(),
         })
 
-    def detect(self, events: DataFrame) -> DataFrame:
-        return self.linked(events).drop("principal")
-
     def rare_calls(self) -> tuple[str, ...]:
         return self.calls
 

@@ -1,7 +1,8 @@
 """The standard pack of hunts, and running several hunts together."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,8 @@ from auditsift.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
+Plan = TypeVar("Plan")
+
 PACK: tuple[Hunt, ...] = (
     AccountCreation(), PrivilegeEscalation(), LoggingTamper(),
     DiscoveryBurst(), AuthAnomalies(), BucketWeakening(),
@@ -54,30 +57,34 @@ def load_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_isolated(
-    events: DataFrame, hunts: Sequence[Hunt], action: Callable[[Sequence[Hunt]], None]
-) -> dict[str, str]:
-    """Apply ``action`` to the hunts so that one that fails costs no other; returns the reasons by name.
+    planners: Mapping[str, Callable[[], Plan]], action: Callable[[list[Plan]], None]
+) -> tuple[dict[str, Plan], dict[str, str]]:
+    """Plan hunts and apply ``action`` so that one that fails costs no other; returns plans and reasons by name.
 
     Hunts that can't be planned are set aside at once. The others run together to share their work,
     and only if that fails are they tried one by one.
     """
+    plans: dict[str, Plan] = {}
     failures: dict[str, str] = {}
-    for hunt in hunts:
-        if reason := _failure_of(hunt.detect, events):
-            failures[hunt.name] = reason
-    sound = [hunt for hunt in hunts if hunt.name not in failures]
-    if sound and _failure_of(action, sound):
-        for hunt in sound:
-            if reason := _failure_of(action, [hunt]):
-                failures[hunt.name] = reason
+    for name, planner in planners.items():
+        try:
+            plans[name] = planner()
+        except Exception as error:
+            failures[name] = _reason(error)
+    if plans and _failure_of(action, list(plans.values())):
+        failures |= {name: reason for name, plan in plans.items() if (reason := _failure_of(action, [plan]))}
     for name, reason in failures.items():
         logger.warning("%s failed: %s", name, reason)
-    return failures
+    return plans, failures
 
 
-def _failure_of(step: Callable, argument: object) -> str | None:
+def _failure_of(action: Callable[[list[Plan]], None], plans: list[Plan]) -> str | None:
     try:
-        step(argument)
+        action(plans)
     except Exception as error:
-        return f"{type(error).__name__}: {' '.join(str(error).strip().splitlines()[:2])}"
+        return _reason(error)
     return None
+
+
+def _reason(error: Exception) -> str:
+    return f"{type(error).__name__}: {' '.join(str(error).strip().splitlines()[:2])}"

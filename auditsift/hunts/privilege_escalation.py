@@ -39,6 +39,8 @@ class PrivilegeEscalation(Hunt):
     name = "hunt_privilege_escalation"
     technique = "T1098"
     report_name = "02-T1098-privilege-escalation"
+    time_column = "grant_time"
+    beyond_report = ("principal",)
 
     calls: tuple[str, ...] = GRANT_CALLS
     creation_calls: tuple[str, ...] = ("CreateUser",)
@@ -78,12 +80,6 @@ class PrivilegeEscalation(Hunt):
         rules.append((gap <= self.quick_seconds, f"MEDIUM - escalated within {limit} of creation"))
         return pairs.withColumns({"seconds_after_creation": gap, "assessment": first_match(rules, "LOW - review")})
 
-    def detect(self, events: DataFrame) -> DataFrame:
-        return self.linked(events).drop("principal")
-
-    def findings(self, events: DataFrame, *extra: Column) -> DataFrame:
-        return self.as_findings(self.linked(events).withColumnRenamed("grant_time", "event_time"), *extra)
-
     def rare_calls(self) -> tuple[str, ...]:
         return (*self.calls, *self.creation_calls)
 

@@ -2,78 +2,63 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from auditsift.functions import fields, filters
 from auditsift.functions.columns import present
+from auditsift.sinks.tables import DailyTable
 from auditsift.sources.days import DaySpan, from_day, on_day
 from auditsift.sources.tables import load_events
-from auditsift.workspace import matching_paths, scratch_folder
+from auditsift.workspace import scratch_folder
 
 _PAIR = ["account", "principal", "sourceIPAddress"]
+_SHARE = (
+    "account string, principal string, sourceIPAddress string, dt string, "
+    "first_seen timestamp, last_seen timestamp, calls bigint"
+)
 
 
 def daily_address_use(events: DataFrame) -> DataFrame:
-    """One row per account, principal and address, with an entry for each folder day it was used on."""
+    """One row per account, principal, address and folder day, for the direct calls that have a time."""
     calls = (
         events.where(filters.direct())
         .select("account", fields.principal(), "sourceIPAddress", "dt", fields.event_time())
         .where(present("principal", "sourceIPAddress"))
     )
-    daily = calls.groupBy(*_PAIR, "dt").agg(
+    return calls.groupBy(*_PAIR, "dt").agg(
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
         F.count("event_time").alias("calls"),
-    )
-    entry = F.struct("dt", "first_seen", "last_seen", "calls")
-    return daily.where(F.col("calls") > 0).groupBy(*_PAIR).agg(F.collect_list(entry).alias("days"))
+    ).where(F.col("calls") > 0)
 
 
 @dataclass(frozen=True)
 class AddressBaseline:
-    """The baseline, stored as numbered versions. A version counts once its write has finished.
+    """The baseline, stored as one folder for each day's share of it.
 
-    Each row keeps what every day added to its totals, at most one entry per calendar day. Merging a
-    day again therefore replaces that day's share, whether it is a retry or brings late events.
+    Merging a day writes that folder alone. Merging it again replaces its share, whether that is a
+    retry or brings late events.
     """
 
     root: str
 
+    @property
+    def shares(self) -> DailyTable:
+        """What each day adds to each pair."""
+        return DailyTable(self.root, StructType.fromDDL(_SHARE), sorted_by=tuple(_PAIR))
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current baseline."""
-        return spark.read.parquet(self._folder(self._version(spark))).drop("days")
+        """The current baseline: one row per account, principal and address."""
+        return self.shares.read(spark).groupBy(*_PAIR).agg(
+            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+            F.sum("calls").alias("calls"), F.count("*").alias("active_days"),
+        )
 
     def merge(self, events: DataFrame) -> None:
         """Update known pairs and insert new ones from all the events of one or more days."""
-        spark = events.sparkSession
-        pairs = daily_address_use(events)
-        if version := self._version(spark):
-            known = spark.read.schema(pairs.schema).parquet(self._folder(version))
-            both = pairs.join(known.withColumnRenamed("days", "known_days"), _PAIR, "full")
-            pairs = both.select(*_PAIR, _merged_days(F.col("known_days"), F.col("days")).alias("days"))
-        totals = pairs.select(
-            *_PAIR,
-            F.array_min("days.first_seen").alias("first_seen"),
-            F.array_max("days.last_seen").alias("last_seen"),
-            F.aggregate("days.calls", F.lit(0).cast("long"), lambda so_far, calls: so_far + calls).alias("calls"),
-            F.size("days").cast("long").alias("active_days"),
-            "days",
-        )
-        totals.write.parquet(self._folder(self._version(spark, finished=False) + 1))
-
-    def _version(self, spark: SparkSession, finished: bool = True) -> int:
-        marker = "/_SUCCESS" if finished else ""
-        paths = matching_paths(spark, f"{self.root}/version-*{marker}")
-        return max((int(path.removesuffix(marker).rsplit("-", 1)[1]) for path in paths), default=0)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.root}/version-{version:06}"
-
-
-def _merged_days(known: Column, new: Column) -> Column:
-    kept = F.filter(known, lambda day: ~F.array_contains(new["dt"], day["dt"]))
-    return F.coalesce(F.concat(kept, new), known, new)
+        self.shares.replace_folders(daily_address_use(events))
 
 
 def upsert_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:

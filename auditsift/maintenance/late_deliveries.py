@@ -7,7 +7,10 @@ from auditsift.operators.joins import broadcast_if_small, lookup
 from auditsift.operators.ranks import top_per_group
 from auditsift.schema import EVENT
 from auditsift.sinks.tables import DailyTable, event_table
+from auditsift.sources.days import folder_days
 from auditsift.sources.decode import decode
+from auditsift.sources.layout import in_layout, key_folders
+from auditsift.sources.log_files import read_listed_files
 from auditsift.sources.tables import load_deliveries, load_events
 from auditsift.workspace import checkpoint, scratch_folder
 
@@ -24,22 +27,41 @@ def merge_files(files: DataFrame, table: DailyTable) -> DataFrame:
     All rows from one log file go into one Parquet file. A stop thus leaves each log file either
     merged or not, and running the merge again finishes it.
     """
-    stored = table.read(files.sparkSession)
-    new_files = _absent_from(files, stored.select(F.col("source_file").alias("object_key")), ["object_key"])
-    records = checkpoint(decode(new_files).where("is_object").select(*EVENT.names, "record_index"))
+    spark = files.sparkSession
+    decoded = decode(_admitted(files, table)).where("is_object").select(*EVENT.names, "record_index")
+    records = _not_stored(checkpoint(decoded), table.read(spark))
     has_id = F.col("eventId").isNotNull()
     arrival = [F.col("delivered_at"), F.col("source_file"), F.col("record_index")]
-    first_copies = top_per_group(_absent_from(records.where(has_id), stored, _IDENTITY), _IDENTITY, arrival, 1)
+    first_copies = top_per_group(records.where(has_id), _IDENTITY, arrival, 1)
     inserts = checkpoint(records.where(~has_id).unionByName(first_copies.drop("rank")).drop("record_index"))
     table.append(inserts.repartitionByRange(*table.divided_by, "source_file"))
     return inserts
 
 
-def _absent_from(incoming: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """An anti-join that, while the keys are few, shuffles neither the long stored side nor the wide incoming one."""
-    wanted = broadcast_if_small(incoming.select(*keys).distinct())
-    known = lookup(stored.select(*keys), wanted, keys, "left_semi").distinct()
-    return lookup(incoming, broadcast_if_small(known), keys, "left_anti")
+def merge_listed_files(listing: DataFrame, root: str, table: DailyTable) -> DataFrame:
+    """Like ``merge_files`` for the files of a listing. Those that their own day already has aren't opened."""
+    admitted = _admitted(listing, table)
+    stored = table.read(listing.sparkSession, folder_days(admitted)).select(F.col("source_file").alias("object_key"))
+    return merge_files(read_listed_files(admitted.join(stored.distinct(), "object_key", "left_anti"), root), table)
+
+
+def _admitted(files: DataFrame, table: DailyTable) -> DataFrame:
+    return files.where(in_layout()).select("*", *key_folders()).where(table.policy(files.sparkSession).admits())
+
+
+def _not_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records whose file and id are both new.
+
+    A copy may lie under any day, so three columns of the history are scanned, once for both tests.
+    While the incoming keys are few, neither that long side nor the wide incoming one is shuffled.
+    """
+    keys = [F.array("source_file"), F.when(F.col("eventId").isNotNull(), F.array(*_IDENTITY))]
+    both = F.explode(F.array(*keys)).alias("_key")
+    wanted = broadcast_if_small(records.select(both).distinct())
+    known = broadcast_if_small(lookup(stored.select(both), wanted, ["_key"], "left_semi").distinct())
+    for key in keys:
+        records = lookup(records.withColumn("_key", key), known, ["_key"], "left_anti").drop("_key")
+    return records
 
 
 def merge_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

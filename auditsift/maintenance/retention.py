@@ -1,51 +1,56 @@
 """Retention: taking old days out of the event table.
 
-Days are dropped from the catalog, which rewrites nothing. Audit logs are evidence, so this package
-never destroys their files; that is left to the lifecycle rule of the storage bucket.
+Expiry is recorded in the table's policy, which rewrites nothing. From then on no reader sees those
+days and no writer brings them back. Audit logs are evidence, so this package never destroys their
+files; that is left to the lifecycle rule of the storage bucket.
 """
 
-import uuid
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditsift.sinks.tables import DailyTable, event_table
-from auditsift.sources.days import DaySpan, from_dt
+from auditsift.sources.days import DaySpan, folder_days, from_dt
 from auditsift.sources.tables import load_events
-from auditsift.workspace import checkpoint, make_folder, scratch_folder
+from auditsift.workspace import make_folder, scratch_folder
 
 RETENTION_DAYS = 30
 
 
 def publish(spark: SparkSession, table: DailyTable, name: str) -> None:
-    """Enter a stored table and all its present folders in the catalog, as an external table."""
+    """Enter a stored table in the catalog as an external one, with all its folders that haven't expired."""
     make_folder(spark, table.path)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema.toDDL()}) USING parquet "
         f"PARTITIONED BY ({', '.join(table.divided_by)}) LOCATION :path",
         args={"name": name, "path": table.path},
     )
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table; dropping its days would destroy their files.")
     spark.catalog.recoverPartitions(name)
+    folders = [_partition_values(row.partition) for row in spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [name]).collect()]
+    first_kept = table.policy(spark).expired_before or ""
+    if expired := [folder for folder in folders if from_dt(folder["dt"]) and folder["dt"] < first_kept]:
+        _drop_partitions(spark, name, expired)
 
 
-def expire_days(spark: SparkSession, name: str, keep_days: int = RETENTION_DAYS) -> list[str]:
-    """Drop every day before the last ``keep_days`` from a published table, and return those days.
+def expire_days(
+    spark: SparkSession, table: DailyTable, keep_days: int | None = None, last_dt: str | None = None
+) -> list[str]:
+    """Expire every day before the ``keep_days`` that end with ``last_dt``, and return those that had rows.
 
-    The days are counted back from the table's own latest day, never from the clock, so a feed that
-    stalls doesn't drain the table. A ``dt`` that is no real date stays.
+    By default the days are as many as the table declares, else 30. They end with the table's own
+    latest day, so that a feed that stalls doesn't drain the table. A ``dt`` that is no real date stays.
     """
-    if keep_days < 1:
-        raise ValueError("Retention must keep at least one day.")
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table; dropping its days would destroy their files.")
-    folders = [_partition_values(row.partition) for row in spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [name]).collect()]
-    days = sorted({folder["dt"] for folder in folders})
-    first_kept = DaySpan.covering(days).start_of_last(keep_days)
-    expired = [dt for dt in days if from_dt(dt) and dt < first_kept]
-    if dropped := [folder for folder in folders if folder["dt"] in expired]:
-        _drop_partitions(spark, name, dropped)
-    return expired
+    policy, days = table.policy(spark), folder_days(table.read(spark))
+    keep_days = (policy.keep_days or RETENTION_DAYS) if keep_days is None else keep_days
+    if keep_days < 1 or (last_dt and from_dt(last_dt) is None):
+        raise ValueError("Retention must keep at least one day, and end on a real date.")
+    first_kept = DaySpan.covering([last_dt] if last_dt else days).start_of_last(keep_days)
+    replace(policy, expired_before=max(first_kept, policy.expired_before or "")).store(spark, table.path)
+    return [dt for dt in days if from_dt(dt) and dt < first_kept]
 
 
 def _drop_partitions(spark: SparkSession, name: str, folders: list[dict[str, str]]) -> None:
@@ -66,13 +71,8 @@ def expire_old_days(spark: SparkSession, data_dir: str, keep_days: int = RETENTI
     events = load_events(spark, data_dir)
     table = event_table(scratch_folder(spark, "events"), divided_by=("dt",))
     table.replace_folders(events)
-    name = f"retained_events_{uuid.uuid4().hex}"
-    publish(spark, table, name)
-    try:
-        expired = expire_days(spark, name, keep_days)
-        after = checkpoint(spark.table(name).groupBy("dt").agg(F.count("*").alias("rows_after")))
-    finally:
-        spark.sql(f"DROP TABLE {name}")
+    expired = expire_days(spark, table, keep_days)
+    after = table.read(spark).groupBy("dt").agg(F.count("*").alias("rows_after"))
     return events.groupBy("dt").agg(F.count("*").alias("rows_before")).join(after, "dt", "left").select(
         "dt", F.col("dt").isin(expired).alias("expired"), "rows_before",
         F.zeroifnull("rows_after").alias("rows_after"),

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditsift.sources.days import DaySpan, today
+from auditsift.sources.days import DaySpan
 from auditsift.sources.tables import load_events
-from auditsift.sources.view import EVENT_VIEW, name_events
+from auditsift.sources.view import EVENT_VIEW, run_sql
 
 DAILY_API_USAGE = f"""
 SELECT dt, eventSource, eventName,
@@ -18,15 +18,6 @@ GROUP BY dt, eventSource, eventName
 """
 
 
-def run_sql(events: DataFrame, statement: str, dt: str | None = None, view: str = EVENT_VIEW) -> DataFrame:
-    """Run Spark SQL in which the events are called ``view`` and ``:dt`` is the day, by default today.
-
-    The day is bound as a value, so no text in it can change the statement.
-    """
-    name_events(events, view)
-    return events.sparkSession.sql(statement, args={"dt": today() if dt is None else dt})
-
-
 def sql_over_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The use of each API on the latest day, asked in SQL."""
     events = load_events(spark, data_dir)

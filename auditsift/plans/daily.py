@@ -1,15 +1,18 @@
 """The daily run: every hunt over one day, saved as one CSV report per hunt."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from auditsift.hunts.base import Hunt
-from auditsift.hunts.pack import FAILED, PACK, SUCCEEDED, find, reports_of, run_isolated
-from auditsift.sinks.reports import read_records, write_reports
-from auditsift.sources.days import DaySpan, folder_days, on_day, today
+from auditsift.hunts.pack import FAILED, PACK, SUCCEEDED, find, picked_calls, reports_of, run_isolated
+from auditsift.operators.frames import union_all
+from auditsift.sinks.reports import Report, Written, read_records, void_report, write_reports
+from auditsift.sources.days import DaySpan, folder_days, kilobytes_by_day, on_day, today
 from auditsift.sources.tables import load_events
 from auditsift.workspace import scratch_folder
 
@@ -18,11 +21,13 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """How one hunt went: the rows of its report, or why it has none."""
+    """How one hunt went: its report with the number of rows and the size of its input, or why it has none."""
 
-    hunt: Hunt
-    rows: int | None
-    reason: str | None
+    name: str
+    report: Report | None = None
+    rows: int | None = None
+    input_kb: int | None = None
+    reason: str | None = None
 
     @property
     def status(self) -> str:
@@ -30,40 +35,77 @@ class Outcome:
         return FAILED if self.reason else SUCCEEDED
 
     def __str__(self) -> str:
-        return f"{self.hunt.name}: {self.status}, {self.reason or f'{self.rows} rows'}"
+        size = "" if self.input_kb is None else f", {self.input_kb} KB of input"
+        return f"{self.name}: {self.status}, {self.reason or f'{self.rows} rows{size}'}"
 
 
-def run_day(events: DataFrame, out: str, dt: str | None = None, hunts: Sequence[Hunt] = PACK) -> list[Outcome]:
+class Planned(NamedTuple):
+    """A report's name, and the function that plans the report or fails."""
+
+    report_name: str
+    plan: Callable[[], Report]
+
+
+class DayRun(NamedTuple):
+    """How each hunt went, and the findings of those that succeeded."""
+
+    outcomes: list[Outcome]
+    findings: DataFrame
+
+
+def run_day(
+    events: DataFrame, out: str, dt: str | None = None, hunts: Sequence[Hunt] = PACK, input_kb: int | None = None
+) -> DayRun:
     """Hunt through one folder day, by default today, and save the reports under ``out``.
 
-    A hunt that fails is reported with its reason and doesn't stop the others.
+    Each hunt runs once, for both its report and its findings. One that fails is reported with its
+    reason and doesn't stop the others. ``input_kb`` is the size of the day's files, for the outcomes.
     """
     dt = today() if dt is None else dt
     day = on_day(events, dt)
-    rows: dict[tuple[str, str], int] = {}
-
-    def save(group: Sequence[Hunt]) -> None:
-        rows.update(write_reports(reports_of(day, group), [dt], out))
-
-    failures = run_isolated(day, hunts, save)
-    outcomes = [Outcome(hunt, rows.get((dt, hunt.report_name)), failures.get(hunt.name)) for hunt in hunts]
-    for outcome in outcomes:
-        logger.info("%s %s", dt, outcome)
-    return outcomes
+    changes = cache(partial(picked_calls, day, hunts))
+
+    def plan(hunt: Hunt) -> Report:
+        return hunt.report(changes() if hunt.rare_calls() else day)
+
+    plans = {hunt.name: Planned(hunt.report_name, partial(plan, hunt.on_day(dt))) for hunt in hunts}
+    outcomes, written = save_isolated(events.sparkSession, plans, out, dt, input_kb)
+    return DayRun(outcomes, union_all([each.carried for each in written] or [find(day, [])]))
+
+
+def save_isolated(
+    spark: SparkSession, plans: Mapping[str, Planned], out: str, dt: str, input_kb: int | None
+) -> tuple[list[Outcome], list[Written]]:
+    """Save a day's reports so that one that fails costs no other, and leaves no older one looking current."""
+    written: list[Written] = []
+    reports, failures = run_isolated(
+        {name: planned.plan for name, planned in plans.items()},
+        lambda group: written.append(write_reports(group, [dt], out)),
+    )
+    rows = {name: count for each in written for (_, name), count in each.rows.items()}
+    outcomes = []
+    for name, (report_name, _) in plans.items():
+        if name in failures:
+            void_report(spark, out, dt, report_name, failures[name])
+            outcomes.append(Outcome(name, reason=failures[name]))
+        else:
+            outcomes.append(Outcome(name, reports[name], rows[report_name], input_kb))
+        logger.info("%s %s", dt, outcomes[-1])
+    return outcomes, written
 
 
 def run_hunt_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the latest day's reports, and return the findings of the hunts that succeeded."""
     events = load_events(spark, data_dir)
-    dt = DaySpan.of(events).latest_dt
-    outcomes = run_day(events, scratch_folder(spark, "reports"), dt)
-    return find(on_day(events, dt), [outcome.hunt for outcome in outcomes if outcome.status == SUCCEEDED])
+    sizes = kilobytes_by_day(events)
+    dt = DaySpan.covering(list(sizes)).latest_dt
+    return run_day(events, scratch_folder(spark, "reports"), dt, input_kb=sizes.get(dt, 0)).findings
 
 
 def sink_findings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the reports of every day, and return their records as read back from the files."""
     events = load_events(spark, data_dir)
-    reports = reports_of(events)
+    reports = [replace(report, carried=None) for report in reports_of(events)]
     out = scratch_folder(spark, "reports")
     write_reports(reports, folder_days(events), out)
     return read_records(spark, out, reports)

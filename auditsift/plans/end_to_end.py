@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from auditsift.functions.columns import zero_filled
 from auditsift.functions.severity import serious
 from auditsift.hunts.base import Hunt
-from auditsift.hunts.pack import PACK, find, reports_of
+from auditsift.hunts.pack import PACK, reports_of
 from auditsift.maintenance.quarantine import screen
 from auditsift.sinks.archive import restored_deliveries
 from auditsift.sinks.reports import write_reports
@@ -26,14 +26,14 @@ def process_logs(files: DataFrame, out: str, hunts: Sequence[Hunt] = PACK) -> Da
     screened = screen(files, f"{out}/quarantine")
     table = event_table(f"{out}/events")
     table.replace_days(screened.events, screened.days)
-    events = table.read(files.sparkSession).where(F.col("dt").isin(screened.days))
-    write_reports(reports_of(events, hunts), screened.days_with_events, f"{out}/reports")
-    return daily_counts(events, hunts)
+    events = table.read(files.sparkSession, screened.days)
+    written = write_reports(reports_of(events, hunts), screened.days_with_events, f"{out}/reports")
+    return daily_counts(events, written.carried, hunts)
 
 
-def daily_counts(events: DataFrame, hunts: Sequence[Hunt] = PACK) -> DataFrame:
+def daily_counts(events: DataFrame, findings: DataFrame, hunts: Sequence[Hunt] = PACK) -> DataFrame:
     """Events, findings, serious findings and flagged accounts for each day and hunt."""
-    found = find(events, hunts).groupBy("dt", "hunt").agg(
+    found = findings.groupBy("dt", "hunt").agg(
         F.count("*").alias("finding_count"),
         F.count_if(serious()).alias("serious_count"),
         F.count_distinct("account").alias("accounts_flagged"),

@@ -1,6 +1,7 @@
 """A status board of the pack: how each hunt fared on each day, and on how much input."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,13 @@ def summarise_runs(events: DataFrame, listing: DataFrame, hunts: Sequence[Hunt]
     def count(group: Sequence[Hunt]) -> DataFrame:
         return find(events, group).groupBy("dt", "hunt").count()
 
+    def checked(hunt: Hunt) -> Hunt:
+        hunt.detect(events)
+        return hunt
+
     counted: list[DataFrame] = []
-    failures = run_isolated(events, hunts, lambda group: counted.append(checkpoint(count(group))))
+    planners = {hunt.name: partial(checked, hunt) for hunt in hunts}
+    _, failures = run_isolated(planners, lambda group: counted.append(checkpoint(count(group))))
 
     outcomes = F.array(*[
         F.struct(F.lit(hunt.name).alias("hunt"), F.lit(failures.get(hunt.name)).cast("string").alias("reason"))

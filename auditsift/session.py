@@ -2,7 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+# A caller's working sessions are merged in one task. Merging before the shuffle sends it sessions, not calls.
+MERGE_SESSIONS_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 SETTINGS = {
+    MERGE_SESSIONS_LOCALLY: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

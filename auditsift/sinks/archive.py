@@ -14,19 +14,22 @@ from auditsift.workspace import make_folder, qualified, scratch_folder
 
 
 def write_archive(files: DataFrame, root: str) -> int:
-    """Write each ``body`` in the log layout as a gzip file at ``root/object_key``; returns how many."""
+    """Write each ``body`` in the log layout as a gzip file at ``root/object_key``; returns how many.
+
+    A file's time of modification becomes its ``delivered_at``, where the storage allows that.
+    """
     location = qualified(files.sparkSession, root)
     make_folder(files.sparkSession, location)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, folder = open_folder(location)
         for batch in batches:
-            for key, body in zip(batch["object_key"], batch["body"]):
+            for key, body, micros in zip(*batch.columns):
                 archive = gzip.compress(body.as_buffer(), compresslevel=1)
-                write_file(filesystem, f"{folder}/{key.as_py()}", [archive])
+                write_file(filesystem, f"{folder}/{key.as_py()}", [archive], micros.as_py() * 1000)
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    logs = files.where(in_layout()).select("object_key", "body")
+    logs = files.where(in_layout()).select("object_key", "body", F.unix_micros("delivered_at"))
     return logs.mapInArrow(write_batches, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 

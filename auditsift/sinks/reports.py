@@ -7,34 +7,45 @@ that distinction, so the records are built as column expressions.
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
+from typing import NamedTuple
 from urllib.parse import quote
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampType
 
-from auditsift.functions.columns import first_match
+from auditsift.functions.columns import exactly, first_match
 from auditsift.functions.times import report_time
 from auditsift.operators.frames import constant_rows, union_all
 from auditsift.task_files import open_folder, read_blocks, write_file
-from auditsift.workspace import checkpoint, make_folder, qualified, temporary_folder
+from auditsift.workspace import checkpoint, exists, make_folder, qualified, temporary_folder
+
+_RECORDS_PER_WRITE = 4096
 
 
 @dataclass(frozen=True)
 class Report:
-    """Rows with a ``dt`` column to be saved day by day, in ascending ``order`` with nulls last."""
+    """Rows to be saved day by day, in ascending ``order`` with nulls last.
+
+    Their column ``dt`` names the folder and isn't shown, unless all rows belong to one given ``day``.
+    Nor are the ``hidden`` columns. The struct ``carried`` is computed along with each row and handed
+    back, so that a second use of the rows needs no second run.
+    """
 
     name: str
     rows: DataFrame
     order: Sequence[Column]
+    hidden: Sequence[str] = ()
+    carried: Column | None = None
+    day: str | None = None
 
     @property
     def fields(self) -> list[StructField]:
-        """The report's columns: all but ``dt``, which names its folder."""
-        return [field for field in self.rows.schema if field.name != "dt"]
+        """The report's columns."""
+        left_out = self.hidden if self.day else ["dt", *self.hidden]
+        return [field for field in self.rows.schema if field.name not in left_out]
 
     @property
     def header(self) -> str:
@@ -42,19 +53,28 @@ class Report:
         return ",".join('"' + field.name.replace('"', '""') + '"' for field in self.fields)
 
 
-def write_reports(reports: Sequence[Report], days: Sequence[str], out: str) -> dict[tuple[str, str], int]:
+class Written(NamedTuple):
+    """The number of ``rows`` for each ``(dt, name)``, and the saved ``records`` behind them."""
+
+    rows: dict[tuple[str, str], int]
+    records: DataFrame
+
+    @property
+    def carried(self) -> DataFrame:
+        """What the rows of the reports carried, as columns."""
+        return self.records.where("is_row").select("carried.*")
+
+
+def write_reports(reports: Sequence[Report], days: Sequence[str], out: str) -> Written:
     """Write one file per report and day, even if empty, replacing that of an earlier run.
 
     All reports are sorted and rendered together, by as many tasks as their size calls for. Each
-    task leaves pieces, and a report is then only its pieces' bytes copied end to end. Returns the
-    number of rows for each ``(dt, name)``.
+    task leaves pieces, and a report is then only its pieces' bytes copied end to end.
     """
     spark = reports[0].rows.sparkSession
     make_folder(spark, out)
-    if not days:
-        return {}
     headers = constant_rows(spark, [(r.name, r.header) for r in reports], "name string, record string")
-    headers = headers.withColumns({"dt": F.explode(F.lit(list(days))), "is_row": F.lit(False)})
+    headers = headers.withColumns({"dt": F.explode(F.lit(list(days)).cast("array<string>")), "is_row": F.lit(False)})
     bodies = [_records(report, number, days) for number, report in enumerate(reports)]
     # The serial number lets the sort split a long run of identical records between tasks.
     records = checkpoint(union_all([headers, *bodies]).withColumn("serial", F.monotonically_increasing_id()))
@@ -62,11 +82,20 @@ def write_reports(reports: Sequence[Report], days: Sequence[str], out: str) -> d
     ordered = records.orderBy("dt", "name", "is_row", *keys, "record", "serial")
     with temporary_folder(spark, "report-pieces") as staging:
         written = _join_pieces(_write_pieces(ordered, staging), staging, qualified(spark, out)).collect()
-    return {(row.dt, row.name): row.records - 1 for row in written}
+    return Written({(row.dt, row.name): row.records - 1 for row in written}, records)
+
+
+def void_report(spark: SparkSession, out: str, dt: str, name: str, reason: str) -> None:
+    """If an earlier run left this report, replace it by the reason why there is no current one."""
+    if exists(spark, f"{out}/{_file_name(dt, name)}"):
+        notice = constant_rows(spark, [(reason,)], "hunt_failed string")
+        write_reports([Report(name, notice, [], day=dt)], [dt], out)
 
 
 def read_records(spark: SparkSession, out: str, reports: Sequence[Report]) -> DataFrame:
     """Parse saved reports back into ``report``, ``is_header`` and the text of each ``csv_record``."""
+    if not reports:
+        return spark.createDataFrame([], "report string, is_header boolean, csv_record string")
     cells = [f"cell_{number}" for number in range(max(len(report.fields) for report in reports))]
     parsed = spark.read.csv(
         out, ", ".join(f"{cell} string" for cell in cells), recursiveFileLookup=True, pathGlobFilter="*.csv",
@@ -87,6 +116,11 @@ def read_records(spark: SparkSession, out: str, reports: Sequence[Report]) -> Da
     ).where(F.col("csv_record").isNotNull())
 
 
+def _file_name(dt: str, name: str) -> str:
+    """Escaping keeps a junk day such as ".." inside the output folder."""
+    return f"{quote(dt.replace('/', '-')).replace('.', '%2E')}/{name}.csv"
+
+
 def _csv_record(values: Sequence[Column]) -> Column:
     mark = F.lit('"')
     cells = [F.concat(mark, F.replace(value, mark, F.lit('""')), mark) for value in values]
@@ -95,13 +129,14 @@ def _csv_record(values: Sequence[Column]) -> Column:
 
 def _records(report: Report, number: int, days: Sequence[str]) -> DataFrame:
     values = [
-        report_time(report.rows[field.name]) if isinstance(field.dataType, TimestampType)
-        else report.rows[field.name].cast("string")
+        report_time(exactly(field.name)) if isinstance(field.dataType, TimestampType)
+        else exactly(field.name).cast("string")
         for field in report.fields
     ]
-    return report.rows.where(F.col("dt").isin(*days)).select(
-        "dt", F.lit(report.name).alias("name"), F.lit(True).alias("is_row"),
-        _csv_record(values).alias("record"),
+    dt = F.lit(report.day) if report.day else F.col("dt")
+    return report.rows.where(dt.isin(list(days))).select(
+        dt.alias("dt"), F.lit(report.name).alias("name"), F.lit(True).alias("is_row"),
+        _csv_record(values).alias("record"), F.lit(report.carried).alias("carried"),
         *[key.alias(f"key_{number}_{position}") for position, key in enumerate(report.order)],
     )
 
@@ -110,19 +145,19 @@ def _write_pieces(ordered: DataFrame, staging: str) -> DataFrame:
     """Write each task's stretch of each report as a piece. Pieces of failed attempts are never listed."""
     place = ["dt", "name", "part"]
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, folder = open_folder(staging)
-        runs = (run for batch in batches for run in batch.groupby(place, sort=False)["record"])
-        for where, stretch in groupby(runs, key=lambda run: run[0]):
+        rows = (row for batch in batches for row in zip(*[values.to_pylist() for values in batch.columns]))
+        for where, stretch in groupby(rows, key=lambda row: row[:-1]):
             piece, count = uuid.uuid4().hex, 0
             with filesystem.open_output_stream(f"{folder}/{piece}") as sink:
-                for _, records in stretch:
+                while records := [row[-1] for row in islice(stretch, _RECORDS_PER_WRITE)]:
                     sink.write(("\n".join(records) + "\n").encode())
                     count += len(records)
-            yield pd.DataFrame([(*where, piece, count)], columns=[*place, "piece", "records"])
+            yield pa.record_batch([[value] for value in (*where, piece, count)], names=[*place, "piece", "records"])
 
-    placed = ordered.withColumn("part", F.spark_partition_id()).select(*place, "record")
-    return placed.mapInPandas(write, "dt string, name string, part int, piece string, records bigint")
+    placed = ordered.withColumn("part", F.spark_partition_id().cast("long")).select(*place, "record")
+    return placed.mapInArrow(write, "dt string, name string, part bigint, piece string, records bigint")
 
 
 def _join_pieces(pieces: DataFrame, staging: str, out: str) -> DataFrame:
@@ -131,10 +166,9 @@ def _join_pieces(pieces: DataFrame, staging: str, out: str) -> DataFrame:
         target, target_folder = open_folder(out)
         for batch in batches:
             for report in batch.to_pylist():
-                # Escaping keeps a junk day such as ".." inside the output folder.
-                day = quote(report["dt"].replace("/", "-")).replace(".", "%2E")
                 paths = [f"{source_folder}/{piece['piece']}" for piece in report["pieces"]]
-                write_file(target, f"{target_folder}/{day}/{report['name']}.csv", read_blocks(source, paths))
+                file = f"{target_folder}/{_file_name(report['dt'], report['name'])}"
+                write_file(target, file, read_blocks(source, paths))
             yield batch.select(["dt", "name", "records"])
 
     listed = pieces.groupBy("dt", "name").agg(

@@ -2,35 +2,52 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auditsift.operators.frames import union_all
 from auditsift.schema import EVENT
+from auditsift.sinks.policy import TablePolicy
 from auditsift.workspace import exists, matching_paths, move_file, observe, temporary_folder
 
 MAX_ROWS_PER_FILE = 2_000_000
 
+# Spark files empty text under the same folder name as null.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A table with an ``account`` column, kept in one folder per value of the text columns ``divided_by``."""
+    """A table kept in one folder per value of the text columns ``divided_by``, of which ``dt`` is the first.
+
+    Rows that its ``policy`` doesn't admit are neither written nor read.
+    """
 
     path: str
     schema: StructType
     divided_by: tuple[str, ...] = ("dt",)
     sorted_by: tuple[str, ...] = ()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows; none if the table hasn't been written yet."""
-        if not exists(spark, self.path):
+    def policy(self, spark: SparkSession) -> TablePolicy:
+        """The limits that are stored with the table."""
+        return TablePolicy.load(spark, self.path)
+
+    def read(self, spark: SparkSession, days: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, if any. Given ``days``, only their folders are listed."""
+        paths = [self.path] if days is None else list(self._day_folders(spark, days))
+        if not paths or not exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
-        stored = spark.read.schema(self.schema).parquet(self.path).where(F.col("account").isNotNull())
-        # Spark files empty text under the same folder name as null.
+        stored = spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         folders = {name: F.coalesce(name, F.lit("")) for name in self.divided_by}
-        return stored.withColumns(folders).select(*self.schema.names)
+        return stored.withColumns(folders).where(self.policy(spark).admits()).select(*self.schema.names)
+
+    def folders(self, spark: SparkSession, days: Collection[str]) -> dict[tuple[str, ...], str]:
+        """The innermost folders of ``days``, by their values of ``divided_by``."""
+        inner = "".join(f"/{name}=*" for name in self.divided_by[1:])
+        paths = [path for day in self._day_folders(spark, days) for path in matching_paths(spark, day + inner)]
+        return {tuple(map(_folder_value, path.split("/")[-len(self.divided_by):])): path for path in paths}
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` fall into, and touch no other."""
@@ -39,18 +56,19 @@ class DailyTable:
     def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """Make ``rows`` the whole content of ``days``, and leave other days as they are.
 
-        Spark replaces only folders that get a row. One that is left without rows is therefore
-        replaced by a single blank row without an account, which ``read`` skips.
+        Spark replaces only folders that get a row. One that is left without rows is then replaced by
+        a file without rows.
         """
         spark = rows.sparkSession
-        if not exists(spark, self.path):
+        before = self.folders(spark, days)
+        if not before:
             self.replace_folders(rows)
             return
-        before = self.read(spark).where(F.col("dt").isin(*days)).select(*self.divided_by).distinct().collect()
         observed, observation = observe(self._balanced(rows), folders=F.collect_set(F.struct(*self.divided_by)))
         self._overwrite(observed)
-        if emptied := set(before) - set(observation.get["folders"]):
-            self.replace_folders(union_all([rows.limit(0), spark.createDataFrame(list(emptied))]))
+        nothing = rows.select(*self.schema.names).drop(*self.divided_by).limit(0)
+        for emptied in before.keys() - set(observation.get["folders"]):
+            nothing.write.parquet(before[emptied], mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as one file per task and folder, each of which appears whole or not at all.
@@ -60,10 +78,16 @@ class DailyTable:
         """
         spark = rows.sparkSession
         with temporary_folder(spark, "_append", parent=self.path) as staging:
-            self._writer(rows).parquet(f"{staging}/files")
+            self._writer(self._admitted(rows)).parquet(f"{staging}/files")
             for file in matching_paths(spark, f"{staging}/files/{'*/' * len(self.divided_by)}*.parquet"):
                 move_file(spark, file, self.path + file.removeprefix(f"{staging}/files"))
 
+    def _day_folders(self, spark: SparkSession, days: Collection[str]) -> list[str]:
+        return [path for path in matching_paths(spark, f"{self.path}/dt=*") if _folder_value(path) in days]
+
+    def _admitted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.policy(rows.sparkSession).admits())
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that divides and sorts ``rows`` as the table does, within the tasks they are in."""
         ordered = rows.select(*self.schema.names).sortWithinPartitions(*self.divided_by, *self.sorted_by)
@@ -71,7 +95,7 @@ class DailyTable:
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gives a small folder one file, and spreads a large one over many tasks."""
-        return rows.hint("rebalance", *self.divided_by)
+        return self._admitted(rows).hint("rebalance", *self.divided_by)
 
     def _overwrite(self, rows: DataFrame) -> None:
         writer = self._writer(rows).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
@@ -81,3 +105,8 @@ class DailyTable:
 def event_table(path: str, divided_by: tuple[str, ...] = ("dt", "region")) -> DailyTable:
     """The event table. Sorting by API lets a hunt skip the pages of all the calls it doesn't look for."""
     return DailyTable(path, EVENT, divided_by, sorted_by=("eventSource", "eventName", "account"))
+
+
+def _folder_value(folder: str) -> str:
+    value = folder.rpartition("=")[2]
+    return "" if value == _EMPTY_VALUE else unquote(value)

@@ -33,6 +33,12 @@ def folder_days(rows: DataFrame) -> list[str]:
     return sorted(row.dt for row in rows.select("dt").distinct().collect())
 
 
+def kilobytes_by_day(rows: DataFrame) -> dict[str, int]:
+    """For each ``dt`` of rows that come straight from files, the size of the files that hold any of them."""
+    files = rows.select("dt", "_metadata.file_path", "_metadata.file_size").distinct()
+    return {dt: size // 1024 for dt, size in files.groupBy("dt").sum("file_size").collect()}
+
+
 def on_day(rows: DataFrame, dt: str | None = None) -> DataFrame:
     """The rows of one folder day, by default today."""
     return rows.where(F.col("dt") == (today() if dt is None else dt))

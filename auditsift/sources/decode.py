@@ -6,6 +6,7 @@ column that maps its names to texts, and its members are looked up there. Spark
 objects that a query needs.
 """
 
+import secrets
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,8 @@ WHOLE_FILE = -1
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Read as text, the string "{}" and the object {} look alike. Strings that begin with a bracket,
-# plain or escaped, therefore carry a mark in front of it until they are stored.
-_MARK = "mark5f0c1e7a9b3d4c62"
+# plain or escaped, therefore carry a mark in front of it until they are stored. Each run draws its
+# own secret mark, so no value can hold it, not even one that an intruder chose.
 _QUOTE_BEFORE_BRACKET = r'"(?=[{\[]|\\u00[57][bB])'
 
 
@@ -34,7 +35,8 @@ def decode(files: DataFrame) -> DataFrame:
     ignored. The result has the columns of the event table, ``record_index``, ``is_object``, and for
     a faulty file or element its ``reason`` and ``content``. Save it before filtering on the reason.
     """
-    rows = _elements(files)
+    mark = f"m{secrets.token_hex(12)}"
+    rows = _elements(files, mark)
     objects = dict(_objects("record", F.when(F.col("is_object"), F.col("text")), RECORD))
     for path, text in objects.items():
         rows = rows.withColumn(path, _members(text)).withColumn(f"{path}_names", _lower_names(F.col(path)))
@@ -47,10 +49,11 @@ def decode(files: DataFrame) -> DataFrame:
         (parse_instant(_member_of("record", "eventTime")).isNull(), "bad_time"),
     ])
     typed = rows.select(
-        *[_typed("record", field) for field in RECORD], *ORIGIN.names,
+        *[_typed("record", field, mark) for field in RECORD], *ORIGIN.names,
         "record_index", "is_object", reason.alias("reason"), "text",
     )
-    return typed.withColumn("content", F.when(F.col("reason").isNotNull(), _unmarked(F.col("text")))).drop("text")
+    content = F.when(F.col("reason").isNotNull(), _unmarked(F.col("text"), mark))
+    return typed.withColumn("content", content).drop("text")
 
 
 def all_events(decoded: DataFrame) -> DataFrame:
@@ -68,16 +71,16 @@ def rejects(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*REJECT.names)
 
 
-def _elements(files: DataFrame) -> DataFrame:
+def _elements(files: DataFrame, mark: str) -> DataFrame:
     """The ``text`` of each element, or of the whole file unless that is one object with a ``Records`` array.
 
     The parser ignores what follows a value, and salvages what it can of a broken one. It only gets
     to a second value behind the body if the body was sound.
     """
-    marked = F.regexp_replace("body", _QUOTE_BEFORE_BRACKET, f'"{_MARK}')
-    framed = F.concat(F.lit("["), marked, F.lit(f',{{"{_MARK}":true}}]'))
-    parsed = F.from_json(framed, f"array<struct<Records: array<string>, {_MARK}: boolean>>", _STRICT)
-    texts = bind(parsed, lambda pair: F.when(F.get(pair, 1)[_MARK], F.get(pair, 0)["Records"]))
+    marked = F.regexp_replace("body", _QUOTE_BEFORE_BRACKET, f'"{mark}')
+    framed = F.concat(F.lit("["), marked, F.lit(f',{{"{mark}":true}}]'))
+    parsed = F.from_json(framed, f"array<struct<Records: array<string>, {mark}: boolean>>", _STRICT)
+    texts = bind(parsed, lambda pair: F.when(F.get(pair, 1)[mark], F.get(pair, 0)["Records"]))
 
     def numbered(text: Column, index: Column) -> Column:
         return F.struct(index.alias("record_index"), text.alias("text"))
@@ -116,23 +119,23 @@ def _member_of(path: str, name: str) -> Column:
     return _member(F.col(path), F.col(f"{path}_names"), name)
 
 
-def _typed(path: str, field: StructField) -> Column:
+def _typed(path: str, field: StructField, mark: str) -> Column:
     kind, text = field.dataType, _member_of(path, field.name)
     if isinstance(kind, StructType):
         inner = f"{path}_{field.name}"
-        value = F.when(F.col(inner).isNotNull(), F.struct(*[_typed(inner, part) for part in kind]))
+        value = F.when(F.col(inner).isNotNull(), F.struct(*[_typed(inner, part, mark) for part in kind]))
     elif isinstance(kind, ArrayType):
         items = F.when(text.startswith("["), F.from_json(text, "array<string>", _STRICT))
-        value = F.transform(F.transform(items, _members), lambda members: _flat_struct(members, kind.elementType))
+        value = F.transform(F.transform(items, _members), lambda members: _flat_struct(members, kind.elementType, mark))
     else:
-        value = _unmarked(text)
+        value = _unmarked(text, mark)
     return value.alias(field.name)
 
 
-def _flat_struct(members: Column, shape: StructType) -> Column:
-    texts = [_unmarked(_member(members, _lower_names(members), name)).alias(name) for name in shape.names]
+def _flat_struct(members: Column, shape: StructType, mark: str) -> Column:
+    texts = [_unmarked(_member(members, _lower_names(members), name), mark).alias(name) for name in shape.names]
     return F.when(members.isNotNull(), F.struct(*texts))
 
 
-def _unmarked(text: Column) -> Column:
-    return F.replace(text, F.lit(_MARK))
+def _unmarked(text: Column, mark: str) -> Column:
+    return F.replace(text, F.lit(mark))

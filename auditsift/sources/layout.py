@@ -3,19 +3,17 @@
 A key reads ``AWSLogs/<account>/CloudTrail/<region>/<yyyy>/<MM>/<dd>/<name>.json.gz``.
 """
 
-import re
 from collections.abc import Sequence
-from datetime import date, timedelta
-from itertools import groupby
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditsift.functions.columns import ColumnOrName, column
+from auditsift.sources.days import from_dt, on_day
 
 TOP_FOLDER = "AWSLogs"
 TRAIL_FOLDER = "CloudTrail"
-FILE_GLOB = "*.json.gz"
 
 _KEY = rf"\A{TOP_FOLDER}/(\d{{12}})/{TRAIL_FOLDER}/([^/]+)/(\d{{4}}/\d\d/\d\d)/[^/]+\.json\.gz\z"
 
@@ -31,23 +29,36 @@ def key_folders(key: ColumnOrName = "object_key") -> list[Column]:
     return [F.regexp_extract(key, _KEY, group).alias(name) for group, name in enumerate(names, start=1)]
 
 
-def day_folders_glob(regions: Sequence[str] | None, first: date, last: date) -> str:
-    """A glob for the day folders of all accounts in some or all regions, from ``first`` through ``last``.
-
-    Days are grouped by month, so resolving it lists each month's folder once.
-    """
-    days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    months = [
-        f"{year:04}/{month:02}/" + _either([f"{day.day:02}" for day in group])
-        for (year, month), group in groupby(days, key=lambda day: (day.year, day.month))
-    ]
-    region_glob = "*" if regions is None else _either([_literal(region) for region in dict.fromkeys(regions)])
-    return f"{TOP_FOLDER}/*/{TRAIL_FOLDER}/{region_glob}/{_either(months)}"
+def listed_kilobytes(listing: DataFrame, dt: str) -> int:
+    """The size of one day's log files in a listing of ``object_key`` and ``size_bytes``."""
+    logs = on_day(listing.where(in_layout()).select(*key_folders(), "size_bytes"), dt)
+    return (logs.agg(F.sum("size_bytes")).first()[0] or 0) // 1024
 
 
-def _literal(name: str) -> str:
-    return re.sub(r"([\\*?\[\]{},])", r"\\\1", name)
+@dataclass(frozen=True)
+class LogScope:
+    """The log folders of some ``regions`` and of the days from ``first_dt`` through ``last_dt``.
 
+    None is no limit. With a limit on days, a folder that is no real date lies outside.
+    """
 
-def _either(choices: Sequence[str]) -> str:
-    return "{" + ",".join(choices) + "}"
+    regions: Sequence[str] | None = None
+    first_dt: str | None = None
+    last_dt: str | None = None
+
+    def __post_init__(self) -> None:
+        if any(dt is not None and from_dt(dt) is None for dt in (self.first_dt, self.last_dt)):
+            raise ValueError(f"Days must be real dates written yyyy/MM/dd, not {self.first_dt!r} and {self.last_dt!r}.")
+
+    def reaches(self, key: str) -> bool:
+        """Whether a file, or anything in a folder, can be in scope."""
+        parts = key.split("/")
+        if len(parts) > 2 and parts[2] != TRAIL_FOLDER:
+            return False
+        if len(parts) > 3 and self.regions is not None and parts[3] not in self.regions:
+            return False
+        if len(parts) < 5 or not (self.first_dt or self.last_dt):
+            return True
+        day = "/".join(parts[4:7])
+        in_range = (self.first_dt or day)[:len(day)] <= day <= (self.last_dt or day)[:len(day)]
+        return in_range and (len(parts) < 7 or from_dt(day) is not None)

@@ -1,118 +1,100 @@
-"""Reading delivered gzip log files straight from their folders, with no catalog to keep up."""
+"""Reading delivered gzip log files straight from their folders, with no catalog to keep up.
+
+Tasks list the folders and open the files. Spark's own file source would hold every name of the bucket
+in one process, hide names that begin with ``_`` or ``.``, and fail on a name with a colon.
+"""
 
 import gzip
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditsift.sources.days import from_dt, today
+from auditsift.operators.frames import constant_rows
 from auditsift.sources.decode import all_events, decode
-from auditsift.sources.layout import FILE_GLOB, day_folders_glob, in_layout
+from auditsift.sources.layout import TOP_FOLDER, LogScope, in_layout
 from auditsift.task_files import open_folder, read_file
-from auditsift.workspace import qualified
-
-FILES_PER_BATCH = 100_000
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_FILES_PER_FETCH = 32
-_BYTES_PER_TASK = 16 << 20
+from auditsift.workspace import checkpoint, qualified
 
+_LISTING = "object_key string, size_bytes bigint, modified_micros bigint"
+_ENTRIES_PER_BATCH = 4096
+_FILES_PER_FETCH = 64
+# The levels that each listing step goes down: to the accounts, to their day folders, and to the files.
+_LEVELS_PER_STEP = (1, 5, 1)
+_FILE_DEPTH = sum(_LEVELS_PER_STEP)
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every log file under ``root`` as ``object_key``, ``delivered_at`` and ``body``."""
-    archives = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=FILE_GLOB)
-    return _unpacked(archives, root)
 
+def list_files(spark: SparkSession, root: str, scope: LogScope = LogScope()) -> DataFrame:
+    """The log files under ``root`` as ``object_key``, ``size_bytes`` and ``modified_at``, listed now.
 
-def read_files_in_range(
-    spark: SparkSession, root: str, regions: Sequence[str] | None, first_dt: str, last_dt: str | None = None
-) -> DataFrame:
-    """Like ``read_files`` for some regions and days only; other day folders aren't even listed.
-
-    None means all regions. Both days are included, and the last defaults to today. Missing folders
-    are no error.
+    Folders outside ``scope`` aren't entered, and missing ones are no error.
     """
-    first, last = from_dt(first_dt), from_dt(last_dt or today())
-    if first is None or last is None:
-        raise ValueError(f"Days must be real dates written yyyy/MM/dd, not {first_dt!r} and {last_dt!r}.")
-    if (regions is None or regions) and first <= last:
-        try:
-            folders = f"{root}/{day_folders_glob(regions, first, last)}"
-            return _unpacked(spark.read.load(folders, "binaryFile", pathGlobFilter=FILE_GLOB), root)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-    return _unpacked(spark.createDataFrame([], _BINARY_FILE), root)
+    descend = partial(_descend, qualified(spark, root), scope)
+    entries = constant_rows(spark, [(TOP_FOLDER,)], "object_key string")
+    for step, levels in enumerate(_LEVELS_PER_STEP):
+        dealt = entries.repartition(spark.sparkContext.defaultParallelism, "object_key") if step else entries
+        entries = dealt.mapInArrow(partial(descend, levels), _LISTING)
+    modified = F.timestamp_micros("modified_micros").alias("modified_at")
+    return checkpoint(entries.where(in_layout()).select("object_key", "size_bytes", modified))
 
 
 def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
-    """Like ``read_files`` for the log files in a storage listing, for buckets too large to list on the fly.
+    """The log files of a listing, which may be a stream, as ``object_key``, ``delivered_at`` and ``body``.
 
-    Spark keeps the names of all files it lists in one process. Here each task opens the files of its
-    own rows instead. A file that is gone gets a null body.
+    A file that is gone or damaged gets a null body, and so reaches the quarantine.
     """
     spark = listing.sparkSession
-    location = qualified(spark, root)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, folder = open_folder(location)
-        for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_FETCH):
-                entries = batch.slice(start, _FILES_PER_FETCH)
-                contents = [read_file(filesystem, f"{folder}/{key}") for key in entries["object_key"].to_pylist()]
-                yield entries.append_column("content", pa.array(contents, pa.binary()))
-
-    logs = listing.where(in_layout())
-    listed_bytes = logs.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, listed_bytes // _BYTES_PER_TASK)
-    entries = logs.select("object_key", F.col("modified_at").alias("delivered_at")).repartition(tasks, "object_key")
-    fetched = entries.mapInArrow(fetch, "object_key string, delivered_at timestamp, content binary")
-    return fetched.select(*entries.columns, _gunzip(F.col("content")).alias("body"))
-
-
-def stream_files(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Like ``read_files``, as a stream that picks up new files, oldest first."""
-    archives = spark.readStream.load(
-        root, "binaryFile", _BINARY_FILE,
-        recursiveFileLookup=True, pathGlobFilter=FILE_GLOB, maxFilesPerTrigger=files_per_batch,
-        # By default Spark skips files a week older than the newest, such as those of a restored archive.
-        maxFileAge="36500d",
+    entries = listing.where(in_layout()).select("object_key", F.col("modified_at").alias("delivered_at"))
+    dealt = entries.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "object_key")
+    return dealt.mapInArrow(
+        partial(_fetch, qualified(spark, root)), "object_key string, delivered_at timestamp, body string"
     )
-    return _unpacked(archives, root)
 
 
-def read_events(spark: SparkSession, root: str) -> DataFrame:
+def read_files(spark: SparkSession, root: str, scope: LogScope = LogScope()) -> DataFrame:
+    """List and read the log files under ``root``."""
+    return read_listed_files(list_files(spark, root, scope), root)
+
+
+def read_events(spark: SparkSession, root: str, scope: LogScope = LogScope()) -> DataFrame:
     """The log files under ``root`` as rows of the event table."""
-    return all_events(decode(read_files(spark, root)))
+    return all_events(decode(read_files(spark, root, scope)))
 
 
-def _unpacked(archives: DataFrame, root: str) -> DataFrame:
-    prefix = qualified(archives.sparkSession, root).rstrip("/") + "/"
-    return archives.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
-        F.col("modificationTime").alias("delivered_at"),
-        _gunzip(F.col("content")).alias("body"),
-    )
+def _descend(root: str, scope: LogScope, levels: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, folder = open_folder(root)
 
+    def below(parent: str, remaining: int) -> Iterator[tuple[str, int, int]]:
+        for entry in filesystem.get_file_info(fs.FileSelector(f"{folder}/{parent}", allow_not_found=True)):
+            key = f"{parent}/{entry.base_name}"
+            if entry.is_file != (key.count("/") == _FILE_DEPTH) or not scope.reaches(key):
+                continue
+            if remaining > 1:
+                yield from below(key, remaining - 1)
+            else:
+                yield key, entry.size or 0, (entry.mtime_ns or 0) // 1000
 
-def _gunzip(content: Column) -> Column:
-    """The text of a gzip archive; null if it is damaged.
+    found = (entry for batch in batches for key in batch["object_key"].to_pylist() for entry in below(key, levels))
+    while some := list(islice(found, _ENTRIES_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*some))), names=["object_key", "size_bytes", "modified_micros"])
 
-    Spark's text reader would either fail the job on a damaged archive or skip it without a trace.
-    A null body reaches the quarantine like any other unreadable file.
-    """
-    def unpack(archive: bytes) -> str | None:
-        try:
-            return gzip.decompress(archive).decode("utf-8", errors="replace")
-        except (OSError, EOFError, zlib.error):
-            return None
 
-    def unpack_batch(archives: pd.Series) -> pd.Series:
-        return archives.map(unpack, na_action="ignore")
+def _fetch(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, folder = open_folder(root)
+    for batch in batches:
+        for start in range(0, batch.num_rows, _FILES_PER_FETCH):
+            entries = batch.slice(start, _FILES_PER_FETCH)
+            bodies = [_unpack(read_file(filesystem, f"{folder}/{key}")) for key in entries["object_key"].to_pylist()]
+            yield entries.append_column("body", pa.array(bodies, pa.string()))
+
 
-    return F.pandas_udf(unpack_batch, "string")(content)
+def _unpack(archive: bytes | None) -> str | None:
+    try:
+        return None if archive is None else gzip.decompress(archive).decode("utf-8", errors="replace")
+    except (OSError, EOFError, zlib.error):
+        return None

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from auditsift.functions import fields
 from auditsift.sinks.archive import restored_deliveries
-from auditsift.sources.decode import all_events, decode
-from auditsift.sources.log_files import read_events, read_files_in_range
+from auditsift.sources.days import today
+from auditsift.sources.layout import LogScope
+from auditsift.sources.log_files import read_events
 
 HOME_REGIONS = ("ap-southeast-2", "us-east-1")
 
@@ -46,6 +47,9 @@ def scan_partition_range(
     spark: SparkSession, data_dir: str, regions: tuple[str, ...] = HOME_REGIONS,
     first_dt: str = "2025/03/16", last_dt: str | None = "2025/03/31",
 ) -> DataFrame:
-    """Summarise the log folders of chosen regions and days, opening no other file."""
-    files = read_files_in_range(spark, restored_deliveries(spark, data_dir), regions, first_dt, last_dt)
-    return folder_contents(all_events(decode(files)))
+    """Summarise the log folders of chosen regions and days, opening no other file.
+
+    Without a last day, the range ends today.
+    """
+    scope = LogScope(regions, first_dt, last_dt or today())
+    return folder_contents(read_events(spark, restored_deliveries(spark, data_dir), scope))

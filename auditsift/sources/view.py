@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from auditsift.sources.days import from_dt, today
+
 EVENT_VIEW = "audit_log"
+DAY_PLACEHOLDER = "__DT__"
 
 # Functions that SQL hunts over audit logs commonly rely on and that Spark lacks.
 _SQL_FUNCTIONS = (
@@ -18,3 +21,16 @@ def name_events(events: DataFrame, view: str = EVENT_VIEW) -> None:
     events.createOrReplaceTempView(view)
     for function in _SQL_FUNCTIONS:
         events.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
+
+
+def run_sql(events: DataFrame, statement: str, dt: str | None = None, view: str = EVENT_VIEW) -> DataFrame:
+    """Run Spark SQL in which the events are called ``view``, for one day that is today by default.
+
+    ``:dt`` is bound to the day as a value. ``__DT__`` is replaced by it anywhere in the text, and only
+    by a real date. Either way, nothing in the day can change the statement.
+    """
+    dt = today() if dt is None else dt
+    if DAY_PLACEHOLDER in statement and from_dt(dt) is None:
+        raise ValueError(f"{DAY_PLACEHOLDER} needs a real date written yyyy/MM/dd, not {dt!r}.")
+    name_events(events, view)
+    return events.sparkSession.sql(statement.replace(DAY_PLACEHOLDER, dt), args={"dt": dt})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
 from auditsift.functions.columns import present
-from auditsift.functions.times import MINUTE, bucket_number, bucket_start, shifted, whole_seconds
+from auditsift.functions.times import HOUR, MINUTE, bucket_number, bucket_start, shifted, whole_seconds
 from auditsift.hunts.account_creation import AccountCreation
 from auditsift.hunts.base import event_findings
 from auditsift.hunts.bucket_weakening import BucketWeakening
@@ -15,16 +15,19 @@ from auditsift.hunts.discovery_burst import DiscoveryBurst
 from auditsift.hunts.logging_tamper import START, STOP
 from auditsift.hunts.privilege_escalation import PrivilegeEscalation
 from auditsift.sources.tables import load_events
-from auditsift.streaming.feed import ANY_LATENESS, DEFAULT_LATENESS, timed_events
+from auditsift.streaming.feed import ANY_LATENESS, CLOCK_LEAD, DEFAULT_LATENESS, timed_events
 from auditsift.streaming.replay import replay_to_table
 from auditsift.visibility.outages import TRAIL, switches_logging
 
-# All that these detections read. A replay need not copy the other columns.
+# All that these detections read besides the request. A replay need not copy the other columns.
 _COLUMNS = (
     "account", "dt", "delivered_at", "eventTime", "eventSource", "eventName", "userIdentity",
-    "sourceIPAddress", "errorCode", "readOnly", "requestParameters",
+    "sourceIPAddress", "errorCode", "readOnly",
 )
 
+# An alert on a stopped trail comes only once the lateness has passed, so that job waits less than the others.
+ALERT_LATENESS = HOUR
+
 
 def stateless_findings(stream: DataFrame) -> DataFrame:
     """Account-creation and bucket-weakening findings with their ``target``. No event is ever too late."""
@@ -39,7 +42,7 @@ def discovery_bursts(
     """Rated discovery buckets, each emitted once no more events can arrive for it."""
     columns = ["account", fields.principal(), "sourceIPAddress", "eventName", "eventSource"]
     buckets = timed_events(stream, hunt.keeps(), columns, lateness_seconds).groupBy(
-        F.window("clock", f"{hunt.bucket_seconds} seconds"),
+        F.window("clock", f"{hunt.bucket_seconds} seconds", startTime=f"{CLOCK_LEAD % hunt.bucket_seconds} seconds"),
         "account", bucket_start("event_time", hunt.bucket_seconds).alias("bucket_start"),
         "principal", "sourceIPAddress",
     ).agg(*hunt.measures())
@@ -81,7 +84,7 @@ def quick_grants(
 
 
 def unrestored_trails(
-    stream: DataFrame, lateness_seconds: int = DEFAULT_LATENESS, grace_minutes: int = 15
+    stream: DataFrame, lateness_seconds: int = ALERT_LATENESS, grace_minutes: int = 15
 ) -> DataFrame:
     """Stops of a trail that no start follows within ``grace_minutes``, by event time.
 
@@ -115,8 +118,6 @@ def activity_sessions(
     stream: DataFrame, lateness_seconds: int = DEFAULT_LATENESS, gap_seconds: int = 15 * MINUTE
 ) -> DataFrame:
     """Each caller's calls cut into sessions wherever more than ``gap_seconds`` pass. A late call can join two."""
-    # A caller's sessions are merged in one task. Merging before the shuffle sends it sessions, not calls.
-    stream.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     columns = ["account", fields.principal(), "sourceIPAddress", "errorCode", "readOnly"]
     return (
         timed_events(stream, filters.strictly_direct() & present(fields.principal()), columns, lateness_seconds)
@@ -130,13 +131,13 @@ def activity_sessions(
     )
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_events(spark, data_dir).select(*_COLUMNS)
+def _history(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
+    return load_events(spark, data_dir).select(*_COLUMNS, *further)
 
 
 def stream_stateless_hunts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event table through the two hunts that need no state."""
-    return replay_to_table(_history(spark, data_dir), stateless_findings)
+    return replay_to_table(_history(spark, data_dir, "requestParameters"), stateless_findings)
 
 
 def stream_discovery_burst(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,12 +147,14 @@ def stream_discovery_burst(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_create_then_grant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event table through the alert on users that are granted privileges at once."""
-    return replay_to_table(_history(spark, data_dir), partial(quick_grants, lateness_seconds=ANY_LATENESS))
+    events = _history(spark, data_dir, "requestParameters")
+    return replay_to_table(events, partial(quick_grants, lateness_seconds=ANY_LATENESS))
 
 
 def stream_logging_not_restored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event table through the alert on trails that stay stopped."""
-    return replay_to_table(_history(spark, data_dir), partial(unrestored_trails, lateness_seconds=ANY_LATENESS))
+    events = _history(spark, data_dir, "requestParameters")
+    return replay_to_table(events, partial(unrestored_trails, lateness_seconds=ANY_LATENESS))
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

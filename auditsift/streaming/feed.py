@@ -11,6 +11,7 @@ from auditsift.functions import fields
 from auditsift.functions.columns import ColumnOrName, present
 from auditsift.functions.times import DAY, shifted
 from auditsift.schema import EVENT
+from auditsift.session import MERGE_SESSIONS_LOCALLY
 from auditsift.sinks.tables import DailyTable
 
 # Nearly all events arrive within twenty minutes, and the stragglers within two days.
@@ -19,16 +20,20 @@ DEFAULT_LATENESS = 3 * DAY
 # A lateness that no four-digit year can exceed, for runs that must not drop anything.
 ANY_LATENESS = 20_000 * 366 * DAY
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_ROWS_PER_STATE_PARTITION = 25_000
+BYTES_PER_BATCH = 64 << 30
 
+# Spark takes any time up to 1970 for late from the start. The clock runs this far ahead of event time,
+# which puts every four-digit year after that.
+CLOCK_LEAD = 2_000 * 366 * DAY
 
-def stream_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream of events.
+
+def stream_events(spark: SparkSession, folder: str, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
+    """The Parquet files that appear in a folder, as a stream of events. None takes all new files in one batch.
 
     If the folder is divided, as the table that ingest keeps is, it must hold a file before the job starts.
     """
-    return spark.readStream.schema(EVENT).parquet(folder)
+    bound = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
+    return spark.readStream.schema(EVENT).options(**bound).parquet(folder)
 
 
 def timed_events(
@@ -40,22 +45,23 @@ def timed_events(
     their older state. All events advance the clock, kept or not, or a job that waits for rare
     events would see no time pass between them. So does a tick: a row with only a delivery time.
 
-    An event dated far beyond its own delivery would make all others look late. It is kept, but
-    counts for the clock as made when it was delivered.
+    An event dated far beyond its own delivery would make all others look late, so it moves the
+    watermark only to its delivery. Windows always go by event time, and its own stays open until then.
     """
     is_tick = F.col("account").isNull()
     far_ahead = F.col("event_time") > shifted("delivered_at", lateness_seconds // 2)
-    time = F.when(is_tick | far_ahead, F.col("delivered_at")).otherwise(F.col("event_time"))
-    # Spark takes any time up to 1970 for late from the start, so the clock never reads that early.
-    clock = F.greatest(time, F.timestamp_seconds(F.lit(DAY)))
+    credible = F.when(is_tick | far_ahead, F.col("delivered_at")).otherwise(F.col("event_time"))
+    progress = F.coalesce(shifted(credible, CLOCK_LEAD), F.timestamp_seconds(F.lit(0)))
     kept = F.when(keeps & present("event_time"), F.struct("event_time", *columns))
-    return (
+    watermarked = (
         stream.withColumn("event_time", fields.event_time())
-        .select(clock.alias("clock"), kept.alias("kept"))
-        .withWatermark("clock", f"{lateness_seconds} seconds")
-        # A generator drops the other rows, because Spark would move a filter in front of the watermark.
-        .select("clock", F.inline(F.when(present("kept"), F.array("kept"))))
+        .select(progress.alias("progress"), kept.alias("kept"))
+        .withWatermark("progress", f"{lateness_seconds} seconds")
     )
+    # Stateful steps hold the watermark against whichever column has its metadata.
+    clock = shifted("event_time", CLOCK_LEAD).alias("clock", metadata=watermarked.schema["progress"].metadata)
+    # A generator drops the other rows, because Spark would move a filter in front of the watermark.
+    return watermarked.select(F.inline(F.when(present("kept"), F.array("kept")))).select(clock, "*")
 
 
 def append_to_table(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
@@ -73,17 +79,22 @@ def store_batch(table: DailyTable, rows: DataFrame, batch_id: int) -> None:
     table.replace_folders(rows.withColumn("batch", F.lit(str(batch_id))))
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, expected_rows: int | None = None) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> None:
     """Resume a job from its checkpoint, process what has arrived since, and stop.
 
-    A job keeps the number of state partitions that it first started with, and each costs files in
-    every batch. A job whose whole input is known can pass ``expected_rows`` to get no more than it needs.
+    A job keeps the number of ``state_partitions`` that it first started with, by default one per core.
     """
-    configured = spark.conf.get(_PARTITIONS)
-    if expected_rows is not None:
-        spark.conf.set(_PARTITIONS, min(int(configured), 1 + expected_rows // _MIN_ROWS_PER_STATE_PARTITION))
+    own = {
+        "spark.sql.shuffle.partitions": state_partitions or spark.sparkContext.defaultParallelism,
+        MERGE_SESSIONS_LOCALLY: "true",
+    }
+    # A job copies the session's settings when it starts, so they can be put back right after.
+    before = {name: spark.conf.get(name) for name in own}
     try:
+        for name, value in own.items():
+            spark.conf.set(name, value)
         query = writer.trigger(availableNow=True).start()
     finally:
-        spark.conf.set(_PARTITIONS, configured)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     query.awaitTermination()

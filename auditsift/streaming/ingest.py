@@ -12,24 +12,29 @@ from auditsift.schema import EVENT, RECORD, REJECT
 from auditsift.sinks.archive import write_archive
 from auditsift.sinks.tables import DailyTable
 from auditsift.sources.decode import accepted_events, decode, rejects
-from auditsift.sources.log_files import FILES_PER_BATCH, stream_files
-from auditsift.sources.tables import load_deliveries
+from auditsift.sources.layout import LogScope
+from auditsift.sources.log_files import list_files, read_listed_files
+from auditsift.sources.tables import SCHEMAS, load_deliveries
 from auditsift.streaming.feed import ANY_LATENESS, DEFAULT_LATENESS, batch_table, catch_up, store_batch
-from auditsift.workspace import scratch_folder, temporary_folder
+from auditsift.workspace import make_folder, scratch_folder, temporary_folder
 
-_USUAL_RECORDS_PER_FILE = 25
+FILES_PER_BATCH = 100_000
 
 
 @dataclass(frozen=True)
 class Ingest:
-    """A streaming load, with its event table, quarantine and checkpoint under ``root``.
+    """A streaming load, with its inbox, event table, quarantine and checkpoint under ``root``.
 
-    An event is remembered for ``lateness_seconds`` after its first delivery. Going by delivery time
-    means that no record is lost for being old, and no wrong clock in a record can affect others.
+    New log files are entered in the inbox, a Parquet table. The stream follows that table and its
+    tasks open the files, so it tracks one name per batch and never lists the bucket itself.
+
+    An event is remembered for ``lateness_seconds`` after it was first loaded. Going by load time means
+    that nothing is lost for being old, not even a restored file, and no wrong clock can affect others.
     """
 
     root: str
     lateness_seconds: int = DEFAULT_LATENESS
+    files_per_batch: int = FILES_PER_BATCH
 
     @property
     def events(self) -> DailyTable:
@@ -41,8 +46,22 @@ class Ingest:
         """Unreadable files, and records without the id or time by which copies are recognised."""
         return batch_table(f"{self.root}/quarantine", REJECT, "dt")
 
-    def writer(self, files: DataFrame) -> DataStreamWriter:
-        """The job for a stream of log files. Each file is decoded once for both tables."""
+    def load(self, spark: SparkSession, log_root: str, scope: LogScope = LogScope()) -> None:
+        """Find the new log files in ``scope``, and run the stream until it has loaded them."""
+        self.announce(list_files(spark, log_root, scope))
+        catch_up(spark, self.writer(spark, log_root))
+
+    def announce(self, listing: DataFrame) -> None:
+        """Enter the files of a listing in the inbox, unless it has them already."""
+        make_folder(listing.sparkSession, self._inbox)
+        known = listing.sparkSession.read.schema(SCHEMAS["log_listing"]).parquet(self._inbox)
+        new = listing.select(*known.columns).join(known, "object_key", "left_anti").hint("rebalance")
+        new.write.option("maxRecordsPerFile", self.files_per_batch).parquet(self._inbox, "append")
+
+    def writer(self, spark: SparkSession, log_root: str) -> DataStreamWriter:
+        """The job that loads the files in the inbox. Each is decoded once for both tables."""
+        inbox = spark.readStream.schema(SCHEMAS["log_listing"]).option("maxFilesPerTrigger", 1).parquet(self._inbox)
+        files = read_listed_files(inbox, log_root)
         reason = first_match([
             (~F.col("is_object"), F.col("reason")),
             (F.col("event_time").isNull(), "bad_time"),
@@ -54,11 +73,16 @@ class Ingest:
             "content": F.when(set_aside, F.coalesce("content", F.when(F.col("is_object"), as_json))),
             # A set-aside record is identified by its place in its file, so none counts as a copy.
             "place": F.when(set_aside, F.struct("source_file", "record_index")),
+            "loaded_at": F.current_timestamp(),
         })
-        watermarked = records.withWatermark("delivered_at", f"{self.lateness_seconds} seconds")
+        watermarked = records.withWatermark("loaded_at", f"{self.lateness_seconds} seconds")
         unique = watermarked.dropDuplicatesWithinWatermark(["account", "eventId", "event_time", "eventName", "place"])
         return unique.writeStream.foreachBatch(self._store).option("checkpointLocation", f"{self.root}/checkpoint")
 
+    @property
+    def _inbox(self) -> str:
+        return f"{self.root}/inbox"
+
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -71,9 +95,8 @@ class Ingest:
 
 def stream_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Load the pending deliveries as a stream of gzip files, and list the stored events."""
-    ingest = Ingest(scratch_folder(spark, "ingest"), ANY_LATENESS)
     with temporary_folder(spark, "deliveries") as root:
         files = write_archive(load_deliveries(spark, data_dir), root)
-        writer = ingest.writer(stream_files(spark, root, min(FILES_PER_BATCH, files // batches + 1)))
-        catch_up(spark, writer, expected_rows=files * _USUAL_RECORDS_PER_FILE)
+        ingest = Ingest(scratch_folder(spark, "ingest"), ANY_LATENESS, min(FILES_PER_BATCH, files // batches + 1))
+        ingest.load(spark, root)
     return ingest.events.read(spark).select("account", "eventId", fields.event_time(), "eventName", "source_file")

@@ -1,7 +1,7 @@
 """Keeping the hunts that correlate events current, however late those events come.
 
 These hunts relate events over a whole day, so a late one can change findings already stored.
-Instead of holding state, each batch hunts again through the days that it touches.
+Instead of holding state, each batch hunts again through the accounts and days that it touches.
 """
 
 from dataclasses import dataclass
@@ -13,18 +13,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from auditsift.hunts.auth_anomalies import AuthAnomalies
-from auditsift.hunts.base import FINDING
+from auditsift.hunts.base import FINDING, SCOPE
 from auditsift.hunts.logging_tamper import LoggingTamper
 from auditsift.hunts.pack import picked_calls
 from auditsift.hunts.privilege_escalation import PrivilegeEscalation
 from auditsift.operators.frames import union_all
+from auditsift.operators.joins import broadcast_if_small, lookup
 from auditsift.schema import EVENT
 from auditsift.sinks.tables import DailyTable
 from auditsift.sources.days import folder_days
 from auditsift.sources.tables import load_events
 from auditsift.streaming.feed import batch_table, store_batch
 from auditsift.streaming.replay import replay
-from auditsift.workspace import scratch_folder
+from auditsift.workspace import checkpoint, scratch_folder
 
 RELATED_FINDING = StructType([*FINDING, StructField("related_time", TimestampType())])
 
@@ -63,11 +64,20 @@ class DayRefresh:
         return each_batch.option("checkpointLocation", f"{self.root}/checkpoint")
 
     def absorb(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch and replace the findings of its days. Doing so twice changes nothing."""
+        """Store a batch and replace the findings of its accounts and days. Doing so twice changes nothing."""
+        touched = broadcast_if_small(batch.select(*SCOPE).distinct())
+        if not (days := folder_days(touched)):
+            return
+        resumed = any(stored == str(batch_id) for _, stored in self.events.folders(spark, days))
         store_batch(self.events, batch, batch_id)
-        received = self.events.read(spark)
-        if days := folder_days(received.where(F.col("batch") == str(batch_id))):
-            self.findings.replace_days(correlated_findings(received.where(F.col("dt").isin(days))), days)
+        received = self.events.read(spark, days)
+        if resumed:
+            # The stop may have come while these days' findings were being replaced, so none is relied on.
+            current = correlated_findings(received)
+        else:
+            unaffected = checkpoint(lookup(self.findings.read(spark, days), touched, SCOPE, "left_anti"))
+            current = unaffected.unionByName(correlated_findings(lookup(received, touched, SCOPE, "left_semi")))
+        self.findings.replace_days(current, days)
 
 
 def stream_refresh_days(spark: SparkSession, data_dir: str) -> DataFrame:

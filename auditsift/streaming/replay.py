@@ -20,16 +20,17 @@ def replay(events: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batc
     spark = events.sparkSession
     delivered = F.col("delivered_at")
     shares = [number / batches for number in range(batches)]
-    rows, starts = events.agg(F.count("*"), F.percentile_approx(F.unix_micros(delivered), shares, 100)).first()
+    starts = events.agg(F.percentile_approx(F.unix_micros(delivered), shares, 100)).first()[0]
     cuts = [F.timestamp_micros(F.lit(micros)) for micros in (starts or [])[1:]]
     tick = spark.range(1, numPartitions=1).select(F.timestamp_seconds(F.lit(2 * ANY_LATENESS)).alias("delivered_at"))
 
     with temporary_folder(spark, "inbox") as inbox:
-        writer = job(stream_events(spark, inbox))
+        # Each delivery is one batch, or the tick could be read before events that came with it.
+        writer = job(stream_events(spark, inbox, bytes_per_batch=None))
 
         def deliver(batch: DataFrame) -> None:
             batch.write.parquet(inbox, "append")
-            catch_up(spark, writer, rows)
+            catch_up(spark, writer)
 
         remaining = events
         for cut in cuts:

@@ -1,5 +1,6 @@
 """File access from inside tasks, where Spark's readers and writers can't be told which files to use."""
 
+import os
 import posixpath
 import re
 import uuid
@@ -18,10 +19,11 @@ def open_folder(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
 
 
-def write_file(filesystem: fs.FileSystem, path: str, blocks: Iterable[bytes]) -> None:
+def write_file(filesystem: fs.FileSystem, path: str, blocks: Iterable[bytes], modified_ns: int | None = None) -> None:
     """Write a file under a hidden name and then move it into place.
 
-    Readers never see half a file, and two attempts of one task can't mix their bytes.
+    Readers never see half a file, and two attempts of one task can't mix their bytes. The time of
+    modification can be set on a mounted disk; an object store keeps its own.
     """
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
@@ -29,6 +31,8 @@ def write_file(filesystem: fs.FileSystem, path: str, blocks: Iterable[bytes]) ->
     with filesystem.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as sink:
         for block in blocks:
             sink.write(block)
+    if modified_ns is not None and isinstance(filesystem, fs.LocalFileSystem):
+        os.utime(draft, ns=(modified_ns, modified_ns))
     filesystem.move(draft, path)
 
 

@@ -7,7 +7,7 @@ folders are made inside one new folder per run, which is removed when the applic
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -113,6 +113,22 @@ def move_file(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def create_text_file(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new small file, which appears whole or not at all."""
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    filesystem, path = _locate(spark, draft)
+    with closing(filesystem.create(path)) as stream:
+        stream.write(text.encode())
+    move_file(spark, draft, location)
+
+
+def read_text_file(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    filesystem, path = _locate(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, path = _locate(spark, location)

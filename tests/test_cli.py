@@ -39,7 +39,7 @@ def test_hunt_reads_raw_logs_and_exits_with_an_error_if_a_hunt_failed(run, tmp_p
     status, printed = run("hunt 2025/03/02 --logs @/logs --out @/reports --sql @/typo.sql")
 
     assert status == 1
-    assert "hunt_privilege_escalation: SUCCEEDED, 1 rows" in printed and "typo: FAILED" in printed
+    assert "hunt_privilege_escalation: SUCCEEDED, 1 rows, 0 KB" in printed and "typo: FAILED" in printed
     assert len(list(tmp_path.glob("reports/2025-03-02/*.csv"))) == 6
 
 
@@ -58,6 +58,18 @@ def test_merged_events_can_be_queried_backfilled_and_expired(run, tmp_path):
     assert "CreateUser1" in run("sql @/ids.sql --events @/events --day 2025/03/01")[1]
     assert run("backfill --events @/events --store @/store") == (0, "hunted: 2025/03/01 2025/03/02\n")
     assert run("expire --events @/events --name recent_events --keep-days 1") == (0, "expired: 2025/03/01\n")
+    assert run("expire --events @/events --keep-days 1") == (0, "expired:\n")
+    assert "CreateUser1" not in run("sql @/ids.sql --events @/events --day 2025/03/01")[1]
+
+
+def test_later_commands_follow_what_a_table_declares(run, tmp_path):
+    (tmp_path / "ids.sql").write_text("SELECT eventId FROM audit_log WHERE dt = '__DT__'")
+    run("declare --events @/events --regions us-east-1 --first-day 2025/03/02 --keep-days 2")
+
+    assert run("merge --logs @/logs --events @/events") == (0, "2 events inserted\n")
+    assert re.match(r"ids: SUCCEEDED, 2 rows, [1-9]\d* KB", run("folder 2025/03/02 --events @/events --sql @ --out @/r")[1])
+    assert run("expire --events @/events --last-day 2025/03/03") == (0, "expired:\n")
+    assert run("expire --events @/events") == (0, "expired: 2025/03/02\n")
 
 
 @pytest.mark.parametrize("source", ["--events", "--logs"])

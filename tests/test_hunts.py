@@ -11,21 +11,22 @@ from auditsift.definitions import definition_sql
 from auditsift.explore.groups import buckets_by_breadth
 from auditsift.explore.selections import change_timeline
 from auditsift.explore.values import call_ratings
+from auditsift.functions import fields
 from auditsift.hunts.account_creation import AccountCreation
 from auditsift.hunts.auth_anomalies import AuthAnomalies
 from auditsift.hunts.base import CustomHunt
 from auditsift.hunts.discovery_burst import DiscoveryBurst
-from auditsift.hunts.pack import PACK, load_findings
+from auditsift.hunts.pack import PACK, find
 from auditsift.hunts.privilege_escalation import PrivilegeEscalation
 from auditsift.hunts.rule_table import apply_rules
-from auditsift.plans.adhoc_sql import run_sql
 from auditsift.plans.daily import run_day, sink_findings_csv
+from auditsift.plans.sql_folder import run_folder, run_sql_folder
 from auditsift.plans.summary import CANARY, hunt_run_summary
 from auditsift.schema import EVENT
 from auditsift.sinks.reports import Report, write_reports
 from auditsift.sources.days import today
-from auditsift.sources.tables import load_events, load_table
-from auditsift.triage.suppression import suppress
+from auditsift.sources.tables import SCHEMAS, load_events
+from auditsift.sources.view import run_sql
 from auditsift.visibility.lateness import late_finding_changes
 from auditsift.visibility.outages import blind_windows
 from tests.builders import ACCOUNT, at, call, event_frame, settings
@@ -55,7 +56,7 @@ def intrusion(spark):
 
 
 def test_daily_run_writes_the_intrusion_as_reports(intrusion, tmp_path):
-    outcomes = run_day(intrusion, str(tmp_path), DT)
+    outcomes, findings = run_day(intrusion, str(tmp_path), DT)
 
     def report(number):
         text = (tmp_path / "2025-03-01" / f"{PACK[number].report_name}.csv").read_text()
@@ -84,6 +85,8 @@ def test_daily_run_writes_the_intrusion_as_reports(intrusion, tmp_path):
         '"mfa","console_mfa","ip_first_seen_today","assessment"'
     ]
     assert len(report(5)) == 1
+    assert_same_rows(findings, find(intrusion))
+    assert "Exchange" not in physical_plan(findings), "no hunt runs a second time"
 
 
 def test_recording_goes_on_after_the_stop(intrusion):
@@ -92,9 +95,9 @@ def test_recording_goes_on_after_the_stop(intrusion):
 
 def test_failing_hunts_cost_no_other_its_report(intrusion, tmp_path):
     crashing = CustomHunt.from_sql("crashing", "T0", "SELECT account, dt, raise_error(eventName) AS x FROM audit_log")
-    own = CustomHunt.from_sql("own", "T1", "SELECT account, dt, eventName FROM audit_log WHERE eventName = 'ListRoles'")
+    own = CustomHunt.from_sql("own", "T1", "SELECT * FROM audit_log WHERE dt = :dt AND eventName = 'ListRoles'")
 
-    outcomes = run_day(intrusion, str(tmp_path), DT, [CANARY, crashing, own])
+    outcomes = run_day(intrusion, str(tmp_path), DT, [CANARY, crashing, own]).outcomes
 
     assert [(outcome.status, outcome.rows) for outcome in outcomes] == [("FAILED", None)] * 2 + [("SUCCEEDED", 1)]
     assert "no_such_column" in outcomes[0].reason
@@ -157,7 +160,7 @@ def test_reports_hold_every_finding_exactly(spark, data_dir):
 def test_a_report_written_by_several_tasks_stays_in_order(spark, tmp_path):
     rows = spark.range(3000).select(F.lit("..").alias("dt"), F.nullif(F.col("id") % 1000, F.lit(0)).alias("n"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        counts = write_reports([Report("numbers", rows, [F.col("n")])], [".."], str(tmp_path / "out"))
+        counts = write_reports([Report("numbers", rows, [F.col("n")])], [".."], str(tmp_path / "out")).rows
 
     (report,) = tmp_path.glob("out/*/numbers.csv")
     assert counts == {("..", "numbers"): 3000}
@@ -187,15 +190,51 @@ def test_sql_can_read_payloads_and_times(intrusion):
     assert rows_of(run_sql(intrusion, statement, DT)) == [(at(324), "main", None)]
 
 
-def test_a_large_rule_table_is_joined_with_the_same_result(spark, data_dir):
-    found = apply_rules(load_events(spark, data_dir), load_table(spark, data_dir, "hunt_rules"), max_inline=3)
-    assert_same_rows(found, defined_rows(data_dir, "hunt_from_rule_table"))
+def test_numbers_keep_their_digits_for_hunts_and_for_rules(spark):
+    written = ["1.0", "1.10", "-1E2", "12345678901234567890.50", "7"]
+    events = event_frame(spark, [
+        call("s3:PutThing", eventId=text, requestParameters=f'{{"w": "\\" 2", "v": {text}}}') for text in written * 2
+    ])
+    rules = [(at, text, "T0", 1, None, None, None, "v", text, "LOW", True) for at, text in enumerate(written[:4])]
 
+    found = apply_rules(events, spark.createDataFrame(rules, SCHEMAS["hunt_rules"]))
 
-def test_a_large_suppression_table_is_joined_with_the_same_result(spark, data_dir):
-    findings = load_findings(spark, data_dir).drop("technique", "assessment")
-    marked = suppress(findings, load_table(spark, data_dir, "suppressions"), max_inline=3)
-    assert_same_rows(marked, defined_rows(data_dir, "suppress_findings"))
+    assert_same_rows(events.select("eventId", fields.request("v")), [(text, text) for text in written * 2])
+    assert_same_rows(found.select("eventId", "hunt"), [(text, text) for text in written[:4] * 2])
+
+
+def test_sql_files_keep_their_order_and_a_failed_one_leaves_no_current_report(intrusion, tmp_path):
+    hunt, out = tmp_path / "trail.sql", str(tmp_path / "out")
+    hunt.write_text("SELECT dt, eventName AS `a.b` FROM audit_log WHERE dt = '__DT__' ORDER BY eventName DESC")
+    report = tmp_path / "out" / "2025-03-01" / "trail.csv"
+
+    assert list(map(str, run_folder(intrusion, tmp_path, out, DT, 3))) == ["trail: SUCCEEDED, 14 rows, 3 KB of input"]
+    assert report.read_text().splitlines()[:3] == ['"dt","a.b"', f'"{DT}","StopLogging"', f'"{DT}","StartLogging"']
+
+    hunt.write_text("SELECT typo FROM audit_log")
+    assert [outcome.status for outcome in run_folder(intrusion, tmp_path, out, DT)] == ["FAILED"]
+    assert report.read_text().startswith('"hunt_failed"\n"AnalysisException')
+
+
+def test_the_example_folder_reports_every_file(spark, data_dir):
+    latest = "dt = (SELECT max(dt) FROM defined WHERE day IS NOT NULL)"
+    statements = {
+        "02-failed-calls": f"SELECT account, eventId, eventName, errorCode FROM defined WHERE {latest} AND NOT successful",
+        "03-callers": f"SELECT account, principal, count(*) AS calls FROM defined WHERE {latest} GROUP BY ALL",
+        "04-nothing": "SELECT eventId FROM defined WHERE false",
+    }
+    ((dt,),) = defined_rows(data_dir, "call_facts", f"SELECT DISTINCT dt FROM defined WHERE {latest}")
+    ((size,),) = defined_rows(data_dir, "hunt_run_counts", f"SELECT max(input_kb) FROM defined WHERE dt = '{dt}'")
+
+    expected = [("01-broken", "FAILED", None, None, None, None)]
+    for name, statement in statements.items():
+        result = connect(data_dir).sql(f"WITH defined AS ({definition_sql('call_facts')}) {statement}")
+        rows = result.fetchall()
+        for number, values in enumerate([result.columns, *rows]):
+            cells = ["" if value is None else '"' + str(value).replace('"', '""') + '"' for value in values]
+            expected.append((name, "SUCCEEDED", len(rows), size, number == 0, ",".join(cells)))
+
+    assert_same_rows(run_sql_folder(spark, data_dir), expected)
 
 
 def test_late_changes_are_the_difference_of_two_runs(spark, data_dir):

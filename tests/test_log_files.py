@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -12,18 +13,21 @@ from pyspark.sql import functions as F
 from auditsift.definitions import definition_sql
 from auditsift.functions.payloads import json_members
 from auditsift.hunts.account_creation import AccountCreation
+from auditsift.maintenance.declared_table import maintain_event_table
 from auditsift.maintenance.late_deliveries import merge_files, merge_late_deliveries
 from auditsift.maintenance.quarantine import quarantine_malformed, screen
 from auditsift.plans.end_to_end import process_logs, raw_logs_to_reports
 from auditsift.sinks.archive import write_archive
 from auditsift.sinks.tables import event_table
+from auditsift.sources.days import from_dt
 from auditsift.sources.decode import all_events, decode
-from auditsift.sources.log_files import read_files, read_files_in_range, read_listed_files
+from auditsift.sources.layout import LogScope
+from auditsift.sources.log_files import list_files, read_events, read_files, read_listed_files
 from auditsift.sources.scans import HOME_REGIONS, scan_audit_logs, scan_partition_range
 from auditsift.sources.tables import load_table
 from auditsift.streaming.ingest import stream_ingest
 from tests.builders import at, call, event_frame, event_rows, frame, log_frame, log_key
-from tests.compare import assert_same_rows, connect, rows_of
+from tests.compare import assert_same_rows, connect, physical_plan, rows_of
 from tests.plain_logs import instant, json_object, member, read_elements
 
 RECORD_TIME = {"eventTime": "2025-03-01T12:00:00Z"}
@@ -108,16 +112,31 @@ def test_range_scan_lists_only_the_chosen_folders(spark, tmp_path):
     write_archive(log_frame(spark, dict.fromkeys(keys, [])), root)
 
     def listed_names(*choice):
-        return sorted(path.rsplit("/", 1)[1][0] for path in read_files_in_range(spark, root, *choice).inputFiles())
+        return sorted(key.rsplit("/", 1)[1][0] for key, *_ in rows_of(list_files(spark, root, LogScope(*choice))))
 
     assert listed_names(["us-east-1", "nowhere"], "2025/02/27", "2025/03/01") == ["a", "b"]
     assert listed_names(["eu-west-1"], "2025/03/01") == ["c"]
     assert listed_names(["*"], "2025/03/01", "2025/03/01") == []
     assert listed_names([], "2025/03/01", "2025/03/01") == []
     assert listed_names(["us-east-1"], "2025/03/02", "2025/03/01") == []
-    assert decode(read_files_in_range(spark, root, ["us-east-1"], "2024/01/01", "2024/01/09")).count() == 0
+    assert read_events(spark, root, LogScope(["us-east-1"], "2024/01/01", "2024/01/09")).count() == 0
     with pytest.raises(ValueError, match="real dates"):
-        read_files_in_range(spark, root, ["us-east-1"], "2025/02/30")
+        LogScope(["us-east-1"], "2025/02/30")
+
+
+def test_files_of_any_name_are_read_with_their_time_of_delivery(spark, tmp_path):
+    names = ["a", "_b", ".c", "x_20250301T12:00Z", "{d,e}*", "f %20ü"]
+    files = log_frame(spark, {log_key(name): [RECORD_TIME] for name in names})
+    write_archive(files, str(tmp_path))
+
+    assert_same_rows(read_files(spark, str(tmp_path)), files)
+
+
+def test_a_value_that_holds_the_mark_of_another_run_is_unchanged(spark):
+    (mark,) = set(re.findall("m[0-9a-f]{24}", physical_plan(decode(log_frame(spark, {log_key("a"): []})))))
+    files = log_frame(spark, {log_key("a"): [{"userIdentity": {"userName": f"admin{mark}{{"}}]})
+
+    assert rows_of(all_events(decode(files)).select("userIdentity.userName")) == [(f"admin{mark}{{",)]
 
 
 def test_a_listing_can_stand_in_for_listing_the_folders(spark, tmp_path):
@@ -178,24 +197,51 @@ def test_whole_path_can_be_run_again(spark, tmp_path):
     assert [len(path.read_text().splitlines()) for path in (tmp_path / "reports").glob("*/*")] == [2]
 
 
-def test_merge_inserts_each_new_event_once(spark, data_dir, events):
+def plain_merge(data_dir, events, in_scope=lambda folder: True):
+    """The stored and the inserted rows of each account, region and day."""
     def folder(event):
         return event["account"], event["region"], event["dt"]
 
-    stored = pq.read_table(f"{data_dir}/audit_events.parquet").to_pylist()
+    stored = [row for row in pq.read_table(f"{data_dir}/audit_events.parquet").to_pylist() if in_scope(folder(row))]
     files = {event["source_file"] for event in stored}
     seen = {(event["account"], event["eventId"]) for event in stored}
-    before, inserted = Counter(map(folder, stored)), Counter()
+    inserted = Counter()
     for event in events:
         identity = event["account"], event["eventId"]
-        if event["source_file"] not in files and (event["eventId"] is None or identity not in seen):
+        is_new = event["source_file"] not in files and (event["eventId"] is None or identity not in seen)
+        if is_new and in_scope(folder(event)):
             inserted[folder(event)] += 1
             seen.add(identity)
+    return Counter(map(folder, stored)), inserted
+
+
+def test_merge_inserts_each_new_event_once(spark, data_dir, events):
+    before, inserted = plain_merge(data_dir, events)
 
     expected = [(*key, before[key], inserted[key], after) for key, after in (before + inserted).items()]
     assert_same_rows(merge_late_deliveries(spark, data_dir), expected)
 
 
+def test_a_declared_table_keeps_its_scope_and_retention(spark, data_dir, events):
+    def in_scope(folder):
+        _, region, dt = folder
+        return region in HOME_REGIONS and from_dt(dt) and "2025/02/12" <= dt <= "2025/03/18"
+
+    keys = pq.read_table(f"{data_dir}/log_files.parquet")["object_key"].to_pylist()
+    layout = r"AWSLogs/(\d{12})/CloudTrail/([^/]+)/(\d{4}/\d\d/\d\d)/[^/]+\.json\.gz"
+    folders = {*plain_merge(data_dir, [])[0], *[found.groups() for key in keys if (found := re.fullmatch(layout, key))]}
+    rows, loaded = sum(plain_merge(data_dir, events, in_scope), Counter()), Counter()
+    for folder in folders:
+        _, region, dt = folder
+        state = "outside" if not in_scope(folder) else "expired" if dt < "2025/02/17" else "kept"
+        loaded[dt, region, state] += rows[folder]
+
+    assert {state for *_, state in loaded} == {"outside", "expired", "kept"}
+    assert_same_rows(
+        maintain_event_table(spark, data_dir), [(*key, count, count * (key[2] == "kept")) for key, count in loaded.items()]
+    )
+
+
 def test_merge_resumes_after_a_stop_and_then_adds_nothing(spark, tmp_path):
     table = event_table(str(tmp_path))
     table.replace_folders(event_frame(spark, [call("s3:ListBuckets", -86400, eventId="old")]))

@@ -12,13 +12,14 @@ from auditsift.hunts.base import CustomHunt
 from auditsift.hunts.pack import find
 from auditsift.maintenance.address_baseline import AddressBaseline
 from auditsift.maintenance.compaction import compact
+from auditsift.maintenance.late_deliveries import merge_files
 from auditsift.maintenance.retention import expire_days, publish
 from auditsift.plans.backfill import FindingsStore, backfill
 from auditsift.sinks.tables import event_table
 from auditsift.sources.days import folder_days, on_day
 from auditsift.sources.tables import load_events
 from auditsift.workspace import exists, qualified, shared_root, temporary_folder
-from tests.builders import at, call, event_frame
+from tests.builders import at, call, event_frame, log_frame, log_key
 from tests.compare import assert_same_rows, physical_plan
 
 
@@ -43,6 +44,7 @@ def test_replacing_a_day_also_empties_the_folders_it_no_longer_has(spark, tmp_pa
 
     compact(event_frame(spark, [other_day]), table, "2025/03/01")
     assert_same_rows(table.read(spark), event_frame(spark, [other_day]))
+    assert spark.read.parquet(str(tmp_path)).count() == 1
     assert untouched and untouched == set(tmp_path.glob("dt=*02/*/*.parquet"))
 
 
@@ -68,29 +70,34 @@ def test_retention_drops_old_days_once_and_destroys_no_file(spark, tmp_path):
     calls = [call("s3:ListBuckets", day * DAY) for day in range(4)] + [call("s3:ListBuckets", dt="2025/02/30")]
     compact(event_frame(spark, calls), table)
     files = set(tmp_path.rglob("*.parquet"))
+
+    assert expire_days(spark, table, keep_days=2) == ["2025/03/01", "2025/03/02"]
+    assert expire_days(spark, table, keep_days=2) == expire_days(spark, table, keep_days=30) == []
+    compact(event_frame(spark, calls[:1]), table)
+    assert merge_files(log_frame(spark, {log_key("late"): [{"eventID": "new"}]}), table).count() == 0
     publish(spark, table, "kept_events")
 
-    assert expire_days(spark, "kept_events", keep_days=2) == ["2025/03/01", "2025/03/02"]
-    assert expire_days(spark, "kept_events", keep_days=2) == []
+    assert folder_days(event_table(str(tmp_path)).read(spark)) == ["2025/02/30", "2025/03/03", "2025/03/04"]
     assert folder_days(spark.table("kept_events")) == ["2025/02/30", "2025/03/03", "2025/03/04"]
     assert files == set(tmp_path.rglob("*.parquet"))
 
 
-def test_retention_refuses_a_table_whose_files_the_catalog_owns(spark):
+def test_retention_refuses_a_table_whose_files_the_catalog_owns(spark, tmp_path):
     spark.sql("CREATE TABLE owned_events (account string, dt string) USING parquet PARTITIONED BY (dt)")
     with pytest.raises(ValueError, match="not an external table"):
-        expire_days(spark, "owned_events")
+        publish(spark, event_table(str(tmp_path)), "owned_events")
 
 
-def test_baseline_takes_late_events_and_ignores_an_unfinished_version(spark, tmp_path):
+def test_baseline_takes_late_events_and_writes_only_their_day(spark, tmp_path):
     baseline = AddressBaseline(str(tmp_path))
     second_day = [call("s3:ListBuckets", DAY)]
     baseline.merge(event_frame(spark, [call("s3:ListBuckets"), *second_day]))
-    (tmp_path / "version-000002").mkdir()
+    files = set(tmp_path.rglob("*.parquet"))
 
     late = [call("s3:ListBuckets", DAY + 5), call("s3:ListBuckets", DAY, "bo")]
     baseline.merge(event_frame(spark, second_day + late))
 
+    assert {path.parent.name for path in files ^ set(tmp_path.rglob("*.parquet"))} == {"dt=2025%2F03%2F02"}
     assert_same_rows(baseline.read(spark).drop("account", "sourceIPAddress"), [
         ("ana", at(0), at(DAY + 5), 3, 2), ("bo", at(DAY), at(DAY), 1, 1),
     ])

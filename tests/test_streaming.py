@@ -1,18 +1,20 @@
 """What only a live stream shows: lateness, released state, and batches replayed after a stop."""
 
+import os
 import uuid
+from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow.parquet as pq
 
 from auditsift.functions.times import DAY, HOUR
 from auditsift.sinks.archive import write_archive
-from auditsift.sources.log_files import stream_files
 from auditsift.streaming.detectors import activity_sessions, discovery_bursts, quick_grants, unrestored_trails
-from auditsift.streaming.feed import append_to_table, catch_up, stream_events
+from auditsift.streaming.feed import ANY_LATENESS, append_to_table, stream_events
 from auditsift.streaming.ingest import Ingest
 from auditsift.streaming.refresh import DayRefresh
-from tests.builders import ACCOUNT, at, call, event_frame, event_rows, log_frame, log_key
+from auditsift.streaming.replay import replay_to_table
+from tests.builders import ACCOUNT, NOON, at, call, event_frame, event_rows, log_frame, log_key
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -67,13 +69,31 @@ def test_a_grant_may_arrive_before_its_creation_and_both_are_released(spark, tmp
 
 def test_neither_an_untimed_event_nor_a_wrong_clock_makes_others_late(spark, tmp_path):
     untimed = call("s3:ListBuckets", 400 * DAY, eventTime="unknown")
-    far_ahead = call("s3:ListBuckets", user="bo", eventTime="2099-01-01T00:00:00Z")
+    far_ahead = call("s3:ListBuckets", eventTime="2099-01-01T00:00:00Z")
     job = LiveJob(spark, tmp_path, partial(activity_sessions, lateness_seconds=HOUR))
 
     assert job.deliver(call("s3:ListBuckets"), untimed, far_ahead) == []
     sessions = job.deliver(call("s3:ListBuckets", 5), call("s3:ListBuckets", DAY, user=None))
 
-    assert sorted((session[1], session[5]) for session in sessions) == [("ana", 2), ("bo", 1)]
+    assert [session[3:6] for session in sessions] == [(at(0), at(5), 2)]
+    sessions = job.deliver({"delivered_at": datetime(2100, 1, 1, tzinfo=UTC)})
+    assert sorted(session[3] for session in sessions) == [at(0), datetime(2099, 1, 1)]
+
+
+def test_a_reset_clock_is_taken_at_its_word(spark):
+    epoch, delivered = (datetime(1970, 1, 1) - NOON).total_seconds(), NOON.replace(tzinfo=UTC)
+    events = event_frame(spark, [
+        call(f"cloudtrail:{name}Logging", epoch + seconds, request={"name": "main"}, delivered_at=delivered)
+        for name, seconds in [("Stop", -DAY), ("Start", 900 - DAY), ("Stop", 0), ("Start", 10 * HOUR)]
+    ])
+
+    alerts = replay_to_table(events, partial(unrestored_trails, lateness_seconds=ANY_LATENESS))
+    sessions = replay_to_table(events, partial(activity_sessions, lateness_seconds=ANY_LATENESS))
+
+    assert rows_of(alerts.select("stop_time")) == [(at(epoch),)]
+    assert_same_rows(
+        sessions.select("first_time", "calls"), [(at(epoch - DAY), 2), (at(epoch), 1), (at(epoch + 10 * HOUR), 1)]
+    )
 
 
 def test_a_late_call_joins_two_sessions(spark, tmp_path):
@@ -116,7 +136,7 @@ def test_ingest_resumes_without_losing_or_doubling(spark, tmp_path):
 
     def deliver(files):
         write_archive(log_frame(spark, files), logs)
-        catch_up(spark, ingest.writer(stream_files(spark, logs, files_per_batch=10)))
+        ingest.load(spark, logs)
 
     deliver({log_key("a"): [record("1"), record("1"), record(None), record(None), {"eventID": "2"}], log_key("b"): "{"})
     forget_last_commit(tmp_path / "store" / "checkpoint")
@@ -127,3 +147,14 @@ def test_ingest_resumes_without_losing_or_doubling(spark, tmp_path):
         ingest.quarantine.read(spark).where("content IS NOT NULL").select("record_index", "reason"),
         [(2, "no_event_id"), (3, "no_event_id"), (4, "bad_time"), (-1, "unreadable_file")],
     )
+
+
+def test_ingest_loads_a_restored_file_however_old(spark, tmp_path):
+    logs, ingest = tmp_path / "logs", Ingest(str(tmp_path / "store"))
+    for name, seconds in {"new": 0, "newer": DAY, "restored": -400 * DAY}.items():
+        record = {"eventID": name, "eventTime": "2024-01-01T00:00:00Z"}
+        write_archive(log_frame(spark, {log_key(name): [record]}), str(logs))
+        os.utime(logs / log_key(name), (0, at(seconds).replace(tzinfo=UTC).timestamp()))
+        ingest.load(spark, str(logs))
+
+    assert ("restored", at(-400 * DAY)) in rows_of(ingest.events.read(spark).select("eventId", "delivered_at"))

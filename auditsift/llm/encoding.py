@@ -2,13 +2,14 @@
 
 import json
 import os
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.normalizers import ByteLevel
 
 from auditsift.llm.arrays import offsets_of, ranges
 from auditsift.llm.segments import cut_segments, splits_like_clip, splits_like_gpt2, whole_segments
@@ -30,13 +31,10 @@ class Encoder:
         described = json.loads(tokenizer_json)
         lowers_words = splits_like_clip(described)
         self._cut = cut_segments if lowers_words or splits_like_gpt2(described) else whole_segments
-        self._tokenizer, self._word_model = Tokenizer.from_str(tokenizer_json), None
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        if lowers_words and not any(token["content"].isalpha() for token in described["added_tokens"]):
-            # Normalising and splitting take half of the library's time, and a plain word needs neither.
-            self._word_model = Tokenizer(self._tokenizer.model)
-            self._word_model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._has_plain_words = lowers_words and not any(each["content"].isalpha() for each in described["added_tokens"])
         self._memory_bytes = memory_bytes
         self._forget()
 
@@ -60,24 +58,29 @@ class Encoder:
         asked = pc.index_in(self._segments, value_set=segments).fill_null(-1).to_numpy()
         entries = np.full(len(segments), -1)
         entries[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        if self._word_model:
+        if self._has_plain_words:
             plain = (entries < 0) & np.asarray(pc.match_substring_regex(segments, _PLAIN_WORD))
-            words = segments.filter(plain)
-            entries[plain] = self._learn(words, self._word_model, pc.ascii_lower(pc.ascii_ltrim_whitespace(words)))
-        others = segments.filter(entries < 0)
-        entries[entries < 0] = self._learn(others, self._tokenizer, others)
+            entries[plain] = self._learn(segments.filter(plain), self._encode_words)
+        entries[entries < 0] = self._learn(segments.filter(entries < 0), self._encode_texts)
         return entries
 
-    def _learn(self, segments: pa.Array, tokenizer: Tokenizer, inputs: pa.Array) -> np.ndarray:
-        """Remember for each segment what ``tokenizer`` makes of its input, and return their places."""
-        texts, first = inputs.to_numpy(zero_copy_only=False).tolist(), len(self._segments)
-        lengths, ids = [np.empty(0, np.int64)], [self._ids]
-        for start in range(0, len(texts), _SEGMENTS_PER_CALL):
-            encodings = tokenizer.encode_batch_fast(texts[start:start + _SEGMENTS_PER_CALL], add_special_tokens=False)
-            encoded = [encoding.ids for encoding in encodings]
+    def _learn(self, segments: pa.Array, encode: Callable[[pa.Array], list[list[int]]]) -> np.ndarray:
+        """Add segments with their ids to the memory, and return their places."""
+        lengths, ids, first = [np.empty(0, np.int64)], [self._ids], len(self._segments)
+        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
+            encoded = encode(segments[start:start + _SEGMENTS_PER_CALL])
             lengths.append(np.fromiter(map(len, encoded), np.int64))
             ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
         self._segments = pa.chunked_array([*self._segments.chunks, segments])
         self._starts = np.append(self._starts, len(self._ids) + np.cumsum(np.concatenate(lengths)))
         self._ids = np.concatenate(ids)
         return np.arange(first, len(self._segments))
+
+    def _encode_texts(self, texts: pa.Array) -> list[list[int]]:
+        return [each.ids for each in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+
+    def _encode_words(self, words: pa.Array) -> list[list[int]]:
+        """Straight to the library's model. Normalising and splitting take two thirds of its time otherwise."""
+        line = " ".join(pc.ascii_lower(pc.ascii_ltrim_whitespace(words)).to_numpy(zero_copy_only=False))
+        spell, tokenize = ByteLevel().normalize_str, self._tokenizer.model.tokenize
+        return [[token.id for token in tokenize(word)] for word in spell(line).split(spell(" "))]

@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables():
     """The folder that holds the sample tables in their three sizes."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder of the sample tables.")
 
 
 @pytest.fixture(scope="session")

@@ -2,11 +2,16 @@
 
 import json
 
-from auditsift.detections.credentials import reawakened_keys, short_lives, travelling_sessions
-from auditsift.detections.privileges import grants_to_new_users, idle_administrators
+from auditsift.detections.credentials import follow_minted_keys, reawakened_keys, short_lives, travelling_sessions
+from auditsift.detections.discovery import sliding_bursts
+from auditsift.detections.logins import guessed_passwords, spraying_addresses
+from auditsift.detections.novelty import new_addresses
+from auditsift.detections.privileges import grants_to_new_users, idle_administrators, policy_periods
+from auditsift.detections.resources import exposure_periods, resource_changes
+from auditsift.detections.roles import cross_account_roles, role_probing
 from auditsift.functions.times import DAY, HOUR
 from auditsift.triage.intrusions import exposed_keys, sweep_indicators
-from tests.builders import ACCOUNT, at, call, event_frame, verdict_frame
+from tests.builders import ACCOUNT, at, call, event_frame, frame, verdict_frame
 from tests.compare import assert_same_rows, rows_of
 
 ADMIN = "arn:aws:iam::aws:policy/AdministratorAccess"
@@ -99,3 +104,85 @@ def test_an_indicator_needs_more_malicious_than_benign_cases(spark):
         ("agent", "tool", ACCOUNT, "ana", "2025/02/28", 1, 0, 1, at(-DAY), at(-DAY), None),
         ("agent", "tool", ACCOUNT, None, "2025/03/01", 1, 0, 2, at(3), at(3), None),
     ])
+
+
+def test_a_sliding_window_leaves_out_its_start(spark):
+    calls = [
+        call(f"ec2:List{name}", seconds, user)
+        for user, last in {"inside": 499.9, "outside": 500}.items() for name, seconds in zip("ABC", (200, 299, last))
+    ]
+
+    found = sliding_bursts(event_frame(spark, calls)).select("principal", "peak_time", "peak_apis", "aligned_apis")
+
+    assert rows_of(found) == [("inside", at(499.9), 3, 2)]
+
+
+def test_five_distinct_failures_within_900_seconds_before_a_login(spark):
+    failures = [call("signin:ConsoleLogin", seconds, errorMessage="Refused") for seconds in (0, 1, 2, 3, 3, 4)]
+    logins = [call("signin:ConsoleLogin", seconds) for seconds in (4, 900, 900.5)]
+
+    found = guessed_passwords(event_frame(spark, failures + logins)).select("login_time", "failures", "first_failure")
+
+    assert rows_of(found) == [(at(900), 5, at(0))]
+
+
+def test_a_spray_needs_five_targets_in_one_clock_hour(spark):
+    tries = [(0, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "d"), (HOUR - 1, "e"), *[(HOUR, user) for user in "abcd"]]
+    calls = [call("signin:ConsoleLogin", *each, errorCode="Failed") for each in tries] + [call("signin:ConsoleLogin", 9)]
+
+    assert rows_of(spraying_addresses(event_frame(spark, calls)).drop("sourceIPAddress")) == [(at(0), 5, 1, 1, 6)]
+
+
+def test_an_address_is_new_again_after_eight_days(spark):
+    found = new_addresses(event_frame(spark, [call("s3:ListBuckets", day * DAY) for day in (0, 7, 15)]))
+
+    assert_same_rows(found.select("dt", "baseline_ready"), [("2025/03/01", False), ("2025/03/16", True)])
+
+
+def test_probing_counts_denied_roles_and_later_entries(spark):
+    tries = [(0, "early", None), (1, "b", "AccessDenied"), (1, "open", None), (2, "a", "AccessDenied")]
+    tries += [(3, "c", "AccessDenied"), (4, "d", "Throttled")]
+    calls = [call("sts:AssumeRole", time, request={"roleArn": role}, errorCode=error) for time, role, error in tries]
+
+    assert [row[3:] for row in rows_of(role_probing(event_frame(spark, calls)))] == [(3, "a, b, c", at(1), at(3), 1)]
+
+
+def test_a_call_logged_in_two_accounts_is_one_access(spark):
+    role = f"arn:aws:iam::{ACCOUNT}:role/admin"
+    calls = [
+        call("sts:AssumeRole", request={"roleArn": role}, identity={"accountId": caller}, sharedEventID=shared)
+        for caller, shared in [(OTHER_ACCOUNT, "s"), (OTHER_ACCOUNT, "s"), (OTHER_ACCOUNT, None), (ACCOUNT, None)]
+    ]
+
+    found = cross_account_roles(event_frame(spark, calls), frame(spark, "account", [(ACCOUNT,)]))
+
+    assert rows_of(found) == [(OTHER_ACCOUNT, role, ACCOUNT, 2, 0, at(0), at(0), True)]
+
+
+def test_periods_open_before_they_close_on_a_tie(spark):
+    steps = [(0, True), (0, False), (5, True), (6, True), (9, False), (9.5, False), (20, True)]
+    periods = [(at(0), at(0)), (at(5), at(9)), (at(20), None)]
+    names = {True: "DeleteBucketPublicAccessBlock", False: "DeleteBucket", None: "PutBucketAcl"}
+    bucket = [call(f"s3:{names[opens]}", time, request={"bucketName": "b"}) for time, opens in [*steps, (5, None), (9, None)]]
+    policy = [on_user("AttachUserPolicy" if opens else "DetachUserPolicy", time, "new") for time, opens in steps]
+
+    exposures = exposure_periods(event_frame(spark, bucket)).select("opened_time", "closed_time", "access_changes")
+
+    assert_same_rows(exposures, [(*period, changes) for period, changes in zip(periods, (0, 1, 0))])
+    assert_same_rows(policy_periods(event_frame(spark, policy)).select("valid_from", "valid_to"), periods)
+
+
+def test_the_last_change_of_a_resource_is_one_whole_row(spark):
+    changes = [("s3:PutZ", 0, "ana"), ("s3:PutB", 5, "ana"), ("s3:PutA", 5, "zed"), ("s3:GetA", 9, "bo")]
+    calls = [call(*change, resources=[{"arn": "r"}] * 2) for change in changes]
+
+    assert rows_of(resource_changes(event_frame(spark, calls))) == [(ACCOUNT, "r", 3, 2, at(0), at(5), "s3:PutA", "zed")]
+
+
+def test_a_minted_key_counts_uses_from_its_creation_on_in_any_account(spark):
+    calls = [signed("OWN", 10, "iam:CreateAccessKey", "NEW"), signed("NEW", 9), signed("NEW", 10)]
+    calls += [signed("NEW", 50, account=OTHER_ACCOUNT, sourceIPAddress="203.0.113.9")]
+
+    found = follow_minted_keys(event_frame(spark, calls)).select("calls", "other_ips", "seconds_to_first_use", "last_used")
+
+    assert rows_of(found) == [(2, 1, 0, at(50))]

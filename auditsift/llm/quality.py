@@ -5,6 +5,7 @@ shrunk toward the corpus with a beta prior that is fitted to all hosts. A host t
 loses its passing documents too. Everything here is built-in Spark expressions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -124,19 +125,34 @@ def _judge(docs: DataFrame, carried: Column, rules: QualityRules, host: ColumnOr
 
 
 def _repeated_words(found: Column) -> Column:
-    """Sorting brings equal windows side by side, so that a long text costs n log n."""
-    def window(word: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, found[at + 1], found[at + 2]).alias("words"), at.alias("at"))
+    """Sorting brings equal windows side by side, so that a long text costs n log n.
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, rank: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, rank - 1)["words"], F.get(ordered, rank + 1)["words"])
+    Numbers sort much faster than texts. So each window first becomes one, with a hash in its upper half
+    and its place in the lower, and only those that share a hash are then compared by their words.
+    """
+    def numbered(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, found[at + 1], found[at + 2]), 32).bitwiseOR(at.cast("long"))
 
-        places = F.transform(F.filter(ordered, has_twin)["at"], lambda at: F.array(at, at + 1, at + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelled(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", found[at], found[at + 1], found[at + 2]).alias("words"), at.alias("at"))
 
     openers = F.slice(found, 1, F.greatest(F.size(found) - 2, F.lit(0)))
-    return bind(F.sort_array(F.transform(openers, window)), covered)
+    suspects = _with_twins(F.transform(openers, numbered), lambda number: F.shiftright(number, 32))
+    places = F.transform(suspects, lambda number: number.bitwiseAND((1 << 32) - 1))
+    repeated = _with_twins(F.transform(places, spelled), lambda window: window["words"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2)))))
+
+
+def _with_twins(entries: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The entries of an array that share the part which they are first sorted by with another entry."""
+    def keep(ordered: Column) -> Column:
+        def has_twin(entry: Column, rank: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, rank + step)) == leading_part(entry) for step in (-1, 1))
+            return before | after
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(entries), keep)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._has_plain_words = lowers_words and not any(each["content"].isalpha() for each in described["added_tokens"])
+        added_words = any(token["content"].isalpha() for token in described["added_tokens"])
+        self._has_plain_words = lowers_words and not added_words
         self._memory_bytes = memory_bytes
         self._forget()
 

@@ -81,9 +81,9 @@ def _key(host: Column, path: Column) -> Column:
 def _offered_keys(depths: list[int], lengths: list[int]) -> Column:
     """A URL's keys, for only those numbers of host labels and lengths of path that some rule has."""
     host, path = F.col("host"), F.col("path")
-    endings = F.array_distinct(
-        F.transform(F.lit(depths).cast("array<int>"), lambda n: F.call_function("substring_index", host, F.lit("."), -n))
-    )
+    endings = F.array_distinct(F.transform(
+        F.lit(depths).cast("array<int>"), lambda n: F.call_function("substring_index", host, F.lit("."), -n)
+    ))
     fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda n: n <= F.length(path))
     return F.flatten(F.transform(endings, lambda ending: F.transform(fitting, lambda n: _key(ending, F.left(path, n)))))
 

@@ -199,7 +199,8 @@ def _warc_row(fields: dict[str, str], pieces: Iterator[bytes], with_payload: boo
     intact = fields.get("content-length") == str(block.length) and (
         not stated.startswith("sha256:") or stated == f"sha256:{block.digest}"
     )
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") if kind == "revisit" else block.payload_digest
+    claimed = fields.get("warc-payload-digest", "").removeprefix("sha256:")
+    digest = claimed if kind == "revisit" else block.payload_digest
     return (
         fields.get("warc-record-id"), kind, fields.get("warc-target-uri"), fields.get("warc-date"),
         fields.get("warc-refers-to"), block.http_head, block.length - len(block.http_head), digest, intact,

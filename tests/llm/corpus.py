@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 DOCUMENTS = "doc_id long, text string, source string"
 
 ODD_TEXTS = [
-    None, "", " \t\n", "one", "  Two  words\r\n", "naïve İstanbul ΣΟΦΟΣ 😀 e\u0301", "a\u00a0 \nb\u3000 c\x0bd\x0ce\x1cf",
+    None, "", " \t\n", "one", "  Two  words\r\n", "naïve İstanbul ΣΟΦΟΣ 😀 e\u0301",
+    "a\u00a0 \nb\u3000 c\x0bd\x0ce\x1cf",
     "it's we're I'LL 'r 'v. ''s !'s 12345 x,y.", "<|endoftext|> a<|endoftext|><|end <|startoftext|>", "nul\x00byte",
 ]
 

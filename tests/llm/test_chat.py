@@ -28,7 +28,9 @@ def test_spans_in_a_template_that_trims_and_has_a_preamble():
     rendering = locate_turns(lambda turns: "<s>" + "".join(f"[{role}] {text.strip()}\n" for role, text in turns), TALK)
 
     assert contents(rendering) == ["x", "hmm|x", "", "well|y"] and not rendering.rewrites_history
-    assert [rendering.text[span.start:span.end] for span in rendering.spans[:2]] == ["<s>[user] x\n", "[assistant] hmm|x\n"]
+    assert [
+        rendering.text[span.start:span.end] for span in rendering.spans[:2]
+    ] == ["<s>[user] x\n", "[assistant] hmm|x\n"]
 
 
 def test_a_template_that_rewrites_history_is_flagged_and_still_masked_right(spark):
@@ -44,7 +46,9 @@ def test_a_template_that_rewrites_history_is_flagged_and_still_masked_right(spar
 
 
 def test_a_turn_that_the_template_leaves_out_has_an_empty_span():
-    assert contents(locate_turns(lambda turns: ";".join(text for _, text in turns[-1:]), TALK)) == ["", "", "", "well|y"]
+    assert contents(
+        locate_turns(lambda turns: ";".join(text for _, text in turns[-1:]), TALK)
+    ) == ["", "", "", "well|y"]
 
 
 def test_round_trip_of_odd_conversations(spark):

@@ -15,7 +15,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     question = prose(20, "question")
     write_benchmark(spark, tmp_path, [(1, question)])
     texts = {
-        1: (prose(100, 1), "a"), 2: (prose(100, 1) + " again", "a"), 3: ("too short", "a"), 4: (None, None), 5: ("", "b"),
+        1: (prose(100, 1), "a"), 2: (prose(100, 1) + " again", "a"), 3: ("too short", "a"), 4: (None, None),
+        5: ("", "b"),
         6: (f"{prose(80, 6)} {question}", "a"), 7: (prose(100, 7), None), 8: (prose(30_000, 8), "a"),
     }
     rows = [(doc_id, text, None, source, None) for doc_id, (text, source) in texts.items()]

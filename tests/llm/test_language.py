@@ -50,7 +50,10 @@ def test_fusion_beats_each_kind_of_evidence_on_one_word_pages(spark, model, held
         return language if chance.random() < 0.7 else chance.choice(model.languages)
 
     pages = [
-        (f"http://site-{mostly(doc.lang)}.example/", f'<html lang="{mostly(doc.lang)}">{chance.choice(doc.text.split())[:3]}')
+        (
+            f"http://site-{mostly(doc.lang)}.example/",
+            f'<html lang="{mostly(doc.lang)}">{chance.choice(doc.text.split())[:3]}'
+        )
         for doc in held_out * 3
     ]
     rows = judged(spark, model, pages)
@@ -70,7 +73,10 @@ def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, model,
         ("http://example.fr/", None, "fr"),
         (None, "<HTML class=x LANG='de-AT'>", "de"),
         ("no address", '<html lang="xx">', "en"),
-        ("http://a.one.example/", f'<html lang="en"><nav>{text["en"] * 3}</nav><!-- {text["es"]} -->{text["fr"]}', "fr"),
+        (
+            "http://a.one.example/", f'<html lang="en"><nav>{text["en"] * 3}</nav><!-- {text["es"]} -->{text["fr"]}',
+            "fr"
+        ),
         (None, text["es"] * 500 + "<script " * 20_000, "es"),
     ]
 

@@ -36,7 +36,8 @@ def test_each_rule_at_its_limit(spark):
     docs = table(spark, [(at, case[0], "s") for at, case in enumerate(cases)])
 
     assert_same_rows(
-        quality_verdicts(docs).select("doc_id", "base_failed", "kept"), [(at, *case[1:]) for at, case in enumerate(cases)]
+        quality_verdicts(docs).select("doc_id", "base_failed", "kept"),
+        [(at, *case[1:]) for at, case in enumerate(cases)]
     )
 
 
@@ -57,7 +58,9 @@ def test_rates_shrink_by_the_fitted_prior(spark):
     correlation = (0.04 / (0.3 * 0.7) - 0.1) / 0.9
     strength = 1 / correlation - 1
 
-    rates = dict(host_verdicts(spark.createDataFrame(rows, "host string, failed boolean")).drop("host_blocked").collect())
+    rates = dict(
+        host_verdicts(spark.createDataFrame(rows, "host string, failed boolean")).drop("host_blocked").collect()
+    )
 
     assert rates == pytest.approx({host: (n + 0.3 * strength) / (10 + strength) for host, n in zip("abc", (1, 3, 5))})
 

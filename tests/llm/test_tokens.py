@@ -20,7 +20,8 @@ from tests.llm.corpus import ODD_TEXTS, prose, table
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [
-    *"   \n\n\t\r'''.,!-=slvretdmA1é😀中Σİ\u00a0\u0085\u2028\u3000\u1680\u180e\u0301\x1c\x00²<|", "the", "ing", "'ll", "000",
+    *"   \n\n\t\r'''.,!-=slvretdmA1é😀中Σİ\u00a0\u0085\u2028\u3000\u1680\u180e\u0301\x1c\x00²<|", "the", "ing", "'ll",
+    "000",
     "--------", "<|endoftext|>", "<|endof", "<|startoftext|>",
 ]
 
@@ -122,7 +123,8 @@ def test_queries_on_the_sample_documents(spark, tables):
         [(doc_id, len(text.encode()), n, n > 1024) for doc_id, text, n in zip(docs["doc_id"], docs["text"], counts)],
     )
     assert_same_rows(
-        document_token_files(spark, f"{tables}/sf0.001"), zip(docs["doc_id"], starts, map(len, stored), map(crc32, stored))
+        document_token_files(spark, f"{tables}/sf0.001"),
+        zip(docs["doc_id"], starts, map(len, stored), map(crc32, stored))
     )
 
 

@@ -39,7 +39,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
         ("a.net/es/", "", "", None, "allow"), ("", "", "", None, "allow"), *[(None, "", "", None, "allow")] * 2,
     ]
 
-    judged = judge_urls(table(spark, [(None, case[0]) for case in cases], PAGES), table(spark, SECTION_RULES, RULE_SCHEMA))
+    judged = judge_urls(
+        table(spark, [(None, case[0]) for case in cases], PAGES), table(spark, SECTION_RULES, RULE_SCHEMA)
+    )
 
     assert_same_rows(judged.select(*RESULT), cases)
     assert not re.search("Join|Exchange|Python|Arrow", physical_plan(judged).partition("\n\n")[0])
@@ -54,12 +56,15 @@ def test_many_rules_match_brute_force(spark, rules_per_pass):
 
     def plain(host, path):
         fitting = [
-            (len(name + (start or "")), verdict == "block", name + (start or ""), verdict) for verdict, name, start in rules
+            (len(name + (start or "")), verdict == "block", name + (start or ""), verdict)
+            for verdict, name, start in rules
             if f".{host}".endswith(f".{name}") and path.startswith(start or "")
         ]
         return max(fitting)[2:] if fitting else (None, "block")
 
-    rules = [(chance.choice(["allow", "block"]), *address(chance.randint(2, 3), chance.randint(1, 3))) for _ in range(400)]
+    rules = [
+        (chance.choice(["allow", "block"]), *address(chance.randint(2, 3), chance.randint(1, 3))) for _ in range(400)
+    ]
     rules += [("allow", "a", None)]
     ignored = [(None, "b", "/"), ("allow", None, "/"), ("allow", "", ""), ("maybe", "c", "/")]
     pages = [address(chance.randint(1, 4), chance.randint(0, 5)) for _ in range(3000)]

@@ -37,7 +37,8 @@ def test_both_versions_keep_every_byte(spark, tmp_path):
         "one.arc": opening(1) + record("http://a.example/two words", HEAD + lookalike, kind="text/html; charset=x")
         + record("dns:a.example", b"192.0.2.1", kind="text/dns", date="199901020304") + record("ftp://a.example/", b""),
         "two.arc.gz": b"".join(map(gzip.compress, [
-            opening(2), record("http://b.example/", HEAD + large, 2), record("http://c.example/", HEAD, 2, "19990230000000"),
+            opening(2), record("http://b.example/", HEAD + large, 2),
+            record("http://c.example/", HEAD, 2, "19990230000000"),
         ])),
     })
     records = read_warc_files(files).collect()

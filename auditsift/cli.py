@@ -67,7 +67,9 @@ def _scope(args: argparse.Namespace, table_path: str) -> LogScope:
     """The folders that the options choose. What they leave open is as the table declares it."""
     spark, declared = _session(args), DeclaredTable(table_path)
     default = declared.scope(spark) if declared.table.policy(spark).first_dt or args.first_day else LogScope()
-    return LogScope(args.regions or default.regions, args.first_day or default.first_dt, args.last_day or default.last_dt)
+    return LogScope(
+        args.regions or default.regions, args.first_day or default.first_dt, args.last_day or default.last_dt
+    )
 
 
 def _listing(args: argparse.Namespace, table_path: str) -> DataFrame:

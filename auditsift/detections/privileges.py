@@ -82,9 +82,8 @@ def idle_administrators(events: DataFrame) -> DataFrame:
     )
     changes = _policy_changes(events).where((F.col("target_kind") == "user") & is_sweeping(F.col("policy_arn")))
     since_deletion = lookup(changes, deletions, user).where(F.col("deleted").isNull() | (time > F.col("deleted")))
-    holders = broadcast_if_small(
-        _periods(since_deletion).where("is_current").select(*user, "policy_arn", F.col("valid_from").alias("granted_time"))
-    )
+    held = _periods(since_deletion).where("is_current")
+    holders = broadcast_if_small(held.select(*user, "policy_arn", F.col("valid_from").alias("granted_time")))
     calls = events.select("account", fields.actor().alias("target"), "eventTime")
     active = lookup(calls, holders, user, "inner").where(fields.event_time() >= F.col("granted_time"))
     idle = holders.join(active.select(*holders.columns).distinct(), holders.columns, "left_anti")

@@ -79,7 +79,7 @@ class Hunt(ABC):
     def _finding(self, rows: DataFrame) -> list[Column]:
         def own(field: StructField) -> Column:
             name = self.time_column if field.name == "event_time" else field.name
-            return (F.col(name) if name in names else F.lit(None)).try_cast(field.dataType)
+            return F.expr(f"try_cast({name if name in names else 'NULL'} AS {field.dataType.simpleString()})")
 
         names = rows.columns
         derived = {

@@ -123,8 +123,8 @@ def _file_name(dt: str, name: str) -> str:
 
 def _csv_record(values: Sequence[Column]) -> Column:
     mark = F.lit('"')
-    cells = [F.concat(mark, F.replace(value, mark, F.lit('""')), mark) for value in values]
-    return F.concat_ws(",", *[F.coalesce(cell, F.lit("")) for cell in cells])
+    cells = F.transform(F.array(*values), lambda value: F.concat(mark, F.replace(value, mark, F.lit('""')), mark))
+    return F.array_join(cells, ",", null_replacement="")
 
 
 def _records(report: Report, number: int, days: Sequence[str]) -> DataFrame:

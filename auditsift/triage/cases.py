@@ -11,7 +11,8 @@ CASE = ("account", "principal", "dt")
 
 def final_verdicts(verdicts: DataFrame) -> DataFrame:
     """Each case with its latest ``verdict``. The greater id breaks a tie."""
-    return verdicts.groupBy(*CASE).agg(F.max(F.struct("decided_at", "verdict_id", "verdict"))["verdict"].alias("verdict"))
+    latest = F.max(F.struct("decided_at", "verdict_id", "verdict"))
+    return verdicts.groupBy(*CASE).agg(latest["verdict"].alias("verdict"))
 
 
 def judged_cases(verdicts: DataFrame) -> DataFrame:

@@ -61,7 +61,9 @@ def sweep_indicators(events: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.struct(F.lit(kind).alias("indicator_kind"), F.col(name).alias("indicator"))
         for kind, name in _INDICATOR_COLUMNS.items()
     ])
-    calls = events.where(filters.direct()).select("account", fields.principal(), "dt", "eventTime", offered.alias("both"))
+    calls = events.where(filters.direct()).select(
+        "account", fields.principal(), "dt", "eventTime", offered.alias("both")
+    )
     shown = calls.select(*CASE, "eventTime", F.inline_outer("both")).where(F.col("indicator") != "")
     confirmed = (
         lookup(shown.drop("eventTime"), broadcast_if_small(judged_cases(verdicts)), CASE, "inner").distinct()
@@ -73,7 +75,9 @@ def sweep_indicators(events: DataFrame, verdicts: DataFrame) -> DataFrame:
         lookup(shown, broadcast_if_small(confirmed), _INDICATOR, "inner")
         .withColumn("event_time", fields.event_time())
         .groupBy(*_INDICATOR, *CASE, "malicious_cases", "benign_cases")
-        .agg(F.count("*").alias("calls"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
+        .agg(
+            F.count("*").alias("calls"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+        )
     )
     judged = lookup(sightings, final_verdicts(verdicts), CASE).select(*sightings.columns, "verdict")
     return judged.where(~F.col("verdict").eqNullSafe("malicious"))

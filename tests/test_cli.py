@@ -67,7 +67,9 @@ def test_later_commands_follow_what_a_table_declares(run, tmp_path):
     run("declare --events @/events --regions us-east-1 --first-day 2025/03/02 --keep-days 2")
 
     assert run("merge --logs @/logs --events @/events") == (0, "2 events inserted\n")
-    assert re.match(r"ids: SUCCEEDED, 2 rows, [1-9]\d* KB", run("folder 2025/03/02 --events @/events --sql @ --out @/r")[1])
+    assert re.match(
+        r"ids: SUCCEEDED, 2 rows, [1-9]\d* KB", run("folder 2025/03/02 --events @/events --sql @ --out @/r")[1]
+    )
     assert run("expire --events @/events --last-day 2025/03/03") == (0, "expired:\n")
     assert run("expire --events @/events") == (0, "expired: 2025/03/02\n")
 

@@ -30,9 +30,14 @@ def signed(key, seconds, api="s3:ListBuckets", issues=None, service=None, **colu
 
 def test_a_life_of_an_hour_is_short(spark):
     lives = {"brief": HOUR + 0.9, "longer": HOUR + 1}
-    calls = [on_user(name, time, user) for user, end in lives.items() for name, time in [("CreateUser", 0), ("DeleteUser", end)]]
+    calls = [
+        on_user(name, time, user) for user, end in lives.items()
+        for name, time in [("CreateUser", 0), ("DeleteUser", end)]
+    ]
 
-    assert rows_of(short_lives(event_frame(spark, calls)).select("identity_name", "lifetime_seconds")) == [("brief", HOUR)]
+    assert rows_of(
+        short_lives(event_frame(spark, calls)).select("identity_name", "lifetime_seconds")
+    ) == [("brief", HOUR)]
 
 
 def test_a_grant_is_linked_to_the_latest_creation_within_seven_days(spark):
@@ -96,7 +101,9 @@ def test_exposure_follows_time_and_hops_follow_the_shortest_way(spark):
 
 def test_an_indicator_needs_more_malicious_than_benign_cases(spark):
     calls = [call("s3:ListBuckets", seconds, user, userAgent="tool") for user, seconds in [("ana", 0), ("ana", -DAY)]]
-    calls += [call("s3:ListBuckets", 0, "bo", userAgent="Tool"), *[call("s3:ListBuckets", 3, None, userAgent="tool")] * 2]
+    calls += [
+        call("s3:ListBuckets", 0, "bo", userAgent="Tool"), *[call("s3:ListBuckets", 3, None, userAgent="tool")] * 2
+    ]
 
     swept = sweep_indicators(event_frame(spark, calls), verdict_frame(spark, [("ana", "malicious"), ("bo", "benign")]))
 
@@ -128,7 +135,9 @@ def test_five_distinct_failures_within_900_seconds_before_a_login(spark):
 
 def test_a_spray_needs_five_targets_in_one_clock_hour(spark):
     tries = [(0, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "d"), (HOUR - 1, "e"), *[(HOUR, user) for user in "abcd"]]
-    calls = [call("signin:ConsoleLogin", *each, errorCode="Failed") for each in tries] + [call("signin:ConsoleLogin", 9)]
+    calls = [
+        call("signin:ConsoleLogin", *each, errorCode="Failed") for each in tries
+    ] + [call("signin:ConsoleLogin", 9)]
 
     assert rows_of(spraying_addresses(event_frame(spark, calls)).drop("sourceIPAddress")) == [(at(0), 5, 1, 1, 6)]
 
@@ -163,7 +172,9 @@ def test_periods_open_before_they_close_on_a_tie(spark):
     steps = [(0, True), (0, False), (5, True), (6, True), (9, False), (9.5, False), (20, True)]
     periods = [(at(0), at(0)), (at(5), at(9)), (at(20), None)]
     names = {True: "DeleteBucketPublicAccessBlock", False: "DeleteBucket", None: "PutBucketAcl"}
-    bucket = [call(f"s3:{names[opens]}", time, request={"bucketName": "b"}) for time, opens in [*steps, (5, None), (9, None)]]
+    bucket = [
+        call(f"s3:{names[opens]}", time, request={"bucketName": "b"}) for time, opens in [*steps, (5, None), (9, None)]
+    ]
     policy = [on_user("AttachUserPolicy" if opens else "DetachUserPolicy", time, "new") for time, opens in steps]
 
     exposures = exposure_periods(event_frame(spark, bucket)).select("opened_time", "closed_time", "access_changes")
@@ -176,13 +187,17 @@ def test_the_last_change_of_a_resource_is_one_whole_row(spark):
     changes = [("s3:PutZ", 0, "ana"), ("s3:PutB", 5, "ana"), ("s3:PutA", 5, "zed"), ("s3:GetA", 9, "bo")]
     calls = [call(*change, resources=[{"arn": "r"}] * 2) for change in changes]
 
-    assert rows_of(resource_changes(event_frame(spark, calls))) == [(ACCOUNT, "r", 3, 2, at(0), at(5), "s3:PutA", "zed")]
+    assert rows_of(resource_changes(event_frame(spark, calls))) == [
+        (ACCOUNT, "r", 3, 2, at(0), at(5), "s3:PutA", "zed")
+    ]
 
 
 def test_a_minted_key_counts_uses_from_its_creation_on_in_any_account(spark):
     calls = [signed("OWN", 10, "iam:CreateAccessKey", "NEW"), signed("NEW", 9), signed("NEW", 10)]
     calls += [signed("NEW", 50, account=OTHER_ACCOUNT, sourceIPAddress="203.0.113.9")]
 
-    found = follow_minted_keys(event_frame(spark, calls)).select("calls", "other_ips", "seconds_to_first_use", "last_used")
+    found = follow_minted_keys(event_frame(spark, calls)).select(
+        "calls", "other_ips", "seconds_to_first_use", "last_used"
+    )
 
     assert rows_of(found) == [(2, 1, 0, at(50))]

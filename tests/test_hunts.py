@@ -219,7 +219,9 @@ def test_sql_files_keep_their_order_and_a_failed_one_leaves_no_current_report(in
 def test_the_example_folder_reports_every_file(spark, data_dir):
     latest = "dt = (SELECT max(dt) FROM defined WHERE day IS NOT NULL)"
     statements = {
-        "02-failed-calls": f"SELECT account, eventId, eventName, errorCode FROM defined WHERE {latest} AND NOT successful",
+        "02-failed-calls": f"SELECT account, eventId, eventName, errorCode FROM defined WHERE {
+            latest
+        } AND NOT successful",
         "03-callers": f"SELECT account, principal, count(*) AS calls FROM defined WHERE {latest} GROUP BY ALL",
         "04-nothing": "SELECT eventId FROM defined WHERE false",
     }

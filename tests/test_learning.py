@@ -158,6 +158,8 @@ def test_templates_account_for_every_message_and_fit_their_examples(spark, data_
 def test_every_service_has_an_axis_however_many_there_are(spark):
     rows = [(ACCOUNT, f"user{number % 3}", 500, f"service{number}", 1 / 500) for number in range(1500)]
 
-    vectors = [row.features for row in profile_vectors(frame(spark, "account principal calls service share", rows)).collect()]
+    vectors = [
+        row.features for row in profile_vectors(frame(spark, "account principal calls service share", rows)).collect()
+    ]
 
     assert np.allclose(sum(vector.toArray() for vector in vectors), np.full(1500, 1 / 500))

@@ -238,7 +238,8 @@ def test_a_declared_table_keeps_its_scope_and_retention(spark, data_dir, events)
 
     assert {state for *_, state in loaded} == {"outside", "expired", "kept"}
     assert_same_rows(
-        maintain_event_table(spark, data_dir), [(*key, count, count * (key[2] == "kept")) for key, count in loaded.items()]
+        maintain_event_table(spark, data_dir),
+        [(*key, count, count * (key[2] == "kept")) for key, count in loaded.items()]
     )
 
 

@@ -26,7 +26,9 @@ def findings(spark, rows):
 def test_an_incident_ends_after_a_gap_of_over_thirty_minutes(spark):
     rows = [finding(0, "MEDIUM"), finding(1800, "INFO"), finding(1800, "LOW"), finding(3600.5, "LOW")]
 
-    incidents = bundle_incidents(findings(spark, rows)).select("first_time", "last_time", "finding_count", "worst_severity")
+    incidents = bundle_incidents(findings(spark, rows)).select(
+        "first_time", "last_time", "finding_count", "worst_severity"
+    )
 
     assert rows_of(incidents) == [(at(0), at(1800), 3, "MEDIUM")]
 
@@ -42,7 +44,9 @@ def test_every_stage_of_a_chain_lies_within_two_hours(spark):
 
 
 def test_risk_counts_each_hunt_once_and_ties_go_by_name(spark):
-    rows = [finding(principal="zed")] * 9 + [finding(0, "MEDIUM"), finding(0, "LOW"), finding(0, "INFO", "logging_tamper")]
+    rows = [finding(principal="zed")] * 9 + [
+        finding(0, "MEDIUM"), finding(0, "LOW"), finding(0, "INFO", "logging_tamper")
+    ]
 
     ranked = riskiest_cases(findings(spark, rows)).select("day_rank", "principal", "risk_score", "hunt_count")
 
@@ -61,7 +65,8 @@ def test_the_narrowest_network_with_the_least_id_holds_an_address(spark):
 
 def test_a_suppression_includes_its_start_but_not_its_end(spark):
     entries = frame(spark, "suppression_id hunt principal source_ip valid_from valid_to reason", [
-        (1, "hunt_auth_anomalies", None, "10.1.2.3", at(0), at(10), "drill"), (2, None, "ana", None, at(5), None, "admin"),
+        (1, "hunt_auth_anomalies", None, "10.1.2.3", at(0), at(10), "drill"),
+        (2, None, "ana", None, at(5), None, "admin"),
     ])
 
     marked = suppress(findings(spark, [finding(seconds) for seconds in (-1, 0, 9, 9, 10)]), entries)
@@ -87,20 +92,29 @@ def test_a_case_counts_once_at_its_worst_severity_and_below(spark):
 
     scores = {row[1]: row[2:] for row in rows_of(score_hunts(findings(spark, rows), verdicts, ["hunt_auth_anomalies"]))}
 
-    assert [scores[cut] for cut in ("CRITICAL", "HIGH", "LOW")] == [(0, 0, 2, None, 0), (1, 0, 1, 1, 0.5), (1, 1, 1, 0.5, 0.5)]
+    assert [scores[cut] for cut in ("CRITICAL", "HIGH", "LOW")] == [
+        (0, 0, 2, None, 0), (1, 0, 1, 1, 0.5), (1, 1, 1, 0.5, 0.5)
+    ]
 
 
 def test_polling_needs_seven_tenths_of_its_gaps_within_a_tenth_of_the_period(spark):
-    gaps = {"steady": [90, 110, *[100] * 5, 89, 111, 500], "loose": [90, *[100] * 5, 89, 111, 111, 500], "brief": [100] * 7}
+    gaps = {
+        "steady": [90, 110, *[100] * 5, 89, 111, 500], "loose": [90, *[100] * 5, 89, 111, 111, 500], "brief": [100] * 7
+    }
     calls = [call("sqs:Poll", time, user) for user, some in gaps.items() for time in accumulate(some, initial=0)]
 
-    found = find_periodic(event_frame(spark, calls * 2)).select("principal", "gap_count", "period_seconds", "regular_gaps")
+    found = find_periodic(event_frame(spark, calls * 2)).select(
+        "principal", "gap_count", "period_seconds", "regular_gaps"
+    )
 
     assert rows_of(found) == [("steady", 10, 100, 7)]
 
 
 def test_the_repeat_interval_pools_the_gaps_of_all_principals(spark):
-    calls = [call("sqs:Poll", seconds, user) for seconds, user in [(0, "ana"), (0, "ana"), (10.9, "ana"), (0, "bo"), (61, "bo")]]
+    calls = [
+        call("sqs:Poll", seconds, user)
+        for seconds, user in [(0, "ana"), (0, "ana"), (10.9, "ana"), (0, "bo"), (61, "bo")]
+    ]
 
     profile = profile_apis(event_frame(spark, calls)).select("calls", "principals", "median_repeat_seconds")
 

@@ -113,8 +113,8 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     """
     spark = docs.sparkSession
     sized = save(docs.select(
-        F.monotonically_increasing_id().alias("row"), _row_key().alias("key"), F.col("source").cast("string"),
-        F.size(words()).cast("long").alias("size"),
+        F.monotonically_increasing_id().alias("row"), _row_key().alias("key"), "doc_id",
+        F.col("source").cast("string"), F.size(words()).cast("long").alias("size"),
     ))
     found = dict(sized.groupBy("source").agg(F.sum("size")).take(settings.max_sources + 1))
     if len(found) > settings.max_sources:
@@ -131,7 +131,7 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     plan = SlotPlan(sizes, list(map(round, targets)), settings.block_tokens, settings.shard_blocks, settings.seed)
     taken = F.greatest(F.least("length", F.coalesce("slot_tokens", F.lit(0)) - F.col("offset")), F.lit(0))
     pieces = _pack(numbered, settings).join(_slots(spark, plan), ["number", "block"], "left")
-    return Mix(docs, pieces.withColumns({"taken": taken, "doc_id": F.col("key.doc_id")}))
+    return Mix(docs, pieces.withColumn("taken", taken))
 
 
 def share_budget(sizes: Sequence[int], weights: Sequence[float], budget: float, max_epochs: int) -> list[Fraction]:
@@ -153,7 +153,8 @@ def rotating_weights(names: list[str | None]) -> dict[str | None, int]:
 
 
 def _row_key() -> Column:
-    return F.struct("doc_id", F.xxhash64(or_empty(), "source").alias("content"))
+    """As text, because a saved struct would be cast for the join, and the texts shuffled once more for it."""
+    return F.concat_ws(":", F.hex(F.xxhash64(or_empty(), "source")), "doc_id")
 
 
 def _part(tokens: Column, piece: Column) -> Column:

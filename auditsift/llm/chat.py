@@ -1,8 +1,8 @@
 """Conversations as training text with a loss mask, for any chat template."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from hashlib import sha256
-from itertools import count, groupby, islice
+from itertools import chain, count, groupby, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +12,16 @@ from auditsift.llm.batches import map_rows
 from auditsift.llm.chat_templates import TAGGED_TURNS, Message, Template, locate_turns
 from auditsift.llm.inputs import or_empty
 
+_MASK = "array<struct<start: long, end: long>>"
 _EXAMPLE = (
     "conv_id long, first_turn long, part int, text string, "
     "turns array<struct<role: string, start: long, end: long, content_start: long, content_end: long>>, "
-    "loss_mask array<struct<start: long, end: long>>, rewrites_history boolean"
+    f"loss_mask {_MASK}, rewrites_history boolean, whole boolean"
 )
+_FORMATTED = f"formatted struct<text: string, loss_mask: {_MASK}, rewrites_history: boolean>"
 _DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
-    "rewrites_history boolean"
+    "digests struct<n_turns: long, turns_sha256: binary, loss_chars: long, loss_sha256: binary, "
+    "formatted_chars: long, rewrites_history: boolean>"
 )
 
 
@@ -34,29 +36,37 @@ def format_conversations(
 
     A conversation goes on in a new example at every multiple of ``max_turns`` and after that many rows.
     Its examples are ordered by ``first_turn``, with null last, and then ``part``. That bounds the
-    quadratic cost of rendering prefixes, and spreads a huge conversation over many tasks.
+    quadratic cost of rendering prefixes, and spreads a huge conversation over many tasks. An example
+    is ``whole`` if its conversation has no other and no turn that is null or reaches ``max_turns``.
 
     A null role or text is empty, and texts of any length are kept whole. Rows without a turn come
     last. Rows of the same turn are ordered by role and then text, and repeated rows count each time.
     Rows without an id form one conversation.
     """
     def format_partition(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (conv_id, _), stretch in groupby(rows, key=lambda row: row[:2]):
+        for (conv_id, stretch), members in groupby(rows, key=lambda row: row[:2]):
+            ahead = list(islice(members, max_turns + 1))
+            whole = stretch == 0 and len(ahead) <= max_turns and not any(row[2] for row in ahead)
+            spoken = (row[3:] for row in chain(ahead, members) if not row[2])
             for part in count():
-                if not (some := list(islice(stretch, max_turns))):
+                if not (some := list(islice(spoken, max_turns))):
                     break
-                messages = [Message(role, template.escape(text)) for *_, role, text in some]
+                messages = [Message(role, template.escape(text)) for _, role, text in some]
                 text, spans, rewrites = locate_turns(template.render, messages)
                 located = [(message.role, *span) for message, span in zip(messages, spans)]
                 mask = [(start, end) for role, _, _, start, end in located if role in trained_roles]
-                yield conv_id, some[0][2], part, text, located, mask, rewrites
+                yield conv_id, some[0][0], part, text, located, mask, rewrites, whole
 
+    rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
+    stretch = quotient(F.col("turn"), max_turns)
+    # One extra row tells a conversation's first stretch that there are others, which needs no join.
+    notices = rows.where(~stretch.eqNullSafe(0)).select("conv_id", F.lit(0).alias("turn"), F.lit(True).alias("notice"))
     ordered = (
-        turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
-        .withColumn("stretch", quotient(F.col("turn"), max_turns))
+        rows.unionByName(notices.distinct(), allowMissingColumns=True)
+        .withColumn("stretch", stretch)
         .repartition("conv_id", "stretch")
         .sortWithinPartitions(*map(F.asc_nulls_last, ["conv_id", "turn", "role", "text"]))
-        .select("conv_id", "stretch", "turn", or_empty("role").alias("role"), or_empty().alias("text"))
+        .select("conv_id", "stretch", "notice", "turn", or_empty("role").alias("role"), or_empty().alias("text"))
     )
     return map_rows(ordered, format_partition, _EXAMPLE)
 
@@ -65,21 +75,43 @@ def read_back(examples: DataFrame, template: Template = TAGGED_TURNS) -> DataFra
     """Digests of each conversation, taken from nothing but its formatted text and mask, to hold against the source.
 
     ``turns_sha256`` covers the role, a line feed, the text and a line feed of each turn. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the mask. SHA-256 is sequential, so a
-    conversation's examples pass through one task, one at a time.
+    and ``loss_sha256`` cover the unescaped text under the mask.
+
+    A ``whole`` example is digested where it lies. SHA-256 is sequential, so the examples of any other
+    conversation are shuffled to one task, and pass through it one at a time.
     """
-    def digest_partition(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, key=lambda row: row[0]):
-            said, learned = sha256(), sha256()
-            n_turns, loss_chars, formatted_chars, rewritten = 0, 0, 0, False
-            for _, text, mask, rewrites in parts:
-                messages = template.parse(text)
-                trained = "".join(template.unescape(text[span["start"]:span["end"]]) for span in mask)
-                said.update("".join(f"{role}\n{template.unescape(content)}\n" for role, content in messages).encode())
-                learned.update(trained.encode())
-                n_turns, loss_chars = n_turns + len(messages), loss_chars + len(trained)
-                formatted_chars, rewritten = formatted_chars + len(text), rewritten or rewrites
-            yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars, rewritten
-
-    ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("first_turn"), "part")
-    return map_rows(ordered.select("conv_id", "text", "loss_mask", "rewrites_history"), digest_partition, _DIGESTS)
+    def digest_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *place, whole, formatted in rows:
+            yield (*place, None, _digests([formatted], template)) if whole else (*place, formatted, None)
+
+    def digest_divided(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, known), parts in groupby(rows, key=lambda row: row[:2]):
+            yield conv_id, known or _digests((row[2] for row in parts), template)
+
+    formatted = F.struct("text", "loss_mask", "rewrites_history").alias("formatted")
+    reduced = map_rows(
+        examples.select("conv_id", "first_turn", "part", "whole", formatted), digest_whole,
+        f"conv_id long, first_turn long, part int, {_FORMATTED}, {_DIGESTS}",
+    )
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("first_turn"), "part")
+    return (
+        map_rows(ordered.select("conv_id", "digests", "formatted"), digest_divided, f"conv_id long, {_DIGESTS}")
+        .select("conv_id", "digests.*")
+        .withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
+    )
+
+
+def _digests(examples: Iterable[dict], template: Template) -> dict:
+    said, learned = sha256(), sha256()
+    totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
+    for example in examples:
+        text = example["text"]
+        messages = template.parse(text)
+        trained = "".join(template.unescape(text[span["start"]:span["end"]]) for span in example["loss_mask"])
+        said.update("".join(f"{role}\n{template.unescape(content)}\n" for role, content in messages).encode())
+        learned.update(trained.encode())
+        totals["n_turns"] += len(messages)
+        totals["loss_chars"] += len(trained)
+        totals["formatted_chars"] += len(text)
+        totals["rewrites_history"] |= example["rewrites_history"]
+    return {**totals, "turns_sha256": said.digest(), "loss_sha256": learned.digest()}

@@ -76,5 +76,18 @@ def test_round_trip_of_odd_conversations(spark):
     )
 
 
+def test_only_an_example_without_siblings_is_whole(spark):
+    numbers = {1: [0, 1, 2, 3], 2: [0, 4], 3: [0, None], 4: [1] * 5, 5: [0, 1, 2, 3, 9], 6: [5], None: [0, -4]}
+    rows = [(conv_id, turn, "assistant", "a") for conv_id, turns in numbers.items() for turn in turns]
+
+    examples = format_conversations(table(spark, rows, TURNS), max_turns=4)
+
+    assert_same_rows(examples.where("whole").select("conv_id"), [(1,)])
+    assert_same_rows(
+        read_back(examples).select("conv_id", "loss_sha256"),
+        [(conv_id, sha256(b"a" * len(turns)).hexdigest()) for conv_id, turns in numbers.items()],
+    )
+
+
 def test_empty_table(spark):
     assert read_back(format_conversations(table(spark, [], TURNS))).collect() == []

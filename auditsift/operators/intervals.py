@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditsift.functions.columns import ColumnOrName, column
+from auditsift.functions.columns import ColumnOrName, column, present
 from auditsift.functions.times import DAY, bucket_number
 from auditsift.operators.frames import complete_in, union_all
 from auditsift.operators.joins import broadcast_if_small, lookup
@@ -65,6 +65,38 @@ def period_totals(
     )
 
 
+def period_variety(
+    periods: DataFrame, points: DataFrame, keys: Sequence[str], time: str, start: str, end: str, value: str
+) -> DataFrame:
+    """Add ``variety``: how many different ``value``s the key's points have from ``start`` through ``end``.
+
+    Each period is pinned to an instant in it that is a multiple of the greatest power of two within its
+    length, so that overlapping periods share their pin. A value occurs in a period if its nearest point
+    on either side of the pin does. The rows that are shuffled for that depend on the time span, and not
+    on the number of periods. Periods must be distinct. Null keys match nothing, and null is no value.
+    """
+    first, last = F.unix_micros(start), F.unix_micros(end)
+    step = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(last - first + 1)) - 1)
+    pinned = periods.withColumn("_pin", F.when(first <= last, F.timestamp_micros(last - F.pmod(last, step))))
+    pins = pinned.where(present("_pin")).groupBy(*keys, "_pin").agg(F.min(start).alias(start), F.max(end).alias(end))
+
+    seen = points.where(present(value, time)).select(*keys, value, F.col(time).alias("_seen"))
+    in_use = seen.groupBy(*keys, value).agg(F.min("_seen").alias("_since"), F.max("_seen").alias("_until"))
+    overlaps = (F.col("_since") <= F.col(end)) & (F.col("_until") >= F.col(start))
+    marks = union_all([
+        seen.withColumn("_pin", F.col("_seen")),
+        lookup(pins, in_use, keys, "inner").where(overlaps).select(*keys, value, "_pin"),
+    ])
+    nearest = with_running(
+        marks, [*keys, value], "_pin", past={"_before": highest("_seen")}, future={"_after": lowest("_seen")}
+    ).where(F.col("_seen").isNull())
+    inside = (F.col("_before") >= F.col(start)) | (F.col("_after") <= F.col(end))
+    return (
+        lookup(pinned, nearest.select(*keys, "_pin", "_before", "_after"), [*keys, "_pin"])
+        .groupBy(*periods.columns).agg(F.count_if(inside).alias("variety"))
+    )
+
+
 def open_periods(rows: DataFrame, keys: Sequence[str], time: str, opens: str, closes: str) -> DataFrame:
     """The periods in which a switch was open: ``opened``, ``closed`` and ``rows_inside``.
 

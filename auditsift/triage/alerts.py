@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from auditsift.functions import fields, filters
 from auditsift.functions.columns import zero_filled
 from auditsift.functions.times import MINUTE, shifted
-from auditsift.operators.intervals import near_periods, period_totals
+from auditsift.operators.intervals import near_periods, period_totals, period_variety
 from auditsift.operators.joins import lookup
 from auditsift.sources.tables import load_events, load_table
 from auditsift.workspace import checkpoint
@@ -24,10 +24,10 @@ def current_alerts(versions: DataFrame) -> DataFrame:
 def correlate(versions: DataFrame, events: DataFrame, margin_seconds: int = 5 * MINUTE) -> DataFrame:
     """Each alert with the calls that its access key made during it, give or take ``margin_seconds``.
 
-    Calls are totalled per API of the key, so an alert costs one lookup for each API the key uses,
-    however many calls it spans and however many other alerts overlap it.
+    Counts come from running totals of the key, and overlapping alerts share the search for their APIs,
+    so no alert is ever paired with its calls.
     """
-    alerts = current_alerts(versions)
+    alerts = checkpoint(current_alerts(versions))
     periods = alerts.select(
         "alert_id", *_KEY,
         shifted("first_seen", -margin_seconds).alias("start"), shifted("last_seen", margin_seconds).alias("end"),
@@ -41,22 +41,14 @@ def correlate(versions: DataFrame, events: DataFrame, margin_seconds: int = 5 *
             F.count_if(filters.changing()).alias("changing_calls"),
         )
     )
-    apis = instants.groupBy(*_KEY, "api").agg(F.min("event_time").alias("since"), F.max("event_time").alias("until"))
-    in_use = (F.col("since") <= F.col("end")) & (F.col("until") >= F.col("start"))
-    per_api = lookup(periods, apis, _KEY, "inner").where(in_use).drop("since", "until")
-    evidence = (
-        period_totals(per_api, instants, [*_KEY, "api"], "event_time", "start", "end", _COUNTS)
-        .where(F.col("calls") > 0)
-        .groupBy("alert_id")
-        .agg(
-            *[F.sum(name).alias(name) for name in _COUNTS],
-            F.count("api").alias("distinct_apis"), F.min("first_point").alias("first_call"),
-        )
-    )
+    totals = period_totals(periods, instants, _KEY, "event_time", "start", "end", _COUNTS)
+    apis = period_variety(periods, instants, _KEY, "event_time", "start", "end", "api")
     return (
         alerts.select("alert_id", "account", "alert_type", "access_key_id")
-        .join(evidence, "alert_id", "left")
-        .withColumns(zero_filled(*_COUNTS, "distinct_apis"))
+        .join(totals.select("alert_id", *_COUNTS, "first_point"), "alert_id", "left")
+        .join(apis.select("alert_id", F.col("variety").alias("distinct_apis")), "alert_id", "left")
+        .withColumns({**zero_filled(*_COUNTS, "distinct_apis"), "first_call": F.col("first_point")})
+        .drop("first_point")
     )
 
 

@@ -1,13 +1,14 @@
 """The general operators against brute force, on random rows full of ties, copies and nulls."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from auditsift.functions.payloads import json_scalar
 from auditsift.operators.frames import collapse_copies, restore_copies
-from auditsift.operators.intervals import period_totals
+from auditsift.operators.intervals import period_totals, period_variety
 from auditsift.operators.joins import broadcast_if_small, lookup, with_first_seen
 from auditsift.operators.ranks import top_per_group
 from auditsift.operators.sequences import highest, lowest, total, with_next, with_running
@@ -89,6 +90,26 @@ def test_period_totals_hold_for_overlapping_empty_and_reversed_periods(spark, rn
     assert_same_rows(totals, expected)
 
 
+@pytest.mark.parametrize("middle", [at(0), datetime(1970, 1, 1)], ids=["recent", "around 1970"])
+def test_period_variety_holds_for_overlapping_empty_and_reversed_periods(spark, rng, middle):
+    def some_time():
+        return middle + timedelta(microseconds=rng.randrange(-40, 40) << 22)
+
+    points = [(key, some_time(), value) for key, _, value in random_rows(rng, 90)]
+    periods = {(key, some_time(), some_time()) for key, *_ in random_rows(rng, 300)}
+    periods |= {(key, time, time) for key, time, _ in points[:10]}
+
+    def variety(key, start, end):
+        return len({v for k, t, v in points if key is not None and k == key and start <= t <= end} - {None})
+
+    counted = period_variety(
+        frame(spark, "key start end", list(periods)), frame(spark, "key time value", points),
+        ["key"], "time", "start", "end", "value",
+    )
+
+    assert_same_rows(counted, [(*period, variety(*period)) for period in periods])
+
+
 def test_the_copies_of_one_row_are_restored_by_several_tasks(spark):
     restored = restore_copies(collapse_copies(spark.range(250_001).select(F.lit("same").alias("value"))))
     tasks, numbers, last = restored.withColumn("task", F.spark_partition_id()).select(

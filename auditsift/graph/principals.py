@@ -70,4 +70,4 @@ def user_creation_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_source_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group principals whose serious findings share addresses into suspected campaigns."""
-    return cluster_by_address(load_findings(spark, data_dir).where(serious()))
+    return cluster_by_address(load_findings(spark, data_dir, all_repeats=False).where(serious()))

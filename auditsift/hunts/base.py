@@ -55,6 +55,10 @@ class Hunt(ABC):
         """One row in the shared ``FINDING`` form for each report row."""
         return self.as_findings(self.linked(events), *extra)
 
+    def findings_at_least_once(self, events: DataFrame) -> DataFrame:
+        """The same set of rows as ``findings``, for uses that don't count repeats. A hunt may have a cheaper way."""
+        return self.findings(events)
+
     def on_day(self, dt: str) -> "Hunt":
         """This hunt for a run over the one day ``dt``."""
         return self

@@ -31,11 +31,17 @@ PACK: tuple[Hunt, ...] = (
 SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
 
 
-def find(events: DataFrame, hunts: Sequence[Hunt] = PACK) -> DataFrame:
-    """The findings of all ``hunts`` as one table. Hunts that rate single events share a scan."""
+def find(events: DataFrame, hunts: Sequence[Hunt] = PACK, *, all_repeats: bool = True) -> DataFrame:
+    """The findings of all ``hunts`` as one table. Hunts that rate single events share a scan.
+
+    Without ``all_repeats``, each finding still occurs, but hunts may spare themselves its repeats.
+    """
     single = [hunt for hunt in hunts if isinstance(hunt, EventHunt)]
     parts = [event_findings(events, single)] if single else []
-    parts += [hunt.findings(events) for hunt in hunts if not isinstance(hunt, EventHunt)]
+    parts += [
+        hunt.findings(events) if all_repeats else hunt.findings_at_least_once(events)
+        for hunt in hunts if not isinstance(hunt, EventHunt)
+    ]
     return union_all(parts) if parts else events.sparkSession.createDataFrame([], FINDING)
 
 
@@ -51,9 +57,9 @@ def picked_calls(events: DataFrame, hunts: Sequence[Hunt]) -> DataFrame:
     return checkpoint(events.where(filters.named(*names)).select(*PICKED_COLUMNS))
 
 
-def load_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_findings(spark: SparkSession, data_dir: str, *, all_repeats: bool = True) -> DataFrame:
     """The standard pack's findings over the whole event table."""
-    return find(load_events(spark, data_dir))
+    return find(load_events(spark, data_dir), all_repeats=all_repeats)
 
 
 def run_isolated(

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
-from auditsift.functions.columns import any_of, first_match
+from auditsift.functions.columns import any_of, first_match, present
 from auditsift.functions.times import MINUTE, whole_seconds
 from auditsift.hunts.base import SCOPE, Hunt
 from auditsift.operators.joins import join_prior
+from auditsift.operators.sequences import highest, lowest, with_running
 from auditsift.sources.tables import load_events
 
 # Identity-service calls that widen what a user, role or group may do.
@@ -26,6 +27,8 @@ SWEEPING_POLICIES = (
     ("IAMFullAccess", "HIGH - IAM control"),
 )
 
+_LINK = [*SCOPE, "actor", "target"]
+
 
 def is_sweeping(policy_arn: Column) -> Column:
     """Whether a managed policy gives control of the account."""
@@ -71,8 +74,27 @@ class PrivilegeEscalation(Hunt):
 
     def linked(self, events: DataFrame) -> DataFrame:
         """The report rows, plus the ``principal`` behind each grant."""
-        keys = [*SCOPE, "actor", "target"]
-        pairs = join_prior(self.grants(events), self.creations(events), keys, "grant_time", "created_time")
+        return self._rated(join_prior(self.grants(events), self.creations(events), _LINK, "grant_time", "created_time"))
+
+    def findings_at_least_once(self, events: DataFrame) -> DataFrame:
+        """From one scan and without pairs: the first and the latest earlier creation give all ratings of a grant."""
+        def acting_on(target: Column, creates: bool) -> Column:
+            return F.struct(target.alias("target"), F.lit(creates).alias("creates"))
+
+        roles = F.array(
+            F.when(self.is_grant(), acting_on(fields.target(), False)),
+            F.when(self.is_creation(), acting_on(fields.request("userName"), True)),
+        )
+        calls = events.where(self.is_grant() | self.is_creation()).select(
+            *SCOPE, fields.event_time().alias("grant_time"), "eventName", fields.actor(), fields.policy_arn(),
+            "sourceIPAddress", fields.principal(), F.inline(F.array_compact(roles)),
+        )
+        created = F.when(F.col("creates") & present(*_LINK), F.col("grant_time"))
+        bounds = {"first": lowest(created), "latest": highest(created)}
+        grants = with_running(calls.distinct(), _LINK, "grant_time", past=bounds).where(~F.col("creates"))
+        return self.as_findings(self._rated(grants.withColumn("created_time", F.explode(F.array(*bounds)))))
+
+    def _rated(self, pairs: DataFrame) -> DataFrame:
         gap = whole_seconds("created_time", "grant_time")
         minutes, seconds = divmod(self.quick_seconds, MINUTE)
         limit = f"{self.quick_seconds}s" if seconds else f"{minutes}m"

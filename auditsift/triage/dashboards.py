@@ -80,7 +80,7 @@ def findings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_risk_principals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each day's ten most suspicious principals."""
-    return riskiest_cases(load_findings(spark, data_dir))
+    return riskiest_cases(load_findings(spark, data_dir, all_repeats=False))
 
 
 def findings_by_network(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,7 +142,7 @@ def findings_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attack_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find principals that go from discovery to escalation within two hours."""
-    return trace_attack_chains(load_findings(spark, data_dir))
+    return trace_attack_chains(load_findings(spark, data_dir, all_repeats=False))
 
 
 def incident_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,12 +77,12 @@ def suggest_exclusions(
 def hunt_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the standard pack against the analysts' verdicts."""
     verdicts = load_table(spark, data_dir, "analyst_verdicts")
-    return score_hunts(load_findings(spark, data_dir), verdicts, [hunt.name for hunt in PACK])
+    return score_hunts(load_findings(spark, data_dir, all_repeats=False), verdicts, [hunt.name for hunt in PACK])
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw findings of the standard pack to be checked by hand for false positives."""
-    return sample_findings(load_findings(spark, data_dir))
+    return sample_findings(load_findings(spark, data_dir, all_repeats=False))
 
 
 def suggest_noise_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,23 @@ def test_the_day_defaults_to_today_and_a_rerun_replaces_the_report(spark, tmp_pa
         assert len(report.read_text().splitlines()) == 1 + copies
 
 
+def test_sparing_repeats_loses_no_finding_and_pairs_no_grant_with_every_creation(spark):
+    def on(target, name, seconds, **columns):
+        return call(f"iam:{name}", seconds, request={"userName": target}, **columns)
+
+    calls = [on("busy", name, seconds) for name in ("CreateUser", "PutUserPolicy") for seconds in range(0, 1000, 10)]
+    calls += [on("edge", "CreateUser", 2000), *[on("edge", "PutUserPolicy", 2000 + gap) for gap in (-1, 0, 300.9, 301)]]
+    calls += [on(None, "CreateUser", 3000), on(None, "PutUserPolicy", 3001)]
+    calls += [on("edge", name, 4000, eventTime="junk") for name in ("CreateUser", "PutUserPolicy")]
+    calls += [on("nobody's", name, 5000, user=None) for name in ("CreateUser", "PutUserPolicy")]
+    events, hunts = event_frame(spark, calls), [PrivilegeEscalation()]
+
+    every, spared = rows_of(find(events, hunts)), rows_of(find(events, hunts, all_repeats=False))
+
+    assert set(spared) == set(every)
+    assert len(spared) < 250 and len(every) > 5000
+
+
 def test_lists_and_thresholds_are_adjustable(intrusion):
     def ratings(hunt):
         return [row.assessment for row in hunt(intrusion).collect()]

@@ -1,16 +1,18 @@
 """Triage and tuning on made-up findings and calls, with the expected rows written by hand at each limit."""
 
+from hashlib import sha256
 from itertools import accumulate
 
 from auditsift.functions.times import HOUR
 from auditsift.hunts.base import FINDING
 from auditsift.triage.alerts import correlate
-from auditsift.triage.dashboards import place_in_networks, riskiest_cases
-from auditsift.triage.incidents import bundle_incidents, trace_attack_chains
+from auditsift.triage.dashboards import place_in_networks, riskiest_cases, roll_up
+from auditsift.triage.incidents import bundle_incidents, timelines, trace_attack_chains
 from auditsift.triage.suppression import suppress
 from auditsift.tuning.background import find_periodic, profile_apis
-from auditsift.tuning.thresholds import sweep_thresholds
-from auditsift.tuning.validation import score_hunts
+from auditsift.tuning.noise_lists import compare_tuning, exclusion_impact
+from auditsift.tuning.thresholds import judge_by_baseline, sweep_thresholds
+from auditsift.tuning.validation import sample_findings, score_hunts, suggest_exclusions
 from tests.builders import ACCOUNT, at, call, event_frame, frame, verdict_frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -129,3 +131,86 @@ def test_a_wider_bucket_joins_what_a_narrow_one_splits(spark):
     assert_same_rows(swept.select("width_minutes", "threshold", "finding_count"), [
         (1, 2, 0), (1, 3, 0), (5, 2, 1), (5, 3, 0), (15, 2, 1), (15, 3, 1),
     ])
+
+
+def test_subtotals_count_a_principal_once_and_namesakes_in_two_accounts_twice(spark):
+    rows = [finding(), finding(), finding(0, "LOW"), finding(principal=None), ("unregistered", *finding()[1:])]
+    accounts = frame(spark, "account environment", [(ACCOUNT, "prod")])
+
+    totals = roll_up(findings(spark, rows), accounts).where("technique IS NULL").drop("technique")
+
+    assert_same_rows(totals, [
+        ("prod", "HIGH", 3, 1, 1), ("prod", "LOW", 1, 1, 1), ("unknown", "HIGH", 1, 1, 1), ("prod", None, 4, 1, 1),
+        ("unknown", None, 1, 1, 1), (None, "HIGH", 4, 2, 2), (None, "LOW", 1, 1, 1), (None, None, 5, 2, 2),
+    ])
+
+
+def test_a_call_within_900_seconds_belongs_to_the_nearest_anchor_and_the_earlier_on_a_tie(spark):
+    calls = [call("s3:GetObject", seconds) for seconds in (-900.5, -900, -0.5, 500, 500, 500.5, 1900, 1900.5)]
+    anchors = findings(spark, [finding(0), finding(0), finding(1000)])
+
+    steps = timelines(event_frame(spark, [*calls, call("s3:GetObject", 1, "bo")]), anchors)
+
+    assert_same_rows(steps.select("anchor_time", "step_number", "offset_seconds"), [
+        (at(0), 1, -900), (at(0), 2, 0), (at(0), 3, 500), (at(0), 4, 500), (at(1000), 1, -499), (at(1000), 2, 900),
+    ])
+
+
+def test_a_sample_takes_the_least_draws_of_the_distinct_findings_of_each_stratum(spark):
+    def draw(principal, severity="HIGH"):
+        content = f"{ACCOUNT}|2025/03/01|hunt_auth_anomalies|1740830400000000|Call|{principal}|10.1.2.3|{severity}"
+        return sha256(content.encode()).hexdigest()
+
+    rows = [finding(principal=name) for name in "abcabc"] + [finding(0, "LOW", principal=None)]
+
+    sample = sample_findings(findings(spark, rows), per_stratum=2).select("draw", "stratum_size")
+
+    assert_same_rows(sample, [*[(least, 3) for least in sorted(map(draw, "abc"))[:2]], (draw("<null>", "LOW"), 1)])
+
+
+def test_a_baseline_of_a_hundred_buckets_ignores_only_its_broadest(spark):
+    def reads(user, seconds, breadth):
+        return [call(f"ec2:List{number}", seconds, user) for number in range(breadth)]
+
+    history = [1] * 98 + [4, 9]
+    calls = [row for bucket, breadth in enumerate(history) for row in reads("ana", bucket * 300 - 24 * HOUR, breadth)]
+    calls += [*reads("ana", 0, 4), *reads("ana", 300, 5), *reads("new", 0, 2), *reads("new", 300, 3)]
+
+    judged = judge_by_baseline(event_frame(spark, calls), "2025/03/01").drop("account", "dt", "sourceIPAddress")
+
+    assert_same_rows(judged, [(at(300), "ana", 5, 100, 4, 5), (at(300), "new", 3, 0, None, 3)])
+
+
+def test_an_exclusion_needs_five_benign_cases_and_twenty_for_each_malicious_one(spark):
+    cases = {"Few": (4, 0), "Enough": (5, 0), "Risky": (19, 1), "Outweighed": (20, 1)}
+    verdicts = [(f"benign{number}", "benign") for number in range(20)] + [("malicious0", "malicious")]
+    calls = [
+        call(f"s3:{name}", 0, f"{kind}{number}", errorCode="AccessDenied")
+        for name, counts in cases.items()
+        for kind, count in zip(("benign", "malicious"), counts)
+        for number in range(count)
+    ]
+
+    advice = suggest_exclusions(event_frame(spark, calls * 2), verdict_frame(spark, verdicts))
+
+    assert_same_rows(advice.drop("errorCode"), [
+        ("Few", 8, 4, 0, False), ("Enough", 10, 5, 0, True), ("Risky", 40, 19, 1, False),
+        ("Outweighed", 42, 20, 1, True),
+    ])
+
+
+def test_a_row_that_two_entries_hide_returns_only_when_both_are_lifted(spark):
+    third_calls = {"ana": "glue:GetTables", "bo": "glue:ListDomains"}
+    calls = [call(api, 0, user) for user, third in third_calls.items() for api in ("ec2:ListA", "ec2:ListB", third)]
+    calls += [call("uxc:GetAccountColor", 0, "cy", errorCode="AccessDenied", readOnly="false")] * 2
+    events = event_frame(spark, calls)
+
+    impact, report = rows_of(exclusion_impact(events)), rows_of(compare_tuning(events))
+
+    assert (len(impact), len(report)) == (15, 7)
+    assert_same_rows([row for row in impact if any(row[3:])], [
+        ("hunt_discovery_burst", "service", "glue", 1, 1), ("hunt_auth_anomalies", "name", "GetAccountColor", 2, 2),
+    ])
+    assert_same_rows([row for row in report if any(row[1:])], [
+        ("hunt_discovery_burst", 2, 0, 2), ("hunt_auth_anomalies", 2, 0, 2), ("total", 4, 0, 4),
+    ])

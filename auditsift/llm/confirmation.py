@@ -2,13 +2,16 @@
 
 A cluster that fits in a block is settled by one task. A larger one is dealt into blocks that all get
 the same few hub documents. Whatever a block connects to the best hub is the cluster's core, and needs
-no comparing with the core of other blocks. Only the remaining strays meet every block. So a huge group
-of near copies costs its size, plus its size times its near misses, and no task holds over two blocks.
+no comparing with the core of other blocks.
+
+Most of the others miss the limit through wording of their own. Shingles that no other member has bound
+what a document can share with any of them, and counting those rules it out without a comparison. Only
+the remaining strays meet every block, and no task holds over two blocks.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +20,17 @@ from pyspark.sql import functions as F
 
 from auditsift.llm.arrays import least_connected
 from auditsift.llm.batches import map_rows
-from auditsift.llm.shingles import Overlaps, shingle_sets, similar_pairs
+from auditsift.llm.shingles import shingle_sets, similar_pairs
 from auditsift.operators.graphs import component_leaders
 from auditsift.operators.joins import broadcast_if_small, lookup
-from auditsift.workspace import stage
+from auditsift.workspace import save, stage
 
 _HUBS = 8
+_MEMBER = ["cluster", "text_hash"]
+_SETTLED = (
+    "cluster long, node long, leader long, divided boolean, core boolean, load double, text_hash long, "
+    "n_shingles long, text string, beyond_hubs array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -44,17 +52,14 @@ class Confirmation:
         its ``text`` in ``texts``. The result reads tables that are written under ``folder``.
         """
         blocks, counts = stage(
-            map_rows(
-                self._deal_blocks(candidates, texts), self._settle_blocks,
-                "cluster long, node long, leader long, divided boolean, core boolean, load double, text string",
-            ),
+            map_rows(self._deal_blocks(candidates, texts), self._settle_blocks, _SETTLED),
             folder, divided=F.count_if("divided"),
         )
         settled = blocks.where(~F.col("divided") & (F.col("node") != F.col("leader"))).select("node", "leader")
         if not counts["divided"]:
             return settled
         divided = blocks.where("divided")
-        tiles = self._deal_tiles(divided.where(F.col("text").isNotNull()))
+        tiles = self._deal_tiles(within_reach(divided.where(F.col("n_shingles").isNotNull()), self.percent))
         links = map_rows(tiles, self._link_tiles, "source long, target long").union(divided.select("node", "leader"))
         return settled.union(component_leaders(links))
 
@@ -74,21 +79,25 @@ class Confirmation:
             .withColumn("block", F.explode(visited))
             .repartition("cluster", "block")
             .sortWithinPartitions("cluster", "block", "doc_id", "text_hash")
-            .select("cluster", "block", "blocks", "doc_id", "home", "hub", "load", "text")
+            .select("cluster", "block", "blocks", "doc_id", "home", "hub", "load", "text_hash", "text")
         )
 
     def _settle_blocks(self, rows: Iterator[tuple]) -> Iterator[tuple]:
         for (cluster, block, blocks), members in groupby(rows, key=lambda row: row[:3]):
-            ids, homes, hubs, loads, texts = zip(*dict.fromkeys(row[3:] for row in members))
-            (left, right), hubs = self._links(texts), np.array(hubs)
+            ids, homes, hubs, loads, hashes, texts = zip(*dict.fromkeys(row[3:] for row in members))
+            sets, hubs = self._sets(texts), np.array(hubs)
+            left, right = similar_pairs(sets, self.percent)
             least = least_connected(len(ids), left, right)
             # Every block sees the same hubs and the same links among them, and so picks the same one.
             among_hubs = hubs[left] & hubs[right]
             votes = hubs + np.bincount(np.r_[left[among_hubs], right[among_hubs]], minlength=len(ids))
             core = ((least == least[votes.argmax()]) & hubs.any()).tolist()
+            usual = np.sort(np.concatenate([np.empty(0, np.uint64), *compress(sets, hubs & (blocks > 1))]))
             for at, leader in enumerate(least.tolist()):
-                text = texts[at] if blocks > 1 and homes[at] == block else None
-                yield cluster, ids[at], ids[leader], blocks > 1, core[at], loads[at], text
+                content = None, None, None
+                if blocks > 1 and homes[at] == block:
+                    content = len(sets[at]), texts[at], _without(sets[at], usual).view(np.int64)
+                yield cluster, ids[at], ids[leader], blocks > 1, core[at], loads[at], hashes[at], *content
 
     def _deal_tiles(self, members: DataFrame) -> DataFrame:
         """Deal strays and core into blocks anew, strays first, and pair each block of strays with every later one."""
@@ -112,8 +121,36 @@ class Confirmation:
     def _link_tiles(self, rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, members in groupby(rows, key=lambda row: row[:3]):
             leaders, texts = zip(*(row[3:] for row in members))
-            least = least_connected(len(leaders), *self._links(texts)).tolist()
+            least = least_connected(len(leaders), *similar_pairs(self._sets(texts), self.percent)).tolist()
             yield from {(own, leaders[at]) for own, at in zip(leaders, least) if own != leaders[at]}
 
-    def _links(self, texts: tuple[str, ...]) -> Overlaps:
-        return similar_pairs(shingle_sets(pa.array(texts, pa.large_string()), self.width), self.percent)
+    def _sets(self, texts: tuple[str, ...]) -> list[np.ndarray]:
+        return shingle_sets(pa.array(texts, pa.large_string()), self.width)
+
+
+def within_reach(members: DataFrame, percent: int) -> DataFrame:
+    """The ``members`` without some that provably reach a similarity of ``percent`` with none in their ``cluster``.
+
+    Each has a ``text_hash``, its ``n_shingles``, and in ``beyond_hubs`` those that no hub has. At best,
+    a member shares all but its exclusive shingles, and does so with the smallest possible partner.
+    """
+    exclusive = (
+        members.select(*_MEMBER, F.explode("beyond_hubs").alias("shingle"))
+        .groupBy("cluster", "shingle").agg(F.count("*").alias("holders"), F.min("text_hash").alias("text_hash"))
+        .where(F.col("holders") == 1)
+        .groupBy(*_MEMBER).agg(F.count("*").alias("exclusive"))
+    )
+    size = F.col("n_shingles")
+    shareable = size - F.zeroifnull("exclusive")
+    partners = save(
+        members.select(*_MEMBER, size).join(exclusive, _MEMBER, "left").where(100 * shareable >= percent * size)
+    )
+    smallest = partners.groupBy("cluster").agg(F.min(size).alias("smallest"))
+    reaching = lookup(partners, smallest, ["cluster"], "inner").where(
+        (100 + percent) * shareable >= percent * (size + F.col("smallest"))
+    )
+    return members.join(broadcast_if_small(reaching.select(*_MEMBER)), _MEMBER, "left_semi")
+
+
+def _without(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return values[ordered.searchsorted(values, "left") == ordered.searchsorted(values, "right")]

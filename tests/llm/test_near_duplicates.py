@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from auditsift.llm.chosen_path import Forest
+from auditsift.llm.confirmation import Confirmation, within_reach
 from auditsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from auditsift.llm.shingles import min_hashes, shingle_sets, similar_pairs
 from tests.compare import assert_same_rows
@@ -74,6 +75,32 @@ def test_pairs_right_at_the_limit_are_linked_and_those_below_are_not(spark):
     assert_same_rows(dropped, [(2 * pair + 1,) for pair in range(0, 600, 2)])
 
 
+def test_near_misses_of_a_large_group_are_ruled_out_without_meeting_every_block(spark, monkeypatch):
+    texts = [f"{prose(104, 'template')} {prose(20, seed)}" for seed in range(200)]
+    texts += [f"{text} again" for text in texts[:10]]
+    deal, compared = Confirmation._deal_tiles, []
+
+    def watched(confirmation, members):
+        compared.extend(row.node for row in members.select("node").collect())
+        return deal(confirmation, members)
+
+    monkeypatch.setattr(Confirmation, "_deal_tiles", watched)
+    docs = table(spark, [(at, text, "s") for at, text in enumerate(texts)])
+
+    assert_same_rows(near_duplicate_groups(docs, block_documents=16).drop("text_hash"), plain_groups(texts))
+    assert {*range(10), *range(200, 210)} <= set(compared) and len(compared) < 50
+
+
+def test_a_member_that_could_just_reach_the_limit_is_not_ruled_out(spark):
+    members = table(spark, [
+        (1, 1, 35, [*range(10, 15), 0]), (1, 2, 35, [*range(20, 25), 0]), (1, 3, 35, [*range(30, 36)]),
+        (1, 4, 8, [40, 41, 42]),
+        (2, 5, 30, []), (2, 6, 40, [*range(10, 20)]), (2, 7, 40, [*range(30, 41)]),
+    ], "cluster long, text_hash long, n_shingles long, beyond_hubs array<long>")
+
+    assert_same_rows(within_reach(members, 75).select("text_hash"), [(1,), (2,), (5,), (6,)])
+
+
 def test_overlaps_in_a_block_are_exact():
     texts = [text for text in mixed_corpus() if plain_set(text)]
 

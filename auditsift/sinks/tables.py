@@ -1,7 +1,9 @@
 """Parquet tables divided by folder day."""
 
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +16,9 @@ from auditsift.workspace import exists, matching_paths, move_file, observe, temp
 
 MAX_ROWS_PER_FILE = 2_000_000
 
+# An object store copies a file to rename it, so a move is mostly waiting.
+_MOVES_AT_ONCE = 16
+
 # Spark files empty text under the same folder name as null.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -79,8 +84,10 @@ class DailyTable:
         spark = rows.sparkSession
         with temporary_folder(spark, "_append", parent=self.path) as staging:
             self._writer(self._admitted(rows)).parquet(f"{staging}/files")
-            for file in matching_paths(spark, f"{staging}/files/{'*/' * len(self.divided_by)}*.parquet"):
-                move_file(spark, file, self.path + file.removeprefix(f"{staging}/files"))
+            files = matching_paths(spark, f"{staging}/files/{'*/' * len(self.divided_by)}*.parquet")
+            targets = [self.path + file.removeprefix(f"{staging}/files") for file in files]
+            with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+                list(pool.map(partial(move_file, spark), files, targets))
 
     def _day_folders(self, spark: SparkSession, days: Collection[str]) -> list[str]:
         return [path for path in matching_paths(spark, f"{self.path}/dt=*") if _folder_value(path) in days]

@@ -7,6 +7,10 @@ no comparing with the core of other blocks.
 Most of the others miss the limit through wording of their own. Shingles that no other member has bound
 what a document can share with any of them, and counting those rules it out without a comparison. Only
 the remaining strays meet every block, and no task holds over two blocks.
+
+Many strays mean that the cluster holds further families, such as the copies of another version of a
+template. The core is then peeled off: it meets only the strays that a second bound lets it reach, and
+the rest of the cluster starts over with hubs of its own.
 """
 
 from collections.abc import Iterator
@@ -15,21 +19,26 @@ from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditsift.llm.arrays import least_connected
 from auditsift.llm.batches import map_rows
 from auditsift.llm.shingles import shingle_sets, similar_pairs
+from auditsift.operators.frames import union_all
 from auditsift.operators.graphs import component_leaders
 from auditsift.operators.joins import broadcast_if_small, lookup
 from auditsift.workspace import save, stage
 
 _HUBS = 8
+# This share of a core, the most open to links with strays, stays behind when the rest is peeled off.
+_STAYING_SHARE = 0.1
+# Peeling must shrink a cluster by this share, so the passes grow with the logarithm of its size.
+_LEAST_PEELED_SHARE = 1 / 16
 _MEMBER = ["cluster", "text_hash"]
 _SETTLED = (
     "cluster long, node long, leader long, divided boolean, core boolean, load double, text_hash long, "
-    "n_shingles long, text string, beyond_hubs array<long>"
+    "n_shingles long, in_pivot long, text string, beyond_hubs array<long>"
 )
 
 
@@ -51,17 +60,29 @@ class Confirmation:
         ``candidates`` has ``doc_id``, ``text_hash``, ``n_shingles`` and ``cluster``. The first two find
         its ``text`` in ``texts``. The result reads tables that are written under ``folder``.
         """
+        blocks, any_divided = self._settle(candidates, texts, folder)
+        settled = blocks.where(~F.col("divided") & (F.col("node") != F.col("leader"))).select("node", "leader")
+        if not any_divided:
+            return settled
+        links = [blocks.where("divided").select("node", "leader")]
+        while any_divided:
+            members = within_reach(blocks.where(F.col("n_shingles").isNotNull()), self.percent)
+            compared, rest = peel_cores(members, self.percent, folder)
+            links.append(map_rows(self._deal_tiles(compared), self._link_tiles, "node long, leader long"))
+            if rest is None:
+                break
+            rest = rest.select(F.col("node").alias("doc_id"), "text_hash", "n_shingles", "cluster", "text")
+            blocks, any_divided = self._settle(rest, rest.select("doc_id", "text_hash", "text"), folder)
+            links.append(blocks.select("node", "leader"))
+        return settled.union(component_leaders(union_all(links).toDF("source", "target")))
+
+    def _settle(self, candidates: DataFrame, texts: DataFrame, folder: str) -> tuple[DataFrame, bool]:
+        """The links within blocks, and whether any cluster has more than one block."""
         blocks, counts = stage(
             map_rows(self._deal_blocks(candidates, texts), self._settle_blocks, _SETTLED),
             folder, divided=F.count_if("divided"),
         )
-        settled = blocks.where(~F.col("divided") & (F.col("node") != F.col("leader"))).select("node", "leader")
-        if not counts["divided"]:
-            return settled
-        divided = blocks.where("divided")
-        tiles = self._deal_tiles(within_reach(divided.where(F.col("n_shingles").isNotNull()), self.percent))
-        links = map_rows(tiles, self._link_tiles, "source long, target long").union(divided.select("node", "leader"))
-        return settled.union(component_leaders(links))
+        return blocks, bool(counts["divided"])
 
     def _deal_blocks(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
         load = F.greatest(F.col("n_shingles") / self.block_shingles, F.lit(1 / self.block_documents))
@@ -91,12 +112,15 @@ class Confirmation:
             # Every block sees the same hubs and the same links among them, and so picks the same one.
             among_hubs = hubs[left] & hubs[right]
             votes = hubs + np.bincount(np.r_[left[among_hubs], right[among_hubs]], minlength=len(ids))
-            core = ((least == least[votes.argmax()]) & hubs.any()).tolist()
-            usual = np.sort(np.concatenate([np.empty(0, np.uint64), *compress(sets, hubs & (blocks > 1))]))
+            best = votes.argmax()
+            core = ((least == least[best]) & hubs.any()).tolist()
+            around_best = np.isin(np.arange(len(ids)), np.r_[best, left[right == best], right[left == best]])
+            usual, pivot = (_union(sets, chosen & (blocks > 1)) for chosen in (hubs, hubs & around_best))
             for at, leader in enumerate(least.tolist()):
-                content = None, None, None
+                content = None, None, None, None
                 if blocks > 1 and homes[at] == block:
-                    content = len(sets[at]), texts[at], _without(sets[at], usual).view(np.int64)
+                    size, beyond_hubs = len(sets[at]), _without(sets[at], usual).view(np.int64)
+                    content = size, size - len(_without(sets[at], pivot)), texts[at], beyond_hubs
                 yield cluster, ids[at], ids[leader], blocks > 1, core[at], loads[at], hashes[at], *content
 
     def _deal_tiles(self, members: DataFrame) -> DataFrame:
@@ -132,7 +156,8 @@ def within_reach(members: DataFrame, percent: int) -> DataFrame:
     """The ``members`` without some that provably reach a similarity of ``percent`` with none in their ``cluster``.
 
     Each has a ``text_hash``, its ``n_shingles``, and in ``beyond_hubs`` those that no hub has. At best,
-    a member shares all but its exclusive shingles, and does so with the smallest possible partner.
+    a member shares all but its exclusive shingles, and does so with the smallest possible partner. The
+    number that it could share is added as ``shareable``.
     """
     exclusive = (
         members.select(*_MEMBER, F.explode("beyond_hubs").alias("shingle"))
@@ -149,7 +174,42 @@ def within_reach(members: DataFrame, percent: int) -> DataFrame:
     reaching = lookup(partners, smallest, ["cluster"], "inner").where(
         (100 + percent) * shareable >= percent * (size + F.col("smallest"))
     )
-    return members.join(broadcast_if_small(reaching.select(*_MEMBER)), _MEMBER, "left_semi")
+    return members.join(broadcast_if_small(reaching.select(*_MEMBER, shareable.alias("shareable"))), _MEMBER)
+
+
+def peel_cores(members: DataFrame, percent: int, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """The members to compare now, and those to settle anew, if any. A link with a stray lies within either.
+
+    A cluster's pivot is the shingles of its best hub and of the hubs linked to that. A stray and a core
+    member share at most the stray's shingles ``in_pivot`` plus the core member's ``shareable`` ones outside
+    it. So they can be linked only if the stray's offer reaches the core member's need. Each cluster gets
+    a bar, and core members that need at least as much meet only the strays that offer at least as much.
+    """
+    def load_of(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("load")).otherwise(0))
+
+    core, size, in_pivot = F.col("core"), F.col("n_shingles"), F.col("in_pivot")
+    need = percent * size - (100 + percent) * (F.col("shareable") - in_pivot)
+    offer = (100 + percent) * in_pivot - percent * size
+    above = F.when(core, need).otherwise(offer) >= F.col("bar")
+    bars = members.where(core).groupBy("cluster").agg(F.percentile_approx(need, _STAYING_SHARE, 100).alias("bar"))
+    # Another pass costs about as much as two blocks of strays that meet the whole cluster.
+    spares_enough = load_of(~core & ~above) > F.greatest(load_of(~core & above), F.lit(2.0))
+    shrinks_enough = load_of(core & above) >= _LEAST_PEELED_SHARE * F.sum("load")
+    peeled, counts = stage(
+        lookup(members, bars, ["cluster"], "inner")
+        .groupBy("cluster", "bar").agg((spares_enough & shrinks_enough).alias("pays"))
+        .where("pays").select("cluster", "bar"),
+        folder, clusters=F.count("*"),
+    )
+    if not counts["clusters"]:
+        return members, None
+    barred, is_peeled = lookup(members, peeled, ["cluster"]), F.col("bar").isNotNull()
+    return barred.where(~is_peeled | above), barred.where(is_peeled & ~(core & above))
+
+
+def _union(sets: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    return np.sort(np.concatenate([np.empty(0, np.uint64), *compress(sets, chosen)]))
 
 
 def _without(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from auditsift.llm.chosen_path import Forest
-from auditsift.llm.confirmation import Confirmation, within_reach
+from auditsift.llm.confirmation import Confirmation, peel_cores, within_reach
 from auditsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from auditsift.llm.shingles import min_hashes, shingle_sets, similar_pairs
 from tests.compare import assert_same_rows
@@ -101,6 +101,42 @@ def test_a_member_that_could_just_reach_the_limit_is_not_ruled_out(spark):
     assert_same_rows(within_reach(members, 75).select("text_hash"), [(1,), (2,), (5,), (6,)])
 
 
+@pytest.mark.parametrize("bridged", [False, True], ids=["apart", "bridged"])
+def test_large_families_that_look_alike_are_not_compared_with_each_other(spark, monkeypatch, bridged):
+    shared = prose(164, "template")
+    versions = [f"{shared} {prose(36, 'ending')}", f"{prose(36, 'opening')} {shared}"]
+    texts = [edited(version, 1, seed) for version in versions for seed in range(200)]
+    texts += [f"{prose(36, 'opening')} {shared} {prose(36, 'ending')}"] * bridged
+    deal, dealt = Confirmation._deal_tiles, []
+
+    def watched(confirmation, members):
+        tiles = deal(confirmation, members)
+        dealt.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(Confirmation, "_deal_tiles", watched)
+    docs, expected = table(spark, [(at, text, "s") for at, text in enumerate(texts)]), plain_groups(texts)
+
+    assert_same_rows(near_duplicate_groups(docs, block_documents=16).drop("text_hash"), expected)
+    assert sum(kept for *_, kept in expected) == 2 - bridged
+    assert sum(dealt) < 2 * len(texts)
+
+
+def test_peeling_keeps_together_every_pair_that_could_just_reach_the_limit(spark, tmp_path):
+    # Sets of 35 shingles are linked from 30 in common.
+    core, open_core = [(node, True, 35, 35) for node in range(40)], (40, True, 34, 35)
+    strays, close_stray = [(node, False, 29, 35) for node in range(100, 140)], (140, False, 30, 35)
+    members = table(
+        spark, [(*row, 1, 35, 0.1) for row in (*core, open_core, *strays, close_stray)],
+        "node long, core boolean, in_pivot long, shareable long, cluster long, n_shingles long, load double",
+    )
+
+    compared, rest = peel_cores(members, 75, str(tmp_path))
+
+    assert_same_rows(compared.select("node"), [row[:1] for row in (*core, close_stray)])
+    assert_same_rows(rest.select("node"), [row[:1] for row in (open_core, *strays, close_stray)])
+
+
 def test_overlaps_in_a_block_are_exact():
     texts = [text for text in mixed_corpus() if plain_set(text)]
 

@@ -3,8 +3,6 @@
 A plain window sends all rows of a key to a single task. These operators cut each key into slices
 of time and work within the slices. Only one or two rows per slice then meet in a second window that
 links the slices, so its size depends on the time span and not on how busy the key is.
-
-Remaining columns break ties in the order, so that a retried task routes the very same rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,6 +14,8 @@ from pyspark.sql import functions as F
 from auditsift.functions.columns import ColumnOrName, column
 from auditsift.functions.times import MINUTE, bucket_number
 
+_SLICE = ["_slice_hash", "_slice"]
+
 
 class Fold(NamedTuple):
     """An aggregate of ``value`` whose results for neighbouring stretches can be merged."""
@@ -48,7 +48,8 @@ def with_next(
 
     Rows are ordered by ``time`` and then by the text columns ``ties``, nulls last. Null is a key value.
     """
-    order = _total_order(rows, keys, [time, *ties])
+    # Remaining columns break ties, so that a retried task routes the very same rows.
+    order = [F.asc_nulls_last(name) for name in dict.fromkeys([time, *ties, *rows.columns]) if name not in keys]
     following = F.lead(F.struct(*[F.col(source).alias(name) for name, source in columns.items()]))
     # Rows without a time are sliced by the start of their first tie-breaker, which keeps their order.
     untimed_slice = [F.when(F.col(time).isNull(), F.substring(name, 1, 2)) for name in ties[:1]]
@@ -73,40 +74,41 @@ def with_running(
 
     Both include the row itself and all rows equal to it in ``time`` and ``ties``. Every row needs a
     time. With ``lowest`` and ``highest`` this is an as-of lookup that emits no pairs.
+
+    The rows are computed and shuffled once. Only each slice's totals travel on, and are joined back.
     """
     folds = [(name, fold, F.asc_nulls_last) for name, fold in (past or {}).items()]
     folds += [(name, fold, F.desc_nulls_first) for name, fold in (future or {}).items()]
-    in_slice = _window(*keys, "_slice")
+    sliced = _deal_slices(rows, keys, bucket_number(time, slice_seconds))
 
     def so_far(direction: Callable[[str], Column]) -> WindowSpec:
-        return in_slice.orderBy(*[direction(name) for name in (time, *ties)])
+        return Window.partitionBy(*_SLICE).orderBy(*[direction(name) for name in (time, *ties)])
 
-    local = rows.withColumn("_slice", bucket_number(time, slice_seconds)).withColumns({
-        "_position": F.row_number().over(in_slice.orderBy(*_total_order(rows, keys, [time, *ties]))),
-        **{f"_whole_{name}": fold.aggregate(fold.value).over(in_slice) for name, fold, _ in folds},
-        **{f"_local_{name}": fold.aggregate(fold.value).over(so_far(way)) for name, fold, way in folds},
-    })
+    def other_slices(direction: Callable[[str], Column]) -> WindowSpec:
+        return _window("_slice.key").orderBy(direction("_slice.number")).rowsBetween(Window.unboundedPreceding, -1)
 
-    # The first row of each slice takes the slice's result to the null lane and fetches that of the others.
-    leads_slice = F.col("_position") == 1
-    lane = _window(*keys, F.when(~leads_slice, F.col("_slice")))
-    carried = local.withColumns({
-        f"_carried_{name}": F.when(leads_slice, fold.aggregate(F.col(f"_whole_{name}")).over(
-            lane.orderBy(way("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-        ))
-        for name, fold, way in folds
+    local = sliced.withColumns({
+        f"_local_{name}": fold.aggregate(fold.value).over(so_far(way)) for name, fold, way in folds
     })
-    results = {
-        name: fold.merge(F.max(f"_carried_{name}").over(in_slice), F.col(f"_local_{name}"))
-        for name, fold, _ in folds
-    }
-    return carried.withColumns(results).select(*dict.fromkeys([*rows.columns, *results]))
+    wholes = sliced.groupBy(*_SLICE).agg(*[fold.aggregate(fold.value).alias(name) for name, fold, _ in folds])
+    carried = wholes.select(*_SLICE, *[
+        fold.aggregate(F.col(name)).over(other_slices(way)).alias(f"_carried_{name}") for name, fold, way in folds
+    ])
+    results = {name: fold.merge(F.col(f"_carried_{name}"), F.col(f"_local_{name}")) for name, fold, _ in folds}
+    return local.join(carried, _SLICE, "left").withColumns(results).select(*dict.fromkeys([*rows.columns, *results]))
+
+
+def _deal_slices(rows: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
+    """``rows`` partitioned by their ``_slice``, through a shuffle that all readers of the result share.
+
+    Spark shares only identical shuffles, so the rows travel packed, where no reader's columns or filters
+    reach them.
+    """
+    place = F.struct(F.struct(*keys).alias("key"), number.alias("number"))
+    packed = rows.select(F.xxhash64(place), place, F.array(F.struct("*"))).toDF(*_SLICE, "_row")
+    return packed.repartition(*_SLICE).select(*_SLICE, F.inline_outer("_row"))
 
 
 def _window(*keys: ColumnOrName) -> WindowSpec:
     """Spark sorts by the first eight bytes of the first key, and a hash tells rows apart where ids don't."""
     return Window.partitionBy(F.xxhash64(*keys), *keys)
-
-
-def _total_order(rows: DataFrame, keys: Sequence[str], leading: Sequence[str]) -> list[Column]:
-    return [F.asc_nulls_last(name) for name in dict.fromkeys([*leading, *rows.columns]) if name not in keys]

@@ -73,6 +73,17 @@ def test_no_task_gets_the_whole_of_a_single_key(spark):
             assert max(size for _, size in per_task) < 6_000
 
 
+def test_running_aggregates_compute_and_shuffle_their_rows_once_whatever_is_read_of_them(spark):
+    rows = spark.range(3000).select((F.col("id") % 3).alias("key"), F.timestamp_seconds("id").alias("time"), "id")
+    running = with_running(rows, ["key"], "time", past={"sum": total("id")}, future={"last": highest("time")})
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(running.where("key > 0").select("sum"))
+
+    # The two other shuffles carry one row per slice.
+    assert [plan.count(step) for step in (") Range", ") ReusedExchange", ") Exchange")] == [1, 1, 3]
+
+
 def test_period_totals_hold_for_overlapping_empty_and_reversed_periods(spark, rng):
     points = random_rows(rng, 120)
     periods = {(key, start, at(rng.randrange(-90, 90) / 2)) for key, start, _ in random_rows(rng, 150)}

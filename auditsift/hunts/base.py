@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from auditsift.functions import fields
 from auditsift.functions.columns import any_of, exactly
 from auditsift.functions.severity import severity_of
-from auditsift.operators.frames import sort_rows, sort_scanned_rows
+from auditsift.operators.frames import COPIES, sort_rows, sort_scanned_rows
 from auditsift.sinks.reports import Report
 from auditsift.sources.view import run_sql
 
@@ -32,6 +32,8 @@ FINDING = StructType([
     )
 ])
 
+ONE_COPY = f"1L AS {COPIES}"
+
 
 class Hunt(ABC):
     """A detection. Calling it on events gives its report rows in order."""
@@ -55,9 +57,9 @@ class Hunt(ABC):
         """One row in the shared ``FINDING`` form for each report row."""
         return self.as_findings(self.linked(events), *extra)
 
-    def findings_at_least_once(self, events: DataFrame) -> DataFrame:
-        """The same set of rows as ``findings``, for uses that don't count repeats. A hunt may have a cheaper way."""
-        return self.findings(events)
+    def counted_findings(self, events: DataFrame) -> DataFrame:
+        """The ``findings`` as rows that each stand for a number of ``copies``. A hunt may have a cheaper way."""
+        return self.findings(events, F.expr(ONE_COPY))
 
     def on_day(self, dt: str) -> "Hunt":
         """This hunt for a run over the one day ``dt``."""

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from auditsift.functions import filters
 from auditsift.hunts.account_creation import AccountCreation
 from auditsift.hunts.auth_anomalies import AuthAnomalies
-from auditsift.hunts.base import FINDING, PICKED_COLUMNS, EventHunt, Hunt, event_findings
+from auditsift.hunts.base import FINDING, ONE_COPY, PICKED_COLUMNS, EventHunt, Hunt, event_findings
 from auditsift.hunts.bucket_weakening import BucketWeakening
 from auditsift.hunts.discovery_burst import DiscoveryBurst
 from auditsift.hunts.logging_tamper import LoggingTamper
 from auditsift.hunts.privilege_escalation import PrivilegeEscalation
-from auditsift.operators.frames import union_all
+from auditsift.operators.frames import COPIES, union_all
 from auditsift.sinks.reports import Report
 from auditsift.sources.tables import load_events
 from auditsift.workspace import checkpoint
@@ -36,15 +36,23 @@ def find(events: DataFrame, hunts: Sequence[Hunt] = PACK, *, all_repeats: bool =
 
     Without ``all_repeats``, each finding still occurs, but hunts may spare themselves its repeats.
     """
+    if not all_repeats:
+        return find_counted(events, hunts).drop(COPIES)
     single = [hunt for hunt in hunts if isinstance(hunt, EventHunt)]
     parts = [event_findings(events, single)] if single else []
-    parts += [
-        hunt.findings(events) if all_repeats else hunt.findings_at_least_once(events)
-        for hunt in hunts if not isinstance(hunt, EventHunt)
-    ]
+    parts += [hunt.findings(events) for hunt in hunts if not isinstance(hunt, EventHunt)]
     return union_all(parts) if parts else events.sparkSession.createDataFrame([], FINDING)
 
 
+def find_counted(events: DataFrame, hunts: Sequence[Hunt] = PACK) -> DataFrame:
+    """Like ``find``, for jobs that aggregate: a row stands for its ``copies``, and equal rows add up."""
+    single = [hunt for hunt in hunts if isinstance(hunt, EventHunt)]
+    parts = [hunt.counted_findings(events) for hunt in hunts if not isinstance(hunt, EventHunt)]
+    if single or not parts:
+        parts.append(find(events, single).selectExpr("*", ONE_COPY))
+    return union_all(parts)
+
+
 def reports_of(events: DataFrame, hunts: Sequence[Hunt] = PACK) -> list[Report]:
     """Each hunt's report. The hunts for rare changes share one scan of the large request column."""
     changes = picked_calls(events, hunts)
@@ -62,6 +70,11 @@ def load_findings(spark: SparkSession, data_dir: str, *, all_repeats: bool = Tru
     return find(load_events(spark, data_dir), all_repeats=all_repeats)
 
 
+def load_counted_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard pack's findings over the whole event table, with their ``copies``."""
+    return find_counted(load_events(spark, data_dir))
+
+
 def run_isolated(
     planners: Mapping[str, Callable[[], Plan]], action: Callable[[list[Plan]], None]
 ) -> tuple[dict[str, Plan], dict[str, str]]:

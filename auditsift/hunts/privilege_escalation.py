@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from auditsift.functions import fields, filters
 from auditsift.functions.columns import any_of, first_match, present
-from auditsift.functions.times import MINUTE, whole_seconds
+from auditsift.functions.times import MINUTE, shifted, whole_seconds
 from auditsift.hunts.base import SCOPE, Hunt
+from auditsift.operators.frames import COPIES, collapse_copies
 from auditsift.operators.joins import join_prior
-from auditsift.operators.sequences import highest, lowest, with_running
+from auditsift.operators.sequences import total, with_running
 from auditsift.sources.tables import load_events
 
 # Identity-service calls that widen what a user, role or group may do.
@@ -74,33 +75,51 @@ class PrivilegeEscalation(Hunt):
 
     def linked(self, events: DataFrame) -> DataFrame:
         """The report rows, plus the ``principal`` behind each grant."""
-        return self._rated(join_prior(self.grants(events), self.creations(events), _LINK, "grant_time", "created_time"))
-
-    def findings_at_least_once(self, events: DataFrame) -> DataFrame:
-        """From one scan and without pairs: the first and the latest earlier creation give all ratings of a grant."""
-        def acting_on(target: Column, creates: bool) -> Column:
-            return F.struct(target.alias("target"), F.lit(creates).alias("creates"))
-
-        roles = F.array(
-            F.when(self.is_grant(), acting_on(fields.target(), False)),
-            F.when(self.is_creation(), acting_on(fields.request("userName"), True)),
+        pairs = join_prior(self.grants(events), self.creations(events), _LINK, "grant_time", "created_time")
+        gap = whole_seconds("created_time", "grant_time")
+        return pairs.withColumns({"seconds_after_creation": gap, "assessment": self._rating(gap <= self.quick_seconds)})
+
+    def counted_findings(self, events: DataFrame) -> DataFrame:
+        """From one scan and without pairs.
+
+        A creation is marked when it happens, and again when it has aged beyond ``quick_seconds``. The
+        running totals of both marks tell how many quick and how many slow partners each grant has.
+        """
+        def mark(kind: str, chosen: Column, target: Column, delay: int = 0) -> Column:
+            return F.when(chosen, F.struct(
+                F.lit(kind).alias("kind"), target.alias("target"),
+                shifted(fields.event_time(), delay).alias("grant_time"),
+            ))
+
+        def share(quick: bool, copies: Column) -> Column:
+            return F.struct(F.lit(quick).alias("quick"), copies.alias(COPIES))
+
+        user, kind, created, aged = fields.request("userName"), F.col("kind"), F.col("created"), F.col("aged")
+        marks = F.array(
+            mark("granted", self.is_grant(), fields.target()), mark("created", self.is_creation(), user),
+            mark("aged", self.is_creation(), user, self.quick_seconds + 1),
         )
-        calls = events.where(self.is_grant() | self.is_creation()).select(
-            *SCOPE, fields.event_time().alias("grant_time"), "eventName", fields.actor(), fields.policy_arn(),
-            "sourceIPAddress", fields.principal(), F.inline(F.array_compact(roles)),
+        calls = collapse_copies(events.where(self.is_grant() | self.is_creation()).select(
+            *SCOPE, "eventName", fields.actor(), fields.policy_arn(), "sourceIPAddress", fields.principal(),
+            F.inline(F.array_compact(marks)),
+        )).withColumn("linkable", present(*_LINK, "grant_time"))
+        totals = {
+            name: total(F.when(F.col("linkable") & (kind == name), F.col(COPIES))) for name in ("created", "aged")
+        }
+        grants = with_running(calls, [*_LINK, "linkable"], "grant_time", past=totals).where(kind == "granted")
+        shares = F.array(
+            share(True, F.col(COPIES) * (created - aged)),
+            share(False, F.col(COPIES) * F.when(created > 0, aged).otherwise(1)),
         )
-        created = F.when(F.col("creates") & present(*_LINK), F.col("grant_time"))
-        bounds = {"first": lowest(created), "latest": highest(created)}
-        grants = with_running(calls.distinct(), _LINK, "grant_time", past=bounds).where(~F.col("creates"))
-        return self.as_findings(self._rated(grants.withColumn("created_time", F.explode(F.array(*bounds)))))
+        rated = grants.withColumn("shares", shares).drop(COPIES).select("*", F.inline_outer("shares"))
+        rated = rated.where(F.col(COPIES) > 0).withColumn("assessment", self._rating(F.col("quick")))
+        return self.as_findings(rated, F.col(COPIES))
 
-    def _rated(self, pairs: DataFrame) -> DataFrame:
-        gap = whole_seconds("created_time", "grant_time")
+    def _rating(self, quick: Column) -> Column:
         minutes, seconds = divmod(self.quick_seconds, MINUTE)
         limit = f"{self.quick_seconds}s" if seconds else f"{minutes}m"
         rules = [(F.col("policy_arn").contains(text), rating) for text, rating in self.policies]
-        rules.append((gap <= self.quick_seconds, f"MEDIUM - escalated within {limit} of creation"))
-        return pairs.withColumns({"seconds_after_creation": gap, "assessment": first_match(rules, "LOW - review")})
+        return first_match([*rules, (quick, f"MEDIUM - escalated within {limit} of creation")], "LOW - review")
 
     def rare_calls(self) -> tuple[str, ...]:
         return (*self.calls, *self.creation_calls)

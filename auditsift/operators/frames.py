@@ -54,6 +54,16 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
+def copies_of(rows: DataFrame) -> Column:
+    """How many rows each row stands for: its ``copies``, or one if there is no such column."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("long")
+
+
+def count_copies(chosen: Column) -> Column:
+    """Like ``count_if``, with each row counted by its ``copies``."""
+    return F.zeroifnull(F.sum(F.when(chosen, F.col(COPIES))))
+
+
 def restore_copies(rows: DataFrame, number: str = "copy_number") -> DataFrame:
     """Repeat each row ``copies`` times, numbered from 1. Many tasks share the copies of one row."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

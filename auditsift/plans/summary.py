@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from auditsift.functions.columns import quotient
 from auditsift.hunts.base import CustomHunt, Hunt
-from auditsift.hunts.pack import FAILED, PACK, SUCCEEDED, find, run_isolated
-from auditsift.operators.frames import union_all
+from auditsift.hunts.pack import FAILED, PACK, SUCCEEDED, find_counted, run_isolated
+from auditsift.operators.frames import COPIES, union_all
 from auditsift.sources.layout import in_layout, key_folders
 from auditsift.sources.tables import load_events, load_table
 from auditsift.workspace import checkpoint
@@ -24,7 +24,7 @@ def summarise_runs(events: DataFrame, listing: DataFrame, hunts: Sequence[Hunt]
     A hunt that fails, while being planned or while running, gets a reason instead of the numbers.
     """
     def count(group: Sequence[Hunt]) -> DataFrame:
-        return find(events, group).groupBy("dt", "hunt").count()
+        return find_counted(events, group).groupBy("dt", "hunt").agg(F.sum(COPIES).alias("count"))
 
     def checked(hunt: Hunt) -> Hunt:
         hunt.detect(events)

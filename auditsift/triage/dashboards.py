@@ -1,4 +1,4 @@
-"""Findings summed up by environment, by principal and by network."""
+"""Findings summed up by environment, by principal and by network. A row with ``copies`` counts that often."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from auditsift.functions.columns import present
 from auditsift.functions.network import cidr_length, ipv4_number, leading_bits
 from auditsift.functions.severity import serious, weight
-from auditsift.hunts.pack import load_findings
+from auditsift.hunts.pack import load_counted_findings, load_findings
+from auditsift.operators.frames import COPIES, copies_of, count_copies
 from auditsift.operators.joins import lookup
 from auditsift.operators.ranks import top_per_group
 from auditsift.sources.tables import load_table
@@ -16,7 +17,9 @@ from auditsift.triage.cases import CASE, with_environment
 def roll_up(findings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Findings, accounts and principals by environment, technique and severity, with all subtotals."""
     dimensions = ["environment", "technique", "severity"]
-    per_principal = findings.groupBy("account", "principal", "technique", "severity").count()
+    per_principal = findings.groupBy("account", "principal", "technique", "severity").agg(
+        F.sum(copies_of(findings)).alias("count")
+    )
     per_account = (
         with_environment(per_principal, accounts)
         .groupingSets([[*kept, "account"] for kept in _subsets(dimensions)], *dimensions, "account")
@@ -58,8 +61,9 @@ def place_in_networks(findings: DataFrame, ranges: DataFrame) -> DataFrame:
     ).agg(F.min(F.struct((-F.col("length")).alias("generality"), *details)).alias("network"))
     lengths = F.lit([row.length for row in valid.select("length").distinct().collect()]).cast("array<int>")
 
-    addresses = findings.where(present("sourceIPAddress")).groupBy("sourceIPAddress").agg(
-        F.count("*").alias("finding_count"), F.count_if(serious()).alias("serious_count")
+    located = findings.withColumn(COPIES, copies_of(findings)).where(present("sourceIPAddress"))
+    addresses = located.groupBy("sourceIPAddress").agg(
+        F.sum(COPIES).alias("finding_count"), count_copies(serious()).alias("serious_count")
     )
     prefixes = (
         addresses.withColumn("number", ipv4_number("sourceIPAddress"))
@@ -75,7 +79,7 @@ def place_in_networks(findings: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def findings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the standard pack's findings for a coverage dashboard."""
-    return roll_up(load_findings(spark, data_dir), load_table(spark, data_dir, "org_accounts"))
+    return roll_up(load_counted_findings(spark, data_dir), load_table(spark, data_dir, "org_accounts"))
 
 
 def top_risk_principals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +89,4 @@ def top_risk_principals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def findings_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the addresses of the standard pack's findings in the known networks."""
-    return place_in_networks(load_findings(spark, data_dir), load_table(spark, data_dir, "ip_ranges"))
+    return place_in_networks(load_counted_findings(spark, data_dir), load_table(spark, data_dir, "ip_ranges"))

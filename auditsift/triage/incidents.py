@@ -11,9 +11,9 @@ from auditsift.hunts.account_creation import AccountCreation
 from auditsift.hunts.bucket_weakening import BucketWeakening
 from auditsift.hunts.discovery_burst import DiscoveryBurst
 from auditsift.hunts.logging_tamper import LoggingTamper
-from auditsift.hunts.pack import load_findings
+from auditsift.hunts.pack import load_counted_findings, load_findings
 from auditsift.hunts.privilege_escalation import PrivilegeEscalation
-from auditsift.operators.frames import COPIES, collapse_copies, restore_copies
+from auditsift.operators.frames import COPIES, collapse_copies, copies_of, restore_copies
 from auditsift.operators.intervals import near_periods
 from auditsift.operators.joins import lookup
 from auditsift.operators.sequences import highest, lowest, total, with_running
@@ -37,7 +37,7 @@ def bundle_incidents(findings: DataFrame, gap_seconds: int = 30 * MINUTE, min_se
         .groupBy(*bucket, "sourceIPAddress", "technique")
         .agg(
             F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"),
-            F.count("*").alias("finding_count"), F.max(weight()).alias("weight"),
+            F.sum(copies_of(findings)).alias("finding_count"), F.max(weight()).alias("weight"),
         )
     )
     bounds = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
@@ -137,7 +137,7 @@ def timelines(events: DataFrame, findings: DataFrame, reach_seconds: int = 15 *
 
 def findings_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle the standard pack's findings into incidents."""
-    return bundle_incidents(load_findings(spark, data_dir))
+    return bundle_incidents(load_counted_findings(spark, data_dir))
 
 
 def attack_chain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from auditsift.functions.columns import present, zero_filled
 from auditsift.hunts.auth_anomalies import AuthAnomalies
 from auditsift.hunts.base import Hunt
 from auditsift.hunts.discovery_burst import BUCKET_KEYS, DiscoveryBurst
-from auditsift.hunts.pack import PACK, find
-from auditsift.operators.frames import constant_rows, union_all
+from auditsift.hunts.pack import PACK, find_counted
+from auditsift.operators.frames import COPIES, constant_rows, count_copies, union_all
 from auditsift.sources.tables import load_events
 
 _NOISE_LISTS = {"service": "noise_services", "name": "noise_names"}
@@ -30,10 +30,10 @@ def compare_tuning(events: DataFrame, hunts: tuple[Hunt, ...] = PACK) -> DataFra
     runs_twice = F.col("hunt").isin([hunt.name for hunt in opened])
     marks = union_all([
         constant_rows(events.sparkSession, [(hunt.name,) for hunt in hunts], "hunt string"),
-        find(events, hunts).select("hunt", (~runs_twice).alias("untuned"), F.lit(True).alias("tuned")),
-        find(events, opened).select("hunt", F.lit(True).alias("untuned")),
+        find_counted(events, hunts).select("hunt", COPIES, (~runs_twice).alias("untuned"), F.lit(True).alias("tuned")),
+        find_counted(events, opened).select("hunt", COPIES, F.lit(True).alias("untuned")),
     ])
-    counts = marks.rollup("hunt").agg(F.count_if("untuned").alias("untuned"), F.count_if("tuned").alias("tuned"))
+    counts = marks.rollup("hunt").agg(*[count_copies(F.col(name)).alias(name) for name in ("untuned", "tuned")])
     return counts.withColumns({
         "hunt": F.coalesce("hunt", F.lit("total")), "removed": F.col("untuned") - F.col("tuned"),
     })

@@ -9,7 +9,8 @@ from auditsift.functions import fields, filters
 from auditsift.functions.columns import first_match
 from auditsift.functions.times import DAY, MINUTE, folder_date
 from auditsift.hunts.base import Hunt
-from auditsift.hunts.pack import PACK, find
+from auditsift.hunts.pack import PACK, find_counted
+from auditsift.operators.frames import COPIES, count_copies
 from auditsift.operators.ranks import median, with_ranks
 from auditsift.sources.tables import load_events
 
@@ -40,14 +41,14 @@ def compare_early_run(events: DataFrame, wait_seconds: int = 15 * MINUTE, hunts:
     # Hunts take each day on its own, so the early run can share their scans by posing as a day of its own.
     runs = F.when(F.col("delivered_at") < run_at, F.array(dt, F.concat(dt, F.lit(_EARLY)))).otherwise(F.array(dt))
     both_runs = events.where(folder_date().isNotNull()).withColumn("dt", F.explode(runs))
-    findings = find(both_runs, hunts).drop("technique", "severity")
+    findings = find_counted(both_runs, hunts).drop("technique", "severity")
 
     early_count, final_count = F.col("early_count"), F.col("final_count")
     change_kind = first_match([(early_count == 0, "added"), (final_count == 0, "withdrawn")], "recounted")
     return (
         findings.withColumns({"early": dt.endswith(_EARLY), "dt": F.replace(dt, F.lit(_EARLY))})
-        .groupBy(*findings.columns)
-        .agg(F.count_if("early").alias("early_count"), F.count_if(~F.col("early")).alias("final_count"))
+        .groupBy(*findings.drop(COPIES).columns)
+        .agg(count_copies(F.col("early")).alias("early_count"), count_copies(~F.col("early")).alias("final_count"))
         .where(early_count != final_count)
         .withColumn("change_kind", change_kind)
     )

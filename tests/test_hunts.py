@@ -16,7 +16,7 @@ from auditsift.hunts.account_creation import AccountCreation
 from auditsift.hunts.auth_anomalies import AuthAnomalies
 from auditsift.hunts.base import CustomHunt
 from auditsift.hunts.discovery_burst import DiscoveryBurst
-from auditsift.hunts.pack import PACK, find
+from auditsift.hunts.pack import PACK, find, find_counted
 from auditsift.hunts.privilege_escalation import PrivilegeEscalation
 from auditsift.hunts.rule_table import apply_rules
 from auditsift.plans.daily import run_day, sink_findings_csv
@@ -129,6 +129,25 @@ def test_sparing_repeats_loses_no_finding_and_pairs_no_grant_with_every_creation
     assert len(spared) < 250 and len(every) > 5000
 
 
+@pytest.mark.parametrize("quick_seconds", [0, 300])
+def test_counted_findings_add_up_to_the_pairs(spark, quick_seconds):
+    def on(target, name, seconds, **columns):
+        return call(f"iam:{name}", seconds, request={"userName": target}, **columns)
+
+    names = ("CreateUser", "PutUserPolicy")
+    calls = [on("busy", name, seconds) for name in names for seconds in range(0, 700, 50)] * 2
+    calls += [on("edge", "CreateUser", 2000)]
+    calls += [on("edge", "PutUserPolicy", 2000 + gap) for gap in (-0.5, 0, 0.9, 1, 300.9, 301)]
+    calls += [on(None, name, 3000) for name in names] + [on("edge", name, 4000, eventTime="junk") for name in names]
+    calls += [on("nobody's", name, 5000, user=None) for name in names]
+    events, hunts = event_frame(spark, calls), [PrivilegeEscalation(quick_seconds=quick_seconds)]
+
+    counted = rows_of(find_counted(events, hunts))
+
+    assert_same_rows(find(events, hunts), [row[:-1] for row in counted for _ in range(row[-1])])
+    assert len(counted) < 40 and sum(row[-1] for row in counted) > 400
+
+
 def test_lists_and_thresholds_are_adjustable(intrusion):
     def ratings(hunt):
         return [row.assessment for row in hunt(intrusion).collect()]

@@ -20,12 +20,16 @@ from auditsift.functions.columns import bind, quotient
 from auditsift.llm.batches import Batches, Columns, map_batches
 from auditsift.llm.inputs import WORD, load_corpus_table, or_empty, words
 from auditsift.llm.slots import SlotPlan
+from auditsift.operators.frames import COPIES, collapse_copies, restore_copies
+from auditsift.operators.joins import broadcast_if_small
 from auditsift.workspace import save
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Mapping[str | None, float]]
 
 # Each source's prefix sum is taken in this many stretches, so that no task sees all of a large source.
 _STRETCHES = 4096
+# A task joins the text of a row to at most this many of its repeats.
+_COPIES_PER_TASK = 4096
 
 
 @dataclass(frozen=True)
@@ -48,16 +52,17 @@ class Mix:
     """A planned mix of ``docs``.
 
     ``pieces`` has a row for each part of a document in a block and each slot that takes this block.
-    A part that no slot takes has one row without a slot.
+    A part that no slot takes has one row without a slot. ``sizes`` has each distinct row with its ``copies``.
     """
 
     docs: DataFrame
+    sizes: DataFrame
     pieces: DataFrame
 
     def report(self) -> DataFrame:
         """One row per row of ``docs``: its ``size``, its source's size and ``target``, and the tokens ``taken``."""
         described = ["doc_id", "size", "source_size", "target"]
-        totals = self.pieces.groupBy("row", "source", *described).agg(F.sum("taken").alias("taken"))
+        totals = self.pieces.groupBy("key", "copy", "source", *described).agg(F.sum("taken").alias("taken"))
         return totals.select(*described, "taken", "source")
 
     def blocks(self) -> DataFrame:
@@ -93,12 +98,22 @@ class Mix:
 
     def _with_documents(self, per: list[str], *fields: str) -> DataFrame:
         """Each row's taken pieces beside its ``document``, so that a text is shuffled and split only once."""
-        wanted = self.pieces.where(F.col("taken") > 0).groupBy("row", "key", "size", *per).agg(
+        wanted = self.pieces.where(F.col("taken") > 0).groupBy("key", "copy", "size", *per).agg(
             F.collect_list(F.struct("first", "taken", *fields)).alias("pieces"),
             (F.sum("taken") == F.col("size")).alias("whole"),
         )
         rows = self.docs.select(_row_key().alias("key"), F.struct("*").alias("document"))
-        return wanted.join(rows.dropDuplicates(["key"]), "key")
+        joined = wanted.where(F.col("copy") <= _COPIES_PER_TASK).join(rows.dropDuplicates(["key"]), "key")
+        crowded = self.sizes.where(F.col(COPIES) > _COPIES_PER_TASK).select("key", _salt(COPIES).alias("salts"))
+        if crowded.isEmpty():
+            return joined
+        salted = rows.join(broadcast_if_small(crowded), "key").dropDuplicates(["key"]).select(
+            "key", "document", F.explode(F.sequence(F.lit(1), "salts")).alias("salt")
+        )
+        # Few bytes go in and much text comes out, so Spark must not merge these tasks by their input.
+        tasks = int(self.docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        further = wanted.where(F.col("copy") > _COPIES_PER_TASK).withColumn("salt", _salt("copy"))
+        return joined.unionByName(further.repartition(tasks, "key", "salt").join(salted, ["key", "salt"]).drop("salt"))
 
 
 def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> Mix:
@@ -112,11 +127,10 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     copies: any one of them gives the other columns for all.
     """
     spark = docs.sparkSession
-    sized = save(docs.select(
-        F.monotonically_increasing_id().alias("row"), _row_key().alias("key"), "doc_id",
-        F.col("source").cast("string"), F.size(words()).cast("long").alias("size"),
-    ))
-    found = dict(sized.groupBy("source").agg(F.sum("size")).take(settings.max_sources + 1))
+    sized = save(collapse_copies(docs.select(
+        _row_key().alias("key"), "doc_id", F.col("source").cast("string"), F.size(words()).cast("long").alias("size")
+    ))).withColumn("total", F.col("size") * F.col(COPIES))
+    found = dict(sized.groupBy("source").agg(F.sum("total")).take(settings.max_sources + 1))
     if len(found) > settings.max_sources:
         raise ValueError(f"There are over {settings.max_sources} sources. Group them, or raise max_sources.")
     names = sorted(found, key=lambda name: (name is None, name))
@@ -131,7 +145,7 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     plan = SlotPlan(sizes, list(map(round, targets)), settings.block_tokens, settings.shard_blocks, settings.seed)
     taken = F.greatest(F.least("length", F.coalesce("slot_tokens", F.lit(0)) - F.col("offset")), F.lit(0))
     pieces = _pack(numbered, settings).join(_slots(spark, plan), ["number", "block"], "left")
-    return Mix(docs, pieces.withColumn("taken", taken))
+    return Mix(docs, sized, pieces.withColumn("taken", taken))
 
 
 def share_budget(sizes: Sequence[int], weights: Sequence[float], budget: float, max_epochs: int) -> list[Fraction]:
@@ -157,6 +171,10 @@ def _row_key() -> Column:
     return F.concat_ws(":", F.hex(F.xxhash64(or_empty(), "source")), "doc_id")
 
 
+def _salt(copy: str) -> Column:
+    return quotient(F.col(copy) - 1, _COPIES_PER_TASK)
+
+
 def _part(tokens: Column, piece: Column) -> Column:
     return F.slice(tokens, (piece["first"] + 1).cast("int"), piece["taken"].cast("int"))
 
@@ -168,22 +186,23 @@ def _pack(rows: DataFrame, settings: MixSettings) -> DataFrame:
 
     stretch, length = ["number", "stretch"], settings.block_tokens
     rows = rows.withColumn("stretch", F.pmod(F.xxhash64("key", F.lit(settings.seed)), F.lit(_STRETCHES)))
-    bases = rows.groupBy(*stretch).agg(F.sum("size").alias("total")).select(
+    bases = rows.groupBy(*stretch).agg(F.sum("total").alias("total")).select(
         *stretch, sum_before("total", Window.partitionBy("number").orderBy("stretch")).alias("base")
     )
-    within = sum_before("size", Window.partitionBy(*stretch).orderBy("key", "row"))
+    within = sum_before("total", Window.partitionBy(*stretch).orderBy("key"))
+    placed = rows.join(bases, stretch).withColumn("base", F.col("base") + within).drop("stretch", "total")
     start, end, block_start = F.col("start"), F.col("start") + F.col("size"), F.col("block") * length
     spanned = F.sequence(quotient(start, length), quotient(F.greatest(end - 1, start), length))
     return (
-        rows.join(bases, stretch)
-        .withColumn("start", F.col("base") + within)
+        restore_copies(placed, "copy")
+        .withColumn("start", F.col("base") + (F.col("copy") - 1) * F.col("size"))
         .withColumn("block", F.explode(spanned))
         .withColumns({
             "first": F.greatest(block_start - start, F.lit(0)),
             "offset": F.greatest(start - block_start, F.lit(0)),
             "length": F.least(end, block_start + length) - F.greatest(start, block_start),
         })
-        .drop("stretch", "base", "start")
+        .drop(COPIES, "base", "start")
     )
 
 

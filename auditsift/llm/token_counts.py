@@ -73,9 +73,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 4096)
     maps = (
         chunks.select(
             *text, "position", F.when(~in_place, F.col("chunk")).alias("dealt"),
-            mapped(F.when(in_place, F.col("chunk")).otherwise("")).alias("map"),
+            mapped(F.when(in_place, F.col("chunk")).otherwise("")).alias("map"), F.spark_partition_id().alias("origin"),
         )
-        .repartition(*text, "position")
+        # Repeats of a row stay apart here, and each task merges its own before they meet.
+        .repartition(*text, "position", "origin")
         .withColumn("map", F.when(in_place, F.col("map")).otherwise(mapped(or_empty("dealt"))))
         .groupBy(*text)
         .agg(

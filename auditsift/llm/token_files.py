@@ -52,7 +52,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     write = partial(_write_part, per_worker(spark, Encoder, tokenizer_json), folder, id_type, end_id)
 
     order = [F.col("doc_id").asc_nulls_last(), F.col("text_hash")]
-    parts = map_batches(identified_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order), write, _PART)
+    # Repeats of a row may go in any order, so a range can end among them and many tasks share them.
+    ranges = identified_texts(docs).withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    parts = map_batches(ranges.sortWithinPartitions(*order), write, _PART)
     so_far = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
     manifest = parts.withColumn("base", F.sum("n_tokens").over(so_far) - F.col("n_tokens"))
     manifest.write.mode("append").parquet(f"{folder}/manifest")

@@ -99,10 +99,13 @@ class PrivilegeEscalation(Hunt):
             mark("granted", self.is_grant(), fields.target()), mark("created", self.is_creation(), user),
             mark("aged", self.is_creation(), user, self.quick_seconds + 1),
         )
-        calls = collapse_copies(events.where(self.is_grant() | self.is_creation()).select(
+        # Nested fields are read before the generator: Spark can lose one that it prunes through two in a row.
+        marked = events.where(self.is_grant() | self.is_creation()).select(
             *SCOPE, "eventName", fields.actor(), fields.policy_arn(), "sourceIPAddress", fields.principal(),
-            F.inline(F.array_compact(marks)),
-        )).withColumn("linkable", present(*_LINK, "grant_time"))
+            F.array_compact(marks).alias("marks"),
+        )
+        calls = collapse_copies(marked.select("*", F.inline_outer("marks")).drop("marks"))
+        calls = calls.withColumn("linkable", present(*_LINK, "grant_time"))
         totals = {
             name: total(F.when(F.col("linkable") & (kind == name), F.col(COPIES))) for name in ("created", "aged")
         }

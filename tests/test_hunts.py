@@ -34,6 +34,8 @@ from tests.compare import assert_same_rows, connect, defined_rows, physical_plan
 
 DT = "2025/03/01"
 ADMIN = "arn:aws:iam::aws:policy/AdministratorAccess"
+# A made-up role session. Such a caller has an ARN and no user name.
+SESSION = f"arn:aws:sts::{ACCOUNT}:assumed-role/deploy/job"
 
 # A made-up intrusion: look around, make an administrator, then switch the trail off for a minute.
 INTRUSION = [
@@ -148,6 +150,23 @@ def test_counted_findings_add_up_to_the_pairs(spark, quick_seconds):
     assert len(counted) < 40 and sum(row[-1] for row in counted) > 400
 
 
+def test_findings_are_counted_on_events_that_the_caller_has_exploded(spark, tmp_path):
+    def on_new_user(name, seconds, **columns):
+        return call(f"iam:{name}", seconds, request={"userName": "new"}, **columns)
+
+    calls = [on_new_user("CreateUser", 0), on_new_user("CreateUser", 1), on_new_user("PutUserPolicy", 2)]
+    calls += [on_new_user("PutUserPolicy", 3, user=None, identity={"arn": SESSION})]
+    event_frame(spark, calls).write.parquet(str(tmp_path / "audit_events.parquet"))
+    events = load_events(spark, str(tmp_path)).withColumn("dt", F.explode(F.array("dt", F.lit("any day"))))
+
+    counted = find_counted(events, [PrivilegeEscalation()])
+
+    grants = [("ana", "MEDIUM - escalated within 5m of creation", 2), (SESSION, "LOW - review", 1)]
+    expected = [(dt, *grant) for dt in (DT, "any day") for grant in grants]
+    assert_same_rows(counted.select("dt", "principal", "assessment", "copies"), expected)
+    assert not re.search("ReadSchema: .*(responseElements|principalId|tlsDetails)", physical_plan(counted))
+
+
 def test_lists_and_thresholds_are_adjustable(intrusion):
     def ratings(hunt):
         return [row.assessment for row in hunt(intrusion).collect()]

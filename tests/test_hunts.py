@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -311,6 +311,32 @@ def test_late_changes_are_the_difference_of_two_runs(spark, data_dir):
     assert_same_rows(late_finding_changes(spark, data_dir), expected)
 
 
+def test_late_calls_add_withdraw_and_recount_findings(spark, tmp_path):
+    def on(target, name, seconds, **columns):
+        return call(f"iam:{name}", seconds, request={"userName": target}, **columns)
+
+    def grant(seconds, who, *change):
+        return (ACCOUNT, DT, PrivilegeEscalation.name, at(seconds), "PutUserPolicy", who, "198.51.100.7", *change)
+
+    run_at = datetime(2025, 3, 2, 0, 15, tzinfo=UTC)
+    calls = [
+        on("new", "CreateUser", 0, delivered_at=run_at), on("new", "PutUserPolicy", 10),
+        on("old", "PutUserPolicy", 20), on("old", "PutUserPolicy", 20, delivered_at=run_at),
+        on("old", "PutUserPolicy", 30, user=None, identity={"arn": SESSION}, delivered_at=run_at),
+        on("old", "PutUserPolicy", 40, delivered_at=run_at - timedelta(microseconds=1)),
+        on("old", "PutUserPolicy", 50, dt="2025/02/30", delivered_at=run_at + timedelta(days=7)),
+    ]
+    event_frame(spark, calls).write.parquet(str(tmp_path / "audit_events.parquet"))
+
+    assert_same_rows(late_finding_changes(spark, str(tmp_path)), [
+        (ACCOUNT, DT, AccountCreation.name, at(0), "CreateUser", "ana", "198.51.100.7", None, 0, 1, "added"),
+        grant(10, "ana", "LOW - review", 1, 0, "withdrawn"),
+        grant(10, "ana", "MEDIUM - escalated within 5m of creation", 0, 1, "added"),
+        grant(20, "ana", "LOW - review", 1, 2, "recounted"),
+        grant(30, SESSION, "LOW - review", 0, 1, "added"),
+    ])
+
+
 def test_call_ratings_agree_with_the_hunts(spark, data_dir):
     rated = call_ratings(spark, data_dir)
     expected = defined_rows(data_dir, "findings", """
